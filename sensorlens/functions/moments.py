@@ -5,8 +5,6 @@ sensor keeps a spread of zero and one wild value leaves no trace once it is out
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Moments:
-    """``variance`` is the population variance. It and ``mean`` mean nothing where ``count`` is 0."""
+    """``variance`` is the population variance. Only unpacked or single summaries can be merged."""
 
     count: Column
     mean: Column
@@ -38,14 +36,12 @@ class Moments:
     def pack(self) -> Column:
         return F.struct(self.count.alias("count"), self.mean.alias("mean"), self.variance.alias("variance"))
 
-    def merge(self, *others: "Moments") -> "Moments":
-        parts = (self, *others)
-        count = reduce(add, (part.count for part in parts))
+    def merge(self, other: "Moments") -> "Moments":
+        count = self.count + other.count
         divisor = F.greatest(count, F.lit(1))
-        mean = reduce(add, (part.count * part.mean for part in parts)) / divisor
-        gaps = (part.mean - mean for part in parts)
-        scatter = reduce(add, (part.count * (part.variance + gap * gap) for part, gap in zip(parts, gaps)))
-        return Moments(count, mean, scatter / divisor)
+        ours, theirs, gap = self.count / divisor, other.count / divisor, other.mean - self.mean
+        variance = self.variance * ours + other.variance * theirs + (gap * ours) * (gap * theirs)
+        return Moments(count, self.mean + gap * theirs, variance)
 
     @property
     def std(self) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlens.functions.ratios import share
 from sensorlens.operators.metrics import INSPECTED_FRACTION
-from sensorlens.operators.ranking import mark_top_fraction
+from sensorlens.operators.ranking import top_fraction
 from sensorlens.schema import TIE_BREAK
 from sensorlens.session import materialize
 
@@ -22,10 +22,12 @@ def recall_interval(scored: DataFrame, resamples: int = 1000, confidence: float
     first how many draws fall to each pool of kinds, then, in parallel, how each pool divides its own.
     The work does not grow with devices times resamples.
     """
+    inspected = top_fraction(scored, "risk", TIE_BREAK, INSPECTED_FRACTION)
     kinds = materialize(
-        mark_top_fraction(scored, "risk", TIE_BREAK, INSPECTED_FRACTION)
+        scored.selectExpr("device_id", "is_anomaly AS anomalies", "0 AS caught")
+        .union(inspected.selectExpr("device_id", "0", "is_anomaly"))
         .groupBy("device_id")
-        .agg(F.sum("is_anomaly").alias("anomalies"), F.count_if(F.expr("in_top AND is_anomaly = 1")).alias("caught"))
+        .agg(F.sum("anomalies").alias("anomalies"), F.sum("caught").alias("caught"))
         .groupBy("anomalies", "caught")
         .agg(F.count("*").alias("devices"))
         .withColumn("pool", F.pmod(F.hash("anomalies", "caught"), F.lit(_POOLS)))

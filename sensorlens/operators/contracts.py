@@ -8,6 +8,7 @@
 6. Every label's timestamp occurs in the readings, whatever the device.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,10 +20,14 @@ from sensorlens.functions.predicates import in_band, is_bad_value
 from sensorlens.schema import LABEL_COLUMNS, READING_COLUMNS
 from sensorlens.sources.deliveries import Deliveries
 
+log = logging.getLogger(__name__)
+
 # The default bands, both ends included: readings in one dataset, and the share of anomalous labels.
 ROW_BAND = (8000, 9500)
 RATE_BAND = (0.004, 0.02)
 
+VERDICT_COLUMNS = ("delivery_id", "passed", "failed_rule", "sensor_rows", "label_rows", "detail")
+
 _COUNTS = ("sensor_rows", "bad_values", "label_rows", "orphan_labels")
 
 
@@ -67,6 +72,20 @@ def gate_deliveries(deliveries: Deliveries, rate_band: tuple[float, float] = RAT
     )
 
 
+def log_verdicts(verdicts: DataFrame) -> DataFrame:
+    """Log the row counts of what passed and one line for each broken rule, then hand the verdicts on."""
+    if log.isEnabledFor(logging.INFO):
+        by_rule = verdicts.groupBy(F.coalesce("failed_rule", F.lit(0))).agg(
+            F.count("*"), F.sum("sensor_rows"), F.sum("label_rows"), F.min(F.struct("delivery_id", "detail"))
+        )
+        for rule, count, readings, labels, (first, detail) in sorted(by_rule.collect()):
+            if rule:
+                log.info("rule %d rejected %d deliveries; the first is %d: %s", rule, count, first, detail)
+            else:
+                log.info("%d deliveries passed, with %d readings and %d labels", count, readings, labels)
+    return verdicts
+
+
 def check_tables(
     readings: DataFrame,
     labels: DataFrame,

@@ -58,11 +58,20 @@ def request_features(requests: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def both_profiles(readings: DataFrame) -> DataFrame:
-    """Every usable reading with its model features and, prefixed ``store_``, its store features."""
+    """Every usable reading with its model features and, prefixed ``store_``, its store features.
+
+    The store sees all that the model sees. Where it sees no more, the features are the same number,
+    and they are made so to the last bit, which sums taken in another order would not give.
+    """
     readings = readings.select(*READING_ID, "value")
-    compared = (*FEATURES, "window_rows")
+    counts = {"rolling_mean_1h": "window_rows", "rolling_std_1h": "window_rows", "deviation_from_baseline": "seen_rows"}
+    aligned = {
+        f"store_{name}": F.expr(f"if({rows} = store_{rows} AND store_{name} IS NOT NULL, {name}, store_{name})")
+        for name, rows in counts.items()
+    }
+    compared = (*FEATURES, "window_rows", "seen_rows")
     stored = store_features(readings).select("row_id", *(F.col(name).alias(f"store_{name}") for name in compared))
-    return model_features(readings).join(stored, "row_id")
+    return model_features(readings).join(stored, "row_id").withColumns(aligned)
 
 
 def profile_skew(readings: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sensorlens.functions.ratios import budget, share
 from sensorlens.operators import running
 from sensorlens.operators.labels import LIFE_STAGES, with_life_stage
-from sensorlens.operators.ranking import mark_top_fraction, top_fraction
+from sensorlens.operators.ranking import count_in_top, top_fraction
 from sensorlens.operators.reports import with_all_groups
 from sensorlens.operators.shards import Shards, salted_join
 from sensorlens.schema import TIE_BREAK
@@ -32,18 +32,9 @@ def recall_at_fraction(
 
     ``row_count``, ``anomalies``, ``inspected`` and ``caught`` are the counts behind it.
     """
-    anomalous = F.col("is_anomaly") == 1
-    return (
-        mark_top_fraction(scored, "risk", ties, fraction, by)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(anomalous).alias("anomalies"),
-            F.count_if("in_top").alias("inspected"),
-            F.count_if(anomalous & F.col("in_top")).alias("caught"),
-        )
-        .withColumn("recall", share("caught", "anomalies"))
-    )
+    counts = count_in_top(scored, F.col("is_anomaly") == 1, "risk", ties, fraction, by)
+    named = counts.toDF(*by, "row_count", "anomalies", "inspected", "caught")
+    return named.withColumn("recall", share("caught", "anomalies"))
 
 
 def with_scores(labelled: DataFrame, scores: DataFrame) -> DataFrame:

@@ -1,18 +1,17 @@
 """Exact positions and top fractions in groups of any size.
 
-Counting the rows of each shard tells where the shard starts in its group. A top fraction then needs
-no sort of the shards that lie wholly on one side of its boundary.
+Counting the rows of each shard tells where the shard starts in its group. Shards that lie wholly on
+one side of a top fraction's boundary then need no sort.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlens.functions.ratios import budget
 from sensorlens.operators.shards import SHARD, Shards
-
-_HELPERS = ("_start", "_end", "_falling", SHARD)
+from sensorlens.session import pin
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], facts: DataFrame | None = None) -> DataFrame:
@@ -20,8 +19,9 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], facts:
 
     ``facts``, with at most one row per key, adds its columns within the same shuffle.
     """
-    shards = _with_extents(Shards.of(rows, keys, order))
-    return _positions(shards if facts is None else shards.join(facts, "left")).drop(*_HELPERS)
+    shards = Shards.of(rows, keys, order)
+    placed = _placed(shards, _extents(shards))
+    return _positions(placed if facts is None else placed.join(facts, "left"))
 
 
 def top_fraction(
@@ -29,56 +29,69 @@ def top_fraction(
 ) -> DataFrame:
     """The ``max(1, floor(n * fraction))`` highest-scored rows of each group, :func:`numbered`.
 
-    Equal scores go to the smaller ``ties``, so the boundary may cut through them.
+    Equal scores go to the smaller ``ties``, so the boundary may cut through them. A null or NaN score
+    ranks last.
     """
-    limit = budget(F.col("group_rows"), fraction)
+    shards, limit = _by_falling_score(rows, score, ties, keys), budget(F.col("group_rows"), fraction)
     reaches_top = F.col("_start").isNull() | (F.col("_start") < limit)
-    leading = _by_falling_score(rows, score, ties, keys).transform(lambda frame: frame.where(reaches_top))
-    return _positions(leading).where(F.col("position") < limit).drop(*_HELPERS)
+    leading = _placed(shards, _extents(shards)).where(reaches_top)
+    return _positions(leading).where(F.col("position") < limit).drop("_falling")
 
 
-def mark_top_fraction(
-    rows: DataFrame, score: str, ties: Sequence[str], fraction: float, keys: Sequence[str] = ()
+def count_in_top(
+    rows: DataFrame, is_hit: Column, score: str, ties: Sequence[str], fraction: float, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """All rows, with ``in_top`` true for those of :func:`top_fraction`. One shard per group is sorted."""
-    shards = _by_falling_score(rows, score, ties, keys)
-    limit = budget(F.col("group_rows"), fraction)
-    inside, outside = F.col("_end") <= limit, F.col("_start") >= limit
-    settled = F.coalesce(inside | outside, F.lit(False))
-    boundary = _positions(shards.transform(lambda frame: frame.where(~settled)))
-    marked = boundary.select(*rows.columns, (F.col("position") < limit).alias("in_top"))
-    return marked.union(shards.frame.where(settled).select(*rows.columns, inside))
+    """Per group, its ``rows`` and ``hits``, and the ``top_rows`` and ``top_hits`` of its :func:`top_fraction`.
+
+    Only the one shard that holds a group's boundary is shuffled and sorted.
+    """
+    shards = _by_falling_score(rows.withColumn("_is_hit", is_hit), score, ties, keys)
+    limit, start = budget(F.col("group_rows"), fraction), F.col("_start")
+    is_open = start.isNull() | ((start < limit) & (limit < F.col("_end")))
+    extents = _extents(shards, F.count_if("_is_hit").alias("_hits"))
+    if shards.is_split:
+        extents = pin(extents)
+    parts = _positions(_placed(shards, extents).where(is_open)).select(
+        *keys,
+        F.lit(1).alias("_rows"),
+        F.col("_is_hit").cast("int").alias("_hits"),
+        (F.col("position") < limit).alias("_in_top"),
+    )
+    if shards.is_split:
+        parts = parts.union(extents.where(~is_open).select(*keys, "_rows", "_hits", start < limit))
+    sums = {"rows": "_rows", "hits": "_hits", "top_rows": "if(_in_top, _rows, 0)", "top_hits": "if(_in_top, _hits, 0)"}
+    return parts.groupBy(*keys).agg(*(F.expr(f"coalesce(sum({term}), 0)").alias(name) for name, term in sums.items()))
 
 
 def _by_falling_score(rows: DataFrame, score: str, ties: Sequence[str], keys: Sequence[str]) -> Shards:
-    """A null or NaN score ranks last."""
     falling = F.coalesce(-F.col(score).cast("double"), F.lit(float("nan")))
     order = ["_falling", *(name for name in ties if name not in keys)]
-    return _with_extents(Shards.of(rows.withColumn("_falling", falling), keys, order))
+    return Shards.of(rows.withColumn("_falling", falling), keys, order)
 
 
-def _with_extents(shards: Shards) -> Shards:
-    """Add the positions that a shard spans and the size of its group; null for whole groups."""
+def _extents(shards: Shards, *others: Column) -> DataFrame | None:
+    """The positions that each shard of a cut group spans, and the size of the group."""
     if not shards.is_split:
-        unknown = dict.fromkeys(("_start", "_end", "group_rows"), F.lit(None).cast("bigint"))
-        return shards.transform(lambda frame: frame.withColumns(unknown))
+        return None
     group = Window.partitionBy(*shards.keys)
-    end = F.sum("_rows").over(group.orderBy(SHARD))
-    extents = shards.summarize(F.count("*").alias("_rows")).select(
-        *shards.shard_keys,
-        (end - F.col("_rows")).alias("_start"),
-        end.alias("_end"),
-        F.sum("_rows").over(group).alias("group_rows"),
-    )
-    return shards.attach(extents)
+    sums = {"_end": F.sum("_rows").over(group.orderBy(SHARD)), "group_rows": F.sum("_rows").over(group)}
+    counted = shards.summarize(F.count("*").alias("_rows"), *others)
+    return counted.withColumns(sums).withColumn("_start", F.expr("_end - _rows"))
+
+
+def _placed(shards: Shards, extents: DataFrame | None) -> Shards:
+    """Add to each row the extent of its shard; null in whole groups."""
+    names = ("_start", "_end", "group_rows")
+    if extents is None:
+        return shards.transform(lambda rows: rows.withColumns(dict.fromkeys(names, F.lit(None).cast("bigint"))))
+    return shards.attach(extents.select(*shards.shard_keys, *names))
 
 
 def _positions(shards: Shards) -> DataFrame:
     ordered = shards.window().orderBy(*shards.order)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return shards.frame.withColumns(
-        {
-            "position": F.coalesce("_start", F.lit(0)) + F.row_number().over(ordered) - 1,
-            "group_rows": F.coalesce("group_rows", F.count("*").over(whole)),
-        }
-    )
+    counts = {
+        "position": F.coalesce("_start", F.lit(0)) + F.row_number().over(ordered) - 1,
+        "group_rows": F.coalesce("group_rows", F.count("*").over(whole)),
+    }
+    return shards.transform(lambda rows: rows.withColumns(counts)).rows.drop("_start", "_end")

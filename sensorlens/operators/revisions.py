@@ -27,7 +27,7 @@ def label_revisions(judgements: DataFrame) -> DataFrame:
     """
     in_arrival_order = Shards.of(judgements, READING_KEY, ["valid_from", "label_id"])
     compared = running.before(in_arrival_order, previous=running.latest(F.col("is_anomaly")))
-    changes = compared.transform(lambda rows: rows.where("NOT is_anomaly <=> previous"))
+    changes = compared.where("NOT is_anomaly <=> previous")
     counted = running.so_far(changes, revision=running.total(F.lit(1)))
     closed = running.after(counted, valid_to=running.least(F.col("valid_from")))
     return closed.rows.withColumn("revision", F.col("revision").cast("int")).select(*REVISION_COLUMNS)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 SHARD = "_shard"
+IS_SPLIT = "_is_split"
 
 MIN_SHARD_ROWS_SETTING = "spark.sensorlens.minShardRows"
 MIN_SHARD_ROWS = 50_000
@@ -31,8 +32,8 @@ _CUTS = "_cuts"
 class Shards:
     """Rows in groups, each heavy group cut into consecutive runs of its sort order.
 
-    ``frame`` holds the rows with their shard number, which counts from 0 within a group. ``cuts``
-    has one row for each group that was cut, and is None if there is no such group.
+    ``frame`` holds the rows with their shard number, which counts from 0 within a group, and whether
+    the group was cut. ``cuts`` has one row for each such group, and is None if there is none.
     """
 
     frame: DataFrame
@@ -49,13 +50,13 @@ class Shards:
         keys, order = tuple(keys), tuple(order)
         cuts, longest = _choose_cuts(rows, keys, order)
         if cuts is None:
-            return cls(rows.withColumn(SHARD, F.lit(0)), keys, order, None)
+            return cls(rows.withColumns({SHARD: F.lit(0), IS_SPLIT: F.lit(False)}), keys, order, None)
         with_cuts = _broadcast_join(rows, cuts, keys, "left") if keys else rows.withColumn(_CUTS, cuts.scalar())
         return cls(_count_cuts_passed(with_cuts, order, longest), keys, order, cuts)
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop(SHARD)
+        return self.frame.drop(SHARD, IS_SPLIT)
 
     @property
     def is_split(self) -> bool:
@@ -70,16 +71,19 @@ class Shards:
         return Window.partitionBy(*self.shard_keys, *within)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Shards":
-        """Filter the rows or add columns; they stay in their shards."""
+        """Change the rows' other columns; they stay in their shards."""
         return replace(self, frame=step(self.frame))
 
+    def where(self, condition: Column | str) -> "Shards":
+        return replace(self, frame=self.frame.where(condition))
+
     def split_rows(self) -> DataFrame:
         """The rows of the groups that were cut."""
-        return _broadcast_join(self.frame, self.cuts, self.keys, "left_semi") if self.keys else self.frame
+        return self.frame.where(IS_SPLIT)
 
     def whole_rows(self) -> DataFrame:
         """The rows of the groups that were not cut."""
-        return _broadcast_join(self.frame, self.cuts, self.keys, "left_anti") if self.is_split else self.frame
+        return self.frame.where(f"NOT {IS_SPLIT}")
 
     def summarize(self, *aggregates: Column) -> DataFrame:
         """One row for each shard of a group that was cut: fewer than twice ``MAX_SHARDS``."""
@@ -151,7 +155,7 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def _count_cuts_passed(rows: DataFrame, order: Sequence[str], longest: int) -> DataFrame:
     """Binary search of each row in its group's cuts, unrolled into one projection per step."""
     place = ", ".join(f"`{name}`" for name in order)
-    rows = rows.withColumn(SHARD, F.lit(0))
+    rows = rows.withColumns({SHARD: F.lit(0), IS_SPLIT: F.col(_CUTS).isNotNull()})
     for bit in reversed(range(longest.bit_length())):
         step = 1 << bit
         passed = f"get({_CUTS}, {SHARD} + {step - 1}) <= struct({place})"

@@ -1,11 +1,9 @@
 """Checking, typing and publishing delivered CSV files."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlens.operators.contracts import column_findings, gate_deliveries
+from sensorlens.operators.contracts import VERDICT_COLUMNS, column_findings, gate_deliveries, log_verdicts
 from sensorlens.operators.revisions import version_differences
 from sensorlens.schema import READING_COLUMNS
 from sensorlens.sources.csv_files import typed_labels, typed_readings
@@ -14,16 +12,12 @@ from sensorlens.sources.landed import DataLocation, Landed
 from sensorlens.stores.datasets import DatasetStore
 from sensorlens.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
-VERDICT_COLUMNS = ("delivery_id", "passed", "failed_rule", "sensor_rows", "label_rows", "detail")
-
 
 def contract_gate(spark: SparkSession, data: DataLocation, out_dir: str | None = None) -> DataFrame:
     """Check each delivery against the six data contracts, and log its first breach or its row counts."""
     work = Workspace(spark, data, out_dir)
     verdicts = gate_deliveries(Deliveries.from_table(work.deliveries))
-    return work.output("gate_log").replace(verdicts.select(*VERDICT_COLUMNS)).read()
+    return log_verdicts(work.output("gate_log").replace(verdicts.select(*VERDICT_COLUMNS)).read())
 
 
 def missing_columns_report(spark: SparkSession, data: DataLocation) -> DataFrame:
@@ -64,8 +58,5 @@ def dataset_version_diff(spark: SparkSession, data: DataLocation, out_dir: str |
 
 def published(work: Workspace) -> DatasetStore:
     """The workspace's datasets, once the landed deliveries have been published and rejections reported."""
-    verdicts = work.datasets.publish(Deliveries.from_table(work.deliveries))
-    by_rule = verdicts.where("NOT passed").groupBy("failed_rule").agg(F.count("*"), F.min(F.struct("delivery_id", "detail")))
-    for rule, count, (example, detail) in sorted(by_rule.collect()):
-        log.info("rule %d rejected %d deliveries, such as %d: %s", rule, count, example, detail)
+    log_verdicts(work.datasets.publish(Deliveries.from_table(work.deliveries)))
     return work.datasets

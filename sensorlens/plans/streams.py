@@ -1,109 +1,119 @@
-"""The streaming jobs, replayed over landed tables in several batches of arrivals.
+"""The streaming jobs.
 
-A replay backfills a job's output, or shows what the job would have said. For a live source, build
-the job from :mod:`sensorlens.streaming` and call its ``start``.
+By default a job replays the landed tables in a few batches of arrivals and then ends, which backfills
+its output or shows what it would have said. With ``Pace(follow="1 minute")`` it instead watches the
+tables' locations for new files until it is stopped.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlens.models.registry import MAIN_MODEL
-from sensorlens.sources.landed import DataLocation
+from sensorlens.schema import ddl
+from sensorlens.sources.landed import TABLES, DataLocation
 from sensorlens.streaming.devices import HourlyVibration, LatestFeatures, SilentDevices
-from sensorlens.streaming.feeds import REPLAY_BATCHES, replay
+from sensorlens.streaming.feeds import REPLAY_BATCHES, Feed, replay
+from sensorlens.streaming.job import StreamJob
 from sensorlens.streaming.landing import CleanReadings, ContractMonitor, DeliveryPublisher, LabelJoin
 from sensorlens.streaming.ordered import AlertStream, ControlChartStream, FeatureStream
 from sensorlens.streaming.serving import RequestOutcomes, ScoringService
 from sensorlens.workspace import Workspace
 
 
+@dataclass(frozen=True)
+class Pace:
+    """Replay in this many ``batches``, or ``follow`` live sources with a batch at this interval."""
+
+    batches: int = REPLAY_BATCHES
+    follow: str | None = None
+
+    def run(self, job: StreamJob, work: Workspace, *tables: str) -> DataFrame:
+        if self.follow is None:
+            return replay(job, [work.table(name) for name in tables], self.batches)
+        streams = (Feed(work.spark, work.location(name), ddl(TABLES[name])).stream() for name in tables)
+        job.start(*streams, processingTime=self.follow).awaitTermination()
+        return job.result()
+
+
 def stream_features(
-    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the model's features current as readings arrive, tolerating an hour of disorder."""
     work = Workspace(spark, data, out_dir)
-    job = FeatureStream(spark, work.path("streams/features"))
-    return replay(job, [work.readings], batches, close=True)
+    return pace.run(FeatureStream(spark, work.path("streams/features")), work, "readings")
 
 
 def stream_latest_features(
-    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Maintain a lookup table of every device's current features."""
     work = Workspace(spark, data, out_dir)
-    job = LatestFeatures(spark, work.path("streams/latest_features"))
-    return replay(job, [work.readings], batches)
+    return pace.run(LatestFeatures(spark, work.path("streams/latest_features")), work, "readings")
 
 
 def stream_control_chart(
-    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Flag readings that break their device's three-sigma limits, without a model or a look ahead."""
     work = Workspace(spark, data, out_dir)
-    job = ControlChartStream(spark, work.path("streams/control_chart"))
-    return replay(job, [work.readings], batches, close=True)
+    return pace.run(ControlChartStream(spark, work.path("streams/control_chart")), work, "readings")
 
 
 def stream_hourly_vibration(
-    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Summarize each device's vibration per clock hour."""
     work = Workspace(spark, data, out_dir)
-    job = HourlyVibration(spark, work.path("streams/hourly_vibration"))
-    return replay(job, [work.readings], batches, close=True)
+    return pace.run(HourlyVibration(spark, work.path("streams/hourly_vibration")), work, "readings")
 
 
 def stream_silent_devices(
-    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Report devices that stop sending for over an hour, after which their rolling features start anew."""
     work = Workspace(spark, data, out_dir)
-    job = SilentDevices(spark, work.path("streams/silent_devices"))
-    return replay(job, [work.readings], batches)
+    return pace.run(SilentDevices(spark, work.path("streams/silent_devices")), work, "readings")
 
 
 def stream_drop_resends(
-    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Land the readings as a clean table, without the copies that gateways send again."""
     work = Workspace(spark, data, out_dir)
-    job = CleanReadings(spark, work.path("streams/clean_readings"))
-    return replay(job, [work.readings], batches)
+    return pace.run(CleanReadings(spark, work.path("streams/clean_readings")), work, "readings")
 
 
 def stream_label_join(
-    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Attach the labels that arrive within two days to streamed readings."""
     work = Workspace(spark, data, out_dir)
-    job = LabelJoin(spark, work.path("streams/label_join"))
-    return replay(job, [work.readings, work.labels], batches, close=True)
+    return pace.run(LabelJoin(spark, work.path("streams/label_join")), work, "readings", "anomaly_labels")
 
 
 def stream_contract_monitor(
-    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Watch the value and anomaly-rate contracts for each arrival day."""
     work = Workspace(spark, data, out_dir)
-    job = ContractMonitor(spark, work.path("streams/contract_monitor"))
-    return replay(job, [work.readings, work.labels], batches)
+    return pace.run(ContractMonitor(spark, work.path("streams/contract_monitor")), work, "readings", "anomaly_labels")
 
 
 def stream_publish_deliveries(
-    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Gate each delivery as it lands, and publish the passing ones exactly once."""
     work = Workspace(spark, data, out_dir)
-    job = DeliveryPublisher(spark, work.path("streams/publisher"), work.datasets)
-    return replay(job, [work.deliveries], batches)
+    return pace.run(DeliveryPublisher(spark, work.path("streams/publisher"), work.datasets), work, "deliveries")
 
 
 def stream_request_errors(
-    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Track hour by hour how many scoring requests are rejected, and why."""
     work = Workspace(spark, data, out_dir)
-    job = RequestOutcomes(spark, work.path("streams/request_outcomes"))
-    return replay(job, [work.requests], batches)
+    return pace.run(RequestOutcomes(spark, work.path("streams/request_outcomes")), work, "endpoint_requests")
 
 
 def stream_live_alerts(
@@ -113,12 +123,13 @@ def stream_live_alerts(
     *,
     model: str = MAIN_MODEL,
     version: int | None = None,
-    batches: int = REPLAY_BATCHES,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Score readings as they arrive, and raise an alert when a device turns anomalous."""
     work = Workspace(spark, data, out_dir)
-    job = AlertStream(spark, work.path("streams/alerts"), work.registry.load_serving(model, version))
-    return replay(job, [work.readings], batches, close=True)
+    scorer = work.registry.load_serving(model, version)
+    job = AlertStream(spark, work.path("streams/alerts"), scorer)
+    return pace.run(job, work, "readings")
 
 
 def score_request_stream(
@@ -128,9 +139,10 @@ def score_request_stream(
     *,
     model: str = MAIN_MODEL,
     version: int | None = None,
-    batches: int = REPLAY_BATCHES,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Serve scoring requests from a stream, answering each exactly once across restarts."""
     work = Workspace(spark, data, out_dir)
-    job = ScoringService(spark, work.path("streams/scoring"), work.readings, work.registry.load_serving(model, version))
-    return replay(job, [work.requests], batches)
+    scorer = work.registry.load_serving(model, version)
+    job = ScoringService(spark, work.path("streams/scoring"), work.readings, scorer)
+    return pace.run(job, work, "endpoint_requests")

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +13,19 @@ from sensorlens.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# No result depends on these, so any other session will do as well.
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # One batch of a streaming job generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(app_name: str = "sensorlens") -> SparkSession:
-    """The running session, or a new one. Master and sizes are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+
+def build_session(app_name: str = "sensorlens", settings: Mapping[str, object] | None = None) -> SparkSession:
+    """The running session, or a new one. Master and sizes are left to ``settings`` or ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,6 +67,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def pin(bounded: DataFrame) -> DataFrame:
+    """Compute a result of bounded size once and hold it in the plan itself."""
+    return bounded.sparkSession.createDataFrame(bounded.toArrow(), bounded.schema)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan with fewer splits than there are cores before costly parsing; others stay put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

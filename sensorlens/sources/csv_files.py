@@ -16,11 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens.functions.parsing import csv_fields, csv_unquote, parse_number, parse_time
-from sensorlens.operators.ranking import numbered
 from sensorlens.operators.shards import salted_join
-from sensorlens.session import materialize
-
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+from sensorlens.sources.text_files import numbered_lines, without_byte_order_mark
 
 
 @dataclass(frozen=True)
@@ -33,7 +30,7 @@ class CsvFiles:
     @classmethod
     def from_column(cls, table: DataFrame, file_id: str, text: str, columns: Sequence[str]) -> "CsvFiles":
         """Parse a table that holds one whole file in each row. A null file has no columns and no lines."""
-        content = _without_mark(F.coalesce(text, F.lit("")))
+        content = without_byte_order_mark(F.coalesce(text, F.lit("")))
         files = table.select(file_id, F.array_remove(F.split(content, r"\r?\n"), "").alias("_lines"))
         files = files.withColumn("header", _header_names(F.get("_lines", 0)))
         lines = files.select(file_id, *_places(columns), F.posexplode_outer("_lines").alias("line_no", "_line"))
@@ -42,20 +39,8 @@ class CsvFiles:
     @classmethod
     def from_path(cls, spark: SparkSession, path: str, columns: Sequence[str]) -> "CsvFiles":
         """Parse a file or a folder of files, with the id ``file``. Many tasks share a large file."""
-        first_of_file = F.col("_block") == 0
-        scanned = materialize(
-            spark.read.text(path, lineSep="\n").select(
-                F.col("_metadata.file_path").alias("file"),
-                F.col("_metadata.file_block_start").alias("_block"),
-                F.monotonically_increasing_id().alias("_sequence"),
-                F.regexp_replace("value", r"\r\z", "").alias("_line"),
-            )
-        )
-        filled = scanned.where((F.col("_line") != "") & ~(first_of_file & (F.col("_line") == BYTE_ORDER_MARK)))
-        lines = materialize(
-            numbered(filled, ["file"], ["_block", "_sequence"]).select("file", F.col("position").alias("line_no"), "_line")
-        )
-        headers = lines.where("line_no = 0").select("file", _header_names(_without_mark(F.col("_line"))).alias("header"))
+        lines = numbered_lines(spark, path).withColumnRenamed("line", "_line")
+        headers = lines.where("line_no = 0").select("file", _header_names(F.col("_line")).alias("header"))
         placed = salted_join(lines.where("line_no > 0"), headers.select("file", *_places(columns)), ["file"], "line_no")
         return cls(headers, _bind(placed, "file", columns))
 
@@ -75,10 +60,6 @@ def typed_labels(lines: DataFrame) -> DataFrame:
     return lines.withColumns(parsed).withColumn("is_anomaly", F.when(number == 0, 0).when(number == 1, 1))
 
 
-def _without_mark(text: Column) -> Column:
-    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-
-
 def _header_names(line: Column) -> Column:
     return F.coalesce(F.transform(csv_fields(line), csv_unquote), F.array().cast("array<string>"))
 

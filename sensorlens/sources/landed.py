@@ -11,6 +11,7 @@ from sensorlens.operators.ranking import numbered
 from sensorlens.session import materialize
 from sensorlens.sources.csv_files import CsvFiles, typed_labels, typed_readings
 from sensorlens.sources.folders import Folder
+from sensorlens.sources.text_files import numbered_lines
 
 # A folder that holds each table as `<name>.parquet`, or the location of each table by name.
 DataLocation = str | Mapping[str, str]
@@ -31,7 +32,10 @@ class MissingColumns(ValueError):
 
 
 class Landed:
-    """The input tables of a job. Readings and labels may also be raw files ending in ``.csv``."""
+    """The input tables of a job, in Parquet.
+
+    Readings, labels and devices may also be ``.csv`` files, and requests ``.jsonl`` files.
+    """
 
     def __init__(self, spark: SparkSession, data: DataLocation):
         self.spark = spark
@@ -52,11 +56,18 @@ class Landed:
     def as_landed(self, name: str) -> DataFrame:
         """A table with whatever columns it has."""
         path = self.location(name)
-        if name == "readings" and path.endswith(".csv"):
-            return _from_lines(typed_readings(self._csv_lines(path, schema.READING_COLUMNS)), "row_id")
-        if name == "anomaly_labels" and path.endswith(".csv"):
-            return _from_lines(typed_labels(self._csv_lines(path, schema.LABEL_COLUMNS)), "label_id")
-        return self.spark.read.parquet(path)
+        if not path.endswith((".csv", ".jsonl")):
+            return self.spark.read.parquet(path)
+        match name, path.rpartition(".")[2]:
+            case "readings", "csv":
+                return _with_ids(typed_readings(_csv_lines(self.spark, path, schema.READING_COLUMNS)), "row_id")
+            case "anomaly_labels", "csv":
+                return _with_ids(typed_labels(_csv_lines(self.spark, path, schema.LABEL_COLUMNS)), "label_id")
+            case "devices", "csv":
+                return _csv_lines(self.spark, path, tuple(schema.DEVICES))
+            case "endpoint_requests", "jsonl":
+                return _with_ids(numbered_lines(self.spark, path).withColumnRenamed("line", "body"), "request_id")
+        raise ValueError(f"the table {name} cannot be read from {path}")
 
     def table(self, name: str) -> DataFrame:
         return conform(self.as_landed(name), TABLES[name], self.location(name))
@@ -89,13 +100,6 @@ class Landed:
     def model_versions(self) -> DataFrame:
         return self.table("model_versions")
 
-    def _csv_lines(self, path: str, columns: tuple[str, ...]) -> DataFrame:
-        files = CsvFiles.from_path(self.spark, path, columns)
-        lacking = files.headers.select("file", F.array_except(F.lit(list(columns)), "header").alias("names"))
-        if example := lacking.where(F.array_size("names") > 0).first():
-            raise MissingColumns(f"{example.file} lacks the columns {example.names}")
-        return files.lines
-
 
 def conform(rows: DataFrame, declared: Mapping[str, str], source: str) -> DataFrame:
     """The declared columns, bound by name and cast to their types. Extra columns are left out."""
@@ -105,9 +109,16 @@ def conform(rows: DataFrame, declared: Mapping[str, str], source: str) -> DataFr
     return rows.select(*(name if found[name] == kind else F.col(name).cast(kind) for name, kind in declared.items()))
 
 
-def _from_lines(lines: DataFrame, id_name: str) -> DataFrame:
-    """Files carry no ids or arrival times: lines are numbered in file order and count as on time."""
+def _csv_lines(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
+    files = CsvFiles.from_path(spark, path, columns)
+    lacking = files.headers.select("file", F.array_except(F.lit(list(columns)), "header").alias("names"))
+    if example := lacking.where(F.array_size("names") > 0).first():
+        raise MissingColumns(f"{example.file} lacks the columns {example.names}")
+    return files.lines
+
+
+def _with_ids(lines: DataFrame, id_name: str) -> DataFrame:
+    """Raw files carry no ids or arrival times: lines are numbered in file order and all arrive at once."""
     rows = numbered(materialize(lines), [], ["file", "line_no"])
-    arrival = F.coalesce("timestamp", F.lit("1970-01-01").cast("timestamp_ntz"))
-    landed = rows.withColumns({id_name: F.col("position") + 1, "received_at": arrival})
+    landed = rows.withColumns({id_name: F.col("position") + 1, "received_at": F.lit("1970-01-01").cast("timestamp_ntz")})
     return materialize(landed.drop("file", "line_no", "position", "group_rows"))

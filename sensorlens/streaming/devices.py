@@ -65,6 +65,8 @@ class HourlyVibration(StreamJob):
     closed. The sessions of one device and hour all end together, and Spark merges them into one.
     """
 
+    holds_rows_back = True
+
     def __init__(self, spark: SparkSession, location: str, lateness: timedelta = HOUR):
         super().__init__(spark, location)
         self.lateness = lateness

@@ -43,18 +43,17 @@ class Feed:
         self.heartbeat(END_OF_TIME)
 
 
-def replay(job: StreamJob, tables: Sequence[DataFrame], batches: int = REPLAY_BATCHES, close: bool = False) -> DataFrame:
+def replay(job: StreamJob, tables: Sequence[DataFrame], batches: int = REPLAY_BATCHES) -> DataFrame:
     """Run a job over landed tables as they arrived, to backfill or to try it, and return its result.
 
-    The job is stopped after each batch and resumes from its checkpoint for the next. Jobs that hold
-    rows back need ``close``.
+    The job is stopped after each batch and resumes from its checkpoint for the next.
     """
     feeds = [Feed(job.spark, f"{job.location}/feed-{number}", table.schema) for number, table in enumerate(tables)]
     periods = arrival_periods(tables[0], batches)
     for number, period in enumerate(periods, 1):
         for feed, table in zip(feeds, tables):
             feed.land(f"load-{number}", table.where(period))
-            if close and number == len(periods):
+            if job.holds_rows_back and number == len(periods):
                 feed.close()
         job.catch_up(*(feed.stream() for feed in feeds))
     return job.result()

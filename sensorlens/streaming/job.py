@@ -21,6 +21,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Whether the last rows appear only once the input has been closed.
+    holds_rows_back = False
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens.functions.predicates import in_band, is_bad_value, is_usable
-from sensorlens.functions.times import as_instant
+from sensorlens.functions.times import HOUR, as_instant, length_in_micros
 from sensorlens.operators.contracts import RATE_BAND
 from sensorlens.operators.labels import as_target
 from sensorlens.schema import ARRIVAL_ORDER, READING_COLUMNS, READING_KEY, READINGS
@@ -43,9 +43,12 @@ class LabelJoin(StreamJob):
     """Joins readings to the labels that arrive within ``patience`` of them, before or after.
 
     A pair is written as soon as both are there. A reading is written as unlabelled, and so normal,
-    only once both streams have moved on by more than the patience.
+    only once both streams have moved on by more than the patience. After a restart, Spark waits for
+    a row or a heartbeat from each stream before it lets time pass.
     """
 
+    holds_rows_back = True
+
     def __init__(self, spark: SparkSession, location: str, patience: timedelta = timedelta(hours=48)):
         super().__init__(spark, location)
         self.patience = patience
@@ -58,16 +61,17 @@ class LabelJoin(StreamJob):
             columns = {"key": F.struct(*READING_KEY), clock: as_instant(F.col("received_at"))}
             return stream.withColumns(columns).withWatermark(clock, "1 second")
 
-        read_at, labelled_at = F.col("read_at"), F.col("labelled_at")
         # For the same reason this filter names the clock, which keeps it behind the watermark.
-        left = timed(readings, "read_at").where(is_usable() | read_at.isNull()).select("key", "row_id", "value", read_at)
-        right = timed(labels, "labelled_at").select(F.col("key").alias("label_key"), "label_id", "is_anomaly", labelled_at)
-        # An interval of days would follow the daylight saving of the session's time zone; seconds do not.
-        reach = F.make_interval(secs=F.lit(self.patience.total_seconds()))
-        matches = (F.col("key") == F.col("label_key")) & labelled_at.between(read_at - reach, read_at + reach)
-        return left.join(right, matches, "left").select(
-            "row_id", "label_id", "key.*", "value", as_target(F.col("is_anomaly")).alias("is_anomaly")
-        )
+        left = timed(readings, "read_at").where(is_usable() | F.col("read_at").isNull())
+        left = left.select("key", "row_id", "value", "read_at", F.unix_micros("read_at").alias("read_micros"))
+        right = timed(labels, "labelled_at").select(F.col("key").alias("label_key"), "label_id", "is_anomaly", "labelled_at")
+        within_patience = F.abs(F.unix_micros("labelled_at") - F.col("read_micros")) <= length_in_micros(self.patience)
+        # This range only tells Spark when to let go. Its arithmetic follows the daylight saving of the
+        # session's time zone, hence the margin.
+        reach = self.patience + 2 * HOUR
+        in_state = F.col("labelled_at").between(F.col("read_at") - reach, F.col("read_at") + reach)
+        joined = left.join(right, (F.col("key") == F.col("label_key")) & in_state & within_patience, "left")
+        return joined.select("row_id", "label_id", "key.*", "value", as_target(F.col("is_anomaly")).alias("is_anomaly"))
 
     def process(self, batch: DataFrame, write_id: str) -> None:
         if self.output.has(write_id):

@@ -31,6 +31,8 @@ from sensorlens.streaming.job import StreamJob, refusal_reason
 class OrderedReadingsJob(StreamJob):
     """Holds readings back until their order is final. Refused readings go to ``set_aside``."""
 
+    holds_rows_back = True
+
     def __init__(self, spark: SparkSession, location: str, lateness: timedelta = HOUR):
         super().__init__(spark, location)
         self.lateness = lateness
@@ -122,20 +124,20 @@ class ControlChartStream(OrderedReadingsJob):
     def release(self, settled: DataFrame, is_new: Column, write_id: str) -> DataFrame:
         value = F.col("value")
         earlier = self._add_to_levels(settled, write_id)
-        rows = running.before(
+        within_batch = running.before(
             Shards.of(settled, ["device_id"], TIME_ORDER),
             recent=running.moments(value),
             recent_low=running.least(value),
             recent_high=running.greatest(value),
-        ).join(earlier, "left").rows
+        )
+        rows = within_batch.join(earlier, "left").rows
         past = Moments.unpack("past")
         varies = F.least("low", "recent_low") < F.greatest("high", "recent_high")
         z_score = F.when((past.count >= self._min_history) & varies, F.try_divide(value - past.mean, past.std))
-        return (
-            rows.withColumn("past", past.merge(Moments.unpack("recent")).pack())
-            .select(*READING_ID, "value", z_score.alias("z_score"))
-            .where(F.abs("z_score") > self._sigmas)
-        )
+        scored = rows.withColumn("past", past.merge(Moments.unpack("recent")).pack()).withColumn("z_score", z_score)
+        # Spark would paste all of the arithmetic above into a filter, too much for the JVM to compile.
+        if_outlying = F.explode(F.when(F.abs("z_score") > self._sigmas, F.array("z_score")))
+        return scored.select(*READING_ID, "value", if_outlying.alias("z_score"))
 
     def retain(self, held: DataFrame, frontier: Column) -> DataFrame:
         return held.where(F.col("timestamp") >= frontier)
