@@ -39,7 +39,19 @@ log = logging.getLogger("sensorlens")
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (ingestion, files, quality, features, labels, training, evaluation, serving, monitoring, streams, release)
+    for module in (
+        ingestion,
+        files,
+        quality,
+        features,
+        labels,
+        training,
+        evaluation,
+        serving,
+        monitoring,
+        streams,
+        release,
+    )
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and "spark" in inspect.signature(job).parameters
 }
@@ -87,7 +99,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="sensorlens", description="Anomaly analytics for fleets of vibration sensors.")
+    parser = argparse.ArgumentParser(
+        prog="sensorlens", description="Anomaly analytics for fleets of vibration sensors."
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         text = inspect.getdoc(job)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
+# In microseconds, later than any date that a sender could write.
+END_OF_TIME = 10**18
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
@@ -29,7 +31,7 @@ def micros(time: Column) -> Column:
     return F.call_function("div", time - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
-def from_micros(count: Column) -> Column:
+def from_micros(count: Column | int) -> Column:
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * count
 
 

@@ -30,11 +30,16 @@ def logistic_coefficients(
         return small_frame(spark, [], _TERMS)
     # MLlib's own standardization is weighted, so it is done here and switched off there.
     standardized = training.select(
-        *(((F.col(name) - mean) / std if std else F.lit(0.0)).alias(name) for name, (mean, std) in zip(FEATURES, levels)),
+        *(
+            ((F.col(name) - mean) / std if std else F.lit(0.0)).alias(name)
+            for name, (mean, std) in zip(FEATURES, levels)
+        ),
         F.col("is_anomaly").alias("label"),
         F.when(F.col("is_anomaly") == 1, anomaly_weight).otherwise(1.0).alias("weight"),
     )
-    regression = LogisticRegression(weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=500)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=500
+    )
     model = regression.fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(standardized))
     return small_frame(spark, [("intercept", model.intercept), *zip(FEATURES, model.coefficients.toArray())], _TERMS)
 
@@ -49,6 +54,8 @@ def calibration_table(scored: DataFrame) -> DataFrame:
     points = steps.withColumns({"risk": F.col("risk_step").cast("double"), "rate": F.expr("anomalies / row_count")})
     if steps.isEmpty():
         return points.select(*steps.columns, F.col("rate").alias("calibrated_rate"))
-    regression = IsotonicRegression(featuresCol="risk", labelCol="rate", weightCol="row_count", predictionCol="calibrated_rate")
+    regression = IsotonicRegression(
+        featuresCol="risk", labelCol="rate", weightCol="row_count", predictionCol="calibrated_rate"
+    )
     # There are at most RISK_STEPS + 1 points.
     return regression.fit(points.coalesce(1)).transform(points).select(*steps.columns, "calibrated_rate")

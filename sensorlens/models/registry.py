@@ -54,7 +54,9 @@ class ModelRegistry:
 
     def load_all(self, wanted: Iterable[tuple[str, int]]) -> list[TreeModel]:
         by_uri = {f"{name}/{version}": (name, version) for name, version in wanted}
-        found = dict(self._entries().where(F.col("model_uri").isin(list(by_uri))).select("model_uri", "nodes").collect())
+        found = dict(
+            self._entries().where(F.col("model_uri").isin(list(by_uri))).select("model_uri", "nodes").collect()
+        )
         if absent := [uri for uri in by_uri if uri not in found]:
             raise UnknownModel(f"not registered: {', '.join(absent)}")
         return [TreeModel.from_rows(found[uri], name, version) for uri, (name, version) in by_uri.items()]
@@ -72,13 +74,17 @@ class ModelRegistry:
         return version
 
     def in_service(self, name: str) -> int | None:
-        return self.decisions.properties().get(name, SERVING_VERSION if name == MAIN_MODEL and self._inherited is not None else None)
-
-    def load_serving(self, name: str, pinned: int | None = None) -> TreeModel:
-        """The ``pinned`` version if there is one, else the version in service."""
-        if (version := pinned or self.in_service(name)) is None:
-            raise UnknownModel(f"no version of {name} is in service")
-        return self.load(name, version)
+        inherited = SERVING_VERSION if name == MAIN_MODEL and self._inherited is not None else None
+        return self.decisions.properties().get(name, inherited)
+
+    def resolve(self, model: str) -> TreeModel:
+        """The pinned version of ``name/version``, or the version in service of a bare name."""
+        name, _, pinned = model.rpartition("/")
+        if name and pinned.isdecimal():
+            return self.load(name, int(pinned))
+        if (version := self.in_service(model)) is None:
+            raise UnknownModel(f"no version of {model} is in service")
+        return self.load(model, version)
 
     def record_decision(self, name: str, decision: DataFrame, serving_version: int | None, decision_id: str) -> None:
         """Keep a gate's decision and the version that is in service after it, both or neither."""

@@ -34,7 +34,9 @@ def episode_openings(flagged_rows: DataFrame, max_gap: timedelta = HOUR) -> Data
 
 def episode_members(scored: DataFrame, max_gap: timedelta = HOUR) -> DataFrame:
     """The flagged readings, each with the ``first_row_id`` and ``start_time`` of its episode."""
-    opener = F.when(F.col("opens"), F.struct(F.col("row_id").alias("first_row_id"), F.col("timestamp").alias("start_time")))
+    opener = F.when(
+        F.col("opens"), F.struct(F.col("row_id").alias("first_row_id"), F.col("timestamp").alias("start_time"))
+    )
     members = running.so_far(_with_openings(materialize(flagged(scored)), max_gap), episode=running.latest(opener))
     return members.rows.select(*READING_ID, "risk", "episode.*")
 
@@ -88,7 +90,9 @@ def rig_days(scored: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
-def verdict_changes(features: DataFrame, current: TreeModel, candidate: TreeModel, threshold: float = THRESHOLD) -> DataFrame:
+def verdict_changes(
+    features: DataFrame, current: TreeModel, candidate: TreeModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Per device, the verdicts that would change if ``candidate`` replaced ``current``."""
     was, would_be = F.col("current_risk") >= threshold, F.col("candidate_risk") >= threshold
     return (

@@ -55,6 +55,12 @@ def recall_interval(scored: DataFrame, resamples: int = 1000, confidence: float
         .applyInArrow(draw, "resample bigint, anomalies bigint, caught bigint")
         .groupBy("resample")
         .agg(share(F.sum("caught"), F.sum("anomalies")).alias("recall"))
-        .selectExpr(f"{quantile((1 - confidence) / 2)} AS recall_low", f"{quantile((1 + confidence) / 2)} AS recall_high")
-        .select(F.lit(devices).cast("bigint").alias("device_count"), share(F.lit(caught), F.lit(anomalies)).alias("recall"), "*")
+        .selectExpr(
+            f"{quantile((1 - confidence) / 2)} AS recall_low", f"{quantile((1 + confidence) / 2)} AS recall_high"
+        )
+        .select(
+            F.lit(devices).cast("bigint").alias("device_count"),
+            share(F.lit(caught), F.lit(anomalies)).alias("recall"),
+            "*",
+        )
     )

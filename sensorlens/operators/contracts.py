@@ -187,6 +187,8 @@ def _rules(row_band: tuple[Column, Column], rate_band: tuple[float, float]) -> d
         2: _Rule(rows, rows.between(*row_band), F.format_string("%d readings, expected %d to %d", rows, *row_band)),
         3: has_none("bad_values", "%d values are missing, negative or not numbers"),
         4: has_columns("labels", "label_columns", LABEL_COLUMNS),
-        5: _Rule(rate, in_band(rate, rate_band), F.format_string(f"anomaly rate is %s, expected {low} to {high}", rate_text)),
+        5: _Rule(
+            rate, in_band(rate, rate_band), F.format_string(f"anomaly rate is %s, expected {low} to {high}", rate_text)
+        ),
         6: has_none("orphan_labels", "%d labels have a timestamp that no reading has"),
     }

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlens.operators.features import model_features, usable
@@ -40,7 +40,9 @@ def attach_labels(rows: DataFrame, labels: DataFrame, scope: Sequence[str] = ())
     """
     keys = [*scope, *READING_KEY]
     shards = Shards.of(labels.select(*keys, "label_id", "is_anomaly").dropna(subset=keys), keys, ["label_id"])
-    joined = shards.spread(rows).join(shards.frame.select(*shards.shard_keys, "label_id", "is_anomaly"), list(shards.shard_keys), "left")
+    joined = shards.spread(rows).join(
+        shards.frame.select(*shards.shard_keys, "label_id", "is_anomaly"), list(shards.shard_keys), "left"
+    )
     return joined.select(*rows.columns, "label_id", as_target(F.col("is_anomaly")).alias("is_anomaly"))
 
 
@@ -89,7 +91,9 @@ def split_balance(readings: DataFrame, labels: DataFrame, splits: DataFrame) ->
         "anomalies": "readings * positives",
     }
     per_device = (
-        per_key.where("readings > 0").groupBy("device_id").agg(*(F.sum(F.expr(sql)).alias(name) for name, sql in counts.items()))
+        per_key.where("readings > 0").groupBy("device_id").agg(
+            *(F.sum(F.expr(sql)).alias(name) for name, sql in counts.items())
+        )
     )
     per_split = (
         per_device.join(splits, "device_id", "left")
@@ -134,15 +138,12 @@ def with_life_stage(rows: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataF
 def anomalies_by_life_tenth(readings: DataFrame, labels: DataFrame) -> DataFrame:
     """Readings and anomalies in each tenth of a device's life, pooled over devices."""
     marked = materialize(mark_anomalies(usable(readings).select(*READING_ID), labels))
-    tenths = (
-        numbered(marked, ["device_id"], TIME_ORDER)
-        .groupBy(F.expr("cast(10 * position div group_rows + 1 AS int)").alias("life_tenth"))
-        .agg(F.count("*").alias("reading_rows"), F.count_if("labelled").alias("anomalies"))
+    tenths = ", ".join(
+        f"struct({number} AS life_tenth, count_if(tenth = {number}) AS reading_rows,"
+        f" count_if(labelled AND tenth = {number}) AS anomalies,"
+        f" try_divide(count_if(labelled AND tenth = {number}), count_if(tenth = {number})) AS anomaly_rate,"
+        f" try_divide(count_if(labelled AND tenth <= {number}), count_if(labelled)) AS cumulative_share)"
+        for number in range(1, 11)
     )
-    so_far = Window.orderBy("life_tenth")
-    everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shares = {
-        "anomaly_rate": F.try_divide("anomalies", "reading_rows"),
-        "cumulative_share": F.try_divide(F.sum("anomalies").over(so_far), F.sum("anomalies").over(everything)),
-    }
-    return with_all_groups(tenths, life_tenth=range(1, 11)).fillna(0).withColumns(shares)
+    placed = numbered(marked, ["device_id"], TIME_ORDER).withColumn("tenth", F.expr("10 * position div group_rows + 1"))
+    return placed.selectExpr(f"array({tenths}) AS tenths").select(F.inline("tenths"))

@@ -136,9 +136,11 @@ def whole_ranking_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         anomalies_reached=running.total(F.col("anomalies")),
         rows_reached=running.total(F.col("anomalies") + F.col("normals")),
     )
+    pairs_won = F.expr("sum(normals * (anomalies_reached - anomalies / 2))")
+    precisions = F.expr("sum(anomalies * anomalies_reached / rows_reached)")
     return reached.rows.groupBy(*by).agg(
-        F.expr("try_divide(sum(normals * (anomalies_reached - anomalies / 2)), sum(anomalies) * sum(normals))").alias("roc_auc"),
-        F.expr("try_divide(sum(anomalies * anomalies_reached / rows_reached), sum(anomalies))").alias("average_precision"),
+        F.try_divide(pairs_won, F.sum("anomalies") * F.sum("normals")).alias("roc_auc"),
+        F.try_divide(precisions, F.sum("anomalies")).alias("average_precision"),
     )
 
 
@@ -147,7 +149,10 @@ def class_histograms(scored: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame
 
     A class with a single risk has its range widened by 0.5 each way, and one without rows spans 0 to 1.
     """
-    found = {label: (low, high) for label, low, high in scored.groupBy("is_anomaly").agg(F.min("risk"), F.max("risk")).collect()}
+    found = {
+        label: (low, high)
+        for label, low, high in scored.groupBy("is_anomaly").agg(F.min("risk"), F.max("risk")).collect()
+    }
     edges = {label: _bin_edges(*found.get(label, (0.0, 1.0)), bins) for label in (0, 1)}
     bin_no = F.when(F.col("is_anomaly") == 1, _bin_number(edges[1])).otherwise(_bin_number(edges[0]))
     counts = scored.groupBy("is_anomaly", bin_no.alias("bin_no")).agg(F.count("*").alias("row_count"))

@@ -51,7 +51,9 @@ def unattached_labels(readings: DataFrame, labels: DataFrame) -> DataFrame:
     those that pass it, because another device has a reading at that time, yet are lost to training.
     """
     labels = labels.select("label_id", *READING_KEY, "is_anomaly")
-    orphans = materialize(salted_join(labels, readings.select(*READING_KEY).distinct(), READING_KEY, "label_id", "anti"))
+    orphans = materialize(
+        salted_join(labels, readings.select(*READING_KEY).distinct(), READING_KEY, "label_id", "anti")
+    )
     # Inside a struct, a null time equals a null time.
     moment = F.struct("timestamp").alias("moment")
     known = readings.select("timestamp").distinct().select(moment, F.lit("unmatched_key").alias("reason"))
@@ -85,7 +87,9 @@ def repeated_keys(readings: DataFrame, labels: DataFrame) -> DataFrame:
 
 def arrival_summary(readings: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
     """Per device, how many usable readings landed late, early or behind a newer one."""
-    arrivals = Shards.of(usable(readings).select("device_id", "timestamp", *ARRIVAL_ORDER), ["device_id"], ARRIVAL_ORDER)
+    arrivals = Shards.of(
+        usable(readings).select("device_id", "timestamp", *ARRIVAL_ORDER), ["device_id"], ARRIVAL_ORDER
+    )
     measured, received = F.col("timestamp"), F.col("received_at")
     return (
         running.before(arrivals, newest_landed=running.greatest(measured))

@@ -113,14 +113,18 @@ class TrailingWindow:
         return answers.frame.select(*self.keys, "_row.*", *added, window.alias("window"), "seen_rows", "seen_total")
 
 
+def weighted(history: DataFrame) -> DataFrame:
+    """``history`` with a ``weight``, which is 1 for plain readings."""
+    return history if WEIGHT in history.columns else history.withColumn(WEIGHT, F.lit(1).cast("bigint"))
+
+
 def condense(history: DataFrame, old: Column, keys: Sequence[str] = ("device_id",)) -> DataFrame:
     """Fold each group's ``old`` readings into one row that holds their mean and their ``weight``.
 
     Readings that no window of interest reaches matter only to the baseline, so a long history
     shrinks to one row per group before it is shuffled or kept as state.
     """
-    if WEIGHT not in history.columns:
-        history = history.withColumn(WEIGHT, F.lit(1).cast("bigint"))
+    history = weighted(history)
     folded = (
         history.where(old)
         .groupBy(*keys)

@@ -17,14 +17,15 @@ SHARD = "_shard"
 IS_SPLIT = "_is_split"
 
 MIN_SHARD_ROWS_SETTING = "spark.sensorlens.minShardRows"
-MIN_SHARD_ROWS = 50_000
+MIN_SHARD_ROWS = 25_000
 # Shards are kept below this size for as long as MAX_SHARDS allows.
 LARGE_SHARD_ROWS = 2_000_000
 # There are fewer cuts than this. It bounds everything that is collected or broadcast about shards.
 MAX_SHARDS = 2**17
 
 _SAMPLES_PER_SHARD = 16
-_SHARDS_PER_TASK = 8
+# Shards are hashed to tasks, which evens out only if each task gets many.
+_SHARDS_PER_TASK = 32
 _CUTS = "_cuts"
 
 
@@ -135,13 +136,16 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         if sampled <= _SAMPLES_PER_SHARD:
             return None, 0
         wanted = _shard_count(spark, sampled / rate) * _SAMPLES_PER_SHARD
-        points = F.sort_array(F.collect_list(F.struct(*order)))
+        parts = f"ceil(size(points) / {_SAMPLES_PER_SHARD})"
+        starts_part = f"i * {parts} div size(points) > (i - 1) * {parts} div size(points)"
         cuts = (
             sample.sample(fraction=min(1.0, wanted / sampled), seed=2**32)
+            # Thinning hits its size only on average; this makes the bound on the cuts certain.
             .limit(MAX_SHARDS * _SAMPLES_PER_SHARD)
             .groupBy(*keys)
-            .agg(F.filter(points, lambda _, i: (i > 0) & (i % _SAMPLES_PER_SHARD == 0)).alias(_CUTS))
-            .where(F.array_size(_CUTS) > 0)
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("points"))
+            .where(f"{parts} > 1")
+            .select(*keys, F.expr(f"filter(points, (point, i) -> {starts_part})").alias(_CUTS))
         )
         # Fixing the cuts here keeps them the same for every pass and every retried task.
         fixed = cuts.toArrow()

@@ -1,6 +1,7 @@
 """Judging registered models on the held-out bearings.
 
-Jobs with a ``version`` use the one in service unless another is given.
+Unless a job compares versions, ``model`` is a name, which means its version in service, or pins one as
+``name/version``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,13 +73,20 @@ def recall_by_version(
         entries = [
             RunEntry(
                 {"model_name": row.model_name, "model_version": row.model_version},
-                {"test_rows": row.row_count, "test_anomaly_count": row.anomalies, "caught": row.caught, "recall_at_10pct": row.recall},
+                {
+                    "test_rows": row.row_count,
+                    "test_anomaly_count": row.anomalies,
+                    "caught": row.caught,
+                    "recall_at_10pct": row.recall,
+                },
             )
             for row in recalls.collect()
         ]
         work.run_log.record(run_id, "rescore", entries)
     counts = "test_rows bigint, test_anomaly_count bigint, caught bigint"
-    return work.run_log.entries(run_id, "rescore", f"model_name string, model_version int, {counts}, recall_at_10pct double")
+    return work.run_log.entries(
+        run_id, "rescore", f"model_name string, model_version int, {counts}, recall_at_10pct double"
+    )
 
 
 def recall_by_device(
@@ -87,7 +95,6 @@ def recall_by_device(
     out_dir: str | None = None,
     *,
     model: str = MAIN_MODEL,
-    version: int | None = None,
     scores: str | None = None,
 ) -> DataFrame:
     """Measure recall on each held-out bearing alone, to find those that the pooled figure hides.
@@ -97,7 +104,7 @@ def recall_by_device(
     work = Workspace(spark, data, out_dir)
     holdout = work.labelled("test")
     if scores is None:
-        scored = _scored(holdout, work.registry.load_serving(model, version))
+        scored = _scored(holdout, work.registry.resolve(model))
     else:
         labelled = materialize(holdout.select(*TIE_BREAK, "is_anomaly"))
         scored = materialize(metrics.with_scores(labelled, spark.read.parquet(scores)))
@@ -110,15 +117,16 @@ def recall_curve(
     out_dir: str | None = None,
     *,
     model: str = MAIN_MODEL,
-    version: int | None = None,
     percents: tuple[int, ...] = (1, 2, 5, 10, 20, 50, 100),
 ) -> DataFrame:
     """Show what share of the anomalies is caught at each inspection budget."""
     work = Workspace(spark, data, out_dir)
-    return metrics.budget_curve(_scored(work.labelled("test"), work.registry.load_serving(model, version)), percents)
+    return metrics.budget_curve(_scored(work.labelled("test"), work.registry.resolve(model)), percents)
 
 
-def score_histogram(spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL) -> DataFrame:
+def score_histogram(
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL
+) -> DataFrame:
     """Give the distribution of the newest version's risks, for normal rows and for anomalies."""
     work = Workspace(spark, data, out_dir)
     return metrics.class_histograms(_scored(work.labelled("test"), work.registry.load_newest(model), keep=()))
@@ -130,21 +138,20 @@ def threshold_sweep(
     out_dir: str | None = None,
     *,
     model: str = MAIN_MODEL,
-    version: int | None = None,
     percents: tuple[int, ...] = tuple(range(5, 100, 5)),
 ) -> DataFrame:
     """Count right and wrong verdicts at a range of thresholds, to judge the one that serves."""
     work = Workspace(spark, data, out_dir)
-    risk = work.registry.load_serving(model, version).risk()
+    risk = work.registry.resolve(model).risk()
     return metrics.confusion_by_threshold(work.labelled("test").select("is_anomaly", risk.alias("risk")), percents)
 
 
 def calibrate_risk(
-    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL, version: int | None = None
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL
 ) -> DataFrame:
     """Map the inflated risks of a class-weighted model to the anomaly rates seen on the hold-out."""
     work = Workspace(spark, data, out_dir)
-    risk = work.registry.load_serving(model, version).risk()
+    risk = work.registry.resolve(model).risk()
     return calibration_table(work.labelled("test").select("is_anomaly", risk.alias("risk")))
 
 
@@ -154,19 +161,21 @@ def recall_bootstrap_interval(
     out_dir: str | None = None,
     *,
     model: str = MAIN_MODEL,
-    version: int | None = None,
     resamples: int = 1000,
 ) -> DataFrame:
     """Put a 95% interval around the hold-out recall by resampling bearings."""
     work = Workspace(spark, data, out_dir)
-    scored = _scored(work.labelled("test"), work.registry.load_serving(model, version))
+    scored = _scored(work.labelled("test"), work.registry.resolve(model))
     return recall_interval(scored, resamples).withColumnRenamed("recall", "recall_at_10pct")
 
 
-def ranking_quality(spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL) -> DataFrame:
+def ranking_quality(
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL
+) -> DataFrame:
     """Compare a model's versions over the whole ranking, where recall no longer tells them apart."""
     work = Workspace(spark, data, out_dir)
-    return diagnostics.ranking_by_model(work.labelled("test"), work.registry.load_every_version(model)).drop("model_name")
+    versions = work.registry.load_every_version(model)
+    return diagnostics.ranking_by_model(work.labelled("test"), versions).drop("model_name")
 
 
 def single_feature_recall(spark: SparkSession, data: DataLocation, *, floor: float = RECALL_FLOOR) -> DataFrame:
@@ -177,11 +186,11 @@ def single_feature_recall(spark: SparkSession, data: DataLocation, *, floor: flo
 
 
 def feature_ablation(
-    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL, version: int | None = None
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL
 ) -> DataFrame:
     """Show how much a model leans on each feature by replacing one at a time with its training mean."""
     work = Workspace(spark, data, out_dir)
-    effects = diagnostics.blanking_effects(materialize(work.labelled()), work.registry.load_serving(model, version))
+    effects = diagnostics.blanking_effects(materialize(work.labelled()), work.registry.resolve(model))
     return effects.select("blanked", _recall(), "flagged_rows", "changed_verdicts")
 
 

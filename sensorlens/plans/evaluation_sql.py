@@ -43,7 +43,8 @@ WITH {_scored_holdout(NEWEST)},
         FROM (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY {TIES}) - 1 AS i,
                      count(*) OVER (PARTITION BY device_id) AS n FROM scored)),
     {recalls("slices", "stage")}
-SELECT stage, {NEWEST_VERSION} AS model_version, coalesce(row_count, 0) AS row_count, coalesce(anomalies, 0) AS anomalies,
+SELECT stage, {NEWEST_VERSION} AS model_version, coalesce(row_count, 0) AS row_count,
+       coalesce(anomalies, 0) AS anomalies,
        coalesce(recall, 0) AS recall_at_10pct, recall_at_10pct >= 0.9 AS meets_floor
 FROM (SELECT unnest(['early', 'mid', 'late', 'overall']) AS stage) LEFT JOIN recalls USING (stage)"""
 
@@ -57,7 +58,8 @@ WITH {_scored_holdout()},
 SELECT budget_pct, count(*) AS inspected, sum(is_anomaly)::BIGINT AS caught,
        coalesce(caught / nullif((SELECT sum(is_anomaly) FROM scored), 0), 0) AS recall_rate,
        caught / inspected AS precision_rate, arg_max(risk, place) AS lowest_risk
-FROM (SELECT unnest([1, 2, 5, 10, 20, 50, 100]) AS budget_pct) JOIN ranked ON place <= greatest(1, n * budget_pct // 100)
+FROM (SELECT unnest([1, 2, 5, 10, 20, 50, 100]) AS budget_pct)
+JOIN ranked ON place <= greatest(1, n * budget_pct // 100)
 GROUP BY budget_pct"""
 
 SCORE_HISTOGRAM = f"""
@@ -66,7 +68,8 @@ WITH {_scored_holdout(NEWEST)},
         SELECT is_anomaly, coalesce(min(risk), 0) AS low, coalesce(max(risk), 1) AS high
         FROM (SELECT unnest([0, 1]) AS is_anomaly) LEFT JOIN scored USING (is_anomaly) GROUP BY ALL),
     edges AS (
-        SELECT is_anomaly, [if(low = high, low + (i - 20) / 40, low + (high - low) * i / 40) FOR i IN range(41)] AS edge,
+        SELECT is_anomaly,
+               [if(low = high, low + (i - 20) / 40, low + (high - low) * i / 40) FOR i IN range(41)] AS edge,
                unnest(range(1, 41))::INT AS bin_no
         FROM ranges)
 SELECT e.is_anomaly, bin_no, edge[bin_no] AS bin_low, edge[bin_no + 1] AS bin_high, count(risk) AS row_count
@@ -133,11 +136,13 @@ WITH {_scored_holdout()},
         FROM steps a JOIN steps b ON b.risk_step >= a.risk_step
         WINDOW run AS (PARTITION BY a.risk_step ORDER BY b.risk_step)),
     lowest AS (SELECT risk_step, min(rate) OVER (PARTITION BY first_step ORDER BY risk_step DESC) AS rate FROM pooled)
-SELECT risk_step, row_count, anomalies, max(rate) AS calibrated_rate FROM steps JOIN lowest USING (risk_step) GROUP BY ALL"""
+SELECT risk_step, row_count, anomalies, max(rate) AS calibrated_rate
+FROM steps JOIN lowest USING (risk_step) GROUP BY ALL"""
 
 # What the bootstrap resamples.
 CAUGHT_BY_DEVICE = f"""
 WITH {_scored_holdout()}
 SELECT device_id, sum(is_anomaly)::BIGINT AS anomalies, count(*) FILTER (in_top AND is_anomaly = 1) AS caught
-FROM (SELECT *, row_number() OVER (ORDER BY risk DESC, {TIES}) <= greatest(1, count(*) OVER () // 10) AS in_top FROM scored)
+FROM (SELECT *, row_number() OVER (ORDER BY risk DESC, {TIES}) <= greatest(1, count(*) OVER () // 10) AS in_top
+      FROM scored)
 GROUP BY ALL"""

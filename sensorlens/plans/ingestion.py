@@ -44,7 +44,9 @@ def publish_datasets(spark: SparkSession, data: DataLocation, out_dir: str | Non
     return published(Workspace(spark, data, out_dir)).register()
 
 
-def read_pinned_dataset(spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, version: int = 1) -> DataFrame:
+def read_pinned_dataset(
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, version: int = 1
+) -> DataFrame:
     """Publish, then read one version of every dataset's readings exactly as it was stored."""
     lines = published(Workspace(spark, data, out_dir)).read_all("readings", version)
     return lines.select("dataset_name", F.col("line_no").cast("int"), *READING_COLUMNS)

@@ -11,7 +11,8 @@ def _file(asset: str, columns: tuple[str, ...]) -> str:
     {asset}_split AS (
         SELECT delivery_id, generate_subscripts(lines, 1) - 1 AS line_no, unnest(lines) AS line
         FROM (SELECT delivery_id,
-                     [line FOR line IN regexp_split_to_array(regexp_replace({asset}_csv, '^' || chr(65279), ''), '\\r?\\n')
+                     [line FOR line IN
+                          regexp_split_to_array(regexp_replace({asset}_csv, '^' || chr(65279), ''), '\\r?\\n')
                       IF line <> ''] AS lines
               FROM deliveries)),
     {asset}_fields AS (
@@ -36,7 +37,8 @@ _FILES = f"""{_file("readings", READING_COLUMNS)}, {_file("labels", LABEL_COLUMN
 GATED = f"""{_FILES},
     measured AS (
         SELECT d.delivery_id, dataset_name, received_at, min_rows, max_rows,
-               (SELECT list_has_all(header, required) FROM readings_headers WHERE delivery_id = d.delivery_id) AS rule_1,
+               (SELECT list_has_all(header, required) FROM readings_headers
+                WHERE delivery_id = d.delivery_id) AS rule_1,
                (SELECT list_has_all(header, required) FROM labels_headers WHERE delivery_id = d.delivery_id) AS rule_4,
                (SELECT count(*) FROM readings_lines WHERE delivery_id = d.delivery_id) AS sensor_rows,
                (SELECT count(*) FROM labels_lines WHERE delivery_id = d.delivery_id) AS label_rows,
@@ -55,7 +57,8 @@ GATED = f"""{_FILES},
                        WHEN has_orphans THEN 6 END AS failed_rule
         FROM measured),
     versions AS (
-        SELECT *, row_number() OVER (PARTITION BY dataset_name ORDER BY received_at, delivery_id)::INT AS dataset_version
+        SELECT *,
+               row_number() OVER (PARTITION BY dataset_name ORDER BY received_at, delivery_id)::INT AS dataset_version
         FROM gated WHERE failed_rule IS NULL)"""
 
 # The wording of `detail` is free, so it is left out.

@@ -16,7 +16,8 @@ SPLIT_SUMMARY = f"""
 WITH {USABLE},
     joined AS (
         SELECT device_id, row_id, label_id, is_anomaly,
-               CASE WHEN bearing_no IN (1, 2, 3) THEN 'train' WHEN bearing_no = 4 THEN 'test' ELSE 'dropped' END AS split
+               CASE WHEN bearing_no IN (1, 2, 3) THEN 'train' WHEN bearing_no = 4 THEN 'test'
+                    ELSE 'dropped' END AS split
         FROM usable LEFT JOIN devices USING (device_id) LEFT JOIN anomaly_labels USING (device_id, timestamp))
 SELECT split, count(DISTINCT device_id) AS device_count, count(DISTINCT row_id) AS reading_rows,
        count(row_id) FILTER (label_id IS NULL) AS unlabelled_rows, count(row_id) AS row_count,
@@ -53,7 +54,8 @@ FROM usable WINDOW device AS (PARTITION BY device_id)"""
 LABEL_AGREEMENT = f"""
 WITH {USABLE}, {JUDGED}
 SELECT device_id, count(*) FILTER (flagged AND labelled) AS both_rows,
-       count(*) FILTER (flagged AND NOT labelled) AS chart_only, count(*) FILTER (NOT flagged AND labelled) AS label_only,
+       count(*) FILTER (flagged AND NOT labelled) AS chart_only,
+       count(*) FILTER (NOT flagged AND labelled) AS label_only,
        count(*) FILTER (NOT flagged AND NOT labelled) AS neither_rows
 FROM (SELECT *, {_IS_FLAGGED} AS flagged FROM judged WINDOW device AS (PARTITION BY device_id)) GROUP BY ALL"""
 

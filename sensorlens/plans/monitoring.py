@@ -1,6 +1,7 @@
 """Scoring the whole fleet's stored readings, and turning the risks into maintenance work.
 
-Jobs with a ``version`` use the one in service unless another is given.
+Unless a job compares versions, ``model`` is a name, which means its version in service, or pins one as
+``name/version``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,11 @@ from sensorlens.workspace import Workspace
 
 
 def score_readings(
-    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL, version: int | None = None
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL
 ) -> DataFrame:
     """Score every usable reading, and replace that model version's stored risks and verdicts."""
     work = Workspace(spark, data, out_dir)
-    scorer = work.registry.load_serving(model, version)
+    scorer = work.registry.resolve(model)
     table = work.output(f"scores/{model}/v{scorer.version}", partition_by="timestamp")
     return table.replace(alerts.scored_readings(work.readings, scorer).drop("seen_rows")).read()
 
@@ -34,50 +35,51 @@ def top_risk_fraction(
     out_dir: str | None = None,
     *,
     model: str = MAIN_MODEL,
-    version: int | None = None,
     fraction: float = INSPECTED_FRACTION,
 ) -> DataFrame:
     """List the riskiest fraction of all readings, ranked, as the inspection queue."""
-    scored = materialize(_scored(Workspace(spark, data, out_dir), model, version).select(*READING_ID, "risk"))
+    scored = materialize(_scored(Workspace(spark, data, out_dir), model).select(*READING_ID, "risk"))
     queue = top_fraction(scored, "risk", ("device_id", *TIME_ORDER), fraction)
     return queue.select(*scored.columns, (F.col("position") + 1).alias("queue_rank"))
 
 
 def alert_episodes(
-    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL, version: int | None = None
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL
 ) -> DataFrame:
     """Group consecutive anomaly verdicts into episodes, so that one fault makes one ticket."""
-    return alerts.episodes(_scored(Workspace(spark, data, out_dir), model, version))
+    return alerts.episodes(_scored(Workspace(spark, data, out_dir), model))
 
 
 def alert_lead_time(
-    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL, version: int | None = None
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL
 ) -> DataFrame:
     """Measure per device how long the model had been alerting before each labelled anomaly."""
     work = Workspace(spark, data, out_dir)
-    return alerts.lead_times(work.readings, _scored(work, model, version), work.labels)
+    return alerts.lead_times(work.readings, _scored(work, model), work.labels)
 
 
 def daily_rig_risk(
-    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL, version: int | None = None
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL
 ) -> DataFrame:
     """Give planners each rig's daily alert load and its riskiest bearing."""
     work = Workspace(spark, data, out_dir)
-    return alerts.rig_days(_scored(work, model, version), work.devices)
+    return alerts.rig_days(_scored(work, model), work.devices)
 
 
-def version_verdict_changes(spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL) -> DataFrame:
+def version_verdict_changes(
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL
+) -> DataFrame:
     """Show per device which verdicts would change if the newest version replaced the one in service."""
     work = Workspace(spark, data, out_dir)
-    return alerts.verdict_changes(_features(work), work.registry.load_serving(model), work.registry.load_newest(model))
+    return alerts.verdict_changes(_features(work), work.registry.resolve(model), work.registry.load_newest(model))
 
 
 def profile_verdict_flips(
-    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL, version: int | None = None
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL
 ) -> DataFrame:
     """List the readings whose verdict would change if the model were fed from the feature store."""
     work = Workspace(spark, data, out_dir)
-    return alerts.verdict_flips(both_profiles(work.readings), work.registry.load_serving(model, version))
+    return alerts.verdict_flips(both_profiles(work.readings), work.registry.resolve(model))
 
 
 def approx_risk_cutoff(
@@ -97,5 +99,5 @@ def _features(work: Workspace) -> DataFrame:
     return model_features(work.readings.select(*READING_ID, "value"))
 
 
-def _scored(work: Workspace, model: str, version: int | None) -> DataFrame:
-    return alerts.scored_readings(work.readings, work.registry.load_serving(model, version))
+def _scored(work: Workspace, model: str) -> DataFrame:
+    return alerts.scored_readings(work.readings, work.registry.resolve(model))

@@ -35,9 +35,11 @@ FROM members GROUP BY device_id, episode"""
 ALERT_LEAD_TIME = f"""
 WITH {_MEMBERS}, {JUDGED},
     leads AS (
-        SELECT row_id, (epoch_us(timestamp) - min(epoch_us(timestamp)) OVER (PARTITION BY device_id, episode)) / 1e6 AS lead
+        SELECT row_id,
+               (epoch_us(timestamp) - min(epoch_us(timestamp)) OVER (PARTITION BY device_id, episode)) / 1e6 AS lead
         FROM members)
-SELECT device_id, count(*) AS anomalies, count(lead) AS warned, avg(lead) AS mean_lead_seconds, max(lead) AS max_lead_seconds
+SELECT device_id, count(*) AS anomalies, count(lead) AS warned,
+       avg(lead) AS mean_lead_seconds, max(lead) AS max_lead_seconds
 FROM judged LEFT JOIN leads USING (row_id) WHERE labelled GROUP BY ALL"""
 
 DAILY_RIG_RISK = f"""
@@ -51,7 +53,8 @@ VERSION_VERDICT_CHANGES = f"""
 WITH {_SCORED}, {scored("newest", "featured", NEWEST)}
 SELECT s.device_id, count(*) AS reading_rows, count(*) FILTER (s.risk >= 0.5 AND n.risk >= 0.5) AS both_flag,
        count(*) FILTER (s.risk < 0.5 AND n.risk >= 0.5) AS newly_flagged,
-       count(*) FILTER (s.risk >= 0.5 AND n.risk < 0.5) AS no_longer_flagged, max(abs(s.risk - n.risk)) AS max_risk_change
+       count(*) FILTER (s.risk >= 0.5 AND n.risk < 0.5) AS no_longer_flagged,
+       max(abs(s.risk - n.risk)) AS max_risk_change
 FROM scored s JOIN newest n USING (row_id) GROUP BY ALL"""
 
 PROFILE_VERDICT_FLIPS = f"""

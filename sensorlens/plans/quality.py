@@ -21,7 +21,8 @@ def table_contract_report(
 ) -> DataFrame:
     """Evaluate all six data contracts on the landed tables and show what was observed for each."""
     landed = Landed(spark, data)
-    return check_tables(landed.as_landed("readings"), landed.as_landed("anomaly_labels"), row_band, rate_band).drop("detail")
+    report = check_tables(landed.as_landed("readings"), landed.as_landed("anomaly_labels"), row_band, rate_band)
+    return report.drop("detail")
 
 
 def device_contract_report(spark: SparkSession, data: DataLocation) -> DataFrame:
@@ -60,13 +61,17 @@ def approx_key_cardinality(spark: SparkSession, data: DataLocation) -> DataFrame
     return quality.key_cardinality(Landed(spark, data).readings)
 
 
-def upsert_readings(spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, loads: int = 2) -> DataFrame:
+def upsert_readings(
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, loads: int = 2
+) -> DataFrame:
     """Merge resent, late and corrected readings into a table with one row per device and time."""
     work = Workspace(spark, data, out_dir)
     return CurrentReadings(spark, work.path("current_readings")).catch_up(work.readings, loads)
 
 
-def merge_label_revisions(spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, loads: int = 2) -> DataFrame:
+def merge_label_revisions(
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, loads: int = 2
+) -> DataFrame:
     """Merge labels into a history of revisions, from which the labels of any past moment can be read."""
     work = Workspace(spark, data, out_dir)
     return LabelHistory(spark, work.path("label_history")).catch_up(work.labels, loads)

@@ -10,7 +10,8 @@ VALIDATED = f"""
         FROM endpoint_requests),
     texts AS (
         SELECT *, doc ->> 'timestamp' AS timestamp_text, doc ->> 'value' AS value_text,
-               if(json_type(doc, 'device_id') IN ('VARCHAR', 'BIGINT', 'UBIGINT'), doc ->> 'device_id', NULL) AS device_id
+               if(json_type(doc, 'device_id') IN ('VARCHAR', 'BIGINT', 'UBIGINT'), doc ->> 'device_id', NULL)
+                   AS device_id
         FROM bodies),
     validated AS (
         SELECT *, CASE WHEN doc IS NULL THEN 'malformed request'
@@ -66,7 +67,8 @@ WITH {LABELLED}, {_SERVED},
     training AS (SELECT * FROM {by_feature("labelled")} WHERE split = 'train'),
     levels AS (
         SELECT feature, [mean + k * std FOR k IN [-2, -1, -0.5, 0, 0.5, 1, 2]] AS edges
-        FROM (SELECT feature, avg(value) AS mean, stddev_samp(value) AS std FROM training GROUP BY ALL HAVING count(*) > 1)),
+        FROM (SELECT feature, avg(value) AS mean, stddev_samp(value) AS std FROM training
+              GROUP BY ALL HAVING count(*) > 1)),
     binned AS (
         SELECT feature, request_date, len([edge FOR edge IN edges IF edge <= value]) AS bin
         FROM (SELECT feature, timestamp::DATE AS request_date, value FROM {by_feature("served")}

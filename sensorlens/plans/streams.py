@@ -117,32 +117,20 @@ def stream_request_errors(
 
 
 def stream_live_alerts(
-    spark: SparkSession,
-    data: DataLocation,
-    out_dir: str | None = None,
-    *,
-    model: str = MAIN_MODEL,
-    version: int | None = None,
-    pace: Pace = Pace(),
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL, pace: Pace = Pace()
 ) -> DataFrame:
     """Score readings as they arrive, and raise an alert when a device turns anomalous."""
     work = Workspace(spark, data, out_dir)
-    scorer = work.registry.load_serving(model, version)
+    scorer = work.registry.resolve(model)
     job = AlertStream(spark, work.path("streams/alerts"), scorer)
     return pace.run(job, work, "readings")
 
 
 def score_request_stream(
-    spark: SparkSession,
-    data: DataLocation,
-    out_dir: str | None = None,
-    *,
-    model: str = MAIN_MODEL,
-    version: int | None = None,
-    pace: Pace = Pace(),
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL, pace: Pace = Pace()
 ) -> DataFrame:
     """Serve scoring requests from a stream, answering each exactly once across restarts."""
     work = Workspace(spark, data, out_dir)
-    scorer = work.registry.load_serving(model, version)
+    scorer = work.registry.resolve(model)
     job = ScoringService(spark, work.path("streams/scoring"), work.readings, scorer)
     return pace.run(job, work, "endpoint_requests")

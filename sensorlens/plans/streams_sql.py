@@ -66,7 +66,8 @@ WITH sent AS (
         SELECT received_at::DATE AS arrival_date, count(*) AS n, avg(is_anomaly) AS anomaly_rate
         FROM anomaly_labels GROUP BY ALL)
 SELECT arrival_date, coalesce(sent.n, 0) AS sensor_rows, coalesce(bad, 0) AS bad_values, bad_values = 0 AS values_ok,
-       coalesce(judged.n, 0) AS label_rows, anomaly_rate, coalesce(anomaly_rate BETWEEN 0.004 AND 0.02, false) AS rate_ok
+       coalesce(judged.n, 0) AS label_rows, anomaly_rate,
+       coalesce(anomaly_rate BETWEEN 0.004 AND 0.02, false) AS rate_ok
 FROM sent FULL JOIN judged USING (arrival_date)"""
 
 STREAM_PUBLISH_DELIVERIES = f"""

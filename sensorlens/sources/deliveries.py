@@ -47,7 +47,9 @@ class Deliveries:
             if len(spark.read.text(path).inputFiles()) > 1:
                 raise ValueError(f"a delivery has one file of each kind, but {path} holds several")
             identity = F.lit(delivery_id).cast("bigint").alias("delivery_id")
-            return CsvFiles.from_path(spark, path, columns).transform(lambda rows: rows.select(identity, "*").drop("file"))
+            return CsvFiles.from_path(spark, path, columns).transform(
+                lambda rows: rows.select(identity, "*").drop("file")
+            )
 
         upload = (delivery_id, dataset_name, datetime.now(UTC).replace(tzinfo=None), *row_band)
         uploads = small_frame(spark, [upload], ddl({name: DELIVERIES[name] for name in _UPLOAD_COLUMNS}))

@@ -1,6 +1,8 @@
 """Small-file access to a folder on whichever file system Spark itself reads."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,23 +29,21 @@ class Folder:
         return self._fs.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._child(name))
-        try:
+        with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Add a file that appears whole or not at all. An existing file is never replaced."""
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[str]:
+        """Yield a hidden path to write to, which then appears as ``name`` in one step. Nothing is replaced."""
         draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
+        yield draft.toString()
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self._child(name)} was written by another job")
 
+    def create_text(self, name: str, text: str) -> None:
+        with self.drafting(name) as draft, closing(self._fs.create(self._new_path(draft), False)) as stream:
+            stream.write(bytearray(text.encode()))
+
     def remove_on_exit(self) -> None:
         """Remove the folder when the application ends. Only for folders that this run made."""
         self._fs.deleteOnExit(self._path)

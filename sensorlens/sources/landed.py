@@ -120,5 +120,7 @@ def _csv_lines(spark: SparkSession, path: str, columns: tuple[str, ...]) -> Data
 def _with_ids(lines: DataFrame, id_name: str) -> DataFrame:
     """Raw files carry no ids or arrival times: lines are numbered in file order and all arrive at once."""
     rows = numbered(materialize(lines), [], ["file", "line_no"])
-    landed = rows.withColumns({id_name: F.col("position") + 1, "received_at": F.lit("1970-01-01").cast("timestamp_ntz")})
+    landed = rows.withColumns(
+        {id_name: F.col("position") + 1, "received_at": F.lit("1970-01-01").cast("timestamp_ntz")}
+    )
     return materialize(landed.drop("file", "line_no", "position", "group_rows"))

@@ -68,7 +68,9 @@ class DatasetStore:
 
     def _lines(self, entries: DataFrame, asset: str) -> DataFrame:
         """The folders behind some register entries, of which each publishing run adds one."""
-        folders = [row.location for row in entries.where(F.col("asset") == asset).select("location").distinct().collect()]
+        folders = [
+            row.location for row in entries.where(F.col("asset") == asset).select("location").distinct().collect()
+        ]
         return self._spark.read.schema(ddl(ASSETS[asset])).parquet(*folders)
 
     def _next_versions(self, passing: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ class FeatureStore:
         return self._table(name, version).read(dates).drop("load_no", "merge_action")
 
     def read_with_changes(self, name: str, version: int) -> DataFrame:
-        """A feature set with ``merge_action``: whether the last load inserted, updated or kept the row."""
+        """A feature set with ``merge_action``: ``inserted`` or ``updated`` by a last refresh, else ``kept``."""
         table = self._table(name, version)
         action = F.when(F.col("load_no") == table.properties().get("load_no"), F.col("merge_action")).otherwise("kept")
         return table.read().withColumn("merge_action", action).drop("load_no")
@@ -40,7 +40,7 @@ class FeatureStore:
         """Replace the feature set by that of the rows received before ``until``, by default all."""
         until = until or _just_after_arrivals(source)
         features = spec.compute(source.where(F.col("received_at") < time_literal(until)))
-        self._write(spec, features, F.lit("inserted"), None, until)
+        self._write(spec, features, F.lit("kept"), None, until)
 
     def backfill(self, spec: FeatureSetSpec, source: DataFrame, start: date, end: date) -> None:
         """Rebuild the dates from ``start`` up to but excluding ``end``. Other dates stay untouched."""
@@ -50,7 +50,7 @@ class FeatureStore:
             features = transformer.transform_from(known, time_literal(start))
         else:
             features = transformer.transform(known).where(time >= time_literal(start))
-        self._write(spec, spec.checked(features), F.lit("inserted"), dates_between(start, end), None)
+        self._write(spec, spec.checked(features), F.lit("kept"), dates_between(start, end), None)
 
     def refresh(self, spec: FeatureSetSpec, source: DataFrame, until: datetime | None = None) -> None:
         """Merge in the rows received since the last load and before ``until``, by default all.

@@ -5,14 +5,16 @@ from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from sensorlens.session import small_frame
 from sensorlens.stores.table import Table
 
-_SCHEMA = "run_id string, job string, logged_at timestamp_ntz, parameters map<string,string>, metrics map<string,double>"
+_SCHEMA = (
+    "run_id string, job string, logged_at timestamp_ntz, parameters map<string,string>, metrics map<string,double>"
+)
 
 
 class RunEntry(NamedTuple):
@@ -45,10 +47,10 @@ class RunLog:
 
     def entries(self, run_id: str, job: str, columns: str) -> DataFrame:
         """A job's entries, with the parameters and metrics named in the schema ``columns`` as columns."""
+
+        def column(field: StructField) -> Column:
+            candidates = (F.col(kind)[field.name].cast(field.dataType) for kind in ("metrics", "parameters"))
+            return F.coalesce(*candidates).alias(field.name)
+
         logged = self.table.read().where((F.col("run_id") == run_id) & (F.col("job") == job))
-        return logged.select(
-            *(
-                F.coalesce(*(F.col(kind)[field.name].cast(field.dataType) for kind in ("metrics", "parameters"))).alias(field.name)
-                for field in StructType.fromDDL(columns)
-            )
-        )
+        return logged.select(*map(column, StructType.fromDDL(columns)))

@@ -8,7 +8,8 @@ folders that make up the table::
     <location>/commits/00000007.json
 
 One job at a time may write to a table. Superseded folders stay until the owner of the storage
-removes them; :meth:`Table.superseded` lists them.
+removes them; :meth:`Table.superseded` lists them. ``table.replace(table.read())`` compacts a table
+that has had many appends.
 """
 
 import json
@@ -20,12 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
+from sensorlens.session import small_frame
 from sensorlens.sources.folders import Folder
 
 # Picks partitions by their value as text: a collection of values, or a test.
 Partitions = Collection[str] | Callable[[str], bool]
 
-_NO_COMMIT = {"write_ids": [], "folders": [], "schema": None, "properties": {}}
+# Names a write: any text, or the number of a stream's batch.
+WriteId = str | int | None
+
+_NO_COMMIT = {"write_id": None, "names": [], "last_batch": -1, "folders": [], "schema": None, "properties": {}}
 
 
 class Table:
@@ -59,34 +64,37 @@ class Table:
     def exists(self) -> bool:
         return self._latest()["schema"] is not None
 
-    def has(self, write_id: str | None) -> bool:
-        return write_id in self._latest()["write_ids"]
+    def has(self, write_id: WriteId) -> bool:
+        latest = self._latest()
+        return write_id <= latest["last_batch"] if isinstance(write_id, int) else write_id in latest["names"]
 
-    def properties(self, before: str | None = None) -> dict:
+    def properties(self) -> dict:
         """The notes that writes have left, such as how far the input has been processed."""
-        return self._as_of(before)["properties"]
+        return self._latest()["properties"]
 
     def read(
-        self, partitions: Partitions | None = None, like: DataFrame | None = None, before: str | None = None
+        self, partitions: Partitions | None = None, like: DataFrame | None = None, before: WriteId = None
     ) -> DataFrame:
         """The table as it is now, or as it was ``before`` its last write if that has the given id.
 
         A table that was never written reads as no rows with the columns of ``like``.
         """
-        commit = self._as_of(before)
+        commit = self._latest()
+        if before is not None and commit["write_id"] == before:
+            commit = self._read_commit(self._number - 1)
         if commit["schema"] is None and like is None:
             raise FileNotFoundError(f"no table has been written at {self.location}")
         schema = like.schema if commit["schema"] is None else StructType.fromJson(commit["schema"])
         folders = [name for name in commit["folders"] if partitions is None or _is_among(name, partitions)]
         return self._load(folders, schema)
 
-    def append(self, rows: DataFrame, write_id: str | None = None, properties: dict | None = None) -> "Table":
+    def append(self, rows: DataFrame, write_id: WriteId = None, properties: dict | None = None) -> "Table":
         return self._write(rows, write_id, properties, replaces=lambda folder: False)
 
     def replace(
         self,
         rows: DataFrame,
-        write_id: str | None = None,
+        write_id: WriteId = None,
         partitions: Partitions | None = None,
         properties: dict | None = None,
     ) -> "Table":
@@ -102,7 +110,7 @@ class Table:
         return [self._data_path(name) for name in written if name not in current]
 
     def _write(
-        self, rows: DataFrame, write_id: str | None, properties: dict | None, replaces: Callable[[str], bool]
+        self, rows: DataFrame, write_id: WriteId, properties: dict | None, replaces: Callable[[str], bool]
     ) -> "Table":
         if self.has(write_id):
             return self
@@ -111,7 +119,9 @@ class Table:
         if kept:
             self._check_columns(rows, StructType.fromJson(previous["schema"]))
         commit = {
-            "write_ids": previous["write_ids"] + ([] if write_id is None else [write_id]),
+            "write_id": write_id,
+            "names": previous["names"] + ([write_id] if isinstance(write_id, str) else []),
+            "last_batch": write_id if isinstance(write_id, int) else previous["last_batch"],
             "folders": kept + self._write_files(rows),
             "schema": rows.schema.jsonValue(),
             "properties": previous["properties"] | (properties or {}),
@@ -131,11 +141,12 @@ class Table:
             rows.write.format(self._format).save(self._data_path(name))
             return [name]
         value = F.col(self._partition_by)
-        is_time = isinstance(rows.schema[self._partition_by].dataType, TimestampNTZType)
-        label, value = ("date", value.cast("date")) if is_time else ("part", value)
-        # Rebalancing gives a small partition one file and still divides a heavy one among tasks.
-        balanced = rows.withColumn(label, value).hint("rebalance", label)
-        balanced.write.format(self._format).partitionBy(label).save(self._data_path(name))
+        if isinstance(rows.schema[self._partition_by].dataType, TimestampNTZType):
+            # Rebalancing gives a quiet date one file and still divides a heavy one among tasks.
+            writer = rows.withColumn("date", value.cast("date")).hint("rebalance", "date").write.partitionBy("date")
+        else:
+            writer = rows.withColumn("part", value).write.partitionBy("part")
+        writer.format(self._format).save(self._data_path(name))
         return [f"{name}/{partition}" for partition in Folder(self.spark, self._data_path(name)).names()]
 
     def _check_columns(self, rows: DataFrame, stored: StructType) -> None:
@@ -145,7 +156,7 @@ class Table:
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], schema).where(F.lit(False))
+            return small_frame(self.spark, [], schema)
         reader = self.spark.read.format(self._format).schema(schema).option("recursiveFileLookup", "true")
         return reader.load([self._data_path(folder) for folder in folders])
 
@@ -158,10 +169,6 @@ class Table:
             self._commit = self._read_commit(self._number)
         return self._commit
 
-    def _as_of(self, before: str | None) -> dict:
-        latest = self._latest()
-        return self._read_commit(self._number - 1) if latest["write_ids"][-1:] == [before] else latest
-
     def _read_commit(self, number: int) -> dict:
         return json.loads(self._commits.read_text(_commit_name(number))) if number else _NO_COMMIT
 

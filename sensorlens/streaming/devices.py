@@ -1,16 +1,16 @@
 """Jobs that keep a current picture of each device."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlens.functions.times import HOUR, as_instant, floor_time, seconds_between, time_literal
+from sensorlens.functions.times import END_OF_TIME, HOUR, as_instant, floor_time, from_micros, seconds_between
 from sensorlens.operators.features import usable
-from sensorlens.operators.rolling import WEIGHT, condense
+from sensorlens.operators.rolling import WEIGHT, condense, weighted
 from sensorlens.operators.shards import salted_join
 from sensorlens.schema import READING_ID, TIME_ORDER
-from sensorlens.streaming.job import StreamJob, finish_unwritten, refusal_reason
+from sensorlens.streaming.job import StatefulQueryJob, StreamJob, latest_arrival, refusal_reason
 
 
 class LatestFeatures(StreamJob):
@@ -24,13 +24,11 @@ class LatestFeatures(StreamJob):
         self.output = self.table("output", tidy=True)
         self._recent = self.state("recent")
 
-    def result(self) -> DataFrame:
-        return self.output.read()
-
-    def process(self, batch: DataFrame, write_id: str) -> None:
-        if not self._recent.has(write_id):
-            self._recent.replace(self._with_arrivals(batch), write_id)
+    def process(self, batch: DataFrame, batch_no: int) -> None:
+        if not self._recent.has(batch_no):
+            self._recent.replace(self._with_arrivals(batch), batch_no)
         newest, in_window = F.max(F.struct(*TIME_ORDER, "value")), F.when(F.col("in_window"), F.col("value"))
+        baseline = F.sum(F.col("value") * F.col(WEIGHT)) / F.sum(WEIGHT)
         changed = (
             self._recent.read()
             .where("changed")
@@ -42,22 +40,24 @@ class LatestFeatures(StreamJob):
                 newest["value"].alias("rms_value"),
                 F.avg(in_window).alias("rolling_mean_1h"),
                 F.coalesce(F.stddev_samp(in_window), F.lit(0.0)).alias("rolling_std_1h"),
-                (newest["value"] - F.sum(F.col("value") * F.col(WEIGHT)) / F.sum(WEIGHT)).alias("deviation_from_baseline"),
+                (newest["value"] - baseline).alias("deviation_from_baseline"),
             )
         )
         unchanged = self.output.read(like=changed).join(changed, "device_id", "left_anti")
-        self.output.replace(unchanged.unionByName(changed), write_id)
+        self.output.replace(unchanged.unionByName(changed), batch_no)
 
     def _with_arrivals(self, batch: DataFrame) -> DataFrame:
-        fresh = {WEIGHT: F.lit(1).cast("bigint"), "in_window": F.lit(True), "changed": F.lit(True)}
-        arrivals = usable(batch).select(*READING_ID, "value").withColumns(fresh)
+        fresh = {"in_window": F.lit(True), "changed": F.lit(True)}
+        arrivals = weighted(usable(batch).select(*READING_ID, "value")).withColumns(fresh)
         known = self._recent.read(like=arrivals).withColumn("changed", F.lit(False)).unionByName(arrivals)
-        devices = known.groupBy("device_id").agg(F.max("timestamp").alias("newest"), F.bool_or("changed").alias("changed"))
+        devices = known.groupBy("device_id").agg(
+            F.max("timestamp").alias("newest"), F.bool_or("changed").alias("changed")
+        )
         aged = salted_join(known.drop("changed"), devices, ["device_id"], "row_id")
         return condense(aged, F.col("timestamp") <= F.col("newest") - HOUR, ["device_id", "changed"]).drop("newest")
 
 
-class HourlyVibration(StreamJob):
+class HourlyVibration(StatefulQueryJob):
     """Each device's vibration per clock hour, written once no accepted reading can still fall in it.
 
     A watermark on the readings' own time would let one fast clock close the hours of all devices. So
@@ -70,7 +70,6 @@ class HourlyVibration(StreamJob):
     def __init__(self, spark: SparkSession, location: str, lateness: timedelta = HOUR):
         super().__init__(spark, location)
         self.lateness = lateness
-        self.output = self.table("output")
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         hours = {
@@ -80,7 +79,9 @@ class HourlyVibration(StreamJob):
         }
         wait = seconds_between(F.col("arrival_hour"), F.col("hour_start") + (HOUR + self.lateness))
         # Rows without a positive gap join no session, but they still move the watermark.
-        gap = F.make_interval(secs=F.when(refusal_reason(self.lateness).isNull(), wait).otherwise(0).cast("decimal(18,6)"))
+        gap = F.make_interval(
+            secs=F.when(refusal_reason(self.lateness).isNull(), wait).otherwise(0).cast("decimal(18,6)")
+        )
         return (
             readings.withColumns(hours)
             .withColumn("clock", as_instant(F.col("arrival_hour")))
@@ -95,14 +96,6 @@ class HourlyVibration(StreamJob):
             .drop("session_window")
         )
 
-    def process(self, batch: DataFrame, write_id: str) -> None:
-        if self.output.has(write_id):
-            finish_unwritten(batch)
-        self.output.append(batch, write_id)
-
-    def result(self) -> DataFrame:
-        return self.output.read()
-
 
 class SilentDevices(StreamJob):
     """The periods of more than ``patience`` in which nothing at all arrived from a device.
@@ -119,7 +112,7 @@ class SilentDevices(StreamJob):
     def result(self) -> DataFrame:
         return self.output.read({"ended", "ongoing"}).drop("status")
 
-    def process(self, batch: DataFrame, write_id: str) -> None:
+    def process(self, batch: DataFrame, batch_no: int) -> None:
         received, heard, resumed = F.col("received_at"), F.col("last_heard_at"), F.col("resumed_at")
         # No silence fits inside a span of the length of the patience, so the first and last sign of life
         # in each say it all. That leaves even the busiest device one row per span for the window below.
@@ -131,13 +124,10 @@ class SilentDevices(StreamJob):
         )
         open_parts = {"ongoing", "heard"}
         before = self.output.read(open_parts, like=spans).select("device_id", heard.alias("first_heard_at"), heard)
-        clock = max(
-            datetime.fromisoformat(self.output.properties().get("clock", datetime.min.isoformat())),
-            batch.agg(F.max(received)).first()[0] or datetime.min,
-        )
+        clock = max(self.output.properties().get("clock", -END_OF_TIME), latest_arrival(batch))
         status = (
             F.when(resumed > heard + self.patience, "ended")
-            .when(resumed.isNull() & (time_literal(clock) > heard + self.patience), "ongoing")
+            .when(resumed.isNull() & (from_micros(clock) > heard + self.patience), "ongoing")
             .when(resumed.isNull(), "heard")
         )
         in_order = Window.partitionBy("device_id").orderBy("first_heard_at", heard)
@@ -147,4 +137,4 @@ class SilentDevices(StreamJob):
             .withColumn("status", status)
             .dropna(subset="status")
         )
-        self.output.replace(rows, write_id, open_parts, {"clock": clock.isoformat()})
+        self.output.replace(rows, batch_no, open_parts, {"clock": clock})

@@ -8,15 +8,14 @@ A heartbeat at the end of time closes the feed and releases everything that is s
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sensorlens.session import small_frame
+from sensorlens.functions.times import END_OF_TIME, from_micros, time_literal
 from sensorlens.sources.arrivals import arrival_periods
 from sensorlens.sources.folders import Folder
 from sensorlens.streaming.job import StreamJob
 
-END_OF_TIME = datetime(9999, 12, 31)
 REPLAY_BATCHES = 3
 
 
@@ -32,21 +31,27 @@ class Feed:
         return self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true").parquet(self._location)
 
     def land(self, name: str, rows: DataFrame) -> None:
-        """Add a load while no job is reading, unless one of that name is there already."""
-        if not Folder(self._spark, f"{self._location}/{name}").has("_SUCCESS"):
-            rows.write.parquet(f"{self._location}/{name}")
+        """Add a load whose files all appear at once, unless one of that name is there already."""
+        folder = Folder(self._spark, self._location)
+        if not folder.has(name):
+            with folder.drafting(name) as draft:
+                rows.write.parquet(draft)
 
     def heartbeat(self, moment: datetime) -> None:
-        self.land(f"heartbeat-{moment:%Y%m%d%H%M%S%f}", small_frame(self._spark, [(moment,)], "received_at timestamp_ntz"))
+        self._land_time(f"heartbeat-{moment:%Y%m%d%H%M%S%f}", time_literal(moment))
 
     def close(self) -> None:
-        self.heartbeat(END_OF_TIME)
+        self._land_time("closed", from_micros(END_OF_TIME))
+
+    def _land_time(self, name: str, time: Column) -> None:
+        self.land(name, self._spark.range(0, 1, numPartitions=1).select(time.alias("received_at")))
 
 
 def replay(job: StreamJob, tables: Sequence[DataFrame], batches: int = REPLAY_BATCHES) -> DataFrame:
     """Run a job over landed tables as they arrived, to backfill or to try it, and return its result.
 
-    The job is stopped after each batch and resumes from its checkpoint for the next.
+    The job is stopped after each batch and resumes from its checkpoint for the next. Replaying
+    into the same folder again finishes an interrupted replay; it does not look for newer rows.
     """
     feeds = [Feed(job.spark, f"{job.location}/feed-{number}", table.schema) for number, table in enumerate(tables)]
     periods = arrival_periods(tables[0], batches)

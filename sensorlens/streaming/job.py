@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlens.functions.predicates import unusable_reason
-from sensorlens.functions.times import time_literal
+from sensorlens.functions.times import END_OF_TIME, micros, time_literal
 from sensorlens.stores.table import Table, dates_between
 
 
@@ -23,6 +23,7 @@ class StreamJob(ABC):
     output_mode = "append"
     # Whether the last rows appear only once the input has been closed.
     holds_rows_back = False
+    output: Table
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -34,12 +35,12 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def process(self, batch: DataFrame, write_id: str) -> None:
+    def process(self, batch: DataFrame, batch_no: int) -> None:
         """Write what follows from one batch of the prepared stream."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The output so far."""
+        return self.output.read()
 
     def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume the job, with the keywords of ``DataStreamWriter.trigger``."""
@@ -47,7 +48,7 @@ class StreamJob(ABC):
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.location}/checkpoint")
-            .foreachBatch(lambda batch, number: self.process(batch, f"batch-{number}"))
+            .foreachBatch(self.process)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -63,6 +64,23 @@ class StreamJob(ABC):
         return Table(self.spark, f"{self.location}/state/{name}", tidy=True)
 
 
+class StatefulQueryJob(StreamJob):
+    """A job that Spark's own stateful operators do in full; its batches only need to be written."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self.output = self.table("output", tidy=self.output_mode == "complete")
+
+    def process(self, batch: DataFrame, batch_no: int) -> None:
+        if self.output.has(batch_no):
+            # Spark commits a batch's state only by running it.
+            batch.write.format("noop").mode("append").save()
+        elif self.output_mode == "complete":
+            self.output.replace(batch, batch_no)
+        else:
+            self.output.append(batch, batch_no)
+
+
 def refusal_reason(lateness: timedelta) -> Column:
     """Why a streamed reading is set aside: it is unusable, or came more than ``lateness`` after its time."""
     return F.coalesce(unusable_reason(), F.when(F.col("received_at") > F.col("timestamp") + lateness, "late"))
@@ -81,6 +99,6 @@ def not_yet_in(table: Table, rows: DataFrame, keys: Sequence[str], time: str) ->
     return rows.join(known, [rows[key].eqNullSafe(known[key]) for key in keys], "left_anti")
 
 
-def finish_unwritten(batch: DataFrame) -> None:
-    """Run a repeated batch of a stateful query without writing it: Spark commits state only as it runs."""
-    batch.write.format("noop").mode("append").save()
+def latest_arrival(batch: DataFrame) -> int:
+    """The time that a batch has reached, in microseconds."""
+    return batch.agg(F.coalesce(micros(F.max("received_at")), F.lit(-END_OF_TIME))).first()[0]

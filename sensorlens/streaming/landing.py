@@ -12,7 +12,7 @@ from sensorlens.operators.labels import as_target
 from sensorlens.schema import ARRIVAL_ORDER, READING_COLUMNS, READING_KEY, READINGS
 from sensorlens.sources.deliveries import Deliveries
 from sensorlens.stores.datasets import DatasetStore
-from sensorlens.streaming.job import StreamJob, finish_unwritten, not_yet_in, refusal_reason
+from sensorlens.streaming.job import StatefulQueryJob, StreamJob, not_yet_in, refusal_reason
 
 
 class CleanReadings(StreamJob):
@@ -24,22 +24,19 @@ class CleanReadings(StreamJob):
         self.output = self.table("output", partition_by="timestamp")
         self.set_aside = self.table("set_aside")
 
-    def process(self, batch: DataFrame, write_id: str) -> None:
+    def process(self, batch: DataFrame, batch_no: int) -> None:
         judged = batch.where(F.col("row_id").isNotNull()).withColumn("reason", refusal_reason(self.lateness))
-        self.set_aside.append(judged.where("reason IS NOT NULL"), write_id)
+        self.set_aside.append(judged.where("reason IS NOT NULL"), batch_no)
         firsts = (
             judged.where("reason IS NULL")
             .groupBy(*READING_COLUMNS)
             .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
             .select(*READING_COLUMNS, "first.*")
         )
-        self.output.append(not_yet_in(self.output, firsts, READING_COLUMNS, "timestamp").select(*READINGS), write_id)
-
-    def result(self) -> DataFrame:
-        return self.output.read()
+        self.output.append(not_yet_in(self.output, firsts, READING_COLUMNS, "timestamp").select(*READINGS), batch_no)
 
 
-class LabelJoin(StreamJob):
+class LabelJoin(StatefulQueryJob):
     """Joins readings to the labels that arrive within ``patience`` of them, before or after.
 
     A pair is written as soon as both are there. A reading is written as unlabelled, and so normal,
@@ -52,7 +49,6 @@ class LabelJoin(StreamJob):
     def __init__(self, spark: SparkSession, location: str, patience: timedelta = timedelta(hours=48)):
         super().__init__(spark, location)
         self.patience = patience
-        self.output = self.table("output")
 
     def prepare(self, readings: DataFrame, labels: DataFrame) -> DataFrame:
         def timed(stream: DataFrame, clock: str) -> DataFrame:
@@ -64,7 +60,9 @@ class LabelJoin(StreamJob):
         # For the same reason this filter names the clock, which keeps it behind the watermark.
         left = timed(readings, "read_at").where(is_usable() | F.col("read_at").isNull())
         left = left.select("key", "row_id", "value", "read_at", F.unix_micros("read_at").alias("read_micros"))
-        right = timed(labels, "labelled_at").select(F.col("key").alias("label_key"), "label_id", "is_anomaly", "labelled_at")
+        right = timed(labels, "labelled_at").select(
+            F.col("key").alias("label_key"), "label_id", "is_anomaly", "labelled_at"
+        )
         within_patience = F.abs(F.unix_micros("labelled_at") - F.col("read_micros")) <= length_in_micros(self.patience)
         # This range only tells Spark when to let go. Its arithmetic follows the daylight saving of the
         # session's time zone, hence the margin.
@@ -73,16 +71,8 @@ class LabelJoin(StreamJob):
         joined = left.join(right, (F.col("key") == F.col("label_key")) & in_state & within_patience, "left")
         return joined.select("row_id", "label_id", "key.*", "value", as_target(F.col("is_anomaly")).alias("is_anomaly"))
 
-    def process(self, batch: DataFrame, write_id: str) -> None:
-        if self.output.has(write_id):
-            finish_unwritten(batch)
-        self.output.append(batch, write_id)
-
-    def result(self) -> DataFrame:
-        return self.output.read()
-
 
-class ContractMonitor(StreamJob):
+class ContractMonitor(StatefulQueryJob):
     """The value and anomaly-rate contracts for each arrival day. State is one row per day."""
 
     output_mode = "complete"
@@ -90,7 +80,6 @@ class ContractMonitor(StreamJob):
     def __init__(self, spark: SparkSession, location: str, rate_band: tuple[float, float] = RATE_BAND):
         super().__init__(spark, location)
         self.rate_band = rate_band
-        self.output = self.table("output", tidy=True)
 
     def prepare(self, readings: DataFrame, labels: DataFrame) -> DataFrame:
         values = readings.dropna(subset="row_id").select("received_at", is_bad_value(F.col("value")).alias("is_bad"))
@@ -108,14 +97,6 @@ class ContractMonitor(StreamJob):
             )
         )
 
-    def process(self, batch: DataFrame, write_id: str) -> None:
-        if self.output.has(write_id):
-            finish_unwritten(batch)
-        self.output.replace(batch, write_id)
-
-    def result(self) -> DataFrame:
-        return self.output.read()
-
 
 class DeliveryPublisher(StreamJob):
     """Gates each delivery as it lands, publishes it if it passes and logs it in ``rejections`` if not."""
@@ -125,11 +106,13 @@ class DeliveryPublisher(StreamJob):
         self.store = store
         self.rejections = self.table("rejections")
 
-    def process(self, batch: DataFrame, write_id: str) -> None:
-        if not self.rejections.has(write_id):
+    def process(self, batch: DataFrame, batch_no: int) -> None:
+        if not self.rejections.has(batch_no):
             verdicts = self.store.publish(Deliveries.from_table(batch))
-            rejected = verdicts.where("NOT passed").select("delivery_id", "dataset_name", "received_at", "failed_rule", "detail")
-            self.rejections.append(rejected, write_id)
+            rejected = verdicts.where("NOT passed").select(
+                "delivery_id", "dataset_name", "received_at", "failed_rule", "detail"
+            )
+            self.rejections.append(rejected, batch_no)
 
     def result(self) -> DataFrame:
         """Per dataset, its deliveries, its rejections and its current version."""

@@ -8,24 +8,23 @@ device's readings to one task. Each batch runs the batch operators, which split
 """
 
 from abc import abstractmethod
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens.functions.moments import Moments
 from sensorlens.functions.predicates import THRESHOLD
-from sensorlens.functions.times import HOUR, time_literal
+from sensorlens.functions.times import END_OF_TIME, HOUR, from_micros, length_in_micros
 from sensorlens.models.trees import TreeModel
 from sensorlens.operators import running
 from sensorlens.operators.alerts import episode_openings, flagged, scored_readings
 from sensorlens.operators.control_chart import SIGMAS
 from sensorlens.operators.features import model_features
-from sensorlens.operators.rolling import WEIGHT, condense
+from sensorlens.operators.rolling import condense, weighted
 from sensorlens.operators.shards import Shards
 from sensorlens.schema import FEATURES, READING_ID, TIME_ORDER
-from sensorlens.streaming.feeds import END_OF_TIME
-from sensorlens.streaming.job import StreamJob, refusal_reason
+from sensorlens.streaming.job import StreamJob, latest_arrival, refusal_reason
 
 
 class OrderedReadingsJob(StreamJob):
@@ -41,45 +40,35 @@ class OrderedReadingsJob(StreamJob):
         self._held = self.state("held")
 
     @abstractmethod
-    def release(self, settled: DataFrame, is_new: Column, write_id: str) -> DataFrame:
+    def release(self, settled: DataFrame, is_new: Column, batch_no: int) -> DataFrame:
         """The output for the ``settled`` readings that are new; the others were released before."""
 
     @abstractmethod
     def retain(self, held: DataFrame, frontier: Column) -> DataFrame:
         """What must be kept of the readings, now that those before ``frontier`` are released."""
 
-    def result(self) -> DataFrame:
-        return self.output.read()
-
-    def process(self, batch: DataFrame, write_id: str) -> None:
-        if self._held.has(write_id):
+    def process(self, batch: DataFrame, batch_no: int) -> None:
+        if self._held.has(batch_no):
             return
-        previous = datetime.fromisoformat(self._held.properties().get("released_before", datetime.min.isoformat()))
-        frontier = self._frontier(batch, previous)
-        time = F.col("timestamp")
+        released_before = self._held.properties().get("released_before", -END_OF_TIME)
+        settled_before = max(released_before, latest_arrival(batch) - length_in_micros(self.lateness))
+        frontier, is_new = from_micros(settled_before), F.col("timestamp") >= from_micros(released_before)
         # Only a feed that breaks its arrival order can bring a punctual reading behind the frontier.
-        reason = F.coalesce(refusal_reason(self.lateness), F.when(time < time_literal(previous), "out_of_order"))
-        judged = batch.where(F.col("row_id").isNotNull()).withColumn("reason", reason)
-        self.set_aside.append(judged.where("reason IS NOT NULL"), write_id)
+        reason = F.coalesce(refusal_reason(self.lateness), F.when(~is_new, "out_of_order"))
+        judged = batch.dropna(subset="row_id").withColumn("reason", reason)
+        self.set_aside.append(judged.where("reason IS NOT NULL"), batch_no)
 
-        accepted = judged.where("reason IS NULL").select(*READING_ID, "value", F.lit(1).cast("bigint").alias(WEIGHT))
+        accepted = weighted(judged.where("reason IS NULL").select(*READING_ID, "value"))
         held = self._held.read(like=accepted).unionByName(accepted)
-        if not self.output.has(write_id):
-            settled = held.where(time < time_literal(frontier))
-            self.output.append(self.release(settled, time >= time_literal(previous), write_id), write_id)
-        self._held.replace(self.retain(held, time_literal(frontier)), write_id, properties={"released_before": frontier.isoformat()})
-
-    def _frontier(self, batch: DataFrame, previous: datetime) -> datetime:
-        clock = batch.agg(F.max("received_at")).first()[0]
-        if clock is None:
-            return previous
-        return datetime.max if clock >= END_OF_TIME else max(previous, clock - self.lateness)
+        if not self.output.has(batch_no):
+            self.output.append(self.release(held.where(F.col("timestamp") < frontier), is_new, batch_no), batch_no)
+        self._held.replace(self.retain(held, frontier), batch_no, properties={"released_before": settled_before})
 
 
 class FeatureStream(OrderedReadingsJob):
     """The model features of every accepted reading. State is the last hour and one total per device."""
 
-    def release(self, settled: DataFrame, is_new: Column, write_id: str) -> DataFrame:
+    def release(self, settled: DataFrame, is_new: Column, batch_no: int) -> DataFrame:
         return model_features(settled).where(is_new).select(*READING_ID, *FEATURES)
 
     def retain(self, held: DataFrame, frontier: Column) -> DataFrame:
@@ -102,7 +91,7 @@ class AlertStream(OrderedReadingsJob):
         self._model, self._threshold, self._max_gap = model, threshold, max_gap
         self._flagged = self.state("flagged")
 
-    def release(self, settled: DataFrame, is_new: Column, write_id: str) -> DataFrame:
+    def release(self, settled: DataFrame, is_new: Column, batch_no: int) -> DataFrame:
         suspects = self._flagged.replace(flagged(scored_readings(settled, self._model, self._threshold))).read()
         return episode_openings(suspects, self._max_gap).where(is_new).select(*READING_ID, "risk")
 
@@ -115,15 +104,20 @@ class ControlChartStream(OrderedReadingsJob):
     """The readings that lie more than ``sigmas`` deviations from the mean of their device's past."""
 
     def __init__(
-        self, spark: SparkSession, location: str, lateness: timedelta = HOUR, sigmas: float = SIGMAS, min_history: int = 30
+        self,
+        spark: SparkSession,
+        location: str,
+        lateness: timedelta = HOUR,
+        sigmas: float = SIGMAS,
+        min_history: int = 30,
     ):
         super().__init__(spark, location, lateness)
         self._sigmas, self._min_history = sigmas, min_history
         self._levels = self.state("levels")
 
-    def release(self, settled: DataFrame, is_new: Column, write_id: str) -> DataFrame:
+    def release(self, settled: DataFrame, is_new: Column, batch_no: int) -> DataFrame:
         value = F.col("value")
-        earlier = self._add_to_levels(settled, write_id)
+        earlier = self._add_to_levels(settled, batch_no)
         within_batch = running.before(
             Shards.of(settled, ["device_id"], TIME_ORDER),
             recent=running.moments(value),
@@ -142,19 +136,19 @@ class ControlChartStream(OrderedReadingsJob):
     def retain(self, held: DataFrame, frontier: Column) -> DataFrame:
         return held.where(F.col("timestamp") >= frontier)
 
-    def _add_to_levels(self, settled: DataFrame, write_id: str) -> DataFrame:
+    def _add_to_levels(self, settled: DataFrame, batch_no: int) -> DataFrame:
         """Fold the readings into each device's summary, and return the summaries from before."""
         recent = settled.groupBy("device_id").agg(
             Moments.of(F.col("value")).pack().alias("recent"),
             F.min("value").alias("recent_low"),
             F.max("value").alias("recent_high"),
         )
-        earlier = self._levels.read(like=recent.toDF("device_id", "past", "low", "high"), before=write_id)
+        earlier = self._levels.read(like=recent.toDF("device_id", "past", "low", "high"), before=batch_no)
         merged = earlier.join(recent, "device_id", "full").select(
             "device_id",
             Moments.unpack("past").merge(Moments.unpack("recent")).pack().alias("past"),
             F.least("low", "recent_low").alias("low"),
             F.greatest("high", "recent_high").alias("high"),
         )
-        self._levels.replace(merged, write_id)
+        self._levels.replace(merged, batch_no)
         return earlier

@@ -10,7 +10,7 @@ from sensorlens.functions.times import HOUR, floor_time
 from sensorlens.models.trees import TreeModel
 from sensorlens.operators.features import usable
 from sensorlens.operators.requests import accepted, respond, validate_requests
-from sensorlens.operators.rolling import WEIGHT, condense
+from sensorlens.operators.rolling import condense, weighted
 from sensorlens.schema import READING_ID
 from sensorlens.stores.table import dates_of
 from sensorlens.streaming.job import StreamJob, not_yet_in
@@ -28,16 +28,16 @@ class RequestJob(StreamJob):
         self._validated = self.state("validated")
 
     @abstractmethod
-    def handle(self, requests: DataFrame, write_id: str) -> None:
+    def handle(self, requests: DataFrame, batch_no: int) -> None:
         """Write what follows from validated requests that were not seen before."""
 
-    def process(self, batch: DataFrame, write_id: str) -> None:
-        if self._ledger.has(write_id):
+    def process(self, batch: DataFrame, batch_no: int) -> None:
+        if self._ledger.has(batch_no):
             return
         validated = self._validated.replace(validate_requests(batch.dropna(subset="request_id"))).read()
         fresh = not_yet_in(self._ledger, validated, ["request_id"], "received_at")
-        self.handle(fresh, write_id)
-        self._ledger.append(fresh.select("request_id", "received_at"), write_id)
+        self.handle(fresh, batch_no)
+        self._ledger.append(fresh.select("request_id", "received_at"), batch_no)
 
 
 class ScoringService(RequestJob):
@@ -47,24 +47,25 @@ class ScoringService(RequestJob):
     readings only of the days that its requests' windows touch, and the totals for all others.
     """
 
-    def __init__(self, spark: SparkSession, location: str, history: DataFrame, model: TreeModel, threshold: float = THRESHOLD):
+    def __init__(
+        self, spark: SparkSession, location: str, history: DataFrame, model: TreeModel, threshold: float = THRESHOLD
+    ):
         super().__init__(spark, location)
         self._model, self._threshold = model, threshold
-        self.responses = self.table("responses", file_format="json")
-        readings = usable(history).select(*READING_ID, "value", F.lit(1).cast("bigint").alias(WEIGHT))
+        self.output = self.table("responses", file_format="json")
+        readings = weighted(usable(history).select(*READING_ID, "value"))
         self._history = self.table("history", partition_by="timestamp").replace(readings, "start")
         by_day = self._history.read().withColumn("day", F.col("timestamp").cast("date").cast("string"))
-        self._day_totals = self.table("day_totals").replace(condense(by_day, F.lit(True), ["device_id", "day"]), "start")
+        self._day_totals = self.table("day_totals").replace(
+            condense(by_day, F.lit(True), ["device_id", "day"]), "start"
+        )
 
-    def handle(self, requests: DataFrame, write_id: str) -> None:
+    def handle(self, requests: DataFrame, batch_no: int) -> None:
         time = F.col("timestamp")
         days = dates_of(accepted(requests).select(F.explode(F.array(time - HOUR, time)).alias("moment")), "moment")
         other_days = self._day_totals.read().where(~F.col("day").isin(sorted(days))).drop("day")
         history = self._history.read(days).unionByName(other_days)
-        self.responses.append(respond(requests, history, self._model, self._threshold), write_id)
-
-    def result(self) -> DataFrame:
-        return self.responses.read()
+        self.output.append(respond(requests, history, self._model, self._threshold), batch_no)
 
 
 class RequestOutcomes(RequestJob):
@@ -74,7 +75,7 @@ class RequestOutcomes(RequestJob):
         super().__init__(spark, location)
         self.output = self.table("output", tidy=True)
 
-    def handle(self, requests: DataFrame, write_id: str) -> None:
+    def handle(self, requests: DataFrame, batch_no: int) -> None:
         arrivals = requests.select(
             floor_time(F.col("received_at"), HOUR).alias("hour_start"),
             F.coalesce("error", F.lit("valid")).alias("outcome"),
@@ -88,7 +89,4 @@ class RequestOutcomes(RequestJob):
             .agg(F.sum("requests").alias("requests"))
             .withColumn("hour_share", F.col("requests") / F.sum("requests").over(Window.partitionBy("hour_start")))
         )
-        self.output.replace(counts, write_id)
-
-    def result(self) -> DataFrame:
-        return self.output.read()
+        self.output.replace(counts, batch_no)

@@ -51,4 +51,6 @@ class Workspace(Landed):
     def labelled(self, split: str | None = None) -> DataFrame:
         """The labelled features of both splits or of one. Devices of no wanted split are not computed."""
         splits = device_splits(self.devices)
-        return training_rows(self.readings, self.labels, splits if split is None else splits.where(splits.split == split))
+        return training_rows(
+            self.readings, self.labels, splits if split is None else splits.where(splits.split == split)
+        )

@@ -31,7 +31,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             same = np.isclose(ours.to_numpy(), theirs.to_numpy(), rtol=tolerance, atol=tolerance, equal_nan=True)
             same &= ours.is_null().to_numpy() == theirs.is_null().to_numpy()
         else:
-            same = np.array([ours == theirs for ours, theirs in zip(actual[name].to_pylist(), expected[name].to_pylist())])
+            same = np.array(
+                [ours == theirs for ours, theirs in zip(actual[name].to_pylist(), expected[name].to_pylist())]
+            )
         if not same.all():
             ours, theirs = (table.slice(np.argmin(same), 1).to_pylist() for table in (actual, expected))
             raise AssertionError(f"{name} differs in {np.sum(~same)} rows, first in {ours}, expected {theirs}")

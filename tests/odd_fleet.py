@@ -54,8 +54,17 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     dice = random.Random(seed)
     readings = _readings(dice)
-    moments = [(device, time and time + dice.choice([-MICRO, timedelta(), HOUR - MICRO, HOUR])) for _, time, device, *_ in readings[::5]]
-    moments += [("unknown", START), (None, START), ("busy", None), ("busy", datetime(1960, 1, 1)), *[("busy", START + 5 * HOUR)] * 40]
+    moments = [
+        (device, time and time + dice.choice([-MICRO, timedelta(), HOUR - MICRO, HOUR]))
+        for _, time, device, *_ in readings[::5]
+    ]
+    moments += [
+        ("unknown", START),
+        (None, START),
+        ("busy", None),
+        ("busy", datetime(1960, 1, 1)),
+        *[("busy", START + 5 * HOUR)] * 40,
+    ]
     return {
         "readings": readings,
         "anomaly_labels": _labels(dice, readings),
@@ -97,6 +106,7 @@ def _readings(dice: random.Random) -> list[tuple]:
         delay = dice.choice(rare_delays) if dice.random() < 0.2 else dice.randrange(50) * HOUR / 60
         sensor = dice.choices(["vibration", "Vibration", None], [8, 1, 3])[0]
         rows.append((time, device, sensor, value, max(time or START, START) + delay))
+    rows += [(time, "wild", None, 0.1, START) for time in (datetime(1, 1, 2), datetime(9999, 12, 31, 22, 30))]
     return _with_ids(dice, rows)
 
 
@@ -117,7 +127,9 @@ def csv_pair(dice: random.Random, rows: int = 60) -> tuple[str, str]:
     """A readings file and a labels file with one anomaly, which pass every contract but the default row band."""
     times = [f"{START + (i + dice.randrange(3)) * HOUR / 6}" for i in range(rows)]
     devices = [("steady", "prüf")[i % 2] for i in range(rows)]
-    readings = [f"{time},{device},vibration,{dice.choice(['0.1', '1e-1', '0.2'])}" for time, device in zip(times, devices)]
+    readings = [
+        f"{time},{device},vibration,{dice.choice(['0.1', '1e-1', '0.2'])}" for time, device in zip(times, devices)
+    ]
     anomalous = dice.randrange(rows)
     labels = [f"{time},{device},{int(i == anomalous)}" for i, (time, device) in enumerate(zip(times, devices))]
     return (
@@ -153,12 +165,17 @@ def _deliveries(dice: random.Random) -> list[tuple]:
 
 def _requests(dice: random.Random, moments: list[tuple]) -> list[tuple]:
     bodies = [
-        json.dumps({"device_id": device, "timestamp": time and time.isoformat(dice.choice(" T")), "value": dice.random()})
+        json.dumps(
+            {"device_id": device, "timestamp": time and time.isoformat(dice.choice(" T")), "value": dice.random()}
+        )
         for device, time in moments
     ]
     # These bodies are broken or unusual on purpose.
     bodies += [None, "", "{", "[]", "{}", "{'value': 1}", bodies[0] + " x", bodies[0], '{"device_id": "a", "value": 1}']
-    bodies += [f'{{"device_id": 17, "timestamp": "2025-03-09", "value": {value}}}' for value in ('"1e-1"', "NaN", "true", "-1", "0")]
+    bodies += [
+        f'{{"device_id": 17, "timestamp": "2025-03-09", "value": {value}}}'
+        for value in ('"1e-1"', "NaN", "true", "-1", "0")
+    ]
     rows = _with_ids(dice, [(START + dice.randrange(200) * HOUR / 3, body) for body in bodies])
     return rows + rows[::9] + rows[:1] * 50
 
@@ -168,11 +185,19 @@ def _model_versions(dice: random.Random) -> list[tuple]:
 
     def tree(number: int) -> list[Node]:
         features = dice.choices(FEATURES, k=3)
-        splits = [Node(number, i, name, dice.uniform(*typical[name]), 2 * i + 1, 2 * i + 2, None) for i, name in enumerate(features)]
-        return splits + [Node(number, i, None, None, None, None, dice.randrange(-2000, 2000) / 4096 + (i - 4) / 4) for i in range(3, 7)]
+        splits = [
+            Node(number, i, name, dice.uniform(*typical[name]), 2 * i + 1, 2 * i + 2, None)
+            for i, name in enumerate(features)
+        ]
+        return splits + [
+            Node(number, i, None, None, None, None, dice.randrange(-2000, 2000) / 4096 + (i - 4) / 4)
+            for i in range(3, 7)
+        ]
 
     def entry(name: str, version: int, nodes: list[Node]) -> tuple:
-        return f"{name}/{version}", name, str(version), START, [node._asdict() for node in dice.sample(nodes, len(nodes))]
+        return f"{name}/{version}", name, str(version), START, [
+            node._asdict() for node in dice.sample(nodes, len(nodes))
+        ]
 
     rows = [entry("bearing_risk", version, tree(0) + tree(1) + tree(5)) for version in (3, 10, 9)]
     return [*rows, entry("constant", 1, [Node(0, 0, None, None, None, None, 0.25)])]

@@ -53,7 +53,7 @@ def test_from_csv_files_to_answers_with_no_earlier_model(spark, files, tmp_path)
     assert main(["train_and_register", *common, "--rounds", "2"]) == 0
     score = ["score_requests", *common, "--endpoint-requests", str(tmp_path / "asked.jsonl")]
     assert main(score) == 2
-    assert main([*score, "--version", "1", "--save", str(tmp_path / "answers")]) == 0
+    assert main([*score, "--model", "bearing_risk/1", "--save", str(tmp_path / "answers")]) == 0
     answers = tuples(spark.read.parquet(str(tmp_path / "answers")), "request_id", "model_version", "error")
     assert answers == [(1, "1", None), (2, None, "missing required field: device_id")]
 

@@ -59,7 +59,9 @@ def test_files_in_a_folder_read_like_files_in_a_table(spark, tiny_shards, odd_da
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.maxPartitionNum")
     named = lines.select(F.regexp_extract("file", r"/(-?\d+)\.csv$", 1).cast("bigint").alias("delivery_id"), "*")
-    assert_same_rows(named.drop("file"), CsvFiles.from_column(table, "delivery_id", "readings_csv", READING_COLUMNS).lines)
+    assert_same_rows(
+        named.drop("file"), CsvFiles.from_column(table, "delivery_id", "readings_csv", READING_COLUMNS).lines
+    )
 
 
 def test_raw_files_stand_in_for_landed_tables(spark, tmp_path):

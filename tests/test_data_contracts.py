@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from sensorlens.operators.contracts import ContractBreach, check_tables, enforce_contracts
 from sensorlens.plans.ingestion import contract_gate

@@ -53,7 +53,11 @@ def test_requests_see_history_and_themselves_but_not_each_other(spark, history):
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.tuples(st.sampled_from("AAAB"), st.integers(0, 12).map(lambda i: 15 * i), st.floats(0, 10)), min_size=50))
+@given(
+    st.lists(
+        st.tuples(st.sampled_from("AAAB"), st.integers(0, 12).map(lambda i: 15 * i), st.floats(0, 10)), min_size=50
+    )
+)
 def test_model_profile_equals_brute_force(spark, tiny_shards, rows):
     expected = []
     for place, (device, minute, value) in enumerate(rows):
@@ -77,7 +81,8 @@ def test_a_very_dense_hour_is_not_quadratic(spark):
         "double(id) AS value",
     )
     wrong = "window_rows != row_id + 1 OR abs(rolling_mean_1h - row_id / 2) > 1e-6"
-    assert tuples(model_features(readings).selectExpr("count(*) AS rows", f"count_if({wrong}) AS wrong")) == [(300_000, 0)]
+    checked = model_features(readings).selectExpr("count(*) AS rows", f"count_if({wrong}) AS wrong")
+    assert tuples(checked) == [(300_000, 0)]
 
 
 def test_condensed_history_gives_the_same_later_features(history):

@@ -76,8 +76,12 @@ def test_the_fit_does_not_depend_on_partitioning(spark, small_data):
 
 def test_held_out_rows_do_not_influence_the_fit(spark, odd_data, tmp_path):
     held_out, tables = {device for device, _, place in DEVICES if place == 4}, odd_tables()
-    tables["anomaly_labels"] = [(*row[:3], 1, row[4]) if row[2] in held_out else row for row in tables["anomaly_labels"]]
-    risks = (training.holdout_predictions(spark, data, params=QUICK) for data in (odd_data, write_tables(tmp_path, tables)))
+    tables["anomaly_labels"] = [
+        (*row[:3], 1, row[4]) if row[2] in held_out else row for row in tables["anomaly_labels"]
+    ]
+    risks = (
+        training.holdout_predictions(spark, data, params=QUICK) for data in (odd_data, write_tables(tmp_path, tables))
+    )
     original, relabelled = (tuples(rows, "row_id", "label_id", "risk") for rows in risks)
     assert original == relabelled and len({risk for *_, risk in original}) > 1
 
@@ -145,15 +149,15 @@ def test_training_without_rows_or_without_anomalies(spark, empty_data, tmp_path)
 def test_only_a_passing_version_goes_into_service(spark, tmp_path):
     registry, holdout = ModelRegistry(spark, str(tmp_path)), graded(spark)
     with pytest.raises(UnknownModel):
-        registry.load_serving("wear")
+        registry.resolve("wear")
     decisions = []
     for run, threshold in enumerate([50.0, 89.5, 88.5, 88.5]):
         version = registry.register("wear", stump(threshold), f"run-{run}")
         decisions += tuples(promote(holdout, registry, "wear", version), "latest_recall", "outcome", "serving_version")
     assert decisions == [(0, "below_floor", None), (1, "passed", 2), (0.9, "regressed", 2), (0.9, "passed", 4)]
-    assert registry.load_serving("wear").nodes == stump(88.5).nodes
+    assert registry.resolve("wear").nodes == stump(88.5).nodes
     with pytest.raises(UnknownModel, match="wear/5"):
-        registry.load("wear", 5)
+        registry.resolve("wear/5")
 
 
 def test_a_stopped_retraining_resumes_without_registering_twice(spark, odd_data, tmp_path):

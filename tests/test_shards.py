@@ -44,7 +44,9 @@ def test_the_number_of_cuts_is_bounded(spark, tiny_shards, monkeypatch):
 def test_running_folds(any_shards, frame, records):
     score, in_order = F.col("score"), Shards.of(frame, ["key"], ["id"])
     folded = running.so_far(in_order, total=running.total(score), spread=running.moments(score))
-    folded = running.before(folded, highest=running.greatest(score), last_hit=running.latest(F.expr("if(is_hit, id, NULL)")))
+    folded = running.before(
+        folded, highest=running.greatest(score), last_hit=running.latest(F.expr("if(is_hit, id, NULL)"))
+    )
     found = {row.id: row for row in running.after(folded, next_id=running.least(F.col("id"))).rows.collect()}
     for key in {record[1] for record in records}:
         ids, _, scores, hits = zip(*(record for record in records if record[1] == key))

@@ -96,7 +96,8 @@ def test_backfill_replaces_its_dates_and_touches_no_other(spark, tmp_path):
     corrected = readings_of(spark, ("A", 0, 3), ("A", DAY, 5))
     for _ in range(2):
         store.backfill(SPEC, corrected, date(2024, 1, 2), date(2024, 1, 4))
-        assert tuples(store.read(SPEC.name, 1), "row_id", "rms_value", "deviation_from_baseline") == [(1, 1, 0), (2, 5, 1), (4, 1, 0)]
+        stored = tuples(store.read(SPEC.name, 1), "row_id", "rms_value", "deviation_from_baseline")
+        assert stored == [(1, 1, 0), (2, 5, 1), (4, 1, 0)]
     assert len(untouched) == 2 and untouched < set(store.read(SPEC.name, 1).inputFiles())
 
 
@@ -108,6 +109,7 @@ def test_refresh_corrects_what_a_late_reading_affects_and_can_be_resumed(spark,
     with stopped_while_writing("v1"):
         store.refresh(SPEC, readings)
     assert store.processed_until(SPEC.name, 1) == at(2 * DAY)
+    assert tuples(store.read_with_changes(SPEC.name, 1), "merge_action") == [("kept",)] * 4
     for _ in range(2):
         store.refresh(SPEC, readings)
         actions = [action for _, action in tuples(store.read_with_changes(SPEC.name, 1), "row_id", "merge_action")]

@@ -46,8 +46,8 @@ def test_a_job_stopped_inside_a_batch_loses_and_repeats_nothing(spark, odd_data,
 
 def test_a_stateful_query_stopped_just_after_its_write_keeps_its_state(spark, feed, tmp_path):
     class Stopping(HourlyVibration):
-        def process(self, batch, write_id):
-            super().process(batch, write_id)
+        def process(self, batch, batch_no):
+            super().process(batch, batch_no)
             raise RuntimeError("stopped by the test")
 
     feed.land("first", readings_of(spark, ("A", 0, 1)))
@@ -72,7 +72,11 @@ def test_features_wait_until_they_are_final_and_state_stays_small(spark, feed, t
     feed.close()
     job.catch_up(feed.stream())
     assert tuples(job.result().where("row_id = 3"), "rolling_mean_1h", "deviation_from_baseline") == [(5, 4)]
-    assert tuples(job.set_aside.read(), "row_id", "reason") == [(-3, "late"), (-2, "negative_value"), (-1, "out_of_order")]
+    assert tuples(job.set_aside.read(), "row_id", "reason") == [
+        (-3, "late"),
+        (-2, "negative_value"),
+        (-1, "out_of_order"),
+    ]
 
 
 def test_an_alert_is_not_raised_again_in_the_next_batch(spark, feed, tmp_path):
