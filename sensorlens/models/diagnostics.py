@@ -8,9 +8,19 @@ from pyspark.sql import functions as F
 from sensorlens.functions.predicates import THRESHOLD
 from sensorlens.models.promotion import model_cases
 from sensorlens.models.trees import TreeModel
-from sensorlens.operators.metrics import INSPECTED_FRACTION, recall_by_case, score_cases, whole_ranking_quality
-from sensorlens.schema import FEATURES
-from sensorlens.session import small_frame
+from sensorlens.operators.control_chart import flag_outliers
+from sensorlens.operators.labels import attach_labels
+from sensorlens.operators.metrics import (
+    INSPECTED_FRACTION,
+    recall_at_fraction,
+    recall_by_case,
+    score_cases,
+    whole_ranking_quality,
+)
+from sensorlens.operators.reports import with_all_groups
+from sensorlens.operators.revisions import last_labels
+from sensorlens.schema import FEATURES, READING_ID
+from sensorlens.session import materialize, small_frame
 
 
 def ranking_by_model(holdout: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
@@ -47,3 +57,22 @@ def blanking_effects(labelled: DataFrame, model: TreeModel, threshold: float = T
     )
     names = small_frame(labelled.sparkSession, enumerate(("none", *FEATURES)), "case int, blanked string")
     return recall_by_case(cases, names.join(verdicts, "case", "left")).drop("case")
+
+
+def recall_by_labelling(features: DataFrame, labels: DataFrame, model: TreeModel) -> DataFrame:
+    """The recall of the same risks under each ``label_source``.
+
+    The sources are all ``delivered`` labels, only the ``last_revision`` of each, and the
+    ``control_chart``. The chart is nearly a function of the features, so it flatters any model.
+    """
+    scored = materialize(features.select(*READING_ID, "value", "received_at", model.risk().alias("risk")))
+    sources = {"delivered": labels, "last_revision": materialize(last_labels(labels))}
+    risks = scored.select(*READING_ID, "risk")
+    labelled = flag_outliers(scored).select(
+        *risks.columns, F.col("flagged").cast("int").alias("is_anomaly"), F.lit("control_chart").alias("label_source")
+    )
+    for name, source in sources.items():
+        attached = attach_labels(risks, source).withColumn("label_source", F.lit(name))
+        labelled = labelled.unionByName(attached, allowMissingColumns=True)
+    recalls = recall_at_fraction(materialize(labelled), ["label_source"])
+    return with_all_groups(recalls, label_source=(*sources, "control_chart")).fillna(0)

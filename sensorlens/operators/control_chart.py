@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sensorlens.operators.features import usable
 from sensorlens.operators.labels import mark_anomalies
 from sensorlens.operators.shards import Shards, salted_join
-from sensorlens.schema import READING_ID
+from sensorlens.schema import LABELS, READING_ID
 from sensorlens.session import materialize, small_frame
 
 SIGMAS = 3.0
@@ -29,6 +29,12 @@ def flag_outliers(readings: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     return salted_join(rows, levels, ["device_id"], "row_id", "left").select(*rows.columns, flagged.alias("flagged"))
 
 
+def chart_labels(readings: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
+    """One label for each usable reading, normal ones too, with that reading's id and arrival time."""
+    judged = {"label_id": F.col("row_id"), "is_anomaly": F.col("flagged").cast("int")}
+    return flag_outliers(readings, sigmas).withColumns(judged).select(*LABELS)
+
+
 def agreement_with_labels(readings: DataFrame, labels: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     """Per device, the readings that the chart, the labels, both or neither call anomalies."""
     marked = materialize(mark_anomalies(usable(readings).select(*READING_ID, "value"), labels))

@@ -40,9 +40,8 @@ def attach_labels(rows: DataFrame, labels: DataFrame, scope: Sequence[str] = ())
     """
     keys = [*scope, *READING_KEY]
     shards = Shards.of(labels.select(*keys, "label_id", "is_anomaly").dropna(subset=keys), keys, ["label_id"])
-    joined = shards.spread(rows).join(
-        shards.frame.select(*shards.shard_keys, "label_id", "is_anomaly"), list(shards.shard_keys), "left"
-    )
+    judgements = shards.frame.select(*shards.shard_keys, "label_id", "is_anomaly")
+    joined = shards.spread(rows).join(judgements, list(shards.shard_keys), "left")
     return joined.select(*rows.columns, "label_id", as_target(F.col("is_anomaly")).alias("is_anomaly"))
 
 
@@ -90,11 +89,8 @@ def split_balance(readings: DataFrame, labels: DataFrame, splits: DataFrame) ->
         "row_count": "readings * greatest(labels, 1)",
         "anomalies": "readings * positives",
     }
-    per_device = (
-        per_key.where("readings > 0").groupBy("device_id").agg(
-            *(F.sum(F.expr(sql)).alias(name) for name, sql in counts.items())
-        )
-    )
+    sums = (F.sum(F.expr(term)).alias(name) for name, term in counts.items())
+    per_device = per_key.where("readings > 0").groupBy("device_id").agg(*sums)
     per_split = (
         per_device.join(splits, "device_id", "left")
         .groupBy(F.coalesce("split", F.lit("dropped")).alias("split"))

@@ -20,6 +20,17 @@ def last_arrivals(rows: DataFrame) -> DataFrame:
     )
 
 
+def clear_labels(labels: DataFrame) -> DataFrame:
+    """The labels that name a device and a time, and say 0 or 1."""
+    return labels.dropna(subset=list(READING_KEY)).where(F.col("is_anomaly").isin(0, 1))
+
+
+def last_labels(labels: DataFrame) -> DataFrame:
+    """One label per device and time: the last clear one to arrive."""
+    last = F.max(F.struct("received_at", "label_id", "is_anomaly")).alias("last")
+    return clear_labels(labels).groupBy(*READING_KEY).agg(last).select(*READING_KEY, "last.*")
+
+
 def label_revisions(judgements: DataFrame) -> DataFrame:
     """Keep the judgements that differ from their key's one before, numbered and with ``valid_to``.
 

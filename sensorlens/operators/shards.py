@@ -115,10 +115,16 @@ def salted_join(
 
 
 def _broadcast_join(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join a frame bounded by ``MAX_SHARDS``. Null is a key like any other, as it is in a window."""
+    """Join a frame bounded by ``MAX_SHARDS``. Null is a key like any other, as it is in a window.
+
+    Spark looks up one integer several times faster than any other key. So rows meet on a hash, and the
+    keys themselves are compared afterwards, in a form that Spark does not turn into join keys.
+    """
     names = {key: f"_their_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(theirs)) for key, theirs in names.items()]
-    return rows.join(F.broadcast(bounded.withColumnsRenamed(names)), equal, how).drop(*names.values())
+    pairs = [(F.col(ours), F.col(theirs)) for ours, theirs in names.items()]
+    equal = [F.coalesce((a <= b) & (a >= b), a.isNull() & b.isNull()) for a, b in pairs]
+    same_hash = F.xxhash64(*names) == F.xxhash64(*names.values())
+    return rows.join(F.broadcast(bounded.withColumnsRenamed(names)), [same_hash, *equal], how).drop(*names.values())
 
 
 def _shard_count(spark: SparkSession, rows: float) -> int:
@@ -158,10 +164,9 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def _count_cuts_passed(rows: DataFrame, order: Sequence[str], longest: int) -> DataFrame:
     """Binary search of each row in its group's cuts, unrolled into one projection per step."""
-    place = ", ".join(f"`{name}`" for name in order)
-    rows = rows.withColumns({SHARD: F.lit(0), IS_SPLIT: F.col(_CUTS).isNotNull()})
+    rows = rows.withColumns({SHARD: F.lit(0), IS_SPLIT: F.col(_CUTS).isNotNull(), "_place": F.struct(*order)})
     for bit in reversed(range(longest.bit_length())):
         step = 1 << bit
-        passed = f"get({_CUTS}, {SHARD} + {step - 1}) <= struct({place})"
+        passed = f"get({_CUTS}, {SHARD} + {step - 1}) <= _place"
         rows = rows.withColumn(SHARD, F.expr(f"{SHARD} + if({passed}, {step}, 0)"))
-    return rows.drop(_CUTS)
+    return rows.drop(_CUTS, "_place")

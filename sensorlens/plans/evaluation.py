@@ -13,14 +13,23 @@ from sensorlens.models.registry import MAIN_MODEL
 from sensorlens.models.trees import TreeModel
 from sensorlens.operators import metrics
 from sensorlens.operators.bootstrap import recall_interval
+from sensorlens.operators.features import model_features
+from sensorlens.operators.labels import device_splits
 from sensorlens.operators.metrics import RECALL_FLOOR
-from sensorlens.schema import FEATURES, TIE_BREAK
+from sensorlens.schema import FEATURES, TIE_BREAK, ddl
 from sensorlens.session import materialize, small_frame
 from sensorlens.sources.landed import DataLocation
 from sensorlens.stores.run_log import RunEntry, new_run_id
 from sensorlens.stores.table import Table
 from sensorlens.workspace import Workspace
 
+_RESCORE_METRICS = {
+    "test_rows": "bigint",
+    "test_anomaly_count": "bigint",
+    "caught": "bigint",
+    "recall_at_10pct": "double",
+}
+
 
 def promotion_gate(
     spark: SparkSession,
@@ -71,22 +80,11 @@ def recall_by_version(
         wanted = [(name, version) for name, versions in work.registry.catalog().items() for version in versions]
         recalls = promotion.recall_of_models(work.labelled("test"), work.registry.load_all(wanted))
         entries = [
-            RunEntry(
-                {"model_name": row.model_name, "model_version": row.model_version},
-                {
-                    "test_rows": row.row_count,
-                    "test_anomaly_count": row.anomalies,
-                    "caught": row.caught,
-                    "recall_at_10pct": row.recall,
-                },
-            )
-            for row in recalls.collect()
+            RunEntry({"model_name": name, "model_version": version}, dict(zip(_RESCORE_METRICS, values)))
+            for name, version, *values in recalls.drop("inspected").collect()
         ]
         work.run_log.record(run_id, "rescore", entries)
-    counts = "test_rows bigint, test_anomaly_count bigint, caught bigint"
-    return work.run_log.entries(
-        run_id, "rescore", f"model_name string, model_version int, {counts}, recall_at_10pct double"
-    )
+    return work.run_log.entries(run_id, "rescore", f"model_name string, model_version int, {ddl(_RESCORE_METRICS)}")
 
 
 def recall_by_device(
@@ -111,6 +109,17 @@ def recall_by_device(
     return metrics.recall_at_fraction(scored, ["device_id"]).withColumnRenamed("recall", "recall_at_10pct")
 
 
+def recall_by_label_source(
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL
+) -> DataFrame:
+    """Show how much of the hold-out recall is owed to the way in which the labels were made."""
+    work = Workspace(spark, data, out_dir)
+    held_out = device_splits(work.devices).where("split = 'test'").select("device_id")
+    features = model_features(work.readings.drop("sensor_type"), groups=held_out)
+    recalls = diagnostics.recall_by_labelling(features, work.labels, work.registry.resolve(model))
+    return recalls.select("label_source", "row_count", "anomalies", "caught", _recall())
+
+
 def recall_curve(
     spark: SparkSession,
     data: DataLocation,

@@ -12,7 +12,7 @@ from sensorlens.plans.common_sql import (
     recalls,
     scored,
 )
-from sensorlens.plans.labels_sql import STAGE
+from sensorlens.plans.labels_sql import IS_FLAGGED, STAGE
 from sensorlens.schema import FEATURES
 
 
@@ -52,6 +52,26 @@ RECALL_BY_DEVICE = f"""
 WITH {_scored_holdout()}, {recalls("scored", "device_id")}
 SELECT * RENAME (recall AS recall_at_10pct) FROM recalls"""
 
+RECALL_BY_LABEL_SOURCE = f"""
+WITH {_scored_holdout()},
+    risks AS (SELECT DISTINCT row_id, device_id, timestamp, rms_value AS value, risk FROM scored),
+    last_labels AS (
+        SELECT device_id, timestamp, last(is_anomaly ORDER BY received_at, label_id) AS judgement
+        FROM anomaly_labels WHERE is_anomaly IN (0, 1) GROUP BY ALL),
+    sources AS (
+        SELECT 'delivered' AS label_source, * FROM scored
+        UNION ALL BY NAME
+        SELECT 'last_revision' AS label_source, *, coalesce(judgement, 0) AS is_anomaly
+        FROM risks LEFT JOIN last_labels USING (device_id, timestamp)
+        UNION ALL BY NAME
+        SELECT 'control_chart' AS label_source, *, ({IS_FLAGGED})::INT AS is_anomaly
+        FROM risks WINDOW device AS (PARTITION BY device_id)),
+    {recalls("sources", "label_source")}
+SELECT label_source, coalesce(row_count, 0) AS row_count, coalesce(anomalies, 0) AS anomalies,
+       coalesce(caught, 0) AS caught, coalesce(recall, 0) AS recall_at_10pct
+FROM (SELECT unnest(['delivered', 'last_revision', 'control_chart']) AS label_source)
+LEFT JOIN recalls USING (label_source)"""
+
 RECALL_CURVE = f"""
 WITH {_scored_holdout()},
     ranked AS (SELECT *, row_number() OVER (ORDER BY risk DESC, {TIES}) AS place, count(*) OVER () AS n FROM scored)

@@ -45,9 +45,8 @@ def control_chart_labels(
 ) -> DataFrame:
     """Write a labels table in which the readings far from their device's mean are the anomalies."""
     work = Workspace(spark, data, out_dir)
-    flags = control_chart.flag_outliers(work.readings, sigmas)
-    judged = flags.select(*READING_ID, F.col("flagged").cast("int").alias("is_anomaly"))
-    return work.output("control_chart_labels").replace(judged).read()
+    table = work.output("control_chart_labels").replace(control_chart.chart_labels(work.readings, sigmas))
+    return table.read().select(F.col("label_id").alias("row_id"), *READING_KEY, "is_anomaly")
 
 
 def label_agreement(spark: SparkSession, data: DataLocation, *, sigmas: float = SIGMAS) -> DataFrame:

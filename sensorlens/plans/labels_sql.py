@@ -2,7 +2,7 @@
 
 from sensorlens.plans.common_sql import FEATURE_NAMES, JUDGED, LABELLED, USABLE, by_feature
 
-_IS_FLAGGED = """
+IS_FLAGGED = """
     min(value) OVER device < max(value) OVER device
     AND abs(value - avg(value) OVER device) > 3 * stddev_samp(value) OVER device"""
 _PLACE = """
@@ -48,7 +48,7 @@ LEFT JOIN {by_feature("labelled")} USING (split, feature) GROUP BY ALL"""
 
 CONTROL_CHART_LABELS = f"""
 WITH {USABLE}
-SELECT row_id, device_id, timestamp, ({_IS_FLAGGED})::INT AS is_anomaly
+SELECT row_id, device_id, timestamp, ({IS_FLAGGED})::INT AS is_anomaly
 FROM usable WINDOW device AS (PARTITION BY device_id)"""
 
 LABEL_AGREEMENT = f"""
@@ -57,7 +57,7 @@ SELECT device_id, count(*) FILTER (flagged AND labelled) AS both_rows,
        count(*) FILTER (flagged AND NOT labelled) AS chart_only,
        count(*) FILTER (NOT flagged AND labelled) AS label_only,
        count(*) FILTER (NOT flagged AND NOT labelled) AS neither_rows
-FROM (SELECT *, {_IS_FLAGGED} AS flagged FROM judged WINDOW device AS (PARTITION BY device_id)) GROUP BY ALL"""
+FROM (SELECT *, {IS_FLAGGED} AS flagged FROM judged WINDOW device AS (PARTITION BY device_id)) GROUP BY ALL"""
 
 TRIMMED_CONTROL_LIMITS = f"""
 WITH RECURSIVE {USABLE},

@@ -1,12 +1,14 @@
 """Auditing and tidying the landed readings and labels."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlens.functions.predicates import unusable_reason
 from sensorlens.operators import quality
 from sensorlens.operators.contracts import RATE_BAND, ROW_BAND, check_tables
 from sensorlens.operators.features import usable
-from sensorlens.schema import READING_ID
+from sensorlens.schema import LABELS, READING_ID
 from sensorlens.sources.landed import DataLocation, Landed
 from sensorlens.stores.merged import CurrentReadings, LabelHistory
 from sensorlens.workspace import Workspace
@@ -75,3 +77,13 @@ def merge_label_revisions(
     """Merge labels into a history of revisions, from which the labels of any past moment can be read."""
     work = Workspace(spark, data, out_dir)
     return LabelHistory(spark, work.path("label_history")).catch_up(work.labels, loads)
+
+
+def labels_known_at(
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, moment: datetime = datetime(2025, 3, 24)
+) -> DataFrame:
+    """Bring the label history up to date, then recover the labels table as it stood at a past moment."""
+    work = Workspace(spark, data, out_dir)
+    history = LabelHistory(spark, work.path("label_history"))
+    history.catch_up(work.labels)
+    return history.as_known_at(moment).withColumnRenamed("valid_from", "received_at").select(*LABELS)

@@ -92,3 +92,8 @@ WITH changes AS (
 SELECT device_id, timestamp, row_number() OVER arrival::INT AS revision, label_id, is_anomaly,
        received_at AS valid_from, lead(received_at) OVER arrival AS valid_to
 FROM changes WINDOW arrival AS (PARTITION BY device_id, timestamp ORDER BY received_at, label_id)"""
+
+LABELS_KNOWN_AT = f"""
+SELECT label_id, timestamp, device_id, is_anomaly, valid_from AS received_at
+FROM ({MERGE_LABEL_REVISIONS}) WHERE valid_from <= '2025-03-24'
+QUALIFY revision = max(revision) OVER (PARTITION BY device_id, timestamp)"""

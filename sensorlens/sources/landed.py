@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens import schema
+from sensorlens.functions.times import from_micros
 from sensorlens.operators.ranking import numbered
 from sensorlens.session import materialize
 from sensorlens.sources.csv_files import CsvFiles, typed_labels, typed_readings
 from sensorlens.sources.folders import Folder
 from sensorlens.sources.text_files import numbered_lines
+from sensorlens.stores.table import Table
 
 # A folder that holds each table as `<name>.parquet`, or the location of each table by name.
 DataLocation = str | Mapping[str, str]
@@ -32,7 +34,7 @@ class MissingColumns(ValueError):
 
 
 class Landed:
-    """The input tables of a job, in Parquet.
+    """The input tables of a job: plain Parquet, or result tables of other jobs.
 
     Readings, labels and devices may also be ``.csv`` files, and requests ``.jsonl`` files.
     """
@@ -57,17 +59,20 @@ class Landed:
         """A table with whatever columns it has."""
         path = self.location(name)
         if not path.endswith((".csv", ".jsonl")):
-            return self.spark.read.parquet(path)
+            written = Table(self.spark, path)
+            return written.read() if written.exists else self.spark.read.parquet(path)
         match name, path.rpartition(".")[2]:
             case "readings", "csv":
-                return _with_ids(typed_readings(_csv_lines(self.spark, path, schema.READING_COLUMNS)), "row_id")
+                lines = typed_readings(_csv_lines(self.spark, path, schema.READING_COLUMNS))
             case "anomaly_labels", "csv":
-                return _with_ids(typed_labels(_csv_lines(self.spark, path, schema.LABEL_COLUMNS)), "label_id")
+                lines = typed_labels(_csv_lines(self.spark, path, schema.LABEL_COLUMNS))
+            case "endpoint_requests", "jsonl":
+                lines = numbered_lines(self.spark, path).withColumnRenamed("line", "body")
             case "devices", "csv":
                 return _csv_lines(self.spark, path, tuple(schema.DEVICES))
-            case "endpoint_requests", "jsonl":
-                return _with_ids(numbered_lines(self.spark, path).withColumnRenamed("line", "body"), "request_id")
-        raise ValueError(f"the table {name} cannot be read from {path}")
+            case _:
+                raise ValueError(f"the table {name} cannot be read from {path}")
+        return _as_arrivals(lines, path, id_name=next(iter(TABLES[name])))
 
     def table(self, name: str) -> DataFrame:
         return conform(self.as_landed(name), TABLES[name], self.location(name))
@@ -117,10 +122,10 @@ def _csv_lines(spark: SparkSession, path: str, columns: tuple[str, ...]) -> Data
     return files.lines
 
 
-def _with_ids(lines: DataFrame, id_name: str) -> DataFrame:
-    """Raw files carry no ids or arrival times: lines are numbered in file order and all arrive at once."""
+def _as_arrivals(lines: DataFrame, path: str, id_name: str) -> DataFrame:
+    """Raw files carry no ids or arrival times. Lines are numbered in order and arrive with the newest file."""
+    files = lines.sparkSession.read.format("binaryFile").load(path)
+    (modified,) = files.agg(F.unix_micros(F.max("modificationTime"))).first()
     rows = numbered(materialize(lines), [], ["file", "line_no"])
-    landed = rows.withColumns(
-        {id_name: F.col("position") + 1, "received_at": F.lit("1970-01-01").cast("timestamp_ntz")}
-    )
+    landed = rows.withColumns({id_name: F.col("position") + 1, "received_at": from_micros(modified or 0)})
     return materialize(landed.drop("file", "line_no", "position", "group_rows"))

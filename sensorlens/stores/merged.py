@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorlens.functions.times import time_literal
 from sensorlens.operators.features import usable
-from sensorlens.operators.revisions import label_revisions, last_arrivals
+from sensorlens.operators.revisions import clear_labels, label_revisions, last_arrivals
 from sensorlens.schema import READING_KEY, READINGS
 from sensorlens.sources.arrivals import arrival_periods
 from sensorlens.stores.table import Table
@@ -80,7 +80,7 @@ class LabelHistory(MergedTable):
         return self.table.read().where((F.col("valid_from") <= then) & (end.isNull() | (end > then)))
 
     def _eligible(self, load: DataFrame) -> DataFrame:
-        return load.dropna(subset=list(READING_KEY)).where(F.col("is_anomaly").isin(0, 1))
+        return clear_labels(load)
 
     def _combine(self, arrivals: DataFrame, dates: set[str]) -> DataFrame:
         judgements = arrivals.select(*READING_KEY, "label_id", "is_anomaly", F.col("received_at").alias("valid_from"))

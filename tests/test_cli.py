@@ -58,6 +58,14 @@ def test_from_csv_files_to_answers_with_no_earlier_model(spark, files, tmp_path)
     assert answers == [(1, "1", None), (2, None, "missing required field: device_id")]
 
 
+def test_one_jobs_result_table_is_anothers_input(spark, small_data, tmp_path):
+    assert main(["control_chart_labels", "--data", small_data, "--out", str(tmp_path)]) == 0
+    own_labels = ["--anomaly-labels", str(tmp_path / "control_chart_labels")]
+    assert main(["label_agreement", "--data", small_data, *own_labels, "--save", str(tmp_path / "audit")]) == 0
+    audit = spark.read.parquet(str(tmp_path / "audit")).groupBy().sum("both_rows", "chart_only", "label_only").first()
+    assert audit[0] > 0 and audit[1:] == (0, 0)
+
+
 def test_dates_and_functions_as_options(spark, odd_data, tmp_path):
     dates = ["--start", "2025-03-16", "--end", "2025-03-17"]
     assert main(["backfill_feature_range", "--data", odd_data, *dates, "--save", str(tmp_path / "day")]) == 0

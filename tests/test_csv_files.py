@@ -13,6 +13,7 @@ from sensorlens.sources.csv_files import CsvFiles
 from sensorlens.sources.landed import Landed, MissingColumns
 from tests.comparison import assert_same_rows
 from tests.rows import tuples
+from tests.settings import sql_settings
 
 
 def parsed(spark, parse, texts) -> dict:
@@ -51,13 +52,8 @@ def test_files_in_a_folder_read_like_files_in_a_table(spark, tiny_shards, odd_da
     table = Landed(spark, odd_data).deliveries.where("readings_csv != ''")
     for row in table.collect():
         (tmp_path / f"{row.delivery_id}.csv").write_bytes(row.readings_csv.encode())
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    spark.conf.set("spark.sql.files.maxPartitionNum", "8")
-    try:
+    with sql_settings(spark, {"files.maxPartitionBytes": 1000, "files.maxPartitionNum": 8}):
         lines = CsvFiles.from_path(spark, str(tmp_path), READING_COLUMNS).lines
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-        spark.conf.unset("spark.sql.files.maxPartitionNum")
     named = lines.select(F.regexp_extract("file", r"/(-?\d+)\.csv$", 1).cast("bigint").alias("delivery_id"), "*")
     assert_same_rows(
         named.drop("file"), CsvFiles.from_column(table, "delivery_id", "readings_csv", READING_COLUMNS).lines
