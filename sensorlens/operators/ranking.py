@@ -70,7 +70,10 @@ def _by_falling_score(rows: DataFrame, score: str, ties: Sequence[str], keys: Se
 
 
 def _extents(shards: Shards, *others: Column) -> DataFrame | None:
-    """The positions that each shard of a cut group spans, and the size of the group."""
+    """The positions that each shard of a cut group spans, and the size of the group.
+
+    The windows here run over shard counts, not over rows.
+    """
     if not shards.is_split:
         return None
     group = Window.partitionBy(*shards.keys)

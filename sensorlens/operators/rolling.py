@@ -23,7 +23,7 @@ from sensorlens.functions.times import HOUR, SECOND, floor_micros, length_in_mic
 from sensorlens.operators.shards import SHARD, Shards
 
 # A history row with this column stands for that many readings; see `condense`.
-WEIGHT = "weight"
+WEIGHT = "folded_rows"
 
 # The kinds of event, in the order in which they happen at one instant.
 _LEAVE, _ENTER, _ASK = range(3)
@@ -114,12 +114,12 @@ class TrailingWindow:
 
 
 def weighted(history: DataFrame) -> DataFrame:
-    """``history`` with a ``weight``, which is 1 for plain readings."""
+    """``history`` with the ``WEIGHT`` column, which is 1 for plain readings."""
     return history if WEIGHT in history.columns else history.withColumn(WEIGHT, F.lit(1).cast("bigint"))
 
 
 def condense(history: DataFrame, old: Column, keys: Sequence[str] = ("device_id",)) -> DataFrame:
-    """Fold each group's ``old`` readings into one row that holds their mean and their ``weight``.
+    """Fold each group's ``old`` readings into one row that holds their mean and their number.
 
     Readings that no window of interest reaches matter only to the baseline, so a long history
     shrinks to one row per group before it is shuffled or kept as state.
@@ -160,7 +160,11 @@ def _within_shards(events: Shards, answered: int) -> Shards:
 
 
 def _across_shards(answers: Shards, split_events: DataFrame) -> Shards:
-    """Add what other shards hold. Only a shard's first and last period can reach into them."""
+    """Add what other shards hold. Only a shard's first and last period can reach into them.
+
+    A group is down to one row per shard and period before it meets in one task, and to one row per
+    shard before it is broadcast.
+    """
     keys = answers.keys
     periods = (
         split_events.groupBy(*keys, SHARD, "_period")

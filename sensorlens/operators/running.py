@@ -16,7 +16,12 @@ from sensorlens.operators.shards import SHARD, Shards
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate that can be continued from one shard into the next."""
+    """An aggregate that can be continued from one shard into the next.
+
+    ``over_rows`` runs it over a frame within a shard. ``of_shard`` sums up a whole shard, given each
+    row's place in the order. ``over_shards`` runs a named column of those summaries over a frame of
+    shards, and ``combine`` joins the column so carried in with the shard's own.
+    """
 
     over_rows: Callable[[WindowSpec], Column]
     of_shard: Callable[[Column], Column]

@@ -17,7 +17,7 @@ def contract_gate(spark: SparkSession, data: DataLocation, out_dir: str | None =
     """Check each delivery against the six data contracts, and log its first breach or its row counts."""
     work = Workspace(spark, data, out_dir)
     verdicts = gate_deliveries(Deliveries.from_table(work.deliveries))
-    return log_verdicts(work.output("gate_log").replace(verdicts.select(*VERDICT_COLUMNS)).read())
+    return log_verdicts(work.output("gate_log").replace(verdicts).read().select(*VERDICT_COLUMNS))
 
 
 def missing_columns_report(spark: SparkSession, data: DataLocation) -> DataFrame:

@@ -46,12 +46,16 @@ class DatasetStore:
     def publish(self, deliveries: Deliveries) -> DataFrame:
         """Gate the deliveries, publish those that pass and are new, and return all verdicts."""
         verdicts = materialize(gate_deliveries(deliveries))
+        self.publish_gated(deliveries, verdicts)
+        return verdicts
+
+    def publish_gated(self, deliveries: Deliveries, verdicts: DataFrame) -> None:
+        """Publish by the stored verdicts of :func:`~sensorlens.operators.contracts.gate_deliveries`."""
         versions = materialize(self._next_versions(verdicts.where("passed")))
         if not versions.isEmpty():
             readings = self._write_asset("readings", typed_readings(deliveries.readings.lines), versions)
             labels = self._write_asset("labels", typed_labels(deliveries.labels.lines), versions)
             self._register.append(readings.union(labels))
-        return verdicts
 
     def read(self, name: str, version: int, asset: str) -> DataFrame:
         """One asset of one pinned version."""

@@ -65,7 +65,7 @@ def test_features_wait_until_they_are_final_and_state_stays_small(spark, feed, t
     feed.land("first", readings_of(spark, ("A", 0, 1), ("A", 10, 1), ("A", 300, 7), ("A", 360, 2)))
     job.catch_up(feed.stream())
     assert tuples(job.result(), "row_id") == [(1,), (2,)]
-    assert tuples(job.state("held").read(), "row_id", "weight") == [(2, 2), (3, 1), (4, 1)]
+    assert tuples(job.state("held").read(), "row_id", "folded_rows") == [(2, 2), (3, 1), (4, 1)]
 
     just_in_time, late, unusable, behind_the_feed = ("A", 300, 3, 360), ("A", 299, 9, 360), ("A", 360, -1), ("A", 20, 9)
     feed.land("second", readings_of(spark, just_in_time, late, unusable, behind_the_feed, first_id=-4))
