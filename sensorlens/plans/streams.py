@@ -15,7 +15,8 @@ from sensorlens.sources.landed import TABLES, DataLocation
 from sensorlens.streaming.devices import HourlyVibration, LatestFeatures, SilentDevices
 from sensorlens.streaming.feeds import REPLAY_BATCHES, Feed, replay
 from sensorlens.streaming.job import StreamJob
-from sensorlens.streaming.landing import CleanReadings, ContractMonitor, DeliveryPublisher, LabelJoin
+from sensorlens.streaming.label_join import LabelJoin
+from sensorlens.streaming.landing import CleanReadings, ContractMonitor, DeliveryPublisher
 from sensorlens.streaming.ordered import AlertStream, ControlChartStream, FeatureStream
 from sensorlens.streaming.serving import RequestOutcomes, ScoringService
 from sensorlens.workspace import Workspace

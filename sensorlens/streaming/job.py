@@ -59,9 +59,9 @@ class StreamJob(ABC):
     def table(self, name: str, **options: object) -> Table:
         return Table(self.spark, f"{self.location}/{name}", **options)
 
-    def state(self, name: str) -> Table:
+    def state(self, name: str, partition_by: str | None = None) -> Table:
         """A table that only this job reads, and whose old copies are cleared as it goes."""
-        return Table(self.spark, f"{self.location}/state/{name}", tidy=True)
+        return Table(self.spark, f"{self.location}/state/{name}", partition_by, tidy=True)
 
 
 class StatefulQueryJob(StreamJob):

@@ -1,15 +1,13 @@
-"""Jobs that land arriving data: without copies, with labels, gated and watched."""
+"""Jobs that land arriving data: without copies, gated and watched."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlens.functions.predicates import in_band, is_bad_value, is_usable
-from sensorlens.functions.times import HOUR, as_instant, length_in_micros
+from sensorlens.functions.predicates import in_band, is_bad_value
 from sensorlens.operators.contracts import RATE_BAND
-from sensorlens.operators.labels import as_target
-from sensorlens.schema import ARRIVAL_ORDER, READING_COLUMNS, READING_KEY, READINGS
+from sensorlens.schema import ARRIVAL_ORDER, READING_COLUMNS, READINGS
 from sensorlens.sources.deliveries import Deliveries
 from sensorlens.stores.datasets import DatasetStore
 from sensorlens.streaming.job import StatefulQueryJob, StreamJob, not_yet_in, refusal_reason
@@ -36,42 +34,6 @@ class CleanReadings(StreamJob):
         self.output.append(not_yet_in(self.output, firsts, READING_COLUMNS, "timestamp").select(*READINGS), batch_no)
 
 
-class LabelJoin(StatefulQueryJob):
-    """Joins readings to the labels that arrive within ``patience`` of them, before or after.
-
-    A pair is written as soon as both are there. A reading is written as unlabelled, and so normal,
-    only once both streams have moved on by more than the patience. After a restart, Spark waits for
-    a row or a heartbeat from each stream before it lets time pass.
-    """
-
-    holds_rows_back = True
-
-    def __init__(self, spark: SparkSession, location: str, patience: timedelta = timedelta(hours=48)):
-        super().__init__(spark, location)
-        self.patience = patience
-
-    def prepare(self, readings: DataFrame, labels: DataFrame) -> DataFrame:
-        def timed(stream: DataFrame, clock: str) -> DataFrame:
-            # Spark moves a filter for null join keys ahead of the watermark, where it would drop the
-            # heartbeats. A struct is never null. The second of delay admits ties between batches.
-            columns = {"key": F.struct(*READING_KEY), clock: as_instant(F.col("received_at"))}
-            return stream.withColumns(columns).withWatermark(clock, "1 second")
-
-        # For the same reason this filter names the clock, which keeps it behind the watermark.
-        left = timed(readings, "read_at").where(is_usable() | F.col("read_at").isNull())
-        left = left.select("key", "row_id", "value", "read_at", F.unix_micros("read_at").alias("read_micros"))
-        right = timed(labels, "labelled_at").select(
-            F.col("key").alias("label_key"), "label_id", "is_anomaly", "labelled_at"
-        )
-        within_patience = F.abs(F.unix_micros("labelled_at") - F.col("read_micros")) <= length_in_micros(self.patience)
-        # This range only tells Spark when to let go. Its arithmetic follows the daylight saving of the
-        # session's time zone, hence the margin.
-        reach = self.patience + 2 * HOUR
-        in_state = F.col("labelled_at").between(F.col("read_at") - reach, F.col("read_at") + reach)
-        joined = left.join(right, (F.col("key") == F.col("label_key")) & in_state & within_patience, "left")
-        return joined.select("row_id", "label_id", "key.*", "value", as_target(F.col("is_anomaly")).alias("is_anomaly"))
-
-
 class ContractMonitor(StatefulQueryJob):
     """The value and anomaly-rate contracts for each arrival day. State is one row per day."""
 

@@ -1,3 +1,6 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from sensorlens.plans import streams, streams_sql
@@ -6,7 +9,7 @@ from sensorlens.schema import LABELS, READINGS, REQUESTS, ddl
 from sensorlens.session import small_frame
 from sensorlens.streaming.devices import HourlyVibration, SilentDevices
 from sensorlens.streaming.feeds import Feed
-from sensorlens.streaming.landing import LabelJoin
+from sensorlens.streaming.label_join import LabelJoin
 from sensorlens.streaming.ordered import AlertStream, FeatureStream
 from sensorlens.streaming.serving import ScoringService
 from tests.comparison import assert_same_rows, run_sql
@@ -22,7 +25,7 @@ LAST_WRITES = {
     "stream_hourly_vibration": "output",
     "stream_silent_devices": "output",
     "stream_drop_resends": "output",
-    "stream_label_join": "output",
+    "stream_label_join": "state/recent",
     "stream_contract_monitor": "output",
     "stream_publish_deliveries": "rejections",
     "stream_request_errors": "ledger",
@@ -44,6 +47,20 @@ def test_a_job_stopped_inside_a_batch_loses_and_repeats_nothing(spark, odd_data,
     assert_same_rows(resumed, run_sql(getattr(streams_sql, name.upper()), odd_data))
 
 
+def test_following_a_live_folder(spark, feed, tmp_path):
+    feed.land("first", readings_of(spark, ("A", 0, 1), ("A", 0, 1)))
+    data, out = {"readings": str(tmp_path / "readings")}, str(tmp_path / "out")
+    with ThreadPoolExecutor(1) as background:
+        following = background.submit(streams.stream_drop_resends, spark, data, out, pace=Pace(follow="1 second"))
+        while not (spark.streams.active or following.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            feed.land("second", readings_of(spark, ("A", 0, 1, 5), ("A", 0, 2, 5), first_id=3))
+            query.processAllAvailable()
+            query.stop()
+    assert tuples(following.result(), "row_id") == [(1,), (4,)]
+
+
 def test_a_stateful_query_stopped_just_after_its_write_keeps_its_state(spark, feed, tmp_path):
     class Stopping(HourlyVibration):
         def process(self, batch, batch_no):
@@ -116,10 +133,20 @@ def test_a_reading_counts_as_unlabelled_only_after_its_wait(spark, feed, tmp_pat
     feed.heartbeat(at(3 * DAY))
     job.catch_up(feed.stream(), labels.stream())
     assert tuples(job.result(), "row_id", "label_id") == [(1, 1)]
-    for source in (feed, labels):
-        source.heartbeat(at(3 * DAY + 1))
+    labels.heartbeat(at(2 * DAY + 1))
+    job.catch_up(feed.stream(), labels.stream())
+    assert tuples(job.result(), "row_id", "label_id") == [(1, 1), (2, None)]
+
+
+def test_labels_wait_for_a_readings_stream_that_lags_and_are_then_forgotten(spark, feed, tmp_path):
+    job, labels = LabelJoin(spark, str(tmp_path)), Feed(spark, str(tmp_path / "labels"), ddl(LABELS))
+    labels.land("first", labels_of(spark, ("A", 0, 1, DAY), ("A", 0, 0, 20 * DAY)))
+    feed.heartbeat(at(0))
+    job.catch_up(feed.stream(), labels.stream())
+    feed.land("first", readings_of(spark, ("A", 0, 1), ("A", 0, 1, 10 * DAY)))
     job.catch_up(feed.stream(), labels.stream())
     assert tuples(job.result(), "row_id", "label_id") == [(1, 1), (2, None)]
+    assert (1,) not in tuples(job.state("recent").read(), "label_id")
 
 
 def test_a_running_service_answers_late_requests_but_not_repeats(spark, tmp_path):
