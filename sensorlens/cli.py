@@ -14,6 +14,7 @@ from datetime import date, datetime
 from types import UnionType
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from sensorlens.models.registry import UnknownModel
@@ -66,7 +67,7 @@ REJECTIONS = {
     "retrain_and_promote": "outcome != 'passed'",
 }
 
-_BAD_INPUT = (FileNotFoundError, MissingColumns, SpecViolation, UnknownDataset, UnknownModel)
+_BAD_INPUT = (AnalysisException, FileNotFoundError, MissingColumns, SpecViolation, UnknownDataset, UnknownModel)
 _PARSERS = {int: int, float: float, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
