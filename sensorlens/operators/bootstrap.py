@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlens.functions.ratios import share
@@ -22,16 +22,7 @@ def recall_interval(scored: DataFrame, resamples: int = 1000, confidence: float
     first how many draws fall to each pool of kinds, then, in parallel, how each pool divides its own.
     The work does not grow with devices times resamples.
     """
-    inspected = top_fraction(scored, "risk", TIE_BREAK, INSPECTED_FRACTION)
-    kinds = materialize(
-        scored.selectExpr("device_id", "is_anomaly AS anomalies", "0 AS caught")
-        .union(inspected.selectExpr("device_id", "0", "is_anomaly"))
-        .groupBy("device_id")
-        .agg(F.sum("anomalies").alias("anomalies"), F.sum("caught").alias("caught"))
-        .groupBy("anomalies", "caught")
-        .agg(F.count("*").alias("devices"))
-        .withColumn("pool", F.pmod(F.hash("anomalies", "caught"), F.lit(_POOLS)))
-    )
+    kinds = materialize(_kinds_of_device(scored))
     totals = (F.sum(F.col("devices") * F.col(name)).alias(name) for name in ("anomalies", "caught"))
     pools = sorted(kinds.groupBy("pool").agg(F.sum("devices").alias("devices"), *totals).collect())
     devices, anomalies, caught = (sum(pool[name] for pool in pools) for name in ("devices", "anomalies", "caught"))
@@ -47,20 +38,32 @@ def recall_interval(scored: DataFrame, resamples: int = 1000, confidence: float
         counts = {name: drawn @ pool[name].to_numpy() for name in ("anomalies", "caught")}
         return pa.table({"resample": np.arange(resamples), **counts})
 
-    def quantile(level: float) -> str:
-        return f"coalesce(percentile_disc({round(level, 12)}D) WITHIN GROUP (ORDER BY recall), 0D)"
+    def quantile(level: float) -> Column:
+        return F.expr(f"coalesce(percentile_disc({round(level, 12)}D) WITHIN GROUP (ORDER BY resampled), 0D)")
 
     return (
         kinds.groupBy("pool")
         .applyInArrow(draw, "resample bigint, anomalies bigint, caught bigint")
         .groupBy("resample")
-        .agg(share(F.sum("caught"), F.sum("anomalies")).alias("recall"))
-        .selectExpr(
-            f"{quantile((1 - confidence) / 2)} AS recall_low", f"{quantile((1 + confidence) / 2)} AS recall_high"
-        )
-        .select(
+        .agg(share(F.sum("caught"), F.sum("anomalies")).alias("resampled"))
+        .agg(
             F.lit(devices).cast("bigint").alias("device_count"),
             share(F.lit(caught), F.lit(anomalies)).alias("recall"),
-            "*",
+            quantile((1 - confidence) / 2).alias("recall_low"),
+            quantile((1 + confidence) / 2).alias("recall_high"),
         )
     )
+
+
+def _kinds_of_device(scored: DataFrame) -> DataFrame:
+    """How many ``devices`` have each pair of ``anomalies`` and ``caught``, and the pair's ``pool``."""
+    inspected = top_fraction(scored, "risk", TIE_BREAK, INSPECTED_FRACTION)
+    return (
+        scored.selectExpr("device_id", "is_anomaly AS anomalies", "0 AS caught")
+        .union(inspected.selectExpr("device_id", "0", "is_anomaly"))
+        .groupBy("device_id")
+        .agg(F.sum("anomalies").alias("anomalies"), F.sum("caught").alias("caught"))
+        .groupBy("anomalies", "caught")
+        .agg(F.count("*").alias("devices"))
+        .withColumn("pool", F.pmod(F.hash("anomalies", "caught"), F.lit(_POOLS)))
+    )

@@ -13,6 +13,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from sensorlens.session import materialize
+
 SHARD = "_shard"
 IS_SPLIT = "_is_split"
 
@@ -103,8 +105,12 @@ class Shards:
         return repeated.withColumn(SHARD, F.explode(F.sequence(F.lit(0), last))).drop(_CUTS)
 
     def join(self, per_group: DataFrame, how: str = "inner") -> "Shards":
-        """A join on the keys in which every shard meets its own copy of the other side."""
-        return self.transform(lambda rows: rows.join(self.spread(per_group), list(self.shard_keys), how))
+        """A join on the keys in which every shard meets its own copy of the other side.
+
+        That side is stored first. Spark then knows its size, and broadcasts it only if it is small.
+        """
+        other = materialize(self.spread(per_group))
+        return self.transform(lambda rows: rows.join(other, list(self.shard_keys), how))
 
 
 def salted_join(

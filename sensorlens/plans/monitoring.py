@@ -25,7 +25,7 @@ def score_readings(
     """Score every usable reading, and replace that model version's stored risks and verdicts."""
     work = Workspace(spark, data, out_dir)
     scorer = work.registry.resolve(model)
-    table = work.output(f"scores/{model}/v{scorer.version}", partition_by="timestamp")
+    table = work.output(f"scores/{scorer.name}/v{scorer.version}", partition_by="timestamp")
     return table.replace(alerts.scored_readings(work.readings, scorer).drop("seen_rows")).read()
 
 

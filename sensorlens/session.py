@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scoped_folders: ContextVar[list[Folder] | None] = ContextVar("scoped_folders", default=None)
+
 
 def build_session(app_name: str = "sensorlens", settings: Mapping[str, object] | None = None) -> SparkSession:
     """The running session, or a new one. Master and sizes are left to ``settings`` or ``spark-submit``."""
@@ -50,16 +54,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for work that reads them several times.
 
     They are written to the shared folder, so they outlive any executor, later passes read only the
-    columns they need, and Spark knows their true size when it picks a join. The copy is removed
-    when the application ends.
+    columns they need, and Spark knows their true size when it picks a join. The copy is removed when
+    the enclosing :func:`scratch_scope` ends, or else the application.
     """
     spark = rows.sparkSession
     location = scratch_folder(spark, "stage")
     rows.write.parquet(location)
-    Folder(spark, location).remove_on_exit()
+    if (scoped := _scoped_folders.get()) is None:
+        Folder(spark, location).remove_on_exit()
+    else:
+        scoped.append(Folder(spark, location))
     return spark.read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what is materialized inside the block when it ends, so that a stream does not fill the folder."""
+    made: list[Folder] = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A handful of literal rows, sent through Arrow so that reading them starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -58,20 +58,22 @@ class FeatureStore:
         A new row changes its series from its own second onwards, and only that part is computed again.
         All rows received before ``until`` must have landed.
         """
-        since = self.processed_until(spec.name, spec.version)
-        if since is None:
-            return self.materialize(spec, source, until)
+        if (since := self.processed_until(spec.name, spec.version)) is None:
+            self.materialize(spec, source, until)
+        else:
+            self._merge(spec, source, since, until or _just_after_arrivals(source))
+
+    def _merge(self, spec: FeatureSetSpec, source: DataFrame, since: datetime, until: datetime) -> None:
         transformer = spec.build_transformer()
         if not isinstance(transformer, IncrementalTransformer):
             raise TypeError(f"{spec.transformer} cannot continue a series; materialize {spec.name} instead")
-        until = until or _just_after_arrivals(source)
         landed = source.where(F.col("received_at") < time_literal(until))
         arrivals = spec.read(landed.where(F.col("received_at") >= time_literal(since)))
 
         time, start, series = F.col(spec.time_column), F.col("changed_from"), F.struct(*spec.keys).alias("series")
         changed = materialize(arrivals.groupBy(series).agg(floor_time(F.min(time), SECOND).alias("changed_from")))
         if (earliest := changed.agg(F.min(start)).first()[0]) is None:
-            return None
+            return
 
         def with_start(rows: DataFrame, how: str) -> DataFrame:
             return salted_join(rows.select("*", series), changed, ["series"], spec.id_column, how).drop("series")
@@ -81,7 +83,7 @@ class FeatureStore:
         kept = stored.where(start.isNull() | (time < start)).drop("changed_from")
         recomputed = spec.checked(transformer.transform_from(with_start(spec.read(landed), "inner"), start))
         marked = recomputed.join(arrivals.select(spec.id_column, F.lit(True).alias("is_new")), spec.id_column, "left")
-        return self._write(spec, marked, F.when(F.col("is_new"), "inserted").otherwise("updated"), dates, until, kept)
+        self._write(spec, marked, F.when(F.col("is_new"), "inserted").otherwise("updated"), dates, until, kept)
 
     def _table(self, name: str, version: int, time_column: str | None = None) -> Table:
         return Table(self._spark, f"{self._location}/{name}/v{version}", partition_by=time_column)

@@ -39,7 +39,7 @@ class Table:
     A write with a ``write_id`` that the table has already seen does nothing.
 
     With ``tidy``, folders that this very object wrote are removed once two later writes have
-    superseded them. That suits stream state, which is rewritten all the time and read by no one else.
+    superseded them. That suits the tables that a stream rewrites in every batch.
     """
 
     def __init__(

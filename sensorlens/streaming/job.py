@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorlens.functions.predicates import unusable_reason
 from sensorlens.functions.times import END_OF_TIME, micros, time_literal
+from sensorlens.session import scratch_scope
 from sensorlens.stores.table import Table, dates_between
 
 
@@ -44,11 +45,16 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume the job, with the keywords of ``DataStreamWriter.trigger``."""
+
+        def run_batch(batch: DataFrame, batch_no: int) -> None:
+            with scratch_scope():
+                self.process(batch, batch_no)
+
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.location}/checkpoint")
-            .foreachBatch(self.process)
+            .foreachBatch(run_batch)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -24,6 +24,7 @@ from sensorlens.operators.features import model_features
 from sensorlens.operators.rolling import condense, weighted
 from sensorlens.operators.shards import Shards
 from sensorlens.schema import FEATURES, READING_ID, TIME_ORDER
+from sensorlens.session import materialize
 from sensorlens.streaming.job import StreamJob, latest_arrival, refusal_reason
 
 
@@ -89,10 +90,9 @@ class AlertStream(OrderedReadingsJob):
     ):
         super().__init__(spark, location, lateness)
         self._model, self._threshold, self._max_gap = model, threshold, max_gap
-        self._flagged = self.state("flagged")
 
     def release(self, settled: DataFrame, is_new: Column, batch_no: int) -> DataFrame:
-        suspects = self._flagged.replace(flagged(scored_readings(settled, self._model, self._threshold))).read()
+        suspects = materialize(flagged(scored_readings(settled, self._model, self._threshold)))
         return episode_openings(suspects, self._max_gap).where(is_new).select(*READING_ID, "risk")
 
     def retain(self, held: DataFrame, frontier: Column) -> DataFrame:

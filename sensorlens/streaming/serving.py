@@ -12,6 +12,7 @@ from sensorlens.operators.features import usable
 from sensorlens.operators.requests import accepted, respond, validate_requests
 from sensorlens.operators.rolling import condense, weighted
 from sensorlens.schema import READING_ID
+from sensorlens.session import materialize
 from sensorlens.stores.table import dates_of
 from sensorlens.streaming.job import StreamJob, not_yet_in
 
@@ -25,7 +26,6 @@ class RequestJob(StreamJob):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self._ledger = self.table("ledger", partition_by="received_at")
-        self._validated = self.state("validated")
 
     @abstractmethod
     def handle(self, requests: DataFrame, batch_no: int) -> None:
@@ -34,7 +34,7 @@ class RequestJob(StreamJob):
     def process(self, batch: DataFrame, batch_no: int) -> None:
         if self._ledger.has(batch_no):
             return
-        validated = self._validated.replace(validate_requests(batch.dropna(subset="request_id"))).read()
+        validated = materialize(validate_requests(batch.dropna(subset="request_id")))
         fresh = not_yet_in(self._ledger, validated, ["request_id"], "received_at")
         self.handle(fresh, batch_no)
         self._ledger.append(fresh.select("request_id", "received_at"), batch_no)
@@ -56,9 +56,8 @@ class ScoringService(RequestJob):
         readings = weighted(usable(history).select(*READING_ID, "value"))
         self._history = self.table("history", partition_by="timestamp").replace(readings, "start")
         by_day = self._history.read().withColumn("day", F.col("timestamp").cast("date").cast("string"))
-        self._day_totals = self.table("day_totals").replace(
-            condense(by_day, F.lit(True), ["device_id", "day"]), "start"
-        )
+        totals = condense(by_day, F.lit(True), ["device_id", "day"])
+        self._day_totals = self.table("day_totals").replace(totals, "start")
 
     def handle(self, requests: DataFrame, batch_no: int) -> None:
         time = F.col("timestamp")

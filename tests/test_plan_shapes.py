@@ -1,7 +1,9 @@
 """Properties of the physical plans that small data would not reveal through run time."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -32,6 +34,12 @@ def test_a_register_too_large_to_broadcast_shares_the_features_shuffle(spark, ti
     assert joined.count("Exchange hashpartitioning") == alone.count("Exchange hashpartitioning") + 1
 
 
+def test_a_small_register_filters_readings_before_their_shuffle(spark, tiny_shards, small_data):
+    landed = Landed(spark, small_data)
+    with sql_settings(spark, {"autoBroadcastJoinThreshold": "20k"}):
+        assert "SortMergeJoin" not in plan_of(model_features(landed.readings, groups=device_splits(landed.devices)))
+
+
 def test_a_request_body_is_parsed_once_and_in_the_jvm(spark, small_data):
     plan = plan_of(serving.request_validation(spark, small_data))
     assert (plan.count("from_json"), plan.count("Python")) == (1, 0)
@@ -62,6 +70,14 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert all(shared in path for path in session.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_what_was_materialized_inside_it(spark):
+    outside = session.materialize(spark.range(3))
+    with session.scratch_scope():
+        inside = session.materialize(outside).inputFiles()
+    assert inside and not any(Path(urlparse(path).path).exists() for path in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
