@@ -58,6 +58,8 @@ class Landed:
     def as_landed(self, name: str) -> DataFrame:
         """A table with whatever columns it has."""
         path = self.location(name)
+        if path.endswith(".parquet"):
+            return self.spark.read.parquet(path)
         if not path.endswith((".csv", ".jsonl")):
             written = Table(self.spark, path)
             return written.read() if written.exists else self.spark.read.parquet(path)

@@ -1,10 +1,12 @@
 """Every job whose result SQL can state, against that SQL."""
 
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from sensorlens.cli import JOBS
+from sensorlens.operators.shards import MIN_SHARD_ROWS_SETTING
 from sensorlens.plans import ingestion_sql
 from tests.comparison import assert_same_rows, run_sql
 
@@ -19,22 +21,29 @@ STATED |= {"contract_gate": ingestion_sql.GATE_VERDICTS, "publish_datasets": ing
 FREE_COLUMNS = ("detail", "location")
 
 
-def check(spark, name: str, data: str) -> int:
-    expected = run_sql(STATED[name], data)
-    assert_same_rows(JOBS[name](spark, data).drop(*FREE_COLUMNS), expected)
-    return expected.num_rows
+@pytest.fixture(scope="module", params=["small_data", "odd_data", "empty_data"])
+def results(request, spark):
+    """The tables' name, their folder, and the coming result of each selected job on them.
 
+    The odd tables are cut into tiny shards. Jobs this small mostly wait, so several run at once.
+    """
+    data, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "odd_data":
+        session.conf.set(MIN_SHARD_ROWS_SETTING, "16")
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, small_data, name):
-    check(spark, name, small_data)
+    def run(name: str):
+        return JOBS[name](session, data).drop(*FREE_COLUMNS).toArrow()
 
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_in_many_shards(spark, tiny_shards, odd_data, name):
-    assert check(spark, name, odd_data) > 0
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(4)
+    futures = {case["name"]: pool.submit(run, case["name"]) for case in selected if case["results"] == request.param}
+    yield request.param, data, futures
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_data, name):
-    check(spark, name, empty_data)
+def test_job_equals_its_sql(results, name):
+    tables, data, futures = results
+    expected = run_sql(STATED[name], data)
+    assert_same_rows(futures[name].result(), expected)
+    assert expected.num_rows > 0 or tables != "odd_data"
