@@ -44,20 +44,16 @@ class TreeModel:
         of method that the JVM compiles, and run about ten times slower.
         """
         names, trees = self.features, _children_first(self.nodes)
+        thresholds = [np.unique([node.threshold for node in self.nodes if node.feature == name]) for name in names]
 
         def sum_of_leaves(*columns: pa.Array) -> pa.Array:
-            values = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(names, columns)}
-            total = np.zeros(len(columns[0]))
-            for tree in trees:
-                reached = []
-                for feature, threshold, leaf_value in tree:
-                    if feature is None:
-                        reached.append(leaf_value)
-                    else:
-                        right, left = reached.pop(), reached.pop()
-                        reached.append(np.where(values[feature] <= threshold, left, right))
-                total += reached.pop()
-            return pa.array(total)
+            values = [column.to_numpy(zero_copy_only=False) for column in columns]
+            # Rows that lie between the same thresholds reach the same leaves, so one of them will do.
+            places = [np.searchsorted(edges, column) for edges, column in zip(thresholds, values)]
+            cells = np.ravel_multi_index(places, [len(edges) + 1 for edges in thresholds])
+            _, examples, cell_of_row = np.unique(cells, return_index=True, return_inverse=True)
+            sums = _walk(trees, {name: column[examples] for name, column in zip(names, values)}, len(examples))
+            return pa.array(sums[cell_of_row])
 
         inputs = [(replacing or {}).get(name, F.col(name)).cast("double") for name in names]
         # The mark keeps Spark from copying the call into every filter on the risk.
@@ -78,3 +74,17 @@ def _children_first(nodes: Sequence[Node]) -> list[list[tuple]]:
                 waiting += [by_number[node.tree_no, node.left_no], by_number[node.tree_no, node.right_no]]
         trees.append(parents_first[::-1])
     return trees
+
+
+def _walk(trees: list[list[tuple]], values: Mapping[str, np.ndarray], rows: int) -> np.ndarray:
+    total = np.zeros(rows)
+    for tree in trees:
+        reached = []
+        for feature, threshold, leaf_value in tree:
+            if feature is None:
+                reached.append(leaf_value)
+            else:
+                right, left = reached.pop(), reached.pop()
+                reached.append(np.where(values[feature] <= threshold, left, right))
+        total += reached.pop()
+    return total
