@@ -1,4 +1,4 @@
-"""Row-level judgements on readings and risks."""
+"""Judgements on readings, features and risks."""
 
 import math
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # The risk from which a reading is called an anomaly.
 THRESHOLD = 0.5
+# Computed features that are closer than this differ only by rounding.
+FEATURE_NOISE = 1e-10
 
 
 def is_finite(value: Column) -> Column:
@@ -42,5 +44,10 @@ def in_band(value: Column, band: tuple[float, float]) -> Column:
     return F.coalesce(value.between(*band), F.lit(False))
 
 
+def varies(feature: Column | str) -> Column:
+    """An aggregate: whether a computed feature takes more than one value."""
+    return F.max(feature) - F.min(feature) > FEATURE_NOISE
+
+
 def verdict(risk: Column, threshold: float = THRESHOLD) -> Column:
     return F.when(risk >= threshold, "anomaly").otherwise("normal")

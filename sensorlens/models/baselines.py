@@ -6,6 +6,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlens.functions.predicates import varies
 from sensorlens.models.boosting import BoostingParams
 from sensorlens.schema import FEATURES
 from sensorlens.session import materialize, small_frame
@@ -24,8 +25,8 @@ def logistic_coefficients(
     It minimizes the weighted mean log loss plus ``penalty`` times the sum of the squared slopes.
     """
     spark = training.sparkSession
-    spreads = (F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in FEATURES)
-    has_both, *levels = training.agg(F.min("is_anomaly") < F.max("is_anomaly"), *spreads).first()
+    spreads = (F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in FEATURES)
+    has_both, *levels = training.agg(varies("is_anomaly"), *spreads).first()
     if not has_both:
         return small_frame(spark, [], _TERMS)
     # MLlib's own standardization is weighted, so it is done here and switched off there.

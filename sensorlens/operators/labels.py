@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlens.functions.predicates import varies
 from sensorlens.operators.features import model_features, usable
 from sensorlens.operators.ranking import numbered
 from sensorlens.operators.reports import with_all_groups
@@ -103,7 +104,6 @@ def split_balance(readings: DataFrame, labels: DataFrame, splits: DataFrame) ->
 def feature_affinity(labelled: DataFrame) -> DataFrame:
     """Per split and feature, the class means, the spread and the correlation with the label."""
     value, label = F.col("value"), F.col("is_anomaly")
-    varies = (F.min(value) < F.max(value)) & (F.min(label) < F.max(label))
     correlation = F.try_divide(F.covar_samp(value, label), F.stddev_samp(value) * F.stddev_samp(label))
     affinity = (
         labelled.unpivot(["split", "is_anomaly"], list(FEATURES), "feature", "value")
@@ -112,7 +112,7 @@ def feature_affinity(labelled: DataFrame) -> DataFrame:
             F.avg(F.when(label == 0, value)).alias("mean_normal"),
             F.avg(F.when(label == 1, value)).alias("mean_anomaly"),
             F.stddev_samp(value).alias("std_all"),
-            F.when(varies, correlation).alias("correlation"),
+            F.when(varies(value) & varies(label), correlation).alias("correlation"),
         )
     )
     return with_all_groups(affinity, split=("train", "test"), feature=FEATURES)

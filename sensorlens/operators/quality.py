@@ -51,14 +51,19 @@ def unattached_labels(readings: DataFrame, labels: DataFrame) -> DataFrame:
     those that pass it, because another device has a reading at that time, yet are lost to training.
     """
     labels = labels.select("label_id", *READING_KEY, "is_anomaly")
-    orphans = materialize(
-        salted_join(labels, readings.select(*READING_KEY).distinct(), READING_KEY, "label_id", "anti")
-    )
-    # Inside a struct, a null time equals a null time.
-    moment = F.struct("timestamp").alias("moment")
-    known = readings.select("timestamp").distinct().select(moment, F.lit("unmatched_key").alias("reason"))
-    explained = salted_join(orphans.select("*", moment), known, ["moment"], "label_id", "left")
-    return explained.select(*labels.columns, F.coalesce("reason", F.lit("unknown_timestamp")).alias("reason"))
+    # Inside a struct, null equals null.
+    key, moment = F.struct(*READING_KEY).alias("key"), F.struct("timestamp").alias("moment")
+
+    def only_in_labels(known: DataFrame) -> DataFrame:
+        """An aggregation and not an anti join, so that copies combine before the shuffle."""
+        sides = known.select("*", F.lit(False).alias("is_label")).union(labels.select(*known.columns, F.lit(True)))
+        return sides.groupBy(*known.columns).agg(F.bool_and("is_label").alias("is_label")).where("is_label")
+
+    unmatched = only_in_labels(readings.select(*READING_KEY).dropna()).select(key)
+    unknown = only_in_labels(readings.select("timestamp")).select(moment, F.lit("unknown_timestamp").alias("reason"))
+    orphans = materialize(salted_join(labels.select("*", key, moment), unmatched, ["key"], "label_id"))
+    explained = salted_join(orphans, unknown, ["moment"], "label_id", "left")
+    return explained.select(*labels.columns, F.coalesce("reason", F.lit("unmatched_key")).alias("reason"))
 
 
 def repeated_keys(readings: DataFrame, labels: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ class LabelJoin(StreamJob):
             *READING_KEY, "label_id", "is_anomaly", received.alias("labelled_at"), F.col("is_new").alias("label_is_new")
         )
         labelled_at = F.col("labelled_at")
-        pairs = shards.join(judgements).rows.where("is_new OR label_is_new")
+        pairs = shards.frame.join(shards.spread(judgements), keys).where("is_new OR label_is_new")
         pairs = pairs.where(received.between(labelled_at - self.patience, labelled_at + self.patience))
 
         # Labels less than the patience apart cover one unbroken period, so a key's copies shrink to a few rows.

@@ -11,7 +11,7 @@ from sensorlens.models.boosting import BinnedRows, BoostingParams, export_trees,
 from sensorlens.models.promotion import promote
 from sensorlens.models.registry import MAIN_MODEL, ModelRegistry, UnknownModel
 from sensorlens.models.trees import Node, TreeModel
-from sensorlens.plans import evaluation, labels_sql, release, training, training_sql
+from sensorlens.plans import evaluation, labels, labels_sql, release, training, training_sql
 from sensorlens.schema import FEATURES, TIE_BREAK
 from sensorlens.session import materialize
 from sensorlens.workspace import Workspace
@@ -139,6 +139,14 @@ def test_logistic_baseline_against_newtons_method(spark, request, tables):
     assert found == pytest.approx(dict(zip(("intercept", *FEATURES), terms)), abs=1e-4)
 
 
+def test_rounding_noise_of_stuck_sensors_is_not_taken_for_signal(spark, tmp_path):
+    tables = odd_tables()
+    stuck = write_tables(tmp_path, tables | {"readings": [(*row[:4], 0.1, row[5]) for row in tables["readings"]]})
+    assert tuples(training.logistic_baseline(spark, stuck).where("term != 'intercept'"), "coefficient") == [(0,)] * 4
+    assert tuples(labels.label_feature_affinity(spark, stuck), "correlation") == [(None,)] * 8
+    assert training.train_and_register(spark, stuck, params=QUICK).count() == 1
+
+
 def test_training_without_rows_or_without_anomalies(spark, empty_data, tmp_path):
     assert tuples(training.train_and_register(spark, empty_data)) == [(11, 0, 0, 0, 0, 0)]
     unlabelled = write_tables(tmp_path, odd_tables() | {"anomaly_labels": []})
