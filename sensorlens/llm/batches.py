@@ -1,5 +1,6 @@
 """Handing texts to NumPy and Arrow code in slices of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -7,36 +8,46 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # A slice holds this much text, and at most one text more.
 SLICE_BYTES = 4 << 20
 
-TextFunction = Callable[[pa.Array], Sequence]
-
 
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of fixed size together with its code, so that executors need not have this package.
+
+    Each Python worker unpacks it once, and keeps it from task to task.
+    """
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def map_texts(
-    rows: DataFrame, text: str, keep: Sequence[str], prepare: Callable[[], TextFunction], added: str
+    rows: DataFrame, text: str, keep: Sequence[str], compute: Callable[[pa.Array], Sequence], added: str
 ) -> DataFrame:
     """The columns ``keep`` of every row, followed by the columns ``added`` that are computed from its text.
 
-    ``prepare`` runs once in each task. It returns the function that turns an array of texts into one
-    sequence of values for each added column. A kept column gives way to an added one of the same name.
+    ``compute`` turns an array of texts into one sequence of values for each added column. A kept column
+    gives way to an added one of the same name.
     """
     new = StructType.fromDDL(added)
     kept = [name for name in keep if name.lower() not in new.names]
     names, types = [*kept, *new.names], to_arrow_schema(new).types
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compute = None
         for part in text_slices(batches, text):
-            compute = compute or prepare()
             columns = [pa.array(values, kind) for values, kind in zip(compute(part[text]), types, strict=True)]
             yield pa.record_batch([*(part[name] for name in kept), *columns], names=names)
 

@@ -18,7 +18,7 @@ NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # A word, a number, or a currency or percent sign that touches a number. Ideographs stand alone.
 _TOKEN = (
-    r"[\p{L}\p{M}&&[^぀-鿿]]++|[぀-鿿]|[0-9]++(?:[.,][0-9]++)*+|\p{N}++"
+    r"[\p{L}\p{M}&&[^\u3040-\u9fff]]++|[\u3040-\u9fff]|[0-9]++(?:[.,][0-9]++)*+|\p{N}++"
     r"|[$€£¥](?=[0-9])|%(?<=[0-9]%)"
 )
 _CAPITALIZED = r"\A\p{Lu}\p{M}*\p{Ll}"
@@ -96,9 +96,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
         .withColumns({"shift": F.col("start") - F.col("item_start"), "place": F.col("item_start") + F.col("step")})
     )
     match = ["doc_id", "text_hash", "item_id", "item_hash", "item_tokens"]
-    filled = F.struct(
-        "place", F.col("pair.slots").alias("slot"), F.col("pair.item_words").alias("was"), F.col("pair.words").alias("is")
-    )
+    filled = F.expr("struct(place, pair.slots AS slot, pair.item_words AS was, pair.words AS `is`)")
     alignments = pairs.groupBy(*match, "shift").agg(F.collect_set(filled).alias("filled"))
     places = (
         alignments.where(_consistent(F.col("filled")))
@@ -152,12 +150,12 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     key = F.aggregate("slots", F.lit(0).cast("long"), lambda so_far, slot: F.xxhash64(so_far, F.xxhash64(slot)))
     return (
         items.where(size >= max(1, rules.min_words))
-        .withColumns({"lowered": F.transform("written", lambda word: F.lower(word)), "item_hash": F.xxhash64("written")})
+        .withColumn("lowered", F.transform("written", lambda word: F.lower(word)))
         .withColumn("form", F.explode(F.array(template(F.col("written")), template(F.col("lowered")))))
         .withColumn("item_start", F.explode(F.sequence(F.lit(0), size - width)))
         .select(
             "item_id",
-            "item_hash",
+            F.xxhash64("written").alias("item_hash"),
             size.alias("item_tokens"),
             "item_start",
             F.slice("form", first, width).alias("slots"),

@@ -40,7 +40,9 @@ _GRID = 512
 _SLACK = 1e-9
 
 
-def embedding_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE, slab_rows: int = SLAB_ROWS) -> DataFrame:
+def embedding_duplicates(
+    embeddings: DataFrame, min_cosine: float = MIN_COSINE, slab_rows: int = SLAB_ROWS
+) -> DataFrame:
     """Link the rows whose ``embedding`` has a cosine of at least ``min_cosine``, in double precision.
 
     Returns ``vec_id``, ``n_links`` (the other vectors linked directly), ``component_id`` (the smallest id

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The most rows of a few numbers each that are broadcast: some tens of megabytes.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 500_000
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], names: Sequence[str]) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from sensorlens.llm.html_tree import BLOCKS, TABLE_PARTS, Element
 
 # Elements whose content a browser with scripts and media does not show.
-_UNSHOWN = "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title video"
+_UNSHOWN = """audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title
+    video"""
 _DEFAULTS = {
     **{tag: {"display": "block"} for tag in (*BLOCKS, *TABLE_PARTS, "option")},
     **{tag: {"display": "block", "white-space": "pre"} for tag in ("listing", "pre", "textarea", "xmp")},

@@ -45,7 +45,7 @@ def extract_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url")) ->
     def render(batch: pa.Array) -> list[list[str]]:
         return [[visible_text(html or "") for html in batch.to_pylist()]]
 
-    return map_texts(pages, "html", keep, lambda: render, "text string")
+    return map_texts(pages, "html", keep, render, "text string")
 
 
 def visible_text(html: str) -> str:

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -11,6 +12,7 @@ MAX_DEPTH = 128
 # Groups of elements, as the HTML standard has them.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
+FOREIGN = frozenset(("math", "svg"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
 CELLS = frozenset(("td", "th"))
@@ -62,7 +64,7 @@ def parse(html: str) -> tuple[Element, str]:
     ``html``, ``head`` and ``body`` are implied: all content hangs from one root, which gets their attributes.
     """
     builder, sheets, done = _Builder(), [], 0
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     while found := _MARKUP.search(html, done):
         if found.start() > done:
             builder.add(_decoded(html[done : found.start()]))
@@ -118,7 +120,7 @@ class _Builder:
             self._pop()
         if tag in TABLE_PARTS:
             self._enter_table(tag)
-        if tag in VOID or (source.endswith("/") and (tag in ("svg", "math") or self._open["svg"] or self._open["math"])):
+        if tag in VOID or (source.endswith("/") and (tag in FOREIGN or any(map(self._open.get, FOREIGN)))):
             self.add(Element(tag, attributes))
             return False
         self._push(Element(tag, attributes))
@@ -128,8 +130,9 @@ class _Builder:
         if tag in TABLE_PARTS or tag == "table":
             self._close((tag,), _TABLE_SCOPE)
         elif tag in BLOCKS or tag in ("button", "object"):
-            if not self._close(HEADINGS if tag in HEADINGS else (tag,), _SCOPE | LISTS if tag == "li" else _SCOPE):
-                self.add(Element("p") if tag == "p" else "")
+            closed = self._close(HEADINGS if tag in HEADINGS else (tag,), _SCOPE | LISTS if tag == "li" else _SCOPE)
+            if tag == "p" and not closed:
+                self.add(Element(tag))
         elif tag == "br":
             self.add(Element(tag))
         else:
@@ -143,7 +146,7 @@ class _Builder:
         if tag in CELLS and self.stack[-1].tag != "tr":
             self._push(Element("tr"))
 
-    def _close(self, tags, scope) -> bool:
+    def _close(self, tags: Collection[str], scope: Collection[str]) -> bool:
         """Close the innermost open element with one of these tags, unless one of ``scope`` lies within it."""
         if any(map(self._open.get, tags)):
             for depth in range(len(self.stack) - 1, 0, -1):

@@ -108,7 +108,7 @@ def _profiles(texts: DataFrame, width: int) -> DataFrame:
         digests = [xxhash.xxh3_128_digest(own.tobytes()) for own in sets]
         return [len(own) for own in sets], digests, [own[0] if len(own) else 0 for own in sets]
 
-    rows = map_texts(texts, "text", ["node", "text_hash"], lambda: describe, "n_shingles long, digest binary, low long")
+    rows = map_texts(texts, "text", ["node", "text_hash"], describe, "n_shingles long, digest binary, low long")
     chosen = F.min(F.struct("text_hash", "n_shingles", "digest", "low")).alias("chosen")
     return rows.groupBy("node").agg(chosen, F.count("*").alias("n_rows")).select("node", "n_rows", "chosen.*")
 
@@ -182,7 +182,8 @@ def _links(families: DataFrame, candidates: DataFrame, threshold: Threshold) ->
     sets = F.struct(*Family._fields)
     indexed = families.where(F.size("shingle") > 0)
     for side in ("left", "right"):
-        candidates = candidates.join(indexed.select(F.col("family").alias(f"{side}_id"), sets.alias(side)), f"{side}_id")
+        named = indexed.select(F.col("family").alias(f"{side}_id"), sets.alias(side))
+        candidates = candidates.join(named, f"{side}_id")
     alone = families.where(F.size("nodes") > 1).select(sets.alias("left"))
     work = candidates.select("left", "right").unionByName(alone, allowMissingColumns=True)
     return work.mapInArrow(partial(_compare, threshold), LINKED)

@@ -53,8 +53,8 @@ def cleanup_token_counts(spark: SparkSession, sf_dir: str, *, tokenizer_dir: str
 
 def url_verdicts(spark: SparkSession, sf_dir: str, *, rules_path: str | None = None) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL, from a Parquet table of rules if given."""
-    rules = spark.read.parquet(rules_path) if rules_path else literal_rows(spark, URL_RULES, ("verdict", "host", "path"))
-    return filter_urls(read_table(spark, sf_dir, "pages"), rules)
+    built_in = literal_rows(spark, URL_RULES, ("verdict", "host", "path"))
+    return filter_urls(read_table(spark, sf_dir, "pages"), spark.read.parquet(rules_path) if rules_path else built_in)
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlens.llm.batches import Words, map_texts, run_bounds, run_sums
+from sensorlens.llm.batches import Words, map_texts, run_bounds, run_sums, share
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -146,8 +146,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: Sequence[str]
     and has no ground to reject those with letters. Every row stays, repeated or not, whatever else is null
     in it. Columns named like the three new ones are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(docs, "text", docs.columns if keep is None else keep, lambda: shared.value.predict, _PREDICTED)
+    shared = share(docs.sparkSession, model)
+    kept = docs.columns if keep is None else keep
+    return map_texts(docs, "text", kept, lambda texts: shared.value.predict(texts), _PREDICTED)
 
 
 def _sample(docs: DataFrame, training: Training) -> tuple[list[str], list[str]]:
@@ -159,7 +160,8 @@ def _sample(docs: DataFrame, training: Training) -> tuple[list[str], list[str]]:
         raise ValueError(f"lang has over {MAX_LANGUAGES} different values")
     if not sizes:
         return [], []
-    spacing = F.create_map(*(F.lit(x) for lang, size in sizes for x in (lang, size * len(sizes) / training.sample_docs)))
+    quota = training.sample_docs / len(sizes)
+    spacing = F.create_map(*(F.lit(part) for lang, size in sizes for part in (lang, size / quota)))
     draw = F.shiftrightunsigned("hash", 11) / float(2**53) * spacing[F.col("lang")]
     start = F.pmod("hash", F.greatest(F.length("text") - training.passage_chars + 1, F.lit(1))).cast("int") + 1
     passage = F.substring("text", start, training.passage_chars)

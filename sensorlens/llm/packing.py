@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sensorlens.llm.batches import TextFunction, Words, map_texts
+from sensorlens.llm.batches import Words, map_texts, share
 from sensorlens.llm.cutting_stock import Pattern, plan_patterns
 from sensorlens.session import materialize, small_frame
 
@@ -79,18 +79,14 @@ def cut_pieces(
     its id. Other columns are left out.
     """
     end, step = np.array([end_id], _ID).tobytes(), sequence_tokens * _ID.itemsize
+    encoder = share(docs.sparkSession, IdEncoder(tokenizer_path))
 
-    def prepare() -> TextFunction:
-        encode = IdEncoder(tokenizer_path)
+    def cut(texts: pa.Array) -> Sequence:
+        closed = [ids + end for ids in encoder.value(texts)]
+        pieces = [[ids[start : start + step] for start in range(0, len(ids), step)] for ids in closed]
+        return [len(ids) // _ID.itemsize for ids in closed], pieces
 
-        def cut(texts: pa.Array) -> Sequence:
-            closed = [ids + end for ids in encode(texts)]
-            pieces = [[ids[start : start + step] for start in range(0, len(ids), step)] for ids in closed]
-            return [len(ids) // _ID.itemsize for ids in closed], pieces
-
-        return cut
-
-    whole = map_texts(docs, "text", ["doc_id"], prepare, "doc_tokens long, pieces array<binary>")
+    whole = map_texts(docs, "text", ["doc_id"], cut, "doc_tokens long, pieces array<binary>")
     return whole.select("doc_id", "doc_tokens", F.posexplode("pieces").alias("number", "ids")).select(
         "doc_id",
         (F.col("number").cast("long") * sequence_tokens).alias("start"),

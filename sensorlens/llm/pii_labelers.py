@@ -30,7 +30,7 @@ INSTITUTIONS = """Airport Bank Bridge City College Company Corporation Foundatio
     Ltd Museum Public Republic School Software States Station Street United University""".split()
 STREET_TYPES = "Street St Avenue Ave Road Rd Lane Ln Drive Boulevard Blvd Court Way Place Square".split()
 # Words after which a number or a code names a thing and not a person.
-COUNTER_CUES = "build checksum commit digest doi hash invoice isbn md5 model order release serial sha sha1 sha256 sku version"
+COUNTER_CUES = "build checksum commit digest doi hash invoice isbn md5 model order release serial sha sku version"
 
 _NOTHING = "(?!)"
 

@@ -81,7 +81,7 @@ def with_signals(docs: DataFrame) -> DataFrame:
         return [[text_signals(text) for text in texts.to_pylist()]]
 
     placed = docs.select("doc_id", "text", "host", "path").fillna({"host": "", "path": ""})
-    return materialize(map_texts(placed, "text", ["doc_id", "host", "path"], lambda: measure, "signals array<double>"))
+    return materialize(map_texts(placed, "text", ["doc_id", "host", "path"], measure, "signals array<double>"))
 
 
 @dataclass(frozen=True)

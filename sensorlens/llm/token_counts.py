@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorlens.llm.batches import TextFunction, arrow_schema, map_texts, text_slices
+from sensorlens.llm.batches import arrow_schema, map_texts, share, text_slices
 from sensorlens.llm.segment_tree import Leaf, SegmentTree
 from sensorlens.llm.spans import matches
 
@@ -50,17 +50,13 @@ def count_tokens(docs: DataFrame, ranks_path: str, segment_chars: int = SEGMENT_
     Every row is counted alone and whole, repeated or not, whatever its id. A null or empty text has no
     tokens, and the spellings of special tokens are ordinary text. Other columns are left out.
     """
+    counter = share(docs.sparkSession, SegmentCounter(load_encoding(ranks_path), segment_chars))
 
-    def prepare() -> TextFunction:
-        counter = SegmentCounter(load_encoding(ranks_path), segment_chars)
+    def count(texts: pa.Array) -> Sequence:
+        trees = [counter.value.tree(text or "") for text in texts.to_pylist()]
+        return [tree.n_tokens for tree in trees], *zip(*trees)
 
-        def count(texts: pa.Array) -> Sequence:
-            trees = [counter.tree(text or "") for text in texts.to_pylist()]
-            return [tree.n_tokens for tree in trees], *zip(*trees)
-
-        return count
-
-    return map_texts(docs, "text", ["doc_id", "text"], prepare, _COUNTED)
+    return map_texts(docs, "text", ["doc_id", "text"], count, _COUNTED)
 
 
 def pattern_edits(text: Column, replacements: Mapping[str, str]) -> Column:
@@ -89,17 +85,16 @@ def apply_edits(counted: DataFrame, ranks_path: str, segment_chars: int = SEGMEN
     ones once; one that overlaps an earlier one begins where that ends. An edit without a start is ignored,
     one without an end inserts, and one without a text deletes. A null text is empty once it is edited.
     """
+    counter = share(counted.sparkSession, SegmentCounter(load_encoding(ranks_path), segment_chars))
     schema = arrow_schema(_EDITED)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = None
         for part in text_slices(batches, "text"):
-            counter = counter or SegmentCounter(load_encoding(ranks_path), segment_chars)
             rows = []
             for text, chars, tokens, wanted in zip(part["text"].to_pylist(), *part.columns[2:]):
                 tree = SegmentTree(chars.values.to_numpy().tolist(), tokens.values.to_numpy().tolist())
                 before, edits = tree.n_tokens, tidy_edits(wanted.as_py() or [], tree.n_chars)
-                text, tree, encoded = counter.edit(text or "", tree, edits) if edits else (text, tree, 0)
+                text, tree, encoded = counter.value.edit(text or "", tree, edits) if edits else (text, tree, 0)
                 rows.append((text, tree.n_tokens, *tree, before, len(edits), encoded))
             columns = (pa.array(values, kind) for values, kind in zip(zip(*rows), schema.types))
             yield pa.record_batch([part["doc_id"], *columns], names=["doc_id", *schema.names])

@@ -6,10 +6,9 @@ digest confirms a match, and the longest confirmed rule decides. A URL costs the
 there are.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from sensorlens.llm.frames import BROADCAST_ROWS
 from sensorlens.session import materialize
 
 VERDICTS = ("allow", "block")
@@ -17,7 +16,7 @@ PREFIX_BYTES = 4
 # The longest rule that is accepted. It bounds the list of path lengths that is collected.
 MAX_RULE_CHARS = 4096
 # Rules that take more bytes than this are not broadcast.
-BROADCAST_BYTES = 32 * BROADCAST_ROWS
+BROADCAST_BYTES = 32 << 20
 
 # An expression such as `com/` comes from a large part of all URLs. A shuffled join divides it this many ways.
 _SALTS = 64
@@ -76,7 +75,7 @@ def filter_urls(
     )
 
 
-def _shape(rules: DataFrame):
+def _shape(rules: DataFrame) -> Row:
     """Check the rules, and find their size, their deepest host and the lengths of their paths."""
     rule, is_folder = F.concat("host", "path"), F.col("path").endswith("/")
     well_formed = F.col("host").rlike(r"\A[^/]+\z") & F.col("path").rlike(r"\A(/|\z)")

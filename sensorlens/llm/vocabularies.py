@@ -6,7 +6,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
-    """The file ``name`` in ``folder``, by default that of ``TOKENIZER_DIR``. Every executor must have it there."""
+    """The file ``name`` in ``folder``, by default that of ``TOKENIZER_DIR``. Executors need no copy."""
     folder = folder or os.environ.get(FOLDER_VARIABLE)
     if not folder:
         raise FileNotFoundError(f"name the folder that holds {name}, or set {FOLDER_VARIABLE}")

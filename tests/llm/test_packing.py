@@ -78,7 +78,7 @@ def test_an_empty_table_and_a_piece_that_cannot_fit(spark):
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_whole_texts(name):
     encode, plain = IdEncoder(vocabulary_path(name)), Tokenizer.from_file(vocabulary_path(name))
-    parts = st.sampled_from([*" \n\t\v\f\r\x1c\x85\xa0'sΣİ́e1.漢😀\0", "<|endoftext|>", "'ll", "The"])
+    parts = st.sampled_from([*" \n\t\v\f\r\x1c\x85\xa0'sΣİ\u0301e1.漢😀\0", "<|endoftext|>", "'ll", "The"])
 
     @settings(deadline=None)
     @given(st.lists(st.none() | st.lists(parts, max_size=20).map("".join), min_size=1, max_size=5))

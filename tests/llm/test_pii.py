@@ -59,7 +59,7 @@ def test_votes_add_spans_and_harmless_lookalikes_stay(spark):
         "pay to GB82 WEST 1234 5698 7654 32 now": "pay to <IBAN> now",
         "SSN 219-09-9999, lives at 12 Old Mill Road": "SSN <NATIONAL_ID>, lives at <ADDRESS>",
         "jo [at] example [dot] org": "<SPELLED_EMAIL>",
-        "﻿😀 a@b.co﻿+1 (212) 555-0187 é": "﻿😀 <EMAIL>﻿<PHONE> é",
+        "\ufeff😀 a@b.co\ufeff+1 (212) 555-0187 é": "\ufeff😀 <EMAIL>\ufeff<PHONE> é",
         "to 1.2.3.4@10.0.0.1.example twice": "to <EMAIL> twice",
     }
     untouched = [f"commit {code}", code, "General Public License", "James Cook University", "order 212.555.0187"]
