@@ -5,6 +5,7 @@ fixed, is solved as a cutting-stock problem. Spark then ranks the pieces of each
 tells a piece its pattern, its sequence and its place there.
 """
 
+import os
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from itertools import pairwise
@@ -29,8 +30,8 @@ PLANNED_SIZES = 512
 # The pieces of one size are ranked in lanes, each of about this many at most.
 _LANE_ROWS = 1_000_000
 _MIN_LANES = 64
-_CACHED_WORDS = 500_000
-_WORDS_AT_ONCE = 20_000
+_REMEMBERED_BYTES = 40 << 20
+_WORDS_AT_ONCE = 2_000
 _ID = np.dtype("<u4")
 
 
@@ -38,7 +39,8 @@ class IdEncoder:
     """Turns texts into their token ids, as little-endian unsigned 32-bit numbers.
 
     A vocabulary that marks the ends of words and drops white space encodes each word alike wherever it
-    stands, so words are encoded once and remembered. Any other is given whole texts.
+    stands, so words are encoded once and remembered. Any other is given whole texts. As a broadcast value
+    the encoder lives as long as its Python worker, and carries what it remembers from task to task.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -47,24 +49,33 @@ class IdEncoder:
         self._tokenizer.no_padding()
         marks_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._by_word = bool(marks_ends) and self._encode(["a \t\n\v\f\rb"]) == [b"".join(self._encode(["a", "b"]))]
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
             return self._encode(texts.fill_null("").to_pylist())
         words = Words.of(texts)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in spellings if word not in self._known]
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[start : start + _WORDS_AT_ONCE]
-            self._known.update(zip(some, self._encode(some)))
-        ids = pa.array(list(map(self._known.__getitem__, spellings)), pa.large_binary()).take(words.codes)
+        ids = self._ids_of(words.vocabulary.cast(pa.large_string())).take(words.codes)
         nothing = pa.scalar(b"", pa.large_binary())
         return pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, ids), nothing).to_pylist()
 
+    def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
+        # Common words are met early, so it is the later ones that make room.
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            kept = len(self._words) * 3 // 4
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+        wanted, places = pc.index_in(self._words, vocabulary), np.full(len(vocabulary), -1)
+        places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
+        new = vocabulary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        parts = (new[start : start + _WORDS_AT_ONCE].to_pylist() for start in range(0, len(new), _WORDS_AT_ONCE))
+        ids = pa.concat_arrays([self._ids, *(pa.array(self._encode(part), pa.large_binary()) for part in parts)])
+        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
+
     def _encode(self, texts: list[str]) -> list[bytes]:
+        # Spark already runs a task on every core; the library's own threads would only compete with them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, _ID).tobytes() for one in encoded]
 
