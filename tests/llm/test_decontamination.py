@@ -6,7 +6,9 @@ from tests.llm.corpus import docs_of, prose, runs_python, with_clashing_columns
 from tests.rows import tuples
 
 # The questions are made up for the test.
-QUESTION = "{0} walks {2} {4} to the market while {1} walks {3} {4}, so how much further than {5} does {6} walk, in {7}?"
+QUESTION = (
+    "{0} walks {2} {4} to the market while {1} walks {3} {4}, so how much further than {5} does {6} walk, in {7}?"
+)
 ORIGINAL = QUESTION.format("Tom", "Mia", 3, 12, "km", "Tom", "Mia", "km")
 SHORT = "Name the largest moon circling Saturn"
 
@@ -48,7 +50,16 @@ def test_an_item_of_nothing_but_slots_must_match_value_for_value(spark):
 
 def test_odd_rows_on_both_sides(spark):
     long = " ".join([*prose(3, 200_000), ORIGINAL])
-    rows = [(1, None), (2, ""), (3, long), (4, f"{SHORT} {ORIGINAL}"), (5, ORIGINAL), (5, ORIGINAL), (5, "x"), (None, SHORT)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, long),
+        (4, f"{SHORT} {ORIGINAL}"),
+        (5, ORIGINAL),
+        (5, ORIGINAL),
+        (5, "x"),
+        (None, SHORT),
+    ]
     docs = with_clashing_columns(docs_of(spark, rows))
     items = items_of(spark, (9, ORIGINAL), (8, ORIGINAL), (8, ORIGINAL), (None, SHORT), (1, None), (2, ""), (3, "x"))
     assert tuples(contamination(docs, items), "doc_id", "n_items", "item_id") == [

@@ -47,7 +47,9 @@ def test_an_empty_table(spark):
 
 def test_the_first_axis_is_the_direction_of_most_length(spark):
     points = np.random.default_rng(1).normal(size=(300, 3)) * [0.1, 0.1, 5]
-    rows = vectors_of(spark, enumerate(points.tolist())).select(F.col("embedding").alias("vector"), F.lit(3).alias("dims"))
+    rows = vectors_of(spark, enumerate(points.tolist())).select(
+        F.col("embedding").alias("vector"), F.lit(3).alias("dims")
+    )
     assert abs(principal_axes(rows)[2, 0]) > 0.99
 
 

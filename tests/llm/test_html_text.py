@@ -10,7 +10,9 @@ from tests.rows import tuples
 
 # Made-up pages, many of them broken on purpose, and how they read.
 PAGES = {
-    "<title>T</title><h1>Head<h2>Sub</h1><p>a  <b>b</b>c\n<p>d<br>e<div>f</div>g": "Head\n\nSub\n\na bc\n\nd\ne\n\nf\ng",
+    "<title>T</title><h1>Head<h2>Sub</h1><p>a  <b>b</b>c\n<p>d<br>e<div>f</div>g": (
+        "Head\n\nSub\n\na bc\n\nd\ne\n\nf\ng"
+    ),
     "<p><b>one<br><p>two</b> three</p></body></html>four": "one\n\ntwo three\n\nfour",
     '<script>var t="</p>";</script><!-- <p>x --><a title="a>b" href=c/>1 < 2 &amp; &#x33;&nbsp;&copy': "1 < 2 & 3\xa0©",
     "<ul><li>a<ol start=9><li>b<br>c<li value=20>d<li hidden>x<li>e</ol><li>f</ul>": (
@@ -46,7 +48,9 @@ def test_no_tag_soup_loses_or_repeats_text(parts):
     assert visible_text("§".join(parts)).count("§") == "§".join(parts).count("§")
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<ul><li>", "<table><td>", "<b>", "<td colspan=99 rowspan=9>", "&#" + "9" * 5000])
+@pytest.mark.parametrize(
+    "opening", ["<div>", "<ul><li>", "<table><td>", "<b>", "<td colspan=99 rowspan=9>", "&#" + "9" * 5000]
+)
 def test_endless_nesting_keeps_every_word(opening):
     assert visible_text("<table>" + f"{opening}§" * 2000).count("§") == 2000
 
@@ -56,5 +60,11 @@ def test_odd_rows(spark):
     pages = with_clashing_columns(small_frame(spark, rows, "page_id long, url string, html string"))
     pages = pages.withColumn("text", F.lit(1))
     found = extract_text(pages, keep=pages.columns)
-    assert tuples(found, "page_id", "text") == [(None, "\n\n".join(["word"] * 200_000)), (1, ""), (2, ""), (3, "a"), (3, "a")]
+    assert tuples(found, "page_id", "text") == [
+        (None, "\n\n".join(["word"] * 200_000)),
+        (1, ""),
+        (2, ""),
+        (3, "a"),
+        (3, "a"),
+    ]
     assert tuples(extract_text(pages.limit(0))) == []

@@ -23,7 +23,9 @@ def brute_force(texts, similarity="0.75", width=5) -> list[tuple]:
         sets.append({tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1)) if words})
     pairs = combinations(range(len(sets)), 2)
     links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= Fraction(similarity) * len(sets[a] | sets[b]) > 0]
-    return [(number, len(sets[number]), *found) for number, found in sorted(components(range(len(sets)), links).items())]
+    return [
+        (number, len(sets[number]), *found) for number, found in sorted(components(range(len(sets)), links).items())
+    ]
 
 
 def drifting_texts(seed: int, count: int) -> list[str]:

@@ -35,7 +35,12 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, tmp_
         before, docs = docs, materialize(stage(spark, with_clashing_columns(docs), str(tmp_path)))
         assert docs.dtypes == before.dtypes
         dropped[name] = [number for (number,) in tuples(before.select("doc_id").exceptAll(docs.select("doc_id")))]
-    assert dropped == {"language_id": [40, 41, 42], "jaccard_join": [None, 5, 43, 44], "decontamination": [45], "pii": []}
+    assert dropped == {
+        "language_id": [40, 41, 42],
+        "jaccard_join": [None, 5, 43, 44],
+        "decontamination": [45],
+        "pii": [],
+    }
     changed = [row for row in tuples(docs, "doc_id", "text", "n_chars") if row[1] != texts[row[0]]]
     assert changed == [(46, "abc <EMAIL> fed", 15)]
     pieces = corpus_pipeline.STAGES[-1][1](spark, with_clashing_columns(docs), str(tmp_path))

@@ -58,8 +58,21 @@ def test_scores_of_short_texts_match_how_often_they_are_right(model):
 
 def test_odd_texts_and_an_unknown_script(spark, model):
     mostly_late = f"{written('aa', 1, 2000)} {written('cc', 2, 200_000)}"
-    rows = [(1, None), (2, ""), (3, "12 \u0301 !"), (4, "это другой язык"), (5, mostly_late), *[(None, "STUV-wxyz")] * 2]
-    found = tuples(identify_language(with_clashing_columns(docs_of(spark, rows)), model), "doc_id", "lang_pred", "score", "rejected")
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "12 \u0301 !"),
+        (4, "это другой язык"),
+        (5, mostly_late),
+        *[(None, "STUV-wxyz")] * 2,
+    ]
+    found = tuples(
+        identify_language(with_clashing_columns(docs_of(spark, rows)), model),
+        "doc_id",
+        "lang_pred",
+        "score",
+        "rejected",
+    )
     assert model.languages == tuple(LETTERS)
     assert found[2:5] == [(number, "und", 0, True) for number in (1, 2, 3)]
     assert found[5][1] in LETTERS and found[5][3]

@@ -69,7 +69,14 @@ def test_votes_add_spans_and_harmless_lookalikes_stay(spark):
 
 def test_odd_rows_and_long_runs(spark):
     runs = ["1" * 300_000, "a" * 300_000 + " @", "1 " * 150_000, "Ab " * 20_000]
-    rows = [(1, None), (2, ""), (3, "a@b.co"), (3, "a@b.co"), (None, "a@b.co " * 20_000), (4, "x@" + "a." * 100_000 + "b")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "a@b.co"),
+        (3, "a@b.co"),
+        (None, "a@b.co " * 20_000),
+        (4, "x@" + "a." * 100_000 + "b"),
+    ]
     docs = with_clashing_columns(docs_of(spark, [*rows, *enumerate(runs, 10)]))
     model = fit_span_model(docs)
     masked = mask_personal_data(docs, model)

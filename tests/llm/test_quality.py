@@ -36,7 +36,9 @@ def test_a_doubtful_text_follows_its_site_and_a_sparse_site_the_prior(spark, tin
         host_rate = chance.beta(3, 3)
         for path, rate in enumerate(chance.beta(8 * host_rate, 8 * (1 - host_rate), 5)):
             rows += [(f"h{host}", f"/{path}/", 20 if chance.random() < rate else -20) for _ in range(20)]
-    rows += [("good", f"/{path}/", 20) for path in range(5)] * 40 + [("bad", f"/{path}/", -20) for path in range(5)] * 40
+    rows += [("good", f"/{path}/", 20) for path in range(5)] * 40 + [
+        ("bad", f"/{path}/", -20) for path in range(5)
+    ] * 40
     rows += [("good", "/spam/", -20)] * 40 + [("tiny", "/", -20)]
     doubtful = [("good", "/0/"), ("good", "/new/"), ("unknown", "/"), ("tiny", "/"), ("good", "/spam/"), ("bad", "/0/")]
     *others, clear = scored(spark, [*rows, *((*site, 0) for site in doubtful), ("bad", "/0/", 20)])
@@ -48,8 +50,15 @@ def test_a_doubtful_text_follows_its_site_and_a_sparse_site_the_prior(spark, tin
 
 
 def test_odd_rows_and_odd_labels(spark):
-    rows = [(1, None, "a", "/"), (2, " ", "b", "/"), (3, " ".join(prose(1, 200_000)), None, None), *[(None, "x", "a", "/")] * 2]
-    signals = with_signals(with_clashing_columns(small_frame(spark, rows, "doc_id long, text string, host string, path string")))
+    rows = [
+        (1, None, "a", "/"),
+        (2, " ", "b", "/"),
+        (3, " ".join(prose(1, 200_000)), None, None),
+        *[(None, "x", "a", "/")] * 2,
+    ]
+    signals = with_signals(
+        with_clashing_columns(small_frame(spark, rows, "doc_id long, text string, host string, path string"))
+    )
     for labels in ([], [(3, 1), (3, 1), (3, None), (1, 0), (None, 0), (9, 7)]):
         classifier = fit_text_classifier(signals, small_frame(spark, labels, "doc_id long, quality int"))
         found = tuples(score_quality(signals, classifier), "doc_id", "host", "kept", "quality_score")

@@ -21,7 +21,9 @@ def test_the_longest_fitting_rule_wins_even_when_hash_prefixes_collide(spark, op
     rules = [*URL_RULES, ("block", "a.org", "/e"), ("allow", "org", ""), ("block", "x.www.example.com", "/en/a/")]
     rules += [("block", f"site{number}.test", "/") for number in range(600)]
     hosts = ["com", "example.com", "badexample.com", "x.www.example.com", "www.example.com", "a.b.net", "a.org", "xnet"]
-    urls = list(product([*hosts, "example.com:80", ".com", "com.", ""], ["", "/", "/en", "/en/", "/en/a/b", "/es/", "/EN/"]))
+    urls = list(
+        product([*hosts, "example.com:80", ".com", "com.", ""], ["", "/", "/en", "/en/", "/en/a/b", "/es/", "/EN/"])
+    )
     expected = []
     for number, (host, path) in enumerate(urls):
         fitting = [(h + p, v) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
@@ -32,7 +34,14 @@ def test_the_longest_fitting_rule_wins_even_when_hash_prefixes_collide(spark, op
 
 def test_odd_urls(spark):
     deep_host, deep_path = "a." * 50_000 + "net", "/fr" * 50_000
-    rows = [(1, None), (2, ""), (3, "example.com/en/"), (4, "x://É.NET/es/#a://b"), (4, "x://É.NET/es/"), (5, "a://b?c/d")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "example.com/en/"),
+        (4, "x://É.NET/es/#a://b"),
+        (4, "x://É.NET/es/"),
+        (5, "a://b?c/d"),
+    ]
     assert tuples(judged(spark, [*rows, (None, f"http://{deep_host}{deep_path}")])) == [
         (None, deep_host, deep_path, "net/fr/", "block"),
         *((number, "", "", None, "allow") for number in (1, 2, 3)),
@@ -44,7 +53,11 @@ def test_odd_urls(spark):
 def test_of_equally_long_rules_a_block_wins(spark):
     rules = [("allow", "A.com", "/"), ("block", "com", "/b/"), ("allow", "org", None), ("block", "org", "")]
     found = judged(spark, enumerate(["h://a.com/b/", "h://a.com/c/", "h://org"]), rules)
-    assert tuples(found, "page_id", "rule", "verdict") == [(0, "com/b/", "block"), (1, "a.com/", "allow"), (2, "org", "block")]
+    assert tuples(found, "page_id", "rule", "verdict") == [
+        (0, "com/b/", "block"),
+        (1, "a.com/", "allow"),
+        (2, "org", "block"),
+    ]
 
 
 def test_empty_tables_and_unusable_rules(spark):
