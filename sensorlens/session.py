@@ -50,16 +50,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/sensorlens/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once, for work that reads them several times.
 
     They are written to the shared folder, so they outlive any executor, later passes read only the
     columns they need, and Spark knows their true size when it picks a join. The copy is removed when
-    the enclosing :func:`scratch_scope` ends, or else the application.
+    the enclosing :func:`scratch_scope` ends, or else the application. With ``partition_by``, a pass that
+    wants one value of that column opens only its files.
     """
     spark = rows.sparkSession
     location = scratch_folder(spark, "stage")
-    rows.write.parquet(location)
+    rows.write.parquet(location, partitionBy=partition_by)
     if (scoped := _scoped_folders.get()) is None:
         Folder(spark, location).remove_on_exit()
     else:

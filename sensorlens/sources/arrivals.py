@@ -1,4 +1,6 @@
-"""Dividing a landed table into the loads in which it could have arrived."""
+"""Dividing a landed table into the loads in which it could have arrived, and telling where it has grown."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,3 +19,17 @@ def arrival_periods(rows: DataFrame, count: int) -> list[Column]:
     starts = [F.lit(True), *(received >= time_literal(cut) for cut in cuts)]
     ends = [*(received < time_literal(cut) for cut in cuts), F.lit(True)]
     return [start & end for start, end in zip(starts, ends)]
+
+
+def arrivals_per_day(rows: DataFrame) -> dict[str, int]:
+    """How many rows were received on each day. The calendar bounds their number."""
+    return dict(rows.groupBy(_arrival_day()).count().collect())
+
+
+def on_changed_days(rows: DataFrame, now: Mapping[str, int], before: Mapping[str, int]) -> DataFrame:
+    """The rows of the days whose count differs. In a table that only grows, every new row is among them."""
+    return rows.where(_arrival_day().isin([day for day in now if now[day] != before.get(day)]))
+
+
+def _arrival_day() -> Column:
+    return F.col("received_at").cast("date").cast("string")

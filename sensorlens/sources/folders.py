@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a local disk, HDFS or an object store."""
+    """A folder on a file system that renames atomically: a local disk, HDFS or a hierarchical object store."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path

@@ -2,7 +2,7 @@
 
 Spark's overwrite mode deletes before it writes, so a job that stops half way leaves nothing to read.
 Here every write goes to a new folder, and a small numbered JSON file, written last, lists the
-folders that make up the table::
+folders that the write added and removed. Its size does not depend on how long the table has lived::
 
     <location>/data/<write>/[date=2025-03-17/]part-*.parquet
     <location>/commits/00000007.json
@@ -14,7 +14,8 @@ that has had many appends.
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +31,33 @@ Partitions = Collection[str] | Callable[[str], bool]
 # Names a write: any text, or the number of a stream's batch.
 WriteId = str | int | None
 
-_NO_COMMIT = {"write_id": None, "names": [], "last_batch": -1, "folders": [], "schema": None, "properties": {}}
+
+@dataclass
+class _State:
+    """What the first ``number`` commits add up to."""
+
+    number: int = 0
+    names: set[str] = field(default_factory=set)
+    last_batch: int = -1
+    folders: set[str] = field(default_factory=set)
+    schema: StructType | None = None
+    properties: dict = field(default_factory=dict)
+
+    def apply(self, commit: dict) -> None:
+        self.number += 1
+        if isinstance(write_id := commit["write_id"], int):
+            self.last_batch = write_id
+        elif write_id is not None:
+            self.names.add(write_id)
+        self.folders -= set(commit["removed"])
+        self.folders |= set(commit["added"])
+        self.schema = StructType.fromJson(commit["schema"])
+        self.properties |= commit["properties"]
 
 
 class Table:
     """``partition_by`` names a column with few plain values, or a time to partition by its date.
+    ``sort_by`` orders the rows of each file, so that a reader can skip most of it.
 
     A write with a ``write_id`` that the table has already seen does nothing.
 
@@ -49,44 +72,39 @@ class Table:
         partition_by: str | None = None,
         file_format: str = "parquet",
         tidy: bool = False,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.location = location.rstrip("/")
         self._partition_by = partition_by
         self._format = file_format
         self._tidy = tidy
+        self._sort_by = sort_by
         self._own_writes: set[str] = set()
         self._commits = Folder(spark, f"{self.location}/commits")
-        self._number = max((int(name.removesuffix(".json")) for name in self._commits.names()), default=0)
-        self._commit = self._read_commit(self._number)
+        self._state = _State()
 
     @property
     def exists(self) -> bool:
-        return self._latest()["schema"] is not None
+        return self._latest().number > 0
 
     def has(self, write_id: WriteId) -> bool:
         latest = self._latest()
-        return write_id <= latest["last_batch"] if isinstance(write_id, int) else write_id in latest["names"]
+        return write_id <= latest.last_batch if isinstance(write_id, int) else write_id in latest.names
+
+    def write_names(self) -> set[str]:
+        return set(self._latest().names)
 
     def properties(self) -> dict:
         """The notes that writes have left, such as how far the input has been processed."""
-        return self._latest()["properties"]
-
-    def read(
-        self, partitions: Partitions | None = None, like: DataFrame | None = None, before: WriteId = None
-    ) -> DataFrame:
-        """The table as it is now, or as it was ``before`` its last write if that has the given id.
-
-        A table that was never written reads as no rows with the columns of ``like``.
-        """
-        commit = self._latest()
-        if before is not None and commit["write_id"] == before:
-            commit = self._read_commit(self._number - 1)
-        if commit["schema"] is None and like is None:
+        return dict(self._latest().properties)
+
+    def read(self, partitions: Partitions | None = None, like: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. One that was never written reads as no rows with the columns of ``like``."""
+        if not self.exists and like is None:
             raise FileNotFoundError(f"no table has been written at {self.location}")
-        schema = like.schema if commit["schema"] is None else StructType.fromJson(commit["schema"])
-        folders = [name for name in commit["folders"] if partitions is None or _is_among(name, partitions)]
-        return self._load(folders, schema)
+        folders = sorted(name for name in self._state.folders if partitions is None or _is_among(name, partitions))
+        return self._load(folders, self._state.schema or like.schema)
 
     def append(self, rows: DataFrame, write_id: WriteId = None, properties: dict | None = None) -> "Table":
         return self._write(rows, write_id, properties, replaces=lambda folder: False)
@@ -105,7 +123,7 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer reads: replaced writes and those that never finished."""
-        current = _writes_of(self._latest())
+        current = _writes_of(self._latest().folders)
         written = Folder(self.spark, self._data_path("")).names()
         return [self._data_path(name) for name in written if name not in current]
 
@@ -114,22 +132,21 @@ class Table:
     ) -> "Table":
         if self.has(write_id):
             return self
-        previous, number = self._commit, self._number + 1
-        kept = [folder for folder in previous["folders"] if not replaces(folder)]
-        if kept:
-            self._check_columns(rows, StructType.fromJson(previous["schema"]))
+        state = self._state
+        removed = sorted(filter(replaces, state.folders))
+        if len(removed) < len(state.folders):
+            self._check_columns(rows, state.schema)
         commit = {
             "write_id": write_id,
-            "names": previous["names"] + ([write_id] if isinstance(write_id, str) else []),
-            "last_batch": write_id if isinstance(write_id, int) else previous["last_batch"],
-            "folders": kept + self._write_files(rows),
+            "added": self._write_files(rows),
+            "removed": removed,
             "schema": rows.schema.jsonValue(),
-            "properties": previous["properties"] | (properties or {}),
+            "properties": properties or {},
         }
-        self._commits.create_text(_commit_name(number), json.dumps(commit))
-        self._commit, self._number = commit, number
+        self._commits.create_text(_commit_name(state.number + 1), json.dumps(commit))
+        state.apply(commit)
         if self._tidy:
-            for name in self._own_writes - _writes_of(commit) - _writes_of(previous):
+            for name in self._own_writes - _writes_of(state.folders) - _writes_of(removed):
                 Folder(self.spark, self._data_path(name)).remove()
                 self._own_writes.remove(name)
         return self
@@ -137,17 +154,17 @@ class Table:
     def _write_files(self, rows: DataFrame) -> list[str]:
         name = uuid.uuid4().hex
         self._own_writes.add(name)
-        if self._partition_by is None:
-            rows.write.format(self._format).save(self._data_path(name))
-            return [name]
-        value = F.col(self._partition_by)
-        if isinstance(rows.schema[self._partition_by].dataType, TimestampNTZType):
+        folders = []
+        if self._partition_by and isinstance(rows.schema[self._partition_by].dataType, TimestampNTZType):
             # Rebalancing gives a quiet date one file and still divides a heavy one among tasks.
-            writer = rows.withColumn("date", value.cast("date")).hint("rebalance", "date").write.partitionBy("date")
-        else:
-            writer = rows.withColumn("part", value).write.partitionBy("part")
-        writer.format(self._format).save(self._data_path(name))
-        return [f"{name}/{partition}" for partition in Folder(self.spark, self._data_path(name)).names()]
+            rows = rows.withColumn("date", F.col(self._partition_by).cast("date")).hint("rebalance", "date")
+            folders = ["date"]
+        elif self._partition_by:
+            rows, folders = rows.withColumn("part", F.col(self._partition_by)), ["part"]
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*folders, *self._sort_by)
+        rows.write.save(self._data_path(name), self._format, partitionBy=folders or None)
+        return [f"{name}/{part}" for part in Folder(self.spark, self._data_path(name)).names()] if folders else [name]
 
     def _check_columns(self, rows: DataFrame, stored: StructType) -> None:
         expected = {field.name: field.dataType.simpleString() for field in stored}
@@ -163,14 +180,10 @@ class Table:
     def _data_path(self, folder: str) -> str:
         return f"{self.location}/data/{folder}"
 
-    def _latest(self) -> dict:
-        while self._commits.has(_commit_name(self._number + 1)):
-            self._number += 1
-            self._commit = self._read_commit(self._number)
-        return self._commit
-
-    def _read_commit(self, number: int) -> dict:
-        return json.loads(self._commits.read_text(_commit_name(number))) if number else _NO_COMMIT
+    def _latest(self) -> _State:
+        while self._commits.has(name := _commit_name(self._state.number + 1)):
+            self._state.apply(json.loads(self._commits.read_text(name)))
+        return self._state
 
 
 def dates_of(rows: DataFrame, time: str) -> set[str]:
@@ -187,8 +200,8 @@ def _commit_name(number: int) -> str:
     return f"{number:08d}.json"
 
 
-def _writes_of(commit: dict) -> set[str]:
-    return {folder.partition("/")[0] for folder in commit["folders"]}
+def _writes_of(folders: Iterable[str]) -> set[str]:
+    return {folder.partition("/")[0] for folder in folders}
 
 
 def _is_among(folder: str, partitions: Partitions) -> bool:
