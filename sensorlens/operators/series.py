@@ -3,16 +3,18 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from sensorlens.operators.shards import LARGE_SHARD_ROWS, SHARD, Shards
+from sensorlens.operators.shards import IS_OVERLAP, SHARD, Shards
 from sensorlens.schema import TIME_ORDER
 
 Summary = Sequence[float]
@@ -59,25 +61,50 @@ class ExponentialSmoothing(SeriesFunction):
         return first, next_level + (level - next_first) * next_decay, decay * next_decay
 
 
+@dataclass(frozen=True)
+class WithRunningMean(SeriesFunction):
+    """A function of the values and of their mean so far, row by row. By default, their deviation from it."""
+
+    function: Callable[[pd.Series, pd.Series], pd.Series] = pd.Series.sub
+
+    def apply(self, values: pd.Series, earlier: Summary | None) -> pd.Series:
+        count, total = earlier or (0, 0.0)
+        return self.function(values, (total + values.cumsum()) / (count + np.arange(1, len(values) + 1)))
+
+    def summarize(self, values: pd.Series) -> Summary:
+        return len(values), values.sum()
+
+    def merge(self, earlier: Summary, later: Summary) -> Summary:
+        return earlier[0] + later[0], earlier[1] + later[1]
+
+
+@dataclass(frozen=True)
+class Windowed:
+    """Any function of a series whose result for a value depends only on values at most ``look_back`` older.
+
+    For example ``Windowed(lambda values: values.rolling("1h").std(), timedelta(hours=1))``.
+    """
+
+    function: Callable[[pd.Series], pd.Series]
+    look_back: timedelta
+
+
 def apply_to_series(
-    rows: DataFrame,
-    function: SeriesFunction | Callable[[pd.Series], pd.Series],
-    output: str,
-    keys: Sequence[str] = ("device_id",),
-    max_whole_rows: int = LARGE_SHARD_ROWS,
+    rows: DataFrame, function: SeriesFunction | Windowed, output: str, keys: Sequence[str] = ("device_id",)
 ) -> DataFrame:
     """Add ``output``: the function of each group's ``value`` in (timestamp, row_id) order.
 
-    A :class:`SeriesFunction` handles series of any length. A plain callable needs each series whole
-    in one task, so it is refused if one has more than ``max_whole_rows``.
+    Series may be of any length, because the function says what it needs of the past: a summary or a
+    look-back. A bare callable says neither, and is refused whatever the data.
     """
+    if not isinstance(function, SeriesFunction | Windowed):
+        raise TypeError(f"wrap {function!r} in Windowed with its look-back, or make it a SeriesFunction")
     schema = StructType([*rows.schema, StructField(output, DoubleType())])
-    if not isinstance(function, SeriesFunction):
-        if heavy := rows.groupBy(*keys).count().where(F.col("count") > max_whole_rows).first():
-            raise ValueError(f"the series {heavy} is too long for one task; pass a SeriesFunction")
-        return rows.groupBy(*keys).applyInArrow(_on_sorted(lambda values, _: function(values), schema.names), schema)
-
     shards = Shards.of(rows, keys, TIME_ORDER)
+    if isinstance(function, Windowed):
+        shards = shards.with_overlap({"timestamp": F.col("timestamp") + function.look_back, "row_id": F.lit(2**63 - 1)})
+        run = _on_sorted(lambda values, _: function.function(values), schema.names)
+        return shards.frame.groupBy(*shards.shard_keys).applyInArrow(run, schema)
     if shards.is_split:
         shards = shards.attach(_summaries_of_earlier_shards(shards, function))
     return shards.frame.groupBy(*shards.shard_keys).applyInArrow(_on_sorted(function.apply, schema.names), schema)
@@ -93,7 +120,8 @@ def _on_sorted(function: Callable[[pd.Series, Summary | None], pd.Series], colum
         earlier = shard["_earlier"][0].as_py() if "_earlier" in shard.column_names else None
         shard, values = _in_time_order(shard)
         results = pa.array(np.asarray(function(values, earlier), dtype=float), from_pandas=True)
-        return shard.append_column(columns[-1], results).select(columns)
+        shard = shard.append_column(columns[-1], results)
+        return (shard.filter(~pc.field(IS_OVERLAP)) if IS_OVERLAP in shard.column_names else shard).select(columns)
 
     return run
 

@@ -7,7 +7,7 @@ set of cuts gives the same result. Groups of ordinary size stay whole and pay fo
 sample.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -17,6 +17,7 @@ from sensorlens.session import materialize
 
 SHARD = "_shard"
 IS_SPLIT = "_is_split"
+IS_OVERLAP = "_is_overlap"
 
 MIN_SHARD_ROWS_SETTING = "spark.sensorlens.minShardRows"
 MIN_SHARD_ROWS = 25_000
@@ -55,7 +56,7 @@ class Shards:
         if cuts is None:
             return cls(rows.withColumns({SHARD: F.lit(0), IS_SPLIT: F.lit(False)}), keys, order, None)
         with_cuts = _broadcast_join(rows, cuts, keys, "left") if keys else rows.withColumn(_CUTS, cuts.scalar())
-        return cls(_count_cuts_passed(with_cuts, order, longest), keys, order, cuts)
+        return cls(_count_cuts_passed(with_cuts, F.struct(*order), longest), keys, order, cuts)
 
     @property
     def rows(self) -> DataFrame:
@@ -88,6 +89,19 @@ class Shards:
         """The rows of the groups that were not cut."""
         return self.frame.where(f"NOT {IS_SPLIT}")
 
+    def with_overlap(self, reach: Mapping[str, Column]) -> "Shards":
+        """Copy each row into the later shards up to the one that holds the place ``reach`` in the order.
+
+        The copies are marked ``IS_OVERLAP``.
+        """
+        if not self.is_split:
+            return self.transform(lambda rows: rows.withColumn(IS_OVERLAP, F.lit(False)))
+        with_cuts = _broadcast_join(self.frame.withColumnRenamed(SHARD, "_home"), self.cuts, self.keys, "left")
+        place = F.struct(*(reach[name].alias(name) for name in self.order))
+        reached = _count_cuts_passed(with_cuts, place, self.cuts.agg(F.max(F.size(_CUTS))).first()[0])
+        copies = reached.withColumn(SHARD, F.explode(F.sequence("_home", SHARD)))
+        return replace(self, frame=copies.withColumn(IS_OVERLAP, F.col(SHARD) != F.col("_home")).drop("_home"))
+
     def summarize(self, *aggregates: Column) -> DataFrame:
         """One row for each shard of a group that was cut: fewer than twice ``MAX_SHARDS``."""
         return self.split_rows().groupBy(*self.shard_keys).agg(*aggregates)
@@ -168,9 +182,9 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return spark.createDataFrame(fixed, cuts.schema), max(map(len, fixed[_CUTS]))
 
 
-def _count_cuts_passed(rows: DataFrame, order: Sequence[str], longest: int) -> DataFrame:
+def _count_cuts_passed(rows: DataFrame, place: Column, longest: int) -> DataFrame:
     """Binary search of each row in its group's cuts, unrolled into one projection per step."""
-    rows = rows.withColumns({SHARD: F.lit(0), IS_SPLIT: F.col(_CUTS).isNotNull(), "_place": F.struct(*order)})
+    rows = rows.withColumns({SHARD: F.lit(0), IS_SPLIT: F.col(_CUTS).isNotNull(), "_place": place})
     for bit in reversed(range(longest.bit_length())):
         step = 1 << bit
         passed = f"get({_CUTS}, {SHARD} + {step - 1}) <= _place"

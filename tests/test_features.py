@@ -1,7 +1,9 @@
 import math
 from dataclasses import replace
+from datetime import timedelta
 from statistics import fmean, stdev
 
+import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorlens.operators.features import model_features, request_features, store_features
 from sensorlens.operators.rolling import condense
-from sensorlens.operators.series import ExponentialSmoothing, apply_to_series
+from sensorlens.operators.series import ExponentialSmoothing, Windowed, WithRunningMean, apply_to_series
 from sensorlens.operators.transformers import VibrationFeatures
 from sensorlens.schema import FEATURES
 from sensorlens.session import small_frame
@@ -128,11 +130,23 @@ def test_slow_smoothing_is_carried_through_all_shards(spark, any_shards):
     assert [level for _, level in tuples(smoothed, "row_id", "level")] == pytest.approx(expected)
 
 
-def test_a_plain_function_gets_whole_series_indexed_by_time(history):
-    means = apply_to_series(history, lambda series: series.rolling("1h").mean(), "mean")
-    assert tuples(means, "row_id", "mean") == [(1, 1), (2, 2), (3, 4), (4, 5), (5, 9)]
+@pytest.mark.parametrize(
+    ("plain", "declared"),
+    [
+        (lambda series: series.rolling("1h").mean(), None),
+        (lambda series: series.rolling("1h", closed="both").std().fillna(0), None),
+        (lambda series: series - series.expanding().mean(), WithRunningMean()),
+    ],
+)
+def test_series_functions_equal_pandas_on_a_device_cut_into_many_shards(spark, any_shards, plain, declared):
+    rows = [("A", 5 * (i // 3) + 200 * (i > 150), i * 7 % 11) for i in range(300)]
+    expected = plain(pd.Series([float(row[2]) for row in rows], [at(row[1]) for row in rows]))
+    found = apply_to_series(
+        readings_of(spark, *rows, ("B", 0, 1)), declared or Windowed(plain, timedelta(hours=1)), "out"
+    )
+    assert [out for _, out in tuples(found, "row_id", "out")][:-1] == pytest.approx(expected.tolist())
 
 
-def test_a_plain_function_is_refused_a_series_too_long_for_one_task(history):
-    with pytest.raises(ValueError, match="too long"):
-        apply_to_series(history, lambda series: series, "same", max_whole_rows=4)
+def test_a_bare_function_is_refused_whatever_the_size(history):
+    with pytest.raises(TypeError, match="look-back"):
+        apply_to_series(history.limit(0), lambda series: series, "same")
