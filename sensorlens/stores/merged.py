@@ -1,5 +1,6 @@
 """Tables that are kept current by merging loads of arrivals into them."""
 
+import uuid
 from abc import ABC, abstractmethod
 from datetime import datetime
 
@@ -9,23 +10,26 @@ from pyspark.sql import functions as F
 from sensorlens.functions.times import time_literal
 from sensorlens.operators.features import usable
 from sensorlens.operators.revisions import clear_labels, label_revisions, last_arrivals
-from sensorlens.schema import READING_KEY, READINGS
-from sensorlens.sources.arrivals import arrival_periods
-from sensorlens.stores.table import Table
+from sensorlens.schema import LABELS, READINGS
+from sensorlens.session import materialize
+from sensorlens.sources.arrivals import arrival_periods, arrivals_per_day, on_changed_days
+from sensorlens.stores.table import Table, dates_of
 
 
 class MergedTable(ABC):
-    """Loads must come in arrival order: by ``received_at``, then by id.
+    """Every row is merged exactly once, in whatever order, however often and in whichever loads it comes.
 
-    The table remembers the last arrival that it has merged and passes over rows up to that one, so a
-    repeated or overlapping load adds nothing twice. A merge rewrites only the dates that its load
-    touches, and takes effect as a whole or not at all.
+    A ledger beside the table lists the rows that are in it. Its entries name their load, and count only
+    once the table has that load too. A merge reads and rewrites only the dates that its new rows touch,
+    and takes effect as a whole or not at all.
     """
 
     id_column: str
+    ledger_columns: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, location: str):
         self.table = Table(spark, location, partition_by="timestamp")
+        self._ledger = Table(spark, f"{location}/ledger", partition_by="timestamp")
 
     @abstractmethod
     def _eligible(self, load: DataFrame) -> DataFrame:
@@ -35,31 +39,42 @@ class MergedTable(ABC):
     def _combine(self, arrivals: DataFrame, dates: set[str]) -> DataFrame:
         """The new content of the given dates."""
 
-    def merge(self, load: DataFrame) -> None:
-        arrivals = self._unmerged(self._eligible(load))
-        day, arrival = F.col("timestamp").cast("date").cast("string"), F.struct("received_at", self.id_column)
-        dates, last = arrivals.agg(F.collect_set(day), F.max(arrival)).first()
-        if dates or not self.table.exists:
-            progress = {"merged_through": [last[0].isoformat(), last[1]]} if dates else {}
-            self.table.replace(self._combine(arrivals, set(dates)), partitions=set(dates), properties=progress)
+    def merge(self, load: DataFrame, properties: dict | None = None) -> None:
+        load = self._eligible(load)
+        if self._ledger.exists:
+            load = materialize(load.join(self._merged(load, dates_of(load, "timestamp")), self.id_column, "left_anti"))
+        dates, load_id = dates_of(load, "timestamp"), uuid.uuid4().hex
+        if dates or properties or not self.table.exists:
+            content = self._combine(load, dates)
+            self._ledger.append(load.select(*self.ledger_columns, F.lit(load_id).alias("load_id")), load_id)
+            self.table.replace(content, load_id, dates, properties)
 
     def catch_up(self, landed: DataFrame, loads: int = 1) -> DataFrame:
-        """Merge the rows of a landed table that are new, in that many loads, and return the table."""
-        for period in arrival_periods(self._unmerged(landed), loads):
-            self.merge(landed.where(period))
+        """Merge the rows of a landed table that are new, in that many loads, and return the table.
+
+        Only the arrival days that have grown since the last call are looked at.
+        """
+        arrivals, known = arrivals_per_day(landed), self.table.properties().get("arrivals")
+        if arrivals != known:
+            grown = on_changed_days(landed, arrivals, known or {})
+            *earlier, last = arrival_periods(grown, loads)
+            for period in earlier:
+                self.merge(grown.where(period))
+            self.merge(grown.where(last), {"arrivals": arrivals})
         return self.table.read()
 
-    def _unmerged(self, rows: DataFrame) -> DataFrame:
-        if not (mark := self.table.properties().get("merged_through")):
-            return rows
-        received, moment = F.col("received_at"), time_literal(datetime.fromisoformat(mark[0]))
-        return rows.where((received > moment) | ((received == moment) & (F.col(self.id_column) > mark[1])))
+    def _merged(self, like: DataFrame, dates: set[str]) -> DataFrame:
+        """The ledger's rows for some dates, without those of merges that were stopped."""
+        listed = self._ledger.read(dates, like=like.withColumn("load_id", F.lit("")))
+        stopped = sorted(self._ledger.write_names() - self.table.write_names())
+        return listed.where(~F.col("load_id").isin(stopped)).select(*self.ledger_columns)
 
 
 class CurrentReadings(MergedTable):
     """One row per device and time, holding the usable reading that arrived last."""
 
     id_column = "row_id"
+    ledger_columns = ("row_id", "timestamp")
 
     def _eligible(self, load: DataFrame) -> DataFrame:
         return usable(load)
@@ -70,9 +85,13 @@ class CurrentReadings(MergedTable):
 
 
 class LabelHistory(MergedTable):
-    """Every revision of every label, with the period in which it held."""
+    """Every revision of every label, with the period in which it held.
+
+    The ledger keeps whole labels, as one that is merged out of order can make a mere repeat a revision.
+    """
 
     id_column = "label_id"
+    ledger_columns = tuple(LABELS)
 
     def as_known_at(self, moment: datetime) -> DataFrame:
         """The labels that held at a past moment, such as the start of an earlier training run."""
@@ -83,5 +102,5 @@ class LabelHistory(MergedTable):
         return clear_labels(load)
 
     def _combine(self, arrivals: DataFrame, dates: set[str]) -> DataFrame:
-        judgements = arrivals.select(*READING_KEY, "label_id", "is_anomaly", F.col("received_at").alias("valid_from"))
-        return label_revisions(self.table.read(dates, like=judgements).select(*judgements.columns).union(judgements))
+        labels = self._merged(arrivals, dates).union(arrivals.select(*self.ledger_columns))
+        return label_revisions(labels.withColumnRenamed("received_at", "valid_from"))
