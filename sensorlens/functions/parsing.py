@@ -1,8 +1,12 @@
 """Strict parsing of text: times, numbers, CSV fields and JSON objects. Bad text gives null."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sensorlens.functions.times import from_micros
+
 # A date, optionally with a time of day of up to six decimals and never with a zone.
 TIME_PATTERN = r"\A(?!0000)\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)?\z"
 # A number in decimal or exponent form, or an infinity.
@@ -13,8 +17,12 @@ _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "$"
 
 
-def parse_time(text: Column) -> Column:
-    return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
+def parse_time(text: Column, formats: Sequence[str] = ()) -> Column:
+    """A time in ISO form, or else in the first of Spark's datetime patterns ``formats`` that fits."""
+    # Reading the text as UTC keeps the session's zone and its daylight saving out of it.
+    listed = (F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit(f"{pattern} XXX")) for pattern in formats)
+    iso = F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
+    return F.coalesce(iso, *(from_micros(F.unix_micros(time)) for time in listed))
 
 
 def parse_number(text: Column) -> Column:

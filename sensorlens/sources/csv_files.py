@@ -19,6 +19,8 @@ from sensorlens.functions.parsing import csv_fields, csv_unquote, parse_number,
 from sensorlens.operators.shards import salted_join
 from sensorlens.sources.text_files import numbered_lines, without_byte_order_mark
 
+_FIRST_LINE = r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
+
 
 @dataclass(frozen=True)
 class CsvFiles:
@@ -31,8 +33,9 @@ class CsvFiles:
     def from_column(cls, table: DataFrame, file_id: str, text: str, columns: Sequence[str]) -> "CsvFiles":
         """Parse a table that holds one whole file in each row. A null file has no columns and no lines."""
         content = without_byte_order_mark(F.coalesce(text, F.lit("")))
-        files = table.select(file_id, F.array_remove(F.split(content, r"\r?\n"), "").alias("_lines"))
-        files = files.withColumn("header", _header_names(F.get("_lines", 0)))
+        first_line = F.nullif(F.regexp_extract(content, _FIRST_LINE, 1), F.lit(""))
+        all_lines = F.array_remove(F.split(content, r"\r?\n"), "")
+        files = table.select(file_id, _header_names(first_line).alias("header"), all_lines.alias("_lines"))
         lines = files.select(file_id, *_places(columns), F.posexplode_outer("_lines").alias("line_no", "_line"))
         return cls(files.select(file_id, "header"), _bind(lines.where("line_no > 0"), file_id, columns))
 
@@ -48,15 +51,16 @@ class CsvFiles:
         return CsvFiles(step(self.headers), step(self.lines))
 
 
-def typed_readings(lines: DataFrame) -> DataFrame:
+def typed_readings(lines: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Parse the time and the value of readings lines. NaN and words give null."""
-    return lines.withColumns({"timestamp": parse_time(F.col("timestamp")), "value": parse_number(F.col("value"))})
+    time = parse_time(F.col("timestamp"), time_formats)
+    return lines.withColumns({"timestamp": time, "value": parse_number(F.col("value"))})
 
 
-def typed_labels(lines: DataFrame) -> DataFrame:
+def typed_labels(lines: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Parse the time and the judgement of label lines. Any number but 0 and 1 gives null."""
-    parsed = {"timestamp": parse_time(F.col("timestamp")), "is_anomaly": parse_number(F.col("is_anomaly"))}
     number = F.col("is_anomaly")
+    parsed = {"timestamp": parse_time(F.col("timestamp"), time_formats), "is_anomaly": parse_number(number)}
     return lines.withColumns(parsed).withColumn("is_anomaly", F.when(number == 0, 0).when(number == 1, 1))
 
 

@@ -1,6 +1,6 @@
 """The landed input tables, read by their declared schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +36,14 @@ class MissingColumns(ValueError):
 class Landed:
     """The input tables of a job: plain Parquet, or result tables of other jobs.
 
-    Readings, labels and devices may also be ``.csv`` files, and requests ``.jsonl`` files.
+    Readings, labels and devices may also be ``.csv`` files, and requests ``.jsonl`` files. Times in CSV
+    files are in ISO form, or in one of ``time_formats``.
     """
 
-    def __init__(self, spark: SparkSession, data: DataLocation):
+    def __init__(self, spark: SparkSession, data: DataLocation, time_formats: Sequence[str] = ()):
         self.spark = spark
         self._data = data
+        self._time_formats = time_formats
 
     def location(self, name: str) -> str:
         if not isinstance(self._data, Mapping):
@@ -65,9 +67,9 @@ class Landed:
             return written.read() if written.exists else self.spark.read.parquet(path)
         match name, path.rpartition(".")[2]:
             case "readings", "csv":
-                lines = typed_readings(_csv_lines(self.spark, path, schema.READING_COLUMNS))
+                lines = typed_readings(_csv_lines(self.spark, path, schema.READING_COLUMNS), self._time_formats)
             case "anomaly_labels", "csv":
-                lines = typed_labels(_csv_lines(self.spark, path, schema.LABEL_COLUMNS))
+                lines = typed_labels(_csv_lines(self.spark, path, schema.LABEL_COLUMNS), self._time_formats)
             case "endpoint_requests", "jsonl":
                 lines = numbered_lines(self.spark, path).withColumnRenamed("line", "body")
             case "devices", "csv":
@@ -76,6 +78,12 @@ class Landed:
                 raise ValueError(f"the table {name} cannot be read from {path}")
         return _as_arrivals(lines, path, id_name=next(iter(TABLES[name])))
 
+    def fingerprint(self, *names: str) -> int:
+        """A number that changes whenever a file of these tables does. No file is opened."""
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        files = listing.load([self.location(name) for name in names])
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
     def table(self, name: str) -> DataFrame:
         return conform(self.as_landed(name), TABLES[name], self.location(name))
 
