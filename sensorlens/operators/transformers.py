@@ -1,7 +1,7 @@
 """Feature sets as MLlib transformers, to be named in a spec or used as stages of an ML pipeline."""
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.ml import Transformer
@@ -13,23 +13,43 @@ from pyspark.sql import functions as F
 from sensorlens.functions.moments import Moments
 from sensorlens.functions.times import HOUR, SECOND
 from sensorlens.operators.features import model_features, store_features, usable
-from sensorlens.operators.rolling import WEIGHT, TrailingWindow, condense
+from sensorlens.operators.rolling import TrailingWindow, condense
 from sensorlens.schema import FEATURES
 from sensorlens.session import materialize
 
 
 class KeyedTransformer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """A transformer that treats each combination of its key columns as one series."""
+    """A transformer that treats each combination of its key columns as one series. The first key is the device."""
 
     keys = Param(Params._dummy(), "keys", "the columns that name one series", TypeConverters.toListString)
+    time = Param(Params._dummy(), "time", "the column of the time of measuring", TypeConverters.toString)
+    row_id = Param(Params._dummy(), "row_id", "the column that names a row", TypeConverters.toString)
 
     def __init__(self, keys: Sequence[str] = ("device_id",)):
         super().__init__()
-        self.set(self.keys, list(keys))
+        self.bind(keys, "timestamp", "row_id")
+
+    def bind(self, keys: Sequence[str], time: str, row_id: str) -> None:
+        """Say what the input calls its keys, its time and its id."""
+        self._set(keys=list(keys), time=time, row_id=row_id)
 
     @property
     def key_columns(self) -> tuple[str, ...]:
-        return tuple(self.getOrDefault(self.keys))
+        """The keys as they are named within the transformer."""
+        return ("device_id", *self.getOrDefault(self.keys)[1:])
+
+    @property
+    def _names(self) -> dict[str, str]:
+        """For the id, the keys and the time, the operators' name and the input's."""
+        outer = (self.getOrDefault(self.row_id), *self.getOrDefault(self.keys), self.getOrDefault(self.time))
+        return dict(zip(("row_id", *self.key_columns, "timestamp"), outer))
+
+    def _as_readings(self, rows: DataFrame, *others: Column | str) -> DataFrame:
+        renamed = (F.col(outer).alias(inner) for inner, outer in self._names.items())
+        return usable(rows.select(*renamed, "value", *others))
+
+    def _as_output(self, readings: DataFrame, *features: Column | str) -> DataFrame:
+        return readings.select(*(F.col(inner).alias(outer) for inner, outer in self._names.items()), *features)
 
 
 class IncrementalTransformer(KeyedTransformer):
@@ -50,22 +70,20 @@ class VibrationFeatures(IncrementalTransformer):
         self.set(self.profile, profile)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self._features(dataset, wanted=F.lit(True))
+        return self._features(self._as_readings(dataset, F.lit(True).alias("wanted")))
 
     def transform_from(self, rows: DataFrame, start: Column) -> DataFrame:
-        out_of_reach = F.col("timestamp") < start - (HOUR + SECOND)
-        history = materialize(condense(usable(rows), out_of_reach, self.key_columns))
-        return self._features(history, wanted=F.col("timestamp") >= start)
+        time, readings = F.col("timestamp"), self._as_readings(rows, start.alias("start"))
+        history = condense(readings, time < F.col("start") - (HOUR + SECOND), self.key_columns)
+        return self._features(materialize(history.withColumn("wanted", time >= F.col("start")).drop("start")))
 
-    def _features(self, rows: DataFrame, wanted: Column) -> DataFrame:
+    def _features(self, readings: DataFrame) -> DataFrame:
         add_features = {"store": store_features, "model": model_features}[self.getOrDefault(self.profile)]
-        identity = ("row_id", *self.key_columns, "timestamp")
-        narrow = rows.select(*identity, "value", *({WEIGHT} & set(rows.columns)), wanted.alias("wanted"))
-        return add_features(narrow, self.key_columns).where("wanted").select(*identity, *FEATURES)
+        return self._as_output(add_features(readings, self.key_columns).where("wanted"), *FEATURES)
 
 
-class RollingStatistics(KeyedTransformer):
-    """Count, mean and sample standard deviation of the last ``hours``, on whole seconds, ends included."""
+class _Rolling(KeyedTransformer):
+    """A transformer over the usable readings of the last ``hours``, on whole seconds, both ends included."""
 
     hours = Param(Params._dummy(), "hours", "the length of the window", TypeConverters.toInt)
 
@@ -73,13 +91,38 @@ class RollingStatistics(KeyedTransformer):
         super().__init__(keys)
         self.set(self.hours, hours)
 
+    def _with_window(self, readings: DataFrame, column: str) -> DataFrame:
+        length = timedelta(hours=self.getOrDefault(self.hours))
+        return TrailingWindow(self.key_columns, length, whole_seconds=True, value=column).with_peers(readings)
+
+
+class RollingStatistics(_Rolling):
+    """The count, mean and sample standard deviation of the values in the window."""
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        hours, identity = self.getOrDefault(self.hours), ("row_id", *self.key_columns, "timestamp")
-        trailing = TrailingWindow(self.key_columns, timedelta(hours=hours), whole_seconds=True)
-        window = Moments.unpack("window")
-        return trailing.with_peers(usable(dataset).select(*identity, "value")).select(
-            *identity,
+        hours, window = self.getOrDefault(self.hours), Moments.unpack("window")
+        return self._as_output(
+            self._with_window(self._as_readings(dataset), "value"),
             window.count.alias(f"rolling_count_{hours}h"),
             window.mean.alias(f"rolling_mean_{hours}h"),
             window.std.alias(f"rolling_std_{hours}h"),
         )
+
+
+class RollingMeans(_Rolling):
+    """The window's mean of any numeric columns, skipping nulls. ``means`` maps each feature to its column."""
+
+    outputs = Param(Params._dummy(), "outputs", "the names of the features", TypeConverters.toListString)
+    inputs = Param(Params._dummy(), "inputs", "the column behind each feature", TypeConverters.toListString)
+
+    def __init__(self, keys: Sequence[str] = ("device_id",), hours: int = 1, means: Mapping[str, str] | None = None):
+        super().__init__(keys, hours)
+        self._set(outputs=list(means or ()), inputs=list((means or {}).values()))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        outputs, inputs = self.getOrDefault(self.outputs), self.getOrDefault(self.inputs)
+        rows, window = self._as_readings(dataset, *sorted(set(inputs) - {"value"})), Moments.unpack("window")
+        for feature, column in zip(outputs, inputs):
+            mean = F.when(window.count > 0, window.mean).alias(feature)
+            rows = self._with_window(materialize(rows), column).select(*rows.columns, mean)
+        return self._as_output(rows, *outputs)

@@ -3,23 +3,29 @@
 import json
 import pkgutil
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from importlib import resources
 from pathlib import Path
 
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sensorlens.functions.parsing import parse_time
+from sensorlens.operators.transformers import KeyedTransformer
 from sensorlens.schema import ddl
 from sensorlens.sources.landed import conform
 
 VIBRATION_FEATURES = "bearing_vibration"
 
+# The types of source that a spec can name, and how each is read unless the spec says otherwise.
+SOURCE_OPTIONS = {"csv": {"header": True, "escape": '"', "enforceSchema": False}, "json": {}, "orc": {}, "parquet": {}}
+
 
 class SpecViolation(ValueError):
-    """A transformer is not what its spec declares."""
+    """A transformer or a source is not what its spec declares."""
 
 
 @dataclass(frozen=True)
@@ -28,6 +34,9 @@ class FeatureSetSpec:
 
     ``transformer`` names a :class:`pyspark.ml.Transformer` class as ``module:Class``; it is built
     with ``parameters``. Loading it runs that module, so a spec deserves the trust given to code.
+
+    A spec with a ``source_path`` can read its own source. Times that are text there are in ISO form or in one
+    of ``time_formats``.
     """
 
     name: str
@@ -39,6 +48,14 @@ class FeatureSetSpec:
     features: Mapping[str, str]
     id_column: str = "row_id"
     parameters: Mapping[str, object] = field(default_factory=dict)
+    source_type: str = "parquet"
+    source_path: str | None = None
+    source_options: Mapping[str, object] = field(default_factory=dict)
+    time_formats: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if undeclared := [name for name in (self.id_column, self.time_column, *self.keys) if name not in self.source]:
+            raise SpecViolation(f"{self.name} uses {undeclared}, which are not among its source columns")
 
     @classmethod
     def load(cls, name_or_path: str) -> "FeatureSetSpec":
@@ -59,7 +76,23 @@ class FeatureSetSpec:
         kind = pkgutil.resolve_name(self.transformer)
         if not (isinstance(kind, type) and issubclass(kind, Transformer)):
             raise SpecViolation(f"{self.transformer} is not a pyspark.ml.Transformer")
-        return kind(**self.parameters)
+        transformer = kind(**self.parameters)
+        if isinstance(transformer, KeyedTransformer):
+            transformer.bind(list(self.keys), self.time_column, self.id_column)
+        return transformer
+
+    def open_source(self, spark: SparkSession) -> DataFrame:
+        """The rows at the spec's own path. Text that is not of its column's declared type becomes null."""
+        if self.source_type not in SOURCE_OPTIONS:
+            raise SpecViolation(f"the source type {self.source_type!r} is none of {list(SOURCE_OPTIONS)}")
+        if not self.source_path:
+            raise SpecViolation(f"{self.name} names no source_path")
+        options = SOURCE_OPTIONS[self.source_type] | dict(self.source_options)
+        rows = spark.read.load(self.source_path, self.source_type, **options)
+        texts = {name: self.source[name] for name, kind in rows.dtypes if kind == "string" and name in self.source}
+        typed = {name: F.col(name).try_cast(kind) for name, kind in texts.items()}
+        times = {name: parse_time(F.col(name), self.time_formats) for name in texts if texts[name] == "timestamp_ntz"}
+        return self.read(rows.withColumns(typed | times))
 
     def read(self, source: DataFrame) -> DataFrame:
         """The declared source columns of the rows that have a time."""

@@ -1,16 +1,18 @@
 """The offline feature store: feature sets by name and version, partitioned by date."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens.functions.times import SECOND, floor_time, time_literal
+from sensorlens.operators.membership import KeyFilter
 from sensorlens.operators.shards import salted_join
 from sensorlens.operators.transformers import IncrementalTransformer
 from sensorlens.session import materialize
+from sensorlens.sources.arrivals import arrivals_per_day, on_changed_days
 from sensorlens.specs import FeatureSetSpec
-from sensorlens.stores.table import Partitions, Table, dates_between
+from sensorlens.stores.table import Partitions, Table, dates_between, dates_of
 
 
 class FeatureStore:
@@ -20,6 +22,9 @@ class FeatureStore:
         self._spark = spark
         self._location = location
 
+    def has(self, name: str, version: int) -> bool:
+        return self._table(name, version).exists
+
     def read(self, name: str, version: int, start: date = date.min, end: date | None = None) -> DataFrame:
         """A feature set, or its dates from ``start`` up to but excluding ``end``."""
         dates = None if (start, end) == (date.min, None) else dates_between(start, end)
@@ -28,19 +33,19 @@ class FeatureStore:
     def read_with_changes(self, name: str, version: int) -> DataFrame:
         """A feature set with ``merge_action``: ``inserted`` or ``updated`` by a last refresh, else ``kept``."""
         table = self._table(name, version)
-        action = F.when(F.col("load_no") == table.properties().get("load_no"), F.col("merge_action")).otherwise("kept")
-        return table.read().withColumn("merge_action", action).drop("load_no")
+        action = F.col("merge_action")
+        refreshed = (F.col("load_no") == table.properties().get("load_no")) & action.isin("inserted", "updated")
+        return table.read().withColumn("merge_action", F.when(refreshed, action).otherwise("kept")).drop("load_no")
 
-    def processed_until(self, name: str, version: int) -> datetime | None:
-        """The time before which all arrivals are in the store; None if it was never fully built."""
-        mark = self._table(name, version).properties().get("processed_until")
-        return datetime.fromisoformat(mark) if mark else None
+    def processed(self, name: str, version: int) -> dict[str, int] | None:
+        """How many rows of each arrival day are in the store; None if it was never built from arrivals."""
+        return self._table(name, version).properties().get("arrivals")
 
     def materialize(self, spec: FeatureSetSpec, source: DataFrame, until: datetime | None = None) -> None:
         """Replace the feature set by that of the rows received before ``until``, by default all."""
-        until = until or _just_after_arrivals(source)
-        features = spec.compute(source.where(F.col("received_at") < time_literal(until)))
-        self._write(spec, features, F.lit("kept"), None, until)
+        landed = _received_before(source, until)
+        arrivals = arrivals_per_day(landed) if "received_at" in source.columns else None
+        self._write(spec, spec.compute(landed), F.lit("kept"), None, {"arrivals": arrivals})
 
     def backfill(self, spec: FeatureSetSpec, source: DataFrame, start: date, end: date) -> None:
         """Rebuild the dates from ``start`` up to but excluding ``end``. Other dates stay untouched."""
@@ -50,40 +55,43 @@ class FeatureStore:
             features = transformer.transform_from(known, time_literal(start))
         else:
             features = transformer.transform(known).where(time >= time_literal(start))
-        self._write(spec, spec.checked(features), F.lit("kept"), dates_between(start, end), None)
+        self._write(spec, spec.checked(features), F.lit("backfilled"), dates_between(start, end), {})
 
     def refresh(self, spec: FeatureSetSpec, source: DataFrame, until: datetime | None = None) -> None:
-        """Merge in the rows received since the last load and before ``until``, by default all.
+        """Merge in the rows received before ``until``, by default all, that the store does not have yet.
 
-        A new row changes its series from its own second onwards, and only that part is computed again.
-        All rows received before ``until`` must have landed.
+        They are sought by id on the arrival days that have grown, so neither their order nor their arrival
+        time can hide them. A new row changes its series from its own second onwards. Only that part is
+        computed again, and only the dates that it falls on are rewritten.
         """
-        if (since := self.processed_until(spec.name, spec.version)) is None:
+        if (known := self.processed(spec.name, spec.version)) is None:
             self.materialize(spec, source, until)
-        else:
-            self._merge(spec, source, since, until or _just_after_arrivals(source))
+            return
+        landed = _received_before(source, until)
+        if (arrivals := arrivals_per_day(landed)) != known:
+            self._merge(spec, spec.read(landed), spec.read(on_changed_days(landed, arrivals, known)), arrivals)
 
-    def _merge(self, spec: FeatureSetSpec, source: DataFrame, since: datetime, until: datetime) -> None:
-        transformer = spec.build_transformer()
+    def _merge(self, spec: FeatureSetSpec, landed: DataFrame, grown: DataFrame, arrivals: dict[str, int]) -> None:
+        transformer, table = spec.build_transformer(), self._table(spec.name, spec.version)
         if not isinstance(transformer, IncrementalTransformer):
             raise TypeError(f"{spec.transformer} cannot continue a series; materialize {spec.name} instead")
-        landed = source.where(F.col("received_at") < time_literal(until))
-        arrivals = spec.read(landed.where(F.col("received_at") >= time_literal(since)))
+        # A backfill may have stored a row without correcting the dates after its range.
+        merged = table.read(dates_of(grown, spec.time_column)).where("merge_action != 'backfilled'")
+        new = materialize(grown.join(merged, spec.id_column, "left_anti"))
 
         time, start, series = F.col(spec.time_column), F.col("changed_from"), F.struct(*spec.keys).alias("series")
-        changed = materialize(arrivals.groupBy(series).agg(floor_time(F.min(time), SECOND).alias("changed_from")))
-        if (earliest := changed.agg(F.min(start)).first()[0]) is None:
-            return
+        changed = materialize(new.groupBy(series).agg(floor_time(F.min(time), SECOND).alias("changed_from")))
 
         def with_start(rows: DataFrame, how: str) -> DataFrame:
             return salted_join(rows.select("*", series), changed, ["series"], spec.id_column, how).drop("series")
 
-        dates = dates_between(earliest.date())
-        stored = with_start(self._table(spec.name, spec.version).read(dates), "left")
-        kept = stored.where(start.isNull() | (time < start)).drop("changed_from")
-        recomputed = spec.checked(transformer.transform_from(with_start(spec.read(landed), "inner"), start))
-        marked = recomputed.join(arrivals.select(spec.id_column, F.lit(True).alias("is_new")), spec.id_column, "left")
-        self._write(spec, marked, F.when(F.col("is_new"), "inserted").otherwise("updated"), dates, until, kept)
+        histories = with_start(KeyFilter(new, list(spec.keys))(landed), "inner")
+        recomputed = spec.checked(transformer.transform_from(histories, start))
+        marks = new.select(spec.id_column, F.lit(True).alias("is_new"))
+        marked = materialize(recomputed.join(marks, spec.id_column, "left"))
+        dates, action = dates_of(marked, spec.time_column), F.when(F.col("is_new"), "inserted").otherwise("updated")
+        kept = with_start(table.read(dates), "left").where(start.isNull() | (time < start)).drop("changed_from")
+        self._write(spec, marked, action, dates, {"arrivals": arrivals}, kept)
 
     def _table(self, name: str, version: int, time_column: str | None = None) -> Table:
         return Table(self._spark, f"{self._location}/{name}/v{version}", partition_by=time_column)
@@ -94,16 +102,15 @@ class FeatureStore:
         features: DataFrame,
         action: Column,
         dates: Partitions | None,
-        until: datetime | None,
+        progress: dict,
         kept: DataFrame | None = None,
     ) -> None:
         table = self._table(spec.name, spec.version, spec.time_column)
         load_no = table.properties().get("load_no", 0) + 1
         rows = features.select(*spec.output, F.lit(load_no).alias("load_no"), action.alias("merge_action"))
-        progress = {"load_no": load_no} | ({"processed_until": until.isoformat()} if until else {})
-        table.replace(rows if kept is None else rows.unionByName(kept), partitions=dates, properties=progress)
+        rows = rows if kept is None else rows.unionByName(kept)
+        table.replace(rows, partitions=dates, properties=progress | {"load_no": load_no})
 
 
-def _just_after_arrivals(source: DataFrame) -> datetime:
-    last = source.agg(F.max("received_at")).first()[0]
-    return datetime.min if last is None else last + timedelta(microseconds=1)
+def _received_before(source: DataFrame, until: datetime | None) -> DataFrame:
+    return source if until is None else source.where(F.col("received_at") < time_literal(until))
