@@ -1,7 +1,9 @@
 """The model registry: numbered versions of named models, and which of them is in service."""
 
+import json
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from sensorlens.models.trees import TreeModel
 from sensorlens.schema import MODEL_VERSIONS, ddl
 from sensorlens.session import small_frame
+from sensorlens.sources.folders import Folder
 from sensorlens.stores.table import Table
 
 MAIN_MODEL = "bearing_risk"
@@ -29,6 +32,7 @@ class ModelRegistry:
         self._spark = spark
         self._inherited = inherited
         self._versions = Table(spark, f"{location}/versions")
+        self._drafts = Folder(spark, f"{location}/drafts")
         self.decisions = Table(spark, f"{location}/decisions")
 
     def catalog(self) -> dict[str, list[int]]:
@@ -64,6 +68,16 @@ class ModelRegistry:
     def version_of_run(self, name: str, run_id: str) -> int | None:
         return self._versions.properties().get(f"{name}/{run_id}")
 
+    def draft(self, run_id: str) -> TreeModel | None:
+        """The model that a run has fitted, whether or not it got as far as registering it."""
+        name = _draft_name(run_id)
+        return TreeModel.from_rows(json.loads(self._drafts.read_text(name))) if self._drafts.has(name) else None
+
+    def save_draft(self, run_id: str, model: TreeModel) -> None:
+        """Keep a run's first fit. A draft has no version, and nothing but that run ever reads it."""
+        if not self._drafts.has(_draft_name(run_id)):
+            self._drafts.create_text(_draft_name(run_id), json.dumps(model.nodes))
+
     def register(self, name: str, model: TreeModel, run_id: str) -> int:
         """Save a model as the next version in one step. A run that has registered gets its number again."""
         if (version := self.version_of_run(name, run_id)) is None:
@@ -86,6 +100,17 @@ class ModelRegistry:
             raise UnknownModel(f"no version of {model} is in service")
         return self.load(model, version)
 
+    def resolve_once(self, model: str, location: str) -> TreeModel:
+        """The version that ``model`` meant when the job at ``location`` first started, whatever was promoted since."""
+        folder = Folder(self._spark, location)
+        if not folder.has("model"):
+            first = self.resolve(model)
+            folder.create_text("model", f"{first.name}/{first.version}")
+        pinned = self.resolve(folder.read_text("model"))
+        if model not in (pinned.name, f"{pinned.name}/{pinned.version}"):
+            raise UnknownModel(f"{location} is served by {pinned.name}/{pinned.version}; {model} needs a new folder")
+        return pinned
+
     def record_decision(self, name: str, decision: DataFrame, serving_version: int | None, decision_id: str) -> None:
         """Keep a gate's decision and the version that is in service after it, both or neither."""
         self.decisions.append(decision, decision_id, properties={name: serving_version})
@@ -95,3 +120,7 @@ class ModelRegistry:
             return self._inherited
         own = self._versions.read(like=small_frame(self._spark, [], _ENTRY))
         return own if self._inherited is None else own.unionByName(self._inherited, allowMissingColumns=True)
+
+
+def _draft_name(run_id: str) -> str:
+    return f"{quote(run_id, safe='')}.json"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlens.functions.predicates import varies
 from sensorlens.operators.features import model_features, usable
+from sensorlens.operators.membership import KeyFilter
 from sensorlens.operators.ranking import numbered
 from sensorlens.operators.reports import with_all_groups
 from sensorlens.operators.shards import Shards, salted_join
@@ -21,17 +22,30 @@ TEST_PLACES = (4,)
 LIFE_STAGES = ("early", "mid", "late")
 
 
+class UnusableSplit(ValueError):
+    """The devices for training and for testing overlap, or leave nothing to train on."""
+
+
 def device_splits(
     devices: DataFrame, train_places: Sequence[int] = TRAIN_PLACES, test_places: Sequence[int] = TEST_PLACES
 ) -> DataFrame:
     """``device_id``, ``bearing_no`` and ``split`` of the devices that are ``train`` or ``test``."""
     if shared := set(train_places) & set(test_places):
-        raise ValueError(f"the places {sorted(shared)} cannot be both trained on and held out")
+        raise UnusableSplit(f"the places {sorted(shared)} cannot be both trained on and held out")
     place = F.col("bearing_no")
     split = F.when(place.isin(*train_places), "train").otherwise("test")
     return devices.where(place.isin(*train_places, *test_places)).select("device_id", place, split.alias("split"))
 
 
+def named_splits(train: DataFrame, test: DataFrame) -> DataFrame:
+    """``device_id`` and ``split`` of the devices that two one-column frames name. None may be in both."""
+    listed = train.toDF("device_id").withColumn("split", F.lit("train")).union(test.withColumn("split", F.lit("test")))
+    splits = materialize(listed.dropna().distinct())
+    if shared := splits.groupBy("device_id").count().where("count > 1").first():
+        raise UnusableSplit(f"{shared.device_id!r} cannot be both trained on and held out")
+    return splits
+
+
 def attach_labels(rows: DataFrame, labels: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per reading and label of its device and time; a reading without one counts as normal.
 
@@ -59,16 +73,18 @@ def mark_anomalies(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def training_rows(readings: DataFrame, labels: DataFrame, splits: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Model features with labels for the devices of :func:`device_splits`.
+    """Model features with labels for the devices of ``splits``, with the columns of that frame.
 
+    The readings and labels of other devices are dropped before anything is repeated or shuffled.
     With ``scope`` columns, such as a dataset's name, each scope has its own histories and labels.
     """
-    keys = [*scope, "device_id"]
+    keys, facts, wanted = [*scope, "device_id"], splits.drop("device_id").columns, KeyFilter(splits, ["device_id"])
+    readings, labels = wanted(readings), wanted(labels)
     if scope:
         present = usable(readings).select(*keys).distinct()
         splits = present.join(splits, "device_id")
     features = model_features(readings.select(*scope, *READING_ID, "value"), keys, groups=splits)
-    return attach_labels(features.select(*scope, *READING_ID, *FEATURES, "bearing_no", "split"), labels, scope)
+    return attach_labels(features.select(*scope, *READING_ID, *FEATURES, *facts), labels, scope)
 
 
 def split_balance(readings: DataFrame, labels: DataFrame, splits: DataFrame) -> DataFrame:

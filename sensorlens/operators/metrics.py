@@ -37,6 +37,28 @@ def recall_at_fraction(
     return named.withColumn("recall", share("caught", "anomalies"))
 
 
+def catches_by_device(labelled: DataFrame, splits: DataFrame, risk: Column) -> DataFrame:
+    """For each device of ``splits``, its rows, its anomalies and their span of time.
+
+    For a held-out device, ``caught`` counts its anomalies among the riskiest tenth of the whole hold-out.
+    """
+    is_test = F.col("split") == "test"
+    scored = materialize(labelled.where(is_test).select(*TIE_BREAK, "is_anomaly", risk.alias("risk")))
+    inspected = top_fraction(scored, "risk", TIE_BREAK, INSPECTED_FRACTION)
+    sizes = labelled.groupBy("device_id").agg(
+        F.count("*").alias("row_count"),
+        F.sum("is_anomaly").alias("anomalies"),
+        F.min("timestamp").alias("first_time"),
+        F.max("timestamp").alias("last_time"),
+    )
+    return (
+        splits.join(sizes, "device_id", "left")
+        .join(inspected.groupBy("device_id").agg(F.sum("is_anomaly").alias("caught")), "device_id", "left")
+        .fillna(0)
+        .withColumn("caught", F.when(is_test, F.col("caught")))
+    )
+
+
 def with_scores(labelled: DataFrame, scores: DataFrame) -> DataFrame:
     """Line up a separate table of one ``risk`` per ``row_id`` with labelled rows. Unscored rows rank last."""
     return salted_join(labelled, scores.select("row_id", "risk"), ["row_id"], "label_id", "left")

@@ -7,6 +7,7 @@ Unless a job compares versions, ``model`` is a name, which means its version in
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlens.functions.predicates import THRESHOLD
 from sensorlens.models import diagnostics, promotion
 from sensorlens.models.baselines import calibration_table
 from sensorlens.models.registry import MAIN_MODEL
@@ -16,12 +17,13 @@ from sensorlens.operators.bootstrap import recall_interval
 from sensorlens.operators.features import model_features
 from sensorlens.operators.labels import device_splits
 from sensorlens.operators.metrics import RECALL_FLOOR
+from sensorlens.plans.ingestion import published
 from sensorlens.schema import FEATURES, TIE_BREAK, ddl
 from sensorlens.session import materialize, small_frame
 from sensorlens.sources.landed import DataLocation
-from sensorlens.stores.run_log import RunEntry, new_run_id
-from sensorlens.stores.table import Table
-from sensorlens.workspace import Workspace
+from sensorlens.stores.report import Report
+from sensorlens.stores.run_log import RunEntry
+from sensorlens.workspace import Workspace, run_name
 
 _RESCORE_METRICS = {
     "test_rows": "bigint",
@@ -55,29 +57,53 @@ def evaluation_report(
 ) -> DataFrame:
     """Report the newest version's recall overall and per life stage, with its histograms and all versions."""
     work = Workspace(spark, data, out_dir)
-    return write_report(work, work.labelled("test"), model, report_dir or work.path(f"reports/{model}"))
+    newest = work.registry.versions(model)[-1]
+    return write_report(work, work.labelled("test"), model, newest, report_dir or work.path(f"reports/{model}"))
 
 
-def write_report(work: Workspace, holdout: DataFrame, model: str, report_dir: str) -> DataFrame:
-    """Replace the tables ``slices``, ``histogram`` and ``versions`` in a folder, and return the first."""
-    versions = work.registry.versions(model)
-    scored = _scored(holdout, work.registry.load(model, versions[-1]))
+def write_report(work: Workspace, holdout: DataFrame, model: str, version: int, report_dir: str) -> DataFrame:
+    """Replace a report's tables ``slices``, ``histogram`` and ``versions`` at once, and return the first."""
+    scored = _scored(holdout, work.registry.load(model, version))
     slices = metrics.recall_by_stage(scored).select(
-        "stage", F.lit(versions[-1]).alias("model_version"), "row_count", "anomalies", _recall(), "meets_floor"
+        "stage", F.lit(version).alias("model_version"), "row_count", "anomalies", _recall(), "meets_floor"
     )
-    listed = small_frame(work.spark, [(model, versions)], "model_name string, versions array<int>")
-    Table(work.spark, f"{report_dir}/versions").replace(listed)
-    Table(work.spark, f"{report_dir}/histogram").replace(metrics.class_histograms(scored))
-    return Table(work.spark, f"{report_dir}/slices").replace(slices).read()
+    listed = small_frame(work.spark, [(model, work.registry.versions(model))], "model_name string, versions array<int>")
+    report = Report(work.spark, report_dir)
+    report.replace(slices=slices, histogram=metrics.class_histograms(scored), versions=listed)
+    return report.read("slices")
+
+
+def backtest_dataset_versions(
+    spark: SparkSession,
+    data: DataLocation,
+    out_dir: str | None = None,
+    *,
+    dataset: str | None = None,
+    version: int | None = None,
+    model: str = MAIN_MODEL,
+) -> DataFrame:
+    """Publish, then measure a model on the held-out bearings of one dataset version, or of each."""
+    work, scope = Workspace(spark, data, out_dir), ["dataset_name", "dataset_version"]
+    scorer, versions = work.registry.resolve(model), published(work).entries(dataset, version).select(*scope).distinct()
+    holdout = work.labelled_datasets(dataset, version, "test")
+    scored = materialize(holdout.select(*scope, *TIE_BREAK, "is_anomaly", scorer.risk().alias("risk")))
+    flagged = scored.groupBy(*scope).agg(F.count_if(F.col("risk") >= THRESHOLD).alias("flagged_rows"))
+    measured = metrics.recall_at_fraction(scored, scope).join(flagged, scope)
+    counts = F.col("row_count").alias("test_rows"), F.col("anomalies").alias("test_anomaly_count")
+    return versions.join(measured, scope, "left").select(*scope, *counts, "flagged_rows", "caught", _recall()).fillna(0)
 
 
 def recall_by_version(
     spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, run_id: str | None = None
 ) -> DataFrame:
-    """Rescore the hold-out with every registered version, and log the results once per run."""
-    work, run_id = Workspace(spark, data, out_dir), run_id or new_run_id()
+    """Rescore the hold-out with every registered version, and log the results once per run.
+
+    Without a ``run_id``, it is the same run for as long as the input files and the versions are the same.
+    """
+    work = Workspace(spark, data, out_dir)
+    wanted = [(name, version) for name, versions in work.registry.catalog().items() for version in versions]
+    run_id = run_id or run_name("rescore", work.fingerprint("readings", "anomaly_labels", "devices"), wanted)
     if not work.run_log.has(run_id, "rescore"):
-        wanted = [(name, version) for name, versions in work.registry.catalog().items() for version in versions]
         recalls = promotion.recall_of_models(work.labelled("test"), work.registry.load_all(wanted))
         entries = [
             RunEntry({"model_name": name, "model_version": version}, dict(zip(_RESCORE_METRICS, values)))

@@ -3,15 +3,18 @@
 from sensorlens.plans.common_sql import (
     EVERY_VERSION,
     FEATURE_NAMES,
+    IS_USABLE,
     LABELLED,
     NEWEST,
     NEWEST_VERSION,
     SERVING,
     TIES,
     by_feature,
+    model_features_of,
     recalls,
     scored,
 )
+from sensorlens.plans.ingestion_sql import GATED, INGEST_LABELS_CSV
 from sensorlens.plans.labels_sql import IS_FLAGGED, STAGE
 from sensorlens.schema import FEATURES
 
@@ -166,3 +169,23 @@ SELECT device_id, sum(is_anomaly)::BIGINT AS anomalies, count(*) FILTER (in_top
 FROM (SELECT *, row_number() OVER (ORDER BY risk DESC, {TIES}) <= greatest(1, count(*) OVER () // 10) AS in_top
       FROM scored)
 GROUP BY ALL"""
+
+# Each delivery's devices get names of their own, which keeps the histories of the versions apart.
+BACKTEST_DATASET_VERSIONS = f"""
+WITH RECURSIVE {GATED},
+    lines AS MATERIALIZED (
+        SELECT row_number() OVER (ORDER BY delivery_id, line_no) AS row_id, delivery_id,
+               delivery_id || ' ' || device_id AS device_id, timestamp, value
+        FROM versions JOIN typed_readings USING (delivery_id) JOIN devices USING (device_id)
+        WHERE bearing_no = 4 AND {IS_USABLE}),
+    {model_features_of("lines")},
+    holdout AS (
+        SELECT featured.*, label_id, if(is_anomaly = 1, 1, 0) AS is_anomaly
+        FROM featured LEFT JOIN (
+            SELECT line_no AS label_id, delivery_id || ' ' || device_id AS device_id, timestamp, is_anomaly
+            FROM ({INGEST_LABELS_CSV})) USING (device_id, timestamp)),
+    {scored("scored", "holdout")}, {recalls("scored", "delivery_id")}
+SELECT dataset_name, dataset_version, coalesce(row_count, 0) AS test_rows, coalesce(anomalies, 0) AS test_anomaly_count,
+       (SELECT count(*) FROM scored WHERE delivery_id = versions.delivery_id AND risk >= 0.5) AS flagged_rows,
+       coalesce(caught, 0) AS caught, coalesce(recall, 0) AS recall_at_10pct
+FROM versions LEFT JOIN recalls USING (delivery_id)"""

@@ -40,15 +40,18 @@ def ingest_labels_csv(spark: SparkSession, data: DataLocation, out_dir: str | No
 
 
 def publish_datasets(spark: SparkSession, data: DataLocation, out_dir: str | None = None) -> DataFrame:
-    """Publish the deliveries that pass the contracts as numbered versions, and return the register."""
+    """Publish the deliveries that pass the contracts as numbered versions, and return the register.
+
+    The others are kept, each with the rule that it broke, in the workspace's table ``datasets/rejections``.
+    """
     return published(Workspace(spark, data, out_dir)).register()
 
 
 def read_pinned_dataset(
-    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, version: int = 1
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, dataset: str | None = None, version: int = 1
 ) -> DataFrame:
-    """Publish, then read one version of every dataset's readings exactly as it was stored."""
-    lines = published(Workspace(spark, data, out_dir)).read_all("readings", version)
+    """Publish, then read one version of the readings of one dataset, or of each, exactly as it was stored."""
+    lines = published(Workspace(spark, data, out_dir)).read(dataset, version, "readings")
     return lines.select("dataset_name", F.col("line_no").cast("int"), *READING_COLUMNS)
 
 

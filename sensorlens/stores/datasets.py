@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens.operators.contracts import gate_deliveries
@@ -15,6 +15,7 @@ from sensorlens.stores.table import Table
 
 _VERSION = {"dataset_name": "string", "dataset_version": "int"}
 _REGISTER = _VERSION | {"asset": "string", "delivery_id": "bigint", "row_count": "bigint", "location": "string"}
+_REJECTION = "delivery_id bigint, dataset_name string, received_at timestamp_ntz, failed_rule int, detail string"
 _LINE = _VERSION | {"delivery_id": "bigint", "line_no": "bigint"}
 ASSETS = {
     "readings": _LINE | {name: READINGS[name] for name in READING_COLUMNS},
@@ -29,20 +30,25 @@ class UnknownDataset(LookupError):
 class DatasetStore:
     """Every stored line carries its dataset's name and version, and the register says where it lies.
 
-    All versions that one run publishes share a folder per asset. A folder per version would mean
-    millions of tiny files, and dataset names are free text that makes for poor paths. The register is
-    written last, so readers never see the files of a run that stopped.
+    A run writes one folder for each asset and version number, sorted by name within. A folder per name
+    would mean millions of tiny files, and names are free text that makes for poor paths. The register is
+    written after the assets, so readers never see the files of a run that stopped.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = location
         self._register = Table(spark, f"{location}/register")
+        self._rejections = Table(spark, f"{location}/rejections")
 
     def register(self) -> DataFrame:
         """One row for each name, version and asset."""
         return self._register.read(like=small_frame(self._spark, [], ddl(_REGISTER)))
 
+    def rejections(self) -> DataFrame:
+        """One row for each delivery that was refused, with the first rule that it broke."""
+        return self._rejections.read(like=small_frame(self._spark, [], _REJECTION))
+
     def publish(self, deliveries: Deliveries) -> DataFrame:
         """Gate the deliveries, publish those that pass and are new, and return all verdicts."""
         verdicts = materialize(gate_deliveries(deliveries))
@@ -56,26 +62,32 @@ class DatasetStore:
             readings = self._write_asset("readings", typed_readings(deliveries.readings.lines), versions)
             labels = self._write_asset("labels", typed_labels(deliveries.labels.lines), versions)
             self._register.append(readings.union(labels))
-
-    def read(self, name: str, version: int, asset: str) -> DataFrame:
-        """One asset of one pinned version."""
-        pinned = (F.col("dataset_name") == name) & (F.col("dataset_version") == version)
-        entry = self.register().where(pinned)
-        if entry.isEmpty():
-            raise UnknownDataset(f"version {version} of the dataset {name!r} is not registered in {self._location}")
-        return self._lines(entry, asset).where(pinned)
-
-    def read_all(self, asset: str, version: int | None = None) -> DataFrame:
-        """One asset of every dataset: of all versions, or of the given one."""
-        pinned = F.lit(True) if version is None else F.col("dataset_version") == version
-        return self._lines(self.register().where(pinned), asset).where(pinned)
-
-    def _lines(self, entries: DataFrame, asset: str) -> DataFrame:
-        """The folders behind some register entries, of which each publishing run adds one."""
-        folders = [
-            row.location for row in entries.where(F.col("asset") == asset).select("location").distinct().collect()
-        ]
-        return self._spark.read.schema(ddl(ASSETS[asset])).parquet(*folders)
+        known = self.rejections()
+        refused = verdicts.where("NOT passed").join(known, "delivery_id", "left_anti").select(*known.columns)
+        if not refused.isEmpty():
+            self._rejections.append(refused)
+
+    def entries(self, name: str | None = None, version: int | None = None) -> DataFrame:
+        """The register's rows for a name, a version number, both or neither. What is asked for must be there.
+
+        Only a store without any dataset answers a bare version number with no rows.
+        """
+        found = self.register().where(_pinned(name, version))
+        if (name, version) != (None, None) and found.isEmpty() and not (name is None and self.register().isEmpty()):
+            which = "any version" if version is None else f"version {version}"
+            raise UnknownDataset(f"{self._location} does not hold {which} of {repr(name) if name else 'any dataset'}")
+        return found
+
+    def read(self, name: str | None, version: int | None, asset: str) -> DataFrame:
+        """One asset of a pinned version; None stands for all names or all versions."""
+        entries = self.entries(name, version).where(F.col("asset") == asset)
+        folders = [row.location for row in entries.select("location").distinct().collect()]
+        reader = self._spark.read.schema(ddl(ASSETS[asset])).option("recursiveFileLookup", "true")
+        return reader.parquet(*folders).where(_pinned(name, version))
+
+    def read_all(self, asset: str) -> DataFrame:
+        """One asset of every version of every dataset."""
+        return self.read(None, None, asset)
 
     def _next_versions(self, passing: DataFrame) -> DataFrame:
         published = self.register().where(F.col("asset") == "readings")
@@ -90,13 +102,21 @@ class DatasetStore:
     def _write_asset(self, asset: str, lines: DataFrame, versions: DataFrame) -> DataFrame:
         """Store the lines of the new versions, and return register entries counted from what was stored."""
         columns, location = ASSETS[asset], f"{self._location}/{asset}/{uuid.uuid4().hex}"
-        stamped = lines.join(versions, "delivery_id")
-        stamped.select(*(F.col(name).cast(kind) for name, kind in columns.items())).write.parquet(location)
+        typed = (F.col(name).cast(kind) for name, kind in columns.items())
+        stamped = lines.join(versions, "delivery_id").select(*typed, F.col("dataset_version").alias("version"))
+        ordered = stamped.hint("rebalance", "version").sortWithinPartitions("version", "dataset_name", "line_no")
+        ordered.write.parquet(location, partitionBy="version")
         return (
             self._spark.read.schema(ddl(columns))
             .parquet(location)
             .groupBy(*_VERSION, "delivery_id")
             .agg(F.count("*").alias("row_count"))
-            .withColumns({"asset": F.lit(asset), "location": F.lit(location)})
+            .withColumn("asset", F.lit(asset))
+            .withColumn("location", F.concat(F.lit(f"{location}/version="), "dataset_version"))
             .select(*_REGISTER)
         )
+
+
+def _pinned(name: str | None, version: int | None) -> Column:
+    has_name = F.lit(True) if name is None else F.col("dataset_name") == name
+    return has_name if version is None else has_name & (F.col("dataset_version") == version)

@@ -1,6 +1,5 @@
 """The log of the parameters and metrics of training and evaluation runs."""
 
-import uuid
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -24,10 +23,6 @@ class RunEntry(NamedTuple):
     metrics: Mapping[str, float]
 
 
-def new_run_id() -> str:
-    return uuid.uuid4().hex
-
-
 class RunLog:
     """A job logs all its entries for a run at once, and only once."""
 

@@ -1,24 +1,38 @@
 """A job's surroundings: the landed inputs, and the folder that holds everything jobs produce."""
 
+import hashlib
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlens.models.registry import ModelRegistry
 from sensorlens.operators.labels import device_splits, training_rows
-from sensorlens.session import scratch_folder
+from sensorlens.session import materialize, scratch_folder
+from sensorlens.sources.folders import Folder
 from sensorlens.sources.landed import DataLocation, Landed
 from sensorlens.stores.datasets import DatasetStore
 from sensorlens.stores.feature_store import FeatureStore
 from sensorlens.stores.run_log import RunLog
 from sensorlens.stores.table import Table
 
+log = logging.getLogger(__name__)
+
+
+def run_name(job: str, *settings: object) -> str:
+    """A name that is the same whenever a job is given the same settings."""
+    return f"{job}-{hashlib.sha256(repr(settings).encode()).hexdigest()[:12]}"
+
 
 class Workspace(Landed):
     """Jobs that are given the same ``out_dir`` share datasets, features, models and the run log."""
 
-    def __init__(self, spark: SparkSession, data: DataLocation, out_dir: str | None = None):
-        super().__init__(spark, data)
+    def __init__(
+        self, spark: SparkSession, data: DataLocation, out_dir: str | None = None, time_formats: Sequence[str] = ()
+    ):
+        super().__init__(spark, data, time_formats)
         self._out_dir = out_dir
 
     @cached_property
@@ -50,7 +64,35 @@ class Workspace(Landed):
 
     def labelled(self, split: str | None = None) -> DataFrame:
         """The labelled features of both splits or of one. Devices of no wanted split are not computed."""
+        return training_rows(self.readings, self.labels, self._splits(split))
+
+    def labelled_datasets(self, name: str | None, version: int | None, split: str | None = None) -> DataFrame:
+        """Like :meth:`labelled`, from published lines. Each version of a dataset has its own histories and labels."""
+        readings = self.datasets.read(name, version, "readings").withColumnRenamed("line_no", "row_id")
+        labels = self.datasets.read(name, version, "labels").withColumnRenamed("line_no", "label_id")
+        return training_rows(readings, labels, self._splits(split), scope=["dataset_name", "dataset_version"])
+
+    def _splits(self, split: str | None) -> DataFrame:
         splits = device_splits(self.devices)
-        return training_rows(
-            self.readings, self.labels, splits if split is None else splits.where(splits.split == split)
-        )
+        return splits if split is None else splits.where(splits.split == split)
+
+    def stored_splits(self) -> DataFrame:
+        """The labelled features, computed once and stored so that each split is read alone."""
+        return materialize(self.labelled(), partition_by="split")
+
+    @contextmanager
+    def run(self, job: str, run_id: str | None, *settings: object) -> Iterator[str]:
+        """The id under which a job does its work: ``run_id`` if that is given.
+
+        Otherwise runs with the same settings are numbered, and a number is used up only when the block ends
+        well. So repeating a command resumes the run that stopped, and starts a new one after one that finished.
+        """
+        if run_id:
+            yield run_id
+            return
+        name = run_name(job, self._data, *settings)
+        finished = Folder(self.spark, self.path(f"finished_runs/{name}"))
+        run_id = f"{name}-{len(finished.names()) + 1}"
+        log.info("this is run %s", run_id)
+        yield run_id
+        finished.create_text(run_id, "")

@@ -6,7 +6,7 @@ from sensorlens.operators.labels import device_splits, with_life_stage
 from sensorlens.plans.evaluation import evaluation_report, recall_by_device
 from sensorlens.plans.monitoring import score_readings
 from sensorlens.session import small_frame
-from sensorlens.stores.table import Table
+from sensorlens.stores.report import Report
 from tests.comparison import assert_same_rows
 from tests.rows import at, readings_of, stump, tuples
 
@@ -70,9 +70,7 @@ def test_scores_may_come_from_a_separate_table(spark, odd_data, tmp_path):
 def test_a_report_has_three_tables_and_a_rerun_replaces_them(spark, odd_data, empty_data, tmp_path):
     evaluation_report(spark, odd_data, report_dir=str(tmp_path))
     evaluation_report(spark, empty_data, report_dir=str(tmp_path))
-    slices, histogram, versions = (
-        Table(spark, str(tmp_path / name)).read() for name in ("slices", "histogram", "versions")
-    )
+    slices, histogram, versions = map(Report(spark, str(tmp_path)).read, ("slices", "histogram", "versions"))
     assert tuples(slices, "row_count") == [(0,)] * 4
     assert tuples(histogram, "row_count") == [(0,)] * 80
     assert tuples(versions) == [("bearing_risk", [3, 9, 10])]

@@ -14,6 +14,7 @@ from sensorlens.models.trees import Node, TreeModel
 from sensorlens.plans import evaluation, labels, labels_sql, release, training, training_sql
 from sensorlens.schema import FEATURES, TIE_BREAK
 from sensorlens.session import materialize
+from sensorlens.stores.datasets import UnknownDataset
 from sensorlens.workspace import Workspace
 from tests.comparison import run_sql
 from tests.odd_fleet import DEVICES, odd_tables, write_tables
@@ -74,6 +75,17 @@ def test_the_fit_does_not_depend_on_partitioning(spark, small_data):
     assert one == many and len(one.nodes) > QUICK.rounds
 
 
+def test_a_narrow_anomalous_band_is_learned_beside_a_wide_one(spark):
+    rows = graded(spark, 3000).withColumn(
+        "is_anomaly", F.expr("int(rms_value >= 2000 OR rms_value BETWEEN 300 AND 339)")
+    )
+    caught = {}
+    for bins in (24, BoostingParams.bins):
+        flagged = rows.where(fit_boosted_trees(BinnedRows.of(rows, bins), QUICK).risk() > 0.5).where("rms_value < 1000")
+        caught[bins] = tuple(flagged.agg(F.count_if(F.col("is_anomaly") == 1), F.count("*")).first())
+    assert caught[255][0] == 40 and caught[255][1] < 70 < caught[24][1]
+
+
 def test_held_out_rows_do_not_influence_the_fit(spark, odd_data, tmp_path):
     held_out, tables = {device for device, _, place in DEVICES if place == 4}, odd_tables()
     tables["anomaly_labels"] = [
@@ -123,6 +135,28 @@ def test_training_on_published_data_keeps_datasets_apart(spark, odd_data):
     assert tuples(trained, "datasets", *COUNTS) == [tuple(expected.values())] and all(expected.values())
 
 
+def test_with_enough_published_anomalies_the_model_keeps_up_with_the_plain_deviation(spark, large_data, tmp_path):
+    work = Workspace(spark, large_data, str(tmp_path))
+    trained = training.train_from_published_version(spark, large_data, work.out_dir, params=BoostingParams(20)).first()
+    baseline = recall(work.labelled_datasets(None, 1, "test").toArrow().to_pandas(), "deviation_from_baseline")
+    assert trained.train_anomalies >= 100 and trained.test_anomaly_count >= 30
+    assert trained.recall_at_10pct >= baseline - 0.25
+
+
+def test_training_on_one_named_dataset_logs_its_inputs_and_its_recall(spark, medium_data, tmp_path):
+    work = Workspace(spark, medium_data, str(tmp_path))
+    tested = evaluation.backtest_dataset_versions(spark, medium_data, work.out_dir)
+    name, version, *_ = tested.orderBy(F.desc("test_anomaly_count"), "dataset_name", "dataset_version").first()
+    pinned = {"dataset": name, "version": version}
+    trained = training.train_from_published_version(spark, medium_data, work.out_dir, **pinned, params=QUICK).first()
+    inputs = tuples(work.output("run_inputs").read(), "dataset_name", "dataset_version", "asset")
+    assert inputs == [(name, version, "labels"), (name, version, "readings")]
+    again = evaluation.backtest_dataset_versions(spark, medium_data, work.out_dir, **pinned, model=f"{MAIN_MODEL}/11")
+    assert tuples(again, "recall_at_10pct") == [(trained.recall_at_10pct,)]
+    with pytest.raises(UnknownDataset):
+        training.train_from_published_version(spark, medium_data, work.out_dir, dataset=name, version=999)
+
+
 @pytest.mark.parametrize("tables", ["medium_data", "odd_data"])
 def test_logistic_baseline_against_newtons_method(spark, request, tables):
     data = request.getfixturevalue(tables)
@@ -170,29 +204,35 @@ def test_only_a_passing_version_goes_into_service(spark, tmp_path):
 
 def test_a_stopped_retraining_resumes_without_registering_twice(spark, odd_data, tmp_path):
     work = Workspace(spark, odd_data, str(tmp_path))
-    for table, newest in (("models/versions", 10), ("runs", 11), ("models/decisions", 11)):
+    for table, newest in (("runs", 10), ("models/versions", 10), ("models/decisions", 11)):
         with stopped_while_writing(table):
-            training.retrain_and_promote(spark, odd_data, work.out_dir, run_id="nightly", params=QUICK)
+            training.retrain_and_promote(spark, odd_data, work.out_dir, params=QUICK)
         assert work.registry.versions(MAIN_MODEL)[-1] == newest
-    decision = training.retrain_and_promote(spark, odd_data, work.out_dir, run_id="nightly", params=QUICK)
+    decision = training.retrain_and_promote(spark, odd_data, work.out_dir, params=QUICK)
     assert tuples(decision, "new_version", "previous_version") == [(11, 10)]
     assert work.run_log.table.read().count() == 1
+    assert work.run_log.table.read().first().parameters["bins"] == "255"
+    assert training.retrain_and_promote(spark, odd_data, work.out_dir, params=QUICK).first().new_version == 12
 
 
 def test_rescoring_logs_a_run_once(spark, odd_data, tmp_path):
     for _ in range(2):
-        evaluation.recall_by_version(spark, odd_data, str(tmp_path), run_id="weekly")
-    assert Workspace(spark, odd_data, str(tmp_path)).run_log.table.read().count() == 4
+        evaluation.recall_by_version(spark, odd_data, str(tmp_path))
+    work = Workspace(spark, odd_data, str(tmp_path))
+    assert work.run_log.table.read().count() == 4
+    work.registry.register(MAIN_MODEL, stump(1.0), "newer")
+    assert evaluation.recall_by_version(spark, odd_data, str(tmp_path)).count() == 5
 
 
 def test_a_release_goes_on_where_it_stopped(spark, odd_data, tmp_path):
     work = Workspace(spark, odd_data, str(tmp_path))
     with stopped_while_writing("releases", nth=4):
-        release.full_model_release(spark, odd_data, work.out_dir, run_id="spring", params=QUICK)
-    finished = release.full_model_release(spark, odd_data, work.out_dir, run_id="spring", params=QUICK)
+        release.full_model_release(spark, odd_data, work.out_dir, params=QUICK)
+    work.registry.register(MAIN_MODEL, stump(1.0), "meanwhile")
+    finished = release.full_model_release(spark, odd_data, work.out_dir, params=QUICK)
     steps = {row.step: row for row in finished.collect()}
     assert list(steps) == ["validate", "publish", "features", "train", "gate", "report", "serve"]
-    assert work.registry.versions(MAIN_MODEL) == [3, 9, 10, 11]
+    assert work.registry.versions(MAIN_MODEL) == [3, 9, 10, 11, 12] and steps["report"].model_version == 11
     assert len(list(tmp_path.glob("features/*/*/commits/*.json"))) == 1
     serving = 11 if steps["gate"].outcome == "passed" else 3
     responses = work.output("responses", file_format="json").read()

@@ -12,6 +12,7 @@ from sensorlens.operators.features import model_features
 from sensorlens.operators.labels import attach_labels, device_splits
 from sensorlens.plans import features, monitoring, serving
 from sensorlens.sources.landed import Landed
+from sensorlens.workspace import Workspace
 from tests.settings import sql_settings
 
 
@@ -40,6 +41,14 @@ def test_a_small_register_filters_readings_before_their_shuffle(spark, tiny_shar
         assert "SortMergeJoin" not in plan_of(model_features(landed.readings, groups=device_splits(landed.devices)))
 
 
+def test_other_devices_are_dropped_at_the_scans_however_large_the_register(spark, small_data):
+    with sql_settings(spark, {"autoBroadcastJoinThreshold": -1, "maxMetadataStringLength": 1000}):
+        plan = plan_of(Workspace(spark, small_data).labelled("test"))
+    for table in ("readings", "anomaly_labels"):
+        above_scan = re.findall(r"Generate|Exchange|LeftSemi", plan[: plan.index(f"{table}.parquet")])
+        assert above_scan[-1] == "LeftSemi"
+
+
 def test_a_request_body_is_parsed_once_and_in_the_jvm(spark, small_data):
     plan = plan_of(serving.request_validation(spark, small_data))
     assert (plan.count("from_json"), plan.count("Python")) == (1, 0)

@@ -1,21 +1,26 @@
 import json
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.ml import Transformer
 from pyspark.sql import functions as F
 
 from sensorlens.functions.times import time_literal
 from sensorlens.plans import ingestion_sql, quality_sql
+from sensorlens.plans.common_sql import IS_USABLE
+from sensorlens.plans.features import features_as_of, materialize_feature_store, materialize_spec
 from sensorlens.plans.labels import labelled_features
+from sensorlens.plans.quality import quarantine_readings
 from sensorlens.sources.deliveries import Deliveries
-from sensorlens.sources.landed import Landed
-from sensorlens.specs import VIBRATION_FEATURES, FeatureSetSpec
+from sensorlens.sources.landed import Landed, MissingColumns
+from sensorlens.specs import VIBRATION_FEATURES, FeatureSetSpec, SpecViolation
 from sensorlens.stores.datasets import DatasetStore, UnknownDataset
 from sensorlens.stores.feature_store import FeatureStore
 from sensorlens.stores.merged import CurrentReadings, LabelHistory
+from sensorlens.stores.report import Report
 from sensorlens.stores.table import Table
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_fleet import HOUR, START
@@ -23,6 +28,11 @@ from tests.rows import DAY, at, labels_of, readings_of, tuples
 from tests.stopping import stopped_while_writing
 
 SPEC = FeatureSetSpec.load(VIBRATION_FEATURES)
+HEAT = {
+    "transformer": "sensorlens.operators.transformers:RollingMeans",
+    "parameters": {"means": {"heat": "temperature"}},
+    "features": {"heat": "double"},
+}
 
 
 class Doubled(Transformer):
@@ -35,7 +45,30 @@ def test_a_write_id_counts_once_even_from_another_process(spark, tmp_path):
         Table(spark, str(tmp_path)).append(spark.range(2), "first").append(spark.range(5, 6), "second")
     table = Table(spark, str(tmp_path))
     assert tuples(table.read()) == [(0,), (1,), (5,)]
-    assert tuples(table.read(before="second")) == [(0,), (1,)]
+
+
+def test_commit_files_do_not_grow_with_the_table(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for name in "abcdef":
+        table.append(spark.range(1), name, {name: 1})
+    assert len({path.stat().st_size for path in tmp_path.glob("commits/*.json")}) == 1
+    assert Table(spark, str(tmp_path)).properties() == dict.fromkeys("abcdef", 1)
+
+
+def test_a_stopped_report_leaves_the_one_before_whole(spark, tmp_path):
+    report = Report(spark, str(tmp_path))
+    report.replace(first=spark.range(1), second=spark.range(1))
+    with pytest.raises(Exception, match="stopped by the test"):
+        report.replace(first=spark.range(2), second=spark.range(2).where("raise_error('stopped by the test')"))
+    assert report.read("first").count() == report.read("second").count() == 1
+
+
+def test_quarantining_twice_leaves_each_reading_in_one_table_once(spark, odd_data, tmp_path):
+    for _ in range(2):
+        refused = quarantine_readings(spark, odd_data, str(tmp_path))
+    clean = Table(spark, str(tmp_path / "clean_readings")).read()
+    assert_same_rows(clean, run_sql(f"FROM readings WHERE {IS_USABLE}", odd_data))
+    assert clean.count() + refused.count() == Landed(spark, odd_data).readings.count()
 
 
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -87,6 +120,11 @@ def test_publishing_in_stopped_and_repeated_runs_changes_no_version(spark, odd_d
     assert store.read_all("readings").count() == sum(row[4] for row in whole if row[2] == "readings")
     with pytest.raises(UnknownDataset, match="never"):
         store.read("never", 1, "readings")
+    with pytest.raises(UnknownDataset, match="version 999"):
+        store.read(None, 999, "readings")
+    assert {Path(path).parent.name for path in store.read("often", 2, "readings").inputFiles()} == {"version=2"}
+    refused = f"SELECT delivery_id, failed_rule FROM ({ingestion_sql.GATE_VERDICTS}) WHERE NOT passed"
+    assert_same_rows(store.rejections().select("delivery_id", "failed_rule"), run_sql(refused, odd_data))
 
 
 def test_backfill_replaces_its_dates_and_touches_no_other(spark, tmp_path):
@@ -108,7 +146,7 @@ def test_refresh_corrects_what_a_late_reading_affects_and_can_be_resumed(spark,
     store.materialize(SPEC, readings, until=at(2 * DAY))
     with stopped_while_writing("v1"):
         store.refresh(SPEC, readings)
-    assert store.processed_until(SPEC.name, 1) == at(2 * DAY)
+    assert store.processed(SPEC.name, 1) == {"2024-01-01": 2, "2024-01-02": 2}
     assert tuples(store.read_with_changes(SPEC.name, 1), "merge_action") == [("kept",)] * 4
     for _ in range(2):
         store.refresh(SPEC, readings)
@@ -117,6 +155,74 @@ def test_refresh_corrects_what_a_late_reading_affects_and_can_be_resumed(spark,
     assert_same_rows(store.read(SPEC.name, 1), SPEC.compute(readings))
 
 
+def test_refresh_finds_rows_that_tie_with_or_lie_behind_the_last_arrival(spark, tmp_path):
+    store, readings = FeatureStore(spark, str(tmp_path)), readings_of(spark, ("A", 0, 1), ("A", DAY, 2), first_id=5)
+    store.refresh(SPEC, readings)
+    for row_id, arrival in ((9, DAY), (1, DAY), (2, 3)):
+        readings = readings.union(readings_of(spark, ("A", row_id, row_id, arrival), first_id=row_id))
+        if row_id == 2:
+            store.backfill(SPEC, readings, date(2024, 1, 1), date(2024, 1, 2))
+        store.refresh(SPEC, readings)
+        assert_same_rows(store.read(SPEC.name, 1), SPEC.compute(readings))
+
+
+def test_one_late_reading_rewrites_only_the_dates_that_it_affects(spark, tmp_path):
+    store, rows = FeatureStore(spark, str(tmp_path)), [*(("A", day * DAY, 1) for day in range(5)), ("B", 3 * DAY, 1)]
+    store.refresh(SPEC, readings_of(spark, *rows))
+    before = set(store.read(SPEC.name, 1).inputFiles())
+    store.refresh(SPEC, readings_of(spark, *rows, ("B", 5, 2, 9 * DAY)))
+    assert {Path(path).parent.name[-2:] for path in before - set(store.read(SPEC.name, 1).inputFiles())} == {"01", "04"}
+
+
+def test_a_lookup_reads_the_named_feature_set_and_writes_nothing(spark, small_data, tmp_path):
+    FeatureStore(spark, str(tmp_path / "features")).materialize(SPEC, Landed(spark, small_data).readings.limit(0))
+    assert features_as_of(spark, small_data, str(tmp_path)).dropna(subset="row_id").isEmpty()
+    with pytest.raises(FileNotFoundError, match="v2"):
+        features_as_of(spark, small_data, str(tmp_path), version=2)
+
+
+def test_a_spec_can_declare_an_extra_column_of_the_readings(spark, tmp_path):
+    warm = readings_of(spark, ("A", 0, 1), ("A", 60, 3)).withColumn("temperature", F.col("value") * 10)
+    warm.write.parquet(str(tmp_path / "readings.parquet"))
+    spec = asdict(SPEC) | HEAT | {"source": SPEC.source | {"temperature": "double"}}
+    (tmp_path / "spec.json").write_text(json.dumps(spec))
+    assert tuples(
+        materialize_feature_store(spark, str(tmp_path), spec=str(tmp_path / "spec.json")), "heat"
+    ) == [(10,), (20,)]
+
+
+def test_a_spec_with_its_own_source_key_and_time_column(spark, tmp_path):
+    (tmp_path / "own.csv").write_text("temperature,at,n,value,part\n10,01/01/2024 00:00,1,1, a\n,2024-01-01,2,1, a\n")
+    source = {"n": "bigint", "part": "string", "at": "timestamp_ntz", "value": "double", "temperature": "double"}
+    spec = replace(SPEC, **HEAT, source=source, keys={"part": "string"}, time_column="at", id_column="n")
+    spec = replace(spec, source_type="csv", source_path=str(tmp_path / "own.csv"), time_formats=["dd/MM/yyyy HH:mm"])
+    faults = {SpecViolation: {"source_type": "x"}, AnalysisException: {"source_path": f"{tmp_path}/absent"}}
+    for error, change in (faults | {MissingColumns: {"source": source | {"absent": "int"}}}).items():
+        with pytest.raises(error):
+            materialize_spec(spark, str(tmp_path / "out"), spec=replace(spec, **change))
+    assert not (tmp_path / "out").exists()
+    for _ in range(2):
+        assert tuples(materialize_spec(spark, str(tmp_path / "out"), spec=spec)) == [
+            (n, " a", at(0), 10) for n in (1, 2)
+        ]
+
+
+def test_merges_take_rows_in_any_order_exactly_once(spark, tmp_path):
+    current, history = CurrentReadings(spark, f"{tmp_path}/readings"), LabelHistory(spark, f"{tmp_path}/labels")
+    landed = readings_of(spark, ("A", 0, 1, 9), first_id=5)
+    for row_id, row in ((1, ("B", 0, 1, 9)), (7, ("C", 0, 1, 9)), (8, ("A", 0, 2, 3))):
+        current.catch_up(landed)
+        landed = landed.union(readings_of(spark, row, first_id=row_id))
+    assert tuples(current.catch_up(landed), "device_id", "row_id", "merged_rows") == [
+        ("A", 5, 2),
+        ("B", 1, 1),
+        ("C", 7, 1),
+    ]
+    history.merge(labels_of(spark, ("A", 0, 0, 10), ("A", 0, 0, 30)))
+    history.merge(labels_of(spark, ("A", 0, 1, 20), first_id=3))
+    assert tuples(history.table.read(), "revision", "label_id") == [(1, 1), (2, 3), (3, 2)]
+
+
 def test_a_users_own_spec_and_transformer(spark, tmp_path):
     path = tmp_path / "doubled.json"
     path.write_text(json.dumps(asdict(SPEC) | {"transformer": f"{__name__}:Doubled", "features": {"twice": "double"}}))
