@@ -38,7 +38,11 @@ class TreeModel:
         return cls(tuple(sorted(Node(*node) for node in nodes)), name, version)
 
     def risk(self, replacing: Mapping[str, Column] | None = None) -> Column:
-        """The probability of an anomaly, from the feature columns or what is ``replacing`` them.
+        """The probability of an anomaly, from the feature columns or what is ``replacing`` them."""
+        return 1 / (1 + F.exp(-self.margin(replacing)))
+
+    def margin(self, replacing: Mapping[str, Column] | None = None) -> Column:
+        """The sum of the leaves reached.
 
         The trees are applied to Arrow batches. Written as one SQL expression they outgrow the size
         of method that the JVM compiles, and run about ten times slower.
@@ -57,8 +61,7 @@ class TreeModel:
 
         inputs = [(replacing or {}).get(name, F.col(name)).cast("double") for name in names]
         # The mark keeps Spark from copying the call into every filter on the risk.
-        margin = F.arrow_udf(sum_of_leaves, "double").asNondeterministic()(*inputs)
-        return 1 / (1 + F.exp(-margin))
+        return F.arrow_udf(sum_of_leaves, "double").asNondeterministic()(*inputs)
 
 
 def _children_first(nodes: Sequence[Node]) -> list[list[tuple]]:

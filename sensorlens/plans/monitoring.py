@@ -7,13 +7,15 @@ Unless a job compares versions, ``model`` is a name, which means its version in
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlens.functions.predicates import THRESHOLD
 from sensorlens.models.diagnostics import risk_cutoffs
+from sensorlens.models.explanation import shapley_effects
 from sensorlens.models.registry import MAIN_MODEL
 from sensorlens.operators import alerts
 from sensorlens.operators.features import both_profiles, model_features
 from sensorlens.operators.metrics import INSPECTED_FRACTION
 from sensorlens.operators.ranking import top_fraction
-from sensorlens.schema import READING_ID, TIME_ORDER
+from sensorlens.schema import FEATURES, READING_ID, TIME_ORDER
 from sensorlens.session import materialize
 from sensorlens.sources.landed import DataLocation
 from sensorlens.workspace import Workspace
@@ -43,6 +45,19 @@ def top_risk_fraction(
     return queue.select(*scored.columns, (F.col("position") + 1).alias("queue_rank"))
 
 
+def explain_alerts(
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL
+) -> DataFrame:
+    """Tell why each flagged reading was flagged: how far each feature moved it from a reading of mean features."""
+    work = Workspace(spark, data, out_dir)
+    scorer = work.registry.resolve(model)
+    featured = model_features(work.readings.select(*READING_ID, "value"))
+    scored = materialize(featured.select(*READING_ID, *FEATURES, scorer.risk().alias("risk")))
+    typical = scored.agg(*(F.avg(name).alias(name) for name in FEATURES)).first().asDict()
+    effects = dict(zip(FEATURES, ("value_effect", "mean_effect", "std_effect", "deviation_effect")))
+    return shapley_effects(scored.where(F.col("risk") >= THRESHOLD), scorer, typical, effects).drop(*FEATURES)
+
+
 def alert_episodes(
     spark: SparkSession, data: DataLocation, out_dir: str | None = None, *, model: str = MAIN_MODEL
 ) -> DataFrame:

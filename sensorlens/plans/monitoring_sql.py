@@ -1,6 +1,7 @@
 """What the jobs of :mod:`sensorlens.plans.monitoring` return, as DuckDB SQL."""
 
 from sensorlens.plans.common_sql import EVERY_VERSION, JUDGED, MODEL_FEATURES, NEWEST, STORED, scored
+from sensorlens.schema import FEATURES
 
 _SCORED = f"RECURSIVE {MODEL_FEATURES}, {scored('scored', 'featured')}"
 
@@ -68,3 +69,24 @@ FROM scored m JOIN from_store s USING (row_id) WHERE (m.risk >= 0.5) <> (s.risk
 RISKS_BY_VERSION = f"""
 WITH RECURSIVE {MODEL_FEATURES}, {scored("scored", "featured", EVERY_VERSION)}
 SELECT model_version, list(risk) AS risks FROM scored GROUP BY ALL"""
+
+# Bit i of `known` says whether feature i has the reading's value. A set counts for a feature that it has, and
+# against one that it lacks, by the share of the orders in which that feature completes or follows it.
+_MIXED = ", ".join(
+    f"if(known & {1 << i} > 0, {name}, (SELECT avg({name}) FROM featured)) AS {name}" for i, name in enumerate(FEATURES)
+)
+_EFFECTS = ", ".join(
+    f"sum(if(known & {1 << i} > 0, shares[size], -shares[size + 1]) * margin) AS {name}_effect"
+    for i, name in enumerate(("value", "mean", "std", "deviation"))
+)
+
+EXPLAIN_ALERTS = f"""
+WITH {_SCORED},
+    mixed AS (
+        SELECT row_id, device_id, timestamp, known, {_MIXED} FROM scored, range(16) sets(known) WHERE risk >= 0.5),
+    {scored("worths", "mixed")}
+SELECT row_id, device_id, timestamp, max(risk) FILTER (known = 15) AS risk,
+       max(margin) FILTER (known = 0) AS base_margin, {_EFFECTS}
+FROM (SELECT *, ln(risk / (1 - risk)) AS margin, bit_count(known) AS size, [1 / 4, 1 / 12, 1 / 12, 1 / 4] AS shares
+      FROM worths)
+GROUP BY row_id, device_id, timestamp"""

@@ -80,3 +80,19 @@ WITH {LABELLED}, {_SERVED},
 SELECT q.request_date, feature, q.n AS requests, sum((q.share - p.share) * ln(q.share / p.share)) AS drift
 FROM shares q JOIN shares p USING (feature, bin)
 WHERE q.request_date IS NOT NULL AND p.request_date IS NULL GROUP BY ALL"""
+
+SERVED_VERDICT_OUTCOMES = f"""
+WITH RECURSIVE {USABLE}, {_SERVED}, {scored("scored", "served")},
+    last_labels AS (
+        SELECT device_id, timestamp, is_anomaly FROM anomaly_labels WHERE is_anomaly IN (0, 1)
+        QUALIFY row_number() OVER (PARTITION BY device_id, timestamp ORDER BY received_at DESC, label_id DESC) = 1)
+SELECT received_at::DATE AS served_date, count(*) AS answered, count(*) FILTER (risk >= 0.5) AS flagged,
+       count(*) FILTER (is_anomaly IS NULL) AS unlabelled,
+       count(*) FILTER (risk >= 0.5 AND is_anomaly = 1) AS true_positives,
+       count(*) FILTER (risk >= 0.5 AND is_anomaly = 0) AS false_positives,
+       count(*) FILTER (risk < 0.5 AND is_anomaly = 1) AS false_negatives,
+       count(*) FILTER (risk < 0.5 AND is_anomaly = 0) AS true_negatives,
+       true_positives / nullif(true_positives + false_positives, 0) AS precision_rate,
+       coalesce(true_positives / nullif(true_positives + false_negatives, 0), 0) AS recall_rate
+FROM scored LEFT JOIN last_labels USING (device_id, timestamp)
+JOIN (SELECT request_id, received_at FROM validated) USING (request_id) GROUP BY served_date"""
