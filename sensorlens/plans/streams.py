@@ -1,8 +1,8 @@
 """The streaming jobs.
 
 By default a job replays the landed tables in a few batches of arrivals and then ends, which backfills
-its output or shows what it would have said. With ``Pace(follow="1 minute")`` it instead watches the
-tables' locations for new files until it is stopped.
+its output or shows what it would have said. Run again, it takes up the rows that have landed since. With
+``Pace(follow="1 minute")`` it instead watches the tables' locations for new files until it is stopped.
 """
 
 from dataclasses import dataclass
@@ -24,14 +24,19 @@ from sensorlens.workspace import Workspace
 
 @dataclass(frozen=True)
 class Pace:
-    """Replay in this many ``batches``, or ``follow`` live sources with a batch at this interval."""
+    """Replay in this many ``batches``, or ``follow`` live sources with a batch at this interval.
+
+    A replay ends by closing its input, which releases the rows that a job holds back. Use ``keep_open`` if
+    the tables will grow and the job is to go on with them.
+    """
 
     batches: int = REPLAY_BATCHES
     follow: str | None = None
+    keep_open: bool = False
 
     def run(self, job: StreamJob, work: Workspace, *tables: str) -> DataFrame:
         if self.follow is None:
-            return replay(job, [work.table(name) for name in tables], self.batches)
+            return replay(job, [work.table(name) for name in tables], self.batches, close=not self.keep_open)
         streams = (Feed(work.spark, work.location(name), ddl(TABLES[name])).stream() for name in tables)
         job.start(*streams, processingTime=self.follow).awaitTermination()
         return job.result()
@@ -122,8 +127,8 @@ def stream_live_alerts(
 ) -> DataFrame:
     """Score readings as they arrive, and raise an alert when a device turns anomalous."""
     work = Workspace(spark, data, out_dir)
-    scorer = work.registry.resolve(model)
-    job = AlertStream(spark, work.path("streams/alerts"), scorer)
+    location = work.path("streams/alerts")
+    job = AlertStream(spark, location, work.registry.resolve_once(model, location))
     return pace.run(job, work, "readings")
 
 
@@ -132,6 +137,6 @@ def score_request_stream(
 ) -> DataFrame:
     """Serve scoring requests from a stream, answering each exactly once across restarts."""
     work = Workspace(spark, data, out_dir)
-    scorer = work.registry.resolve(model)
-    job = ScoringService(spark, work.path("streams/scoring"), work.readings, scorer)
+    location = work.path("streams/scoring")
+    job = ScoringService(spark, location, work.readings, work.registry.resolve_once(model, location))
     return pace.run(job, work, "endpoint_requests")

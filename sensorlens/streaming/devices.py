@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from sensorlens.functions.times import END_OF_TIME, HOUR, as_instant, floor_time, from_micros, seconds_between
 from sensorlens.operators.features import usable
+from sensorlens.operators.membership import KeyFilter
 from sensorlens.operators.rolling import WEIGHT, condense, weighted
 from sensorlens.operators.shards import salted_join
 from sensorlens.schema import READING_ID, TIME_ORDER
+from sensorlens.session import materialize
 from sensorlens.streaming.job import StatefulQueryJob, StreamJob, latest_arrival, refusal_reason
 
 
@@ -17,21 +19,31 @@ class LatestFeatures(StreamJob):
     """A lookup table of each device's features at its newest reading. Every usable reading counts.
 
     A device's newest time only moves forward, so readings an hour behind it are folded into one total.
+    A batch adds rows only for its own devices, to the state and to the output, where the row that counts
+    most readings is the current one. Every ``compact_every`` batches the superseded rows are cleared.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    needs_arrival_order = False
+
+    def __init__(self, spark: SparkSession, location: str, compact_every: int = 32):
         super().__init__(spark, location)
+        self.compact_every = compact_every
         self.output = self.table("output", tidy=True)
         self._recent = self.state("recent")
 
+    def result(self) -> DataFrame:
+        revisions = self.output.read()
+        current = F.max(F.struct(*revisions.columns[1:])).alias("current")
+        return revisions.groupBy("device_id").agg(current).select("device_id", "current.*")
+
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        if not self._recent.has(batch_no):
-            self._recent.replace(self._with_arrivals(batch), batch_no)
-        newest, in_window = F.max(F.struct(*TIME_ORDER, "value")), F.when(F.col("in_window"), F.col("value"))
+        arrivals = weighted(usable(batch).select(*READING_ID, "value"))
+        self._recent.append(_folded(arrivals), batch_no)
+        known = materialize(KeyFilter(arrivals, ["device_id"])(self._recent.read()))
+        newest, in_window = F.max(F.struct(*TIME_ORDER, "value")), F.when(~F.col("is_old"), F.col("value"))
         baseline = F.sum(F.col("value") * F.col(WEIGHT)) / F.sum(WEIGHT)
         changed = (
-            self._recent.read()
-            .where("changed")
+            _aged(known)
             .groupBy("device_id")
             .agg(
                 F.sum(WEIGHT).alias("reading_rows"),
@@ -43,18 +55,21 @@ class LatestFeatures(StreamJob):
                 (newest["value"] - baseline).alias("deviation_from_baseline"),
             )
         )
-        unchanged = self.output.read(like=changed).join(changed, "device_id", "left_anti")
-        self.output.replace(unchanged.unionByName(changed), batch_no)
-
-    def _with_arrivals(self, batch: DataFrame) -> DataFrame:
-        fresh = {"in_window": F.lit(True), "changed": F.lit(True)}
-        arrivals = weighted(usable(batch).select(*READING_ID, "value")).withColumns(fresh)
-        known = self._recent.read(like=arrivals).withColumn("changed", F.lit(False)).unionByName(arrivals)
-        devices = known.groupBy("device_id").agg(
-            F.max("timestamp").alias("newest"), F.bool_or("changed").alias("changed")
-        )
-        aged = salted_join(known.drop("changed"), devices, ["device_id"], "row_id")
-        return condense(aged, F.col("timestamp") <= F.col("newest") - HOUR, ["device_id", "changed"]).drop("newest")
+        self.output.append(changed, batch_no)
+        if (batch_no + 1) % self.compact_every == 0:
+            self._recent.replace(_folded(self._recent.read()))
+            self.output.replace(self.result())
+
+
+def _aged(readings: DataFrame) -> DataFrame:
+    """Add ``is_old``: whether a reading lies an hour or more behind its device's newest."""
+    newest = readings.groupBy("device_id").agg(F.max("timestamp").alias("newest"))
+    joined = salted_join(readings, newest, ["device_id"], "row_id")
+    return joined.withColumn("is_old", F.col("timestamp") <= F.col("newest") - HOUR)
+
+
+def _folded(readings: DataFrame) -> DataFrame:
+    return condense(_aged(readings), F.col("is_old")).select(*readings.columns)
 
 
 class HourlyVibration(StatefulQueryJob):

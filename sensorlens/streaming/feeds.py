@@ -9,16 +9,22 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlens.functions.times import END_OF_TIME, from_micros, time_literal
+from sensorlens.session import materialize
 from sensorlens.sources.arrivals import arrival_periods
 from sensorlens.sources.folders import Folder
-from sensorlens.streaming.job import StreamJob
+from sensorlens.streaming.job import StreamJob, latest_arrival
 
 REPLAY_BATCHES = 3
 
 
+class FeedError(ValueError):
+    """A feed cannot take some rows without a job losing them."""
+
+
 class Feed:
     """A folder of Parquet files, or of subfolders of them, with a declared schema."""
 
@@ -26,16 +32,35 @@ class Feed:
         self._spark = spark
         self._location = location
         self._schema = schema
+        self._folder = Folder(spark, location)
 
     def stream(self) -> DataFrame:
         return self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true").parquet(self._location)
 
     def land(self, name: str, rows: DataFrame) -> None:
         """Add a load whose files all appear at once, unless one of that name is there already."""
-        folder = Folder(self._spark, self._location)
-        if not folder.has(name):
-            with folder.drafting(name) as draft:
-                rows.write.parquet(draft)
+        if self._folder.has(name):
+            return
+        if self._folder.has("closed"):
+            raise FeedError(f"{self._location} is closed and takes no more rows; use a new folder for the job")
+        with self._folder.drafting(name) as draft:
+            rows.write.parquet(draft)
+
+    def land_next(self, rows: DataFrame) -> None:
+        self.land(f"load-{len(self._folder.names()) + 1}", rows)
+
+    def lacking(self, table: DataFrame, in_order: bool) -> DataFrame | None:
+        """The rows of a table, known by its first column, that have yet to land; None if all have.
+
+        With ``in_order``, a row that was received before the last one to land is an error.
+        """
+        if not self._folder.names():
+            return table
+        landed = self._spark.read.schema(self._schema).option("recursiveFileLookup", "true").parquet(self._location)
+        new = materialize(table.join(landed, table.columns[0], "left_anti"))
+        if in_order and (behind := new.where(F.col("received_at") < from_micros(latest_arrival(landed))).count()):
+            raise FeedError(f"{behind} new rows were received before others that {self._location} already has")
+        return None if new.isEmpty() else new
 
     def heartbeat(self, moment: datetime) -> None:
         self._land_time(f"heartbeat-{moment:%Y%m%d%H%M%S%f}", time_literal(moment))
@@ -47,18 +72,26 @@ class Feed:
         self.land(name, self._spark.range(0, 1, numPartitions=1).select(time.alias("received_at")))
 
 
-def replay(job: StreamJob, tables: Sequence[DataFrame], batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(job: StreamJob, tables: Sequence[DataFrame], batches: int = REPLAY_BATCHES, close: bool = True) -> DataFrame:
     """Run a job over landed tables as they arrived, to backfill or to try it, and return its result.
 
-    The job is stopped after each batch and resumes from its checkpoint for the next. Replaying
-    into the same folder again finishes an interrupted replay; it does not look for newer rows.
+    The job is stopped after each batch and resumes from its checkpoint for the next. Each call lands the
+    rows that the job's feeds lack, so it both finishes a stopped replay and takes up newer rows.
+
+    A job that holds rows back gives its last ones only if the feeds are closed, after which newer rows raise
+    :class:`FeedError`. With ``close=False`` those last rows wait, and the tables may go on growing.
     """
     feeds = [Feed(job.spark, f"{job.location}/feed-{number}", table.schema) for number, table in enumerate(tables)]
-    periods = arrival_periods(tables[0], batches)
-    for number, period in enumerate(periods, 1):
-        for feed, table in zip(feeds, tables):
-            feed.land(f"load-{number}", table.where(period))
-            if job.holds_rows_back and number == len(periods):
-                feed.close()
-        job.catch_up(*(feed.stream() for feed in feeds))
+    lacking = {feed: feed.lacking(table, job.needs_arrival_order) for feed, table in zip(feeds, tables)}
+    lacking = {feed: rows for feed, rows in lacking.items() if rows is not None}
+    periods = arrival_periods(next(iter(lacking.values())), batches) if lacking else []
+    for number, period in enumerate(periods):
+        if number:
+            job.catch_up(*(feed.stream() for feed in feeds))
+        for feed, rows in lacking.items():
+            feed.land_next(rows.where(period))
+    if close and job.holds_rows_back:
+        for feed in feeds:
+            feed.close()
+    job.catch_up(*(feed.stream() for feed in feeds))
     return job.result()

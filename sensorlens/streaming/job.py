@@ -1,7 +1,9 @@
 """What all streaming jobs share: a folder to resume from, and writes that happen once per batch."""
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,9 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlens.functions.predicates import unusable_reason
-from sensorlens.functions.times import END_OF_TIME, micros, time_literal
+from sensorlens.functions.times import END_OF_TIME, micros
 from sensorlens.session import scratch_scope
-from sensorlens.stores.table import Table, dates_between
+from sensorlens.stores.table import Table, dates_of
+
+# State lives on disk, and a batch uploads only what it changed. A session's own choice of these stands.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -24,6 +36,8 @@ class StreamJob(ABC):
     output_mode = "append"
     # Whether the last rows appear only once the input has been closed.
     holds_rows_back = False
+    # Whether the result is right only if batches come in the order of `received_at`.
+    needs_arrival_order = True
     output: Table
 
     def __init__(self, spark: SparkSession, location: str):
@@ -56,7 +70,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.location}/checkpoint")
             .foreachBatch(run_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _state_settings(self.spark):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all that has arrived, then stop."""
@@ -95,16 +110,29 @@ def refusal_reason(lateness: timedelta) -> Column:
 def not_yet_in(table: Table, rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """The rows whose ``keys`` the table lacks, null matching null.
 
-    Rows with equal keys must agree in ``time``, by which the table is partitioned. Only its newest
-    part is then read, yet no key is ever forgotten.
+    Rows with equal keys must agree in ``time``, by which the table is partitioned. Only the dates
+    of these rows are then read, yet no key is ever forgotten.
     """
-    earliest = rows.agg(F.min(time)).first()[0]
-    if earliest is None or not table.exists:
+    if not table.exists:
         return rows
-    known = table.read(dates_between(earliest.date())).where(F.col(time) >= time_literal(earliest))
+    known = table.read(dates_of(rows, time))
     return rows.join(known, [rows[key].eqNullSafe(known[key]) for key in keys], "left_anti")
 
 
 def latest_arrival(batch: DataFrame) -> int:
     """The time that a batch has reached, in microseconds."""
     return batch.agg(F.coalesce(micros(F.max("received_at")), F.lit(-END_OF_TIME))).first()[0]
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies its session's settings when it starts, so they need to hold only for that moment."""
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -1,84 +1,62 @@
 """Attaching labels to streamed readings, although they arrive days apart."""
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens.functions.predicates import is_usable
-from sensorlens.functions.times import END_OF_TIME, floor_time, from_micros, length_in_micros, nearest_date
+from sensorlens.functions.times import as_instant, micros
 from sensorlens.operators.labels import as_target
-from sensorlens.operators.shards import Shards
-from sensorlens.schema import READING_ID, READING_KEY
-from sensorlens.stores.table import dates_between
-from sensorlens.streaming.job import StreamJob, latest_arrival
+from sensorlens.schema import READING_KEY
+from sensorlens.streaming.job import StatefulQueryJob
 
 
-class LabelJoin(StreamJob):
+class LabelJoin(StatefulQueryJob):
     """Joins usable readings to the labels that arrive within ``patience`` of them, before or after.
 
-    A pair is written as soon as both are there. A reading is written as unlabelled, and so normal,
-    only once the label stream has moved on by more than the patience. Either stream may lag.
+    This is Spark's watermarked outer join of two streams. A pair is written as soon as both are there. A
+    reading is written as unlabelled, and so normal, once both streams have moved on by more than the patience.
+    After a restart, each has to bring a row or a heartbeat for that to show.
 
-    Days of both streams must be at hand. They are kept in a table by arrival date and not in a
-    stream-stream join, whose state lives in executor memory and cannot divide a repeated key.
+    The key holds the time as well as the device, so a busy device is spread over all tasks. Where even one
+    device and time repeat too often for a task, ``lanes`` divides the readings and copies each label as often.
     """
 
     holds_rows_back = True
 
-    def __init__(self, spark: SparkSession, location: str, patience: timedelta = timedelta(hours=48)):
+    def __init__(self, spark: SparkSession, location: str, patience: timedelta = timedelta(hours=48), lanes: int = 1):
         super().__init__(spark, location)
-        self.patience = patience
-        self.output = self.table("output")
-        self._recent = self.state("recent", partition_by="received_at")
+        self.patience, self.lanes = patience, lanes
 
     def prepare(self, readings: DataFrame, labels: DataFrame) -> DataFrame:
-        measured = readings.select(*READING_ID, "value", "received_at", F.lit(False).alias("is_label"))
-        return measured.unionByName(labels.withColumn("is_label", F.lit(True)), allowMissingColumns=True)
+        readings = readings.withColumns({"lane": F.pmod("row_id", F.lit(self.lanes)), "usable": is_usable()})
+        labels = labels.withColumn("lane", F.explode(F.lit(list(range(self.lanes)))))
+        measured = _clocked(readings, "reading", F.col("usable"), "row_id", *READING_KEY, "value", "usable")
+        judged = _clocked(labels, "label", F.lit(True), "label_id", "is_anomaly")
+        # Spark learns from the inequalities of a join when to forget a row. They are therefore kept simple, in
+        # whole seconds of the watermarked columns, and the exact test is written as an equality.
+        gap = F.abs(F.col("label_received") - F.col("reading_received"))
+        in_time = F.least(gap, F.lit(self.patience)) == gap
+        second, seconds = F.col("reading_clock").cast("bigint"), math.ceil(self.patience.total_seconds())
+        in_reach = F.col("label_clock").cast("bigint").between(second - seconds, second + seconds)
+        return measured.join(judged, (F.col("reading_key") == F.col("label_key")) & in_reach & in_time, "left")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        if self._recent.has(batch_no):
-            return
-        is_label, received, patience = F.col("is_label"), F.col("received_at"), length_in_micros(self.patience)
-        before = {"readings": -END_OF_TIME, "labels": -END_OF_TIME} | self._recent.properties()
-        clocks = {
-            "readings": max(before["readings"], latest_arrival(batch.where(~is_label))),
-            "labels": max(before["labels"], latest_arrival(batch.where(is_label))),
-        }
-        arrivals = batch.dropna(subset=list(READING_KEY)).where(is_label | is_usable())
-        known = self._recent.read(like=arrivals).withColumn("is_new", F.lit(False))
-        known = known.unionByName(arrivals.withColumn("is_new", F.lit(True)))
-        was_waiting = received >= from_micros(before["labels"] - patience)
-        still_waits = received >= from_micros(clocks["labels"] - patience)
-        readings = known.where(~is_label & (F.col("is_new") | was_waiting)).withColumn("still_waits", still_waits)
-        self.output.append(self._decided(readings, known.where(is_label)), batch_no)
+        target = as_target(F.col("is_anomaly")).alias("is_anomaly")
+        super().process(batch.where("usable").select("row_id", "label_id", *READING_KEY, "value", target), batch_no)
 
-        # No reading that waits, or is still to come, can match a label from before this.
-        needed_from = min(clocks["labels"] - patience, clocks["readings"]) - patience
-        kept = arrivals.where(F.when(is_label, received >= from_micros(needed_from)).otherwise(still_waits))
-        is_needed = dates_between(nearest_date(needed_from))
-        self._recent.replace(kept, batch_no, partitions=lambda day: not is_needed(day), properties=clocks)
 
-    def _decided(self, readings: DataFrame, labels: DataFrame) -> DataFrame:
-        """The pairs of which one side is new, and the readings whose wait ended without a label."""
-        shards = Shards.of(readings.drop("is_label", "label_id", "is_anomaly"), READING_KEY, ["row_id"])
-        keys, received = list(shards.shard_keys), F.col("received_at")
-        judgements = labels.select(
-            *READING_KEY, "label_id", "is_anomaly", received.alias("labelled_at"), F.col("is_new").alias("label_is_new")
-        )
-        labelled_at = F.col("labelled_at")
-        pairs = shards.frame.join(shards.spread(judgements), keys).where("is_new OR label_is_new")
-        pairs = pairs.where(received.between(labelled_at - self.patience, labelled_at + self.patience))
+def _clocked(rows: DataFrame, side: str, joinable: Column, row_id: str, *others: str) -> DataFrame:
+    """One side of the join with its key and its watermark.
 
-        # Labels less than the patience apart cover one unbroken period, so a key's copies shrink to a few rows.
-        covers = judgements.groupBy(*READING_KEY, floor_time(labelled_at, self.patience).alias("span")).agg(
-            (F.min(labelled_at) - self.patience).alias("covered_from"),
-            (F.max(labelled_at) + self.patience).alias("covered_to"),
-        )
-        same_key = [F.col(f"reading.{key}") == F.col(f"cover.{key}") for key in keys]
-        covered = [*same_key, received.between(F.col("covered_from"), F.col("covered_to"))]
-        ended = shards.frame.where("NOT still_waits").alias("reading")
-        unlabelled = ended.join(shards.spread(covers).alias("cover"), covered, "left_anti")
-        return pairs.unionByName(unlabelled, allowMissingColumns=True).select(
-            "row_id", "label_id", *READING_KEY, "value", as_target(F.col("is_anomaly")).alias("is_anomaly")
-        )
+    Heartbeats and other rows that can match nothing get a key of their own. With a null key Spark would
+    drop them before they had moved the watermark.
+    """
+    shared = F.concat("lane", F.lit(" "), micros(F.col("timestamp")), F.lit(" "), "device_id")
+    key = F.coalesce(F.when(joinable, shared), F.concat_ws(" ", F.lit(side), row_id))
+    added = {"key": key, "received": F.col("received_at"), "clock": as_instant(F.col("received_at"))}
+    keyed = rows.select(row_id, *others, *(column.alias(f"{side}_{name}") for name, column in added.items()))
+    # The delay lets the next batch bring more rows that arrived at the very same time.
+    return keyed.withWatermark(f"{side}_clock", "1 second")

@@ -38,6 +38,7 @@ class ContractMonitor(StatefulQueryJob):
     """The value and anomaly-rate contracts for each arrival day. State is one row per day."""
 
     output_mode = "complete"
+    needs_arrival_order = False
 
     def __init__(self, spark: SparkSession, location: str, rate_band: tuple[float, float] = RATE_BAND):
         super().__init__(spark, location)
@@ -61,26 +62,20 @@ class ContractMonitor(StatefulQueryJob):
 
 
 class DeliveryPublisher(StreamJob):
-    """Gates each delivery as it lands, publishes it if it passes and logs it in ``rejections`` if not."""
+    """Gates each delivery as it lands, and publishes it if it passes. The store keeps the rejections."""
 
     def __init__(self, spark: SparkSession, location: str, store: DatasetStore):
         super().__init__(spark, location)
         self.store = store
-        self.rejections = self.table("rejections")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        if not self.rejections.has(batch_no):
-            verdicts = self.store.publish(Deliveries.from_table(batch))
-            rejected = verdicts.where("NOT passed").select(
-                "delivery_id", "dataset_name", "received_at", "failed_rule", "detail"
-            )
-            self.rejections.append(rejected, batch_no)
+        self.store.publish(Deliveries.from_table(batch))
 
     def result(self) -> DataFrame:
         """Per dataset, its deliveries, its rejections and its current version."""
         published = self.store.register().where(F.col("asset") == "readings")
         return (
-            published.unionByName(self.rejections.read(), allowMissingColumns=True)
+            published.unionByName(self.store.rejections(), allowMissingColumns=True)
             .groupBy("dataset_name")
             .agg(
                 F.count("*").alias("delivered"),

@@ -1,79 +1,75 @@
 """Jobs that follow each device's readings in time order, although they arrive out of order.
 
-A reading is accepted up to ``lateness`` after its time. So once arrivals have reached time T, nothing
-can precede the readings before T - lateness any more, and they are released.
-
-State is kept in tables and not in Spark's per-key state store, which would give all of a busy
-device's readings to one task. Each batch runs the batch operators, which split such a device.
+Spark's watermark and state store hold the readings back until their order is final; see
+:mod:`sensorlens.streaming.reorder`. What they release is complete in itself, so each batch runs the same
+operators as the batch jobs, which divide a busy device among tasks.
 """
 
 from abc import abstractmethod
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens.functions.moments import Moments
 from sensorlens.functions.predicates import THRESHOLD
-from sensorlens.functions.times import END_OF_TIME, HOUR, from_micros, length_in_micros
+from sensorlens.functions.times import HOUR
 from sensorlens.models.trees import TreeModel
 from sensorlens.operators import running
-from sensorlens.operators.alerts import episode_openings, flagged, scored_readings
+from sensorlens.operators.alerts import episode_openings
 from sensorlens.operators.control_chart import SIGMAS
 from sensorlens.operators.features import model_features
-from sensorlens.operators.rolling import condense, weighted
+from sensorlens.operators.rolling import WEIGHT
 from sensorlens.operators.shards import Shards
-from sensorlens.schema import FEATURES, READING_ID, TIME_ORDER
+from sensorlens.schema import FEATURES, READING_ID, READINGS, TIME_ORDER
 from sensorlens.session import materialize
-from sensorlens.streaming.job import StreamJob, latest_arrival, refusal_reason
+from sensorlens.streaming.job import StreamJob, refusal_reason
+from sensorlens.streaming.reorder import CONTEXT, NEW, PAST, settled_readings
+
+_SETTLED = (NEW, CONTEXT, PAST)
 
 
 class OrderedReadingsJob(StreamJob):
-    """Holds readings back until their order is final. Refused readings go to ``set_aside``."""
+    """Writes the output for each ``step`` of time once it is final. Refused readings go to ``set_aside``.
+
+    A shorter step gives earlier output, and releases each reading more often as context.
+    """
 
     holds_rows_back = True
+    # How far before a reading the job needs the readings themselves, and not only their totals.
+    look_back = timedelta(0)
 
-    def __init__(self, spark: SparkSession, location: str, lateness: timedelta = HOUR):
+    def __init__(self, spark: SparkSession, location: str, lateness: timedelta = HOUR, step: timedelta = HOUR):
         super().__init__(spark, location)
-        self.lateness = lateness
+        self.lateness, self.step = lateness, step
         self.output = self.table("output")
         self.set_aside = self.table("set_aside")
-        self._held = self.state("held")
 
     @abstractmethod
-    def release(self, settled: DataFrame, is_new: Column, batch_no: int) -> DataFrame:
-        """The output for the ``settled`` readings that are new; the others were released before."""
+    def release(self, settled: DataFrame) -> DataFrame:
+        """The output for those of the ``settled`` rows whose ``role`` is ``NEW``."""
 
-    @abstractmethod
-    def retain(self, held: DataFrame, frontier: Column) -> DataFrame:
-        """What must be kept of the readings, now that those before ``frontier`` are released."""
+    def prepare(self, readings: DataFrame) -> DataFrame:
+        refused = readings.withColumn("role", refusal_reason(self.lateness)).dropna(subset=["row_id", "role"])
+        settled = settled_readings(readings, self.lateness, self.step, self.look_back)
+        return settled.unionByName(refused, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        if self._held.has(batch_no):
-            return
-        released_before = self._held.properties().get("released_before", -END_OF_TIME)
-        settled_before = max(released_before, latest_arrival(batch) - length_in_micros(self.lateness))
-        frontier, is_new = from_micros(settled_before), F.col("timestamp") >= from_micros(released_before)
-        # Only a feed that breaks its arrival order can bring a punctual reading behind the frontier.
-        reason = F.coalesce(refusal_reason(self.lateness), F.when(~is_new, "out_of_order"))
-        judged = batch.dropna(subset="row_id").withColumn("reason", reason)
-        self.set_aside.append(judged.where("reason IS NOT NULL"), batch_no)
-
-        accepted = weighted(judged.where("reason IS NULL").select(*READING_ID, "value"))
-        held = self._held.read(like=accepted).unionByName(accepted)
-        if not self.output.has(batch_no):
-            self.output.append(self.release(held.where(F.col("timestamp") < frontier), is_new, batch_no), batch_no)
-        self._held.replace(self.retain(held, frontier), batch_no, properties={"released_before": settled_before})
+        rows, is_settled = materialize(batch), F.col("role").isin(*_SETTLED)
+        roles = rows.agg(F.collect_set("role")).first()[0]
+        if set(roles) - set(_SETTLED) or not self.set_aside.exists:
+            self.set_aside.append(rows.where(~is_settled).select(*READINGS, F.col("role").alias("reason")), batch_no)
+        if (NEW in roles or not self.output.exists) and not self.output.has(batch_no):
+            self.output.append(self.release(rows.where(is_settled)), batch_no)
 
 
 class FeatureStream(OrderedReadingsJob):
-    """The model features of every accepted reading. State is the last hour and one total per device."""
+    """The model features of every accepted reading."""
 
-    def release(self, settled: DataFrame, is_new: Column, batch_no: int) -> DataFrame:
-        return model_features(settled).where(is_new).select(*READING_ID, *FEATURES)
+    look_back = HOUR
 
-    def retain(self, held: DataFrame, frontier: Column) -> DataFrame:
-        return condense(held, F.col("timestamp") < frontier - HOUR)
+    def release(self, settled: DataFrame) -> DataFrame:
+        return _with_features(settled).where(F.col("role") == NEW).select(*READING_ID, *FEATURES)
 
 
 class AlertStream(OrderedReadingsJob):
@@ -85,19 +81,19 @@ class AlertStream(OrderedReadingsJob):
         location: str,
         model: TreeModel,
         lateness: timedelta = HOUR,
+        step: timedelta = HOUR,
         threshold: float = THRESHOLD,
         max_gap: timedelta = HOUR,
     ):
-        super().__init__(spark, location, lateness)
+        super().__init__(spark, location, lateness, step)
         self._model, self._threshold, self._max_gap = model, threshold, max_gap
+        # A new reading's predecessor is scored again, and needs its own hour of history for that.
+        self.look_back = max_gap + HOUR
 
-    def release(self, settled: DataFrame, is_new: Column, batch_no: int) -> DataFrame:
-        suspects = materialize(flagged(scored_readings(settled, self._model, self._threshold)))
-        return episode_openings(suspects, self._max_gap).where(is_new).select(*READING_ID, "risk")
-
-    def retain(self, held: DataFrame, frontier: Column) -> DataFrame:
-        """A new reading's predecessor is scored again, and needs its own hour of history for that."""
-        return condense(held, F.col("timestamp") < frontier - (self._max_gap + HOUR))
+    def release(self, settled: DataFrame) -> DataFrame:
+        scored = _with_features(settled).select(*READING_ID, "role", "seen_rows", self._model.risk().alias("risk"))
+        suspects = materialize(scored.where(F.col("risk") >= self._threshold))
+        return episode_openings(suspects, self._max_gap).where(F.col("role") == NEW).select(*READING_ID, "risk")
 
 
 class ControlChartStream(OrderedReadingsJob):
@@ -108,18 +104,19 @@ class ControlChartStream(OrderedReadingsJob):
         spark: SparkSession,
         location: str,
         lateness: timedelta = HOUR,
+        step: timedelta = HOUR,
         sigmas: float = SIGMAS,
         min_history: int = 30,
     ):
-        super().__init__(spark, location, lateness)
+        super().__init__(spark, location, lateness, step)
         self._sigmas, self._min_history = sigmas, min_history
-        self._levels = self.state("levels")
 
-    def release(self, settled: DataFrame, is_new: Column, batch_no: int) -> DataFrame:
-        value = F.col("value")
-        earlier = self._add_to_levels(settled, batch_no)
+    def release(self, settled: DataFrame) -> DataFrame:
+        value, role = F.col("value"), F.col("role")
+        level = Moments(F.col(WEIGHT), value, F.col("variance")).pack()
+        earlier = settled.where(role == PAST).select("device_id", level.alias("past"), "low", "high")
         within_batch = running.before(
-            Shards.of(settled, ["device_id"], TIME_ORDER),
+            Shards.of(settled.where(role == NEW).select(*READING_ID, "value"), ["device_id"], TIME_ORDER),
             recent=running.moments(value),
             recent_low=running.least(value),
             recent_high=running.greatest(value),
@@ -133,22 +130,6 @@ class ControlChartStream(OrderedReadingsJob):
         if_outlying = F.explode(F.when(F.abs("z_score") > self._sigmas, F.array("z_score")))
         return scored.select(*READING_ID, "value", if_outlying.alias("z_score"))
 
-    def retain(self, held: DataFrame, frontier: Column) -> DataFrame:
-        return held.where(F.col("timestamp") >= frontier)
 
-    def _add_to_levels(self, settled: DataFrame, batch_no: int) -> DataFrame:
-        """Fold the readings into each device's summary, and return the summaries from before."""
-        recent = settled.groupBy("device_id").agg(
-            Moments.of(F.col("value")).pack().alias("recent"),
-            F.min("value").alias("recent_low"),
-            F.max("value").alias("recent_high"),
-        )
-        earlier = self._levels.read(like=recent.toDF("device_id", "past", "low", "high"), before=batch_no)
-        merged = earlier.join(recent, "device_id", "full").select(
-            "device_id",
-            Moments.unpack("past").merge(Moments.unpack("recent")).pack().alias("past"),
-            F.least("low", "recent_low").alias("low"),
-            F.greatest("high", "recent_high").alias("high"),
-        )
-        self._levels.replace(merged, batch_no)
-        return earlier
+def _with_features(settled: DataFrame) -> DataFrame:
+    return model_features(settled.select(*READING_ID, "value", WEIGHT, "role"))

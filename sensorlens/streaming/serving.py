@@ -9,6 +9,7 @@ from sensorlens.functions.predicates import THRESHOLD
 from sensorlens.functions.times import HOUR, floor_time
 from sensorlens.models.trees import TreeModel
 from sensorlens.operators.features import usable
+from sensorlens.operators.membership import KeyFilter
 from sensorlens.operators.requests import accepted, respond, validate_requests
 from sensorlens.operators.rolling import condense, weighted
 from sensorlens.schema import READING_ID
@@ -23,6 +24,8 @@ class RequestJob(StreamJob):
     A watermark would drop late requests, so the ids that were handled are kept in a ledger instead.
     """
 
+    needs_arrival_order = False
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self._ledger = self.table("ledger", partition_by="received_at")
@@ -43,8 +46,9 @@ class RequestJob(StreamJob):
 class ScoringService(RequestJob):
     """Answers requests as JSON records, against a history that is fixed when the job first starts.
 
-    The history is stored by date, with one total per device and day beside it. A batch reads the
-    readings only of the days that its requests' windows touch, and the totals for all others.
+    The history is stored by date and sorted by device, with each device's totals per hour and per day
+    beside it. A batch takes single readings only from the hours that its requests' windows touch, and
+    totals for the rest of those devices' lives. Other devices are dropped as they are read.
     """
 
     def __init__(
@@ -53,19 +57,30 @@ class ScoringService(RequestJob):
         super().__init__(spark, location)
         self._model, self._threshold = model, threshold
         self.output = self.table("responses", file_format="json")
-        readings = weighted(usable(history).select(*READING_ID, "value"))
-        self._history = self.table("history", partition_by="timestamp").replace(readings, "start")
-        by_day = self._history.read().withColumn("day", F.col("timestamp").cast("date").cast("string"))
-        totals = condense(by_day, F.lit(True), ["device_id", "day"])
-        self._day_totals = self.table("day_totals").replace(totals, "start")
+        self._readings = self.table("history", partition_by="timestamp", sort_by=["device_id", "timestamp"])
+        self._hour_totals = self.table("hour_totals", partition_by="timestamp", sort_by=["device_id"])
+        self._day_totals = self.table("day_totals", sort_by=["device_id"])
+        self._readings.replace(weighted(usable(history).select(*READING_ID, "value")), "start")
+        by_hour = self._readings.read().withColumn("hour", floor_time(F.col("timestamp"), HOUR))
+        self._hour_totals.replace(condense(by_hour, F.lit(True), ["device_id", "hour"]), "start")
+        by_day = self._hour_totals.read().withColumn("day", F.col("hour").cast("date").cast("string")).drop("hour")
+        self._day_totals.replace(condense(by_day, F.lit(True), ["device_id", "day"]), "start")
 
     def handle(self, requests: DataFrame, batch_no: int) -> None:
-        time = F.col("timestamp")
-        days = dates_of(accepted(requests).select(F.explode(F.array(time - HOUR, time)).alias("moment")), "moment")
-        other_days = self._day_totals.read().where(~F.col("day").isin(sorted(days))).drop("day")
-        history = self._history.read(days).unionByName(other_days)
+        history = materialize(self.history_for(accepted(requests)))
         self.output.append(respond(requests, history, self._model, self._threshold), batch_no)
 
+    def history_for(self, requests: DataFrame) -> DataFrame:
+        """As little of the history as gives these requests the features that all of it would."""
+        hour, keys = floor_time(F.col("timestamp"), HOUR), ["device_id", "hour"]
+        both_hours = F.explode(F.array(hour - HOUR, hour)).alias("hour")
+        touched = materialize(requests.select("device_id", both_hours).distinct())
+        days, of_devices = dates_of(touched, "hour"), KeyFilter(touched, ["device_id"])
+        readings = of_devices(self._readings.read(days)).withColumn("hour", hour).join(touched, keys, "left_semi")
+        other_hours = of_devices(self._hour_totals.read(days)).join(touched, keys, "left_anti")
+        other_days = of_devices(self._day_totals.read()).where(~F.col("day").isin(sorted(days)))
+        return readings.unionByName(other_hours).drop("hour").unionByName(other_days.drop("day"))
+
 
 class RequestOutcomes(RequestJob):
     """The requests of each arrival hour by their error, or ``valid``."""

@@ -1,31 +1,40 @@
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from sensorlens.plans import streams, streams_sql
+from sensorlens.models.registry import MAIN_MODEL, UnknownModel
+from sensorlens.operators.features import model_features
+from sensorlens.plans import ingestion_sql, streams, streams_sql
 from sensorlens.plans.streams import Pace
 from sensorlens.schema import LABELS, READINGS, REQUESTS, ddl
 from sensorlens.session import small_frame
-from sensorlens.streaming.devices import HourlyVibration, SilentDevices
-from sensorlens.streaming.feeds import Feed
+from sensorlens.sources.landed import TABLES
+from sensorlens.stores.table import Table
+from sensorlens.streaming.devices import HourlyVibration, LatestFeatures, SilentDevices
+from sensorlens.streaming.feeds import Feed, FeedError, replay
 from sensorlens.streaming.label_join import LabelJoin
+from sensorlens.streaming.landing import CleanReadings
 from sensorlens.streaming.ordered import AlertStream, FeatureStream
 from sensorlens.streaming.serving import ScoringService
+from sensorlens.workspace import Workspace
 from tests.comparison import assert_same_rows, run_sql
+from tests.odd_fleet import odd_tables, write_tables
 from tests.rows import DAY, at, labels_of, readings_of, stump, tuples
-from tests.stopping import stopped_while_writing
 
 # The table that each job writes last in a batch, when all its other writes are already committed.
 LAST_WRITES = {
-    "stream_features": "state/held",
-    "stream_live_alerts": "state/held",
-    "stream_control_chart": "state/held",
+    "stream_features": "output",
+    "stream_live_alerts": "output",
+    "stream_control_chart": "output",
     "stream_latest_features": "output",
     "stream_hourly_vibration": "output",
     "stream_silent_devices": "output",
     "stream_drop_resends": "output",
-    "stream_label_join": "state/recent",
+    "stream_label_join": "output",
     "stream_contract_monitor": "output",
     "stream_publish_deliveries": "rejections",
     "stream_request_errors": "ledger",
@@ -38,13 +47,131 @@ def feed(spark, tmp_path) -> Feed:
     return Feed(spark, str(tmp_path / "readings"), ddl(READINGS))
 
 
+def earlier_tables(name: str) -> dict:
+    """The odd tables when only two thirds of what the job streams had arrived, even if that splits a tie."""
+    tables = odd_tables()
+    for table in ("endpoint_requests",) if "request" in name else ("readings", "anomaly_labels", "deliveries"):
+        received = list(TABLES[table]).index("received_at")
+        tables[table] = sorted(tables[table], key=lambda row: (row[received], row[0]))[: len(tables[table]) * 2 // 3]
+    return tables
+
+
+@pytest.fixture(scope="module")
+def resumed(request, spark, odd_data, tmp_path_factory):
+    """Each selected job is stopped inside a batch; then its source grows, a model is promoted, and it resumes."""
+    write_files, writes = Table._write_files, Counter()
+
+    def write_then_stop(table: Table, rows):
+        folders = write_files(table, rows)
+        writes[table.location] += 1
+        is_last = any(
+            f"/{name}" in table.location and table.location.endswith(own) for name, own in LAST_WRITES.items()
+        )
+        if is_last and writes[table.location] == 2:
+            raise RuntimeError("stopped by the test")
+        return folders
+
+    def run(name: str, folder):
+        job, work = getattr(streams, name), Workspace(spark, odd_data, str(folder / "out"))
+        with pytest.raises(Exception, match="stopped by the test"):
+            job(spark, write_tables(folder, earlier_tables(name)), work.out_dir, pace=Pace(batches=4, keep_open=True))
+        work.registry.record_decision(MAIN_MODEL, spark.range(1), 10, "promotion")
+        return work, job(spark, odd_data, work.out_dir, pace=Pace(batches=2)).toArrow()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "resumed" in item.fixturenames]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(Table, "_write_files", write_then_stop)
+        return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in selected}
+
+
 @pytest.mark.parametrize("name", LAST_WRITES)
-def test_a_job_stopped_inside_a_batch_loses_and_repeats_nothing(spark, odd_data, tmp_path, name):
-    job = getattr(streams, name)
-    with stopped_while_writing(LAST_WRITES[name], nth=2):
-        job(spark, odd_data, str(tmp_path), pace=Pace(batches=4))
-    resumed = job(spark, odd_data, str(tmp_path), pace=Pace(batches=4))
-    assert_same_rows(resumed, run_sql(getattr(streams_sql, name.upper()), odd_data))
+def test_stopping_growing_and_resuming_equals_one_clean_run(resumed, odd_data, name):
+    work, result = resumed[name].result()
+    assert_same_rows(result, run_sql(getattr(streams_sql, name.upper()), odd_data))
+    if name == "stream_publish_deliveries":
+        refused = f"SELECT delivery_id, failed_rule FROM ({ingestion_sql.GATE_VERDICTS}) WHERE NOT passed"
+        assert_same_rows(work.datasets.rejections().select("delivery_id", "failed_rule"), run_sql(refused, odd_data))
+
+
+def test_a_rerun_takes_up_new_rows_and_refuses_those_behind_the_feed(spark, tmp_path):
+    job, rows = CleanReadings(spark, str(tmp_path)), [("A", 0, 1), ("A", 10, 1), ("B", 10, 1), ("A", 0, 2, 2 * DAY)]
+    rows += [("A", 2 * DAY, -1), ("behind", 5, 1)]
+    assert replay(job, [readings_of(spark, *rows[:2])], 1).count() == 2
+    for _ in range(2):
+        assert tuples(replay(job, [readings_of(spark, *rows[:5])], 1), "row_id") == [(1,), (2,), (3,)]
+        assert tuples(job.set_aside.read(), "row_id", "reason") == [(4, "late"), (5, "negative_value")]
+    with pytest.raises(FeedError, match="received before"):
+        replay(job, [readings_of(spark, *rows)])
+
+
+def test_a_closed_feed_refuses_new_rows(spark, tmp_path):
+    job = HourlyVibration(spark, str(tmp_path))
+    for _ in range(2):
+        assert replay(job, [readings_of(spark, ("A", 0, 1))]).count() == 1
+    with pytest.raises(FeedError, match="closed"):
+        replay(job, [readings_of(spark, ("A", 0, 1), ("A", 5, 1))])
+
+
+def test_a_job_cannot_be_resumed_with_another_pinned_model(spark, odd_data, tmp_path):
+    registry = Workspace(spark, odd_data, str(tmp_path)).registry
+    assert registry.resolve_once(MAIN_MODEL, str(tmp_path)).version == 3
+    with pytest.raises(UnknownModel, match="new folder"):
+        registry.resolve_once(f"{MAIN_MODEL}/10", str(tmp_path))
+
+
+def state_updates(job, *feeds: Feed) -> int:
+    """Process what has landed, and count the rows that this wrote to Spark's state store."""
+    query = job.start(*(feed.stream() for feed in feeds), availableNow=True)
+    query.awaitTermination()
+    return sum(state.numRowsUpdated for progress in query.recentProgress for state in progress.stateOperators)
+
+
+def test_a_batch_touches_only_its_own_state_and_a_busy_device_is_split(spark, feed, tmp_path):
+    job = FeatureStream(spark, str(tmp_path))
+    fleet = readings_of(spark, ("busy", 0, 1)).withColumn("row_id", F.explode(F.sequence(F.lit(1), F.lit(60_000))))
+    fleet = fleet.withColumn("device_id", F.expr("if(row_id <= 50, string(row_id), device_id)"))
+    feed.land("fleet", fleet.withColumn("row_id", F.col("row_id").cast("bigint")))
+    assert state_updates(job, feed) > 50
+    parcels = spark.read.format("statestore").load(f"{tmp_path}/checkpoint").where("key.key LIKE 'parcel%'")
+    assert parcels.count() == 6 and parcels.select("partition_id").distinct().count() > 1
+    feed.land("one", readings_of(spark, ("7", 5, 1), first_id=0))
+    assert state_updates(job, feed) == 2
+
+
+def test_a_new_label_is_joined_without_touching_old_pairs(spark, feed, tmp_path):
+    job, labels = LabelJoin(spark, str(tmp_path), lanes=3), Feed(spark, str(tmp_path / "labels"), ddl(LABELS))
+    feed.land("first", readings_of(spark, *[("A", 0, 1)] * 30, ("B", 0, 1)))
+    labels.land("first", labels_of(spark, ("A", 0, 1, 5)))
+    job.catch_up(feed.stream(), labels.stream())
+    labels.land("second", labels_of(spark, ("B", 0, 1, 6), first_id=2))
+    assert state_updates(job, feed, labels) <= job.lanes + 1
+    assert tuples(job.result(), "row_id", "label_id") == [*((row_id, 1) for row_id in range(1, 31)), (31, 2)]
+
+
+def test_latest_features_are_written_only_for_the_devices_of_a_batch(spark, feed, tmp_path):
+    job, sizes = LatestFeatures(spark, str(tmp_path), compact_every=3), []
+    for number, devices in enumerate(["ABCDE", "A", "A", "A"]):
+        feed.land(
+            str(number), readings_of(spark, *((own, 40 * number, number) for own in devices), first_id=9 * number)
+        )
+        job.catch_up(feed.stream())
+        sizes.append((job.output.read().count(), job.output.superseded() == []))
+    assert sizes == [(5, True), (6, True), (5, False), (6, True)]
+    assert tuples(
+        job.result(), "device_id", "reading_rows", "rolling_mean_1h", "deviation_from_baseline"
+    )[0] == ("A", 4, 2.5, 1.5)
+
+
+def test_short_steps_give_the_same_features(spark, tmp_path):
+    readings = readings_of(spark, *(("AB"[i % 7 == 0], 7 * i, i % 5, 7 * i + i * i % 60) for i in range(60)))
+    streamed = replay(FeatureStream(spark, str(tmp_path), step=timedelta(minutes=25)), [readings], batches=5)
+    assert_same_rows(streamed, model_features(readings).select(*streamed.columns))
+
+
+def test_a_service_reads_little_of_its_history_for_one_request(spark, tmp_path):
+    history = readings_of(spark, *((device, minute, 1) for device in "AB" for minute in range(0, 5 * DAY, 10)))
+    used = ScoringService(spark, str(tmp_path), history, stump(1)).history_for(readings_of(spark, ("A", DAY + 300, 1)))
+    assert tuples(used.groupBy("device_id", "folded_rows").count()) == [("A", 1, 12), ("A", 6, 22), ("A", 144, 4)]
 
 
 def test_following_a_live_folder(spark, feed, tmp_path):
@@ -82,7 +209,8 @@ def test_features_wait_until_they_are_final_and_state_stays_small(spark, feed, t
     feed.land("first", readings_of(spark, ("A", 0, 1), ("A", 10, 1), ("A", 300, 7), ("A", 360, 2)))
     job.catch_up(feed.stream())
     assert tuples(job.result(), "row_id") == [(1,), (2,)]
-    assert tuples(job.state("held").read(), "row_id", "folded_rows") == [(2, 2), (3, 1), (4, 1)]
+    held = spark.read.format("statestore").load(f"{tmp_path}/checkpoint").select("key.key").collect()
+    assert sorted(key.split()[-1] for (key,) in held) == ["3", "4", "A"]
 
     just_in_time, late, unusable, behind_the_feed = ("A", 300, 3, 360), ("A", 299, 9, 360), ("A", 360, -1), ("A", 20, 9)
     feed.land("second", readings_of(spark, just_in_time, late, unusable, behind_the_feed, first_id=-4))
@@ -134,6 +262,7 @@ def test_a_reading_counts_as_unlabelled_only_after_its_wait(spark, feed, tmp_pat
     job.catch_up(feed.stream(), labels.stream())
     assert tuples(job.result(), "row_id", "label_id") == [(1, 1)]
     labels.heartbeat(at(2 * DAY + 1))
+    feed.heartbeat(at(3 * DAY + 1))
     job.catch_up(feed.stream(), labels.stream())
     assert tuples(job.result(), "row_id", "label_id") == [(1, 1), (2, None)]
 
@@ -144,9 +273,12 @@ def test_labels_wait_for_a_readings_stream_that_lags_and_are_then_forgotten(spar
     feed.heartbeat(at(0))
     job.catch_up(feed.stream(), labels.stream())
     feed.land("first", readings_of(spark, ("A", 0, 1), ("A", 0, 1, 10 * DAY)))
+    feed.heartbeat(at(12 * DAY + 1))
+    labels.heartbeat(at(20 * DAY))
     job.catch_up(feed.stream(), labels.stream())
     assert tuples(job.result(), "row_id", "label_id") == [(1, 1), (2, None)]
-    assert (1,) not in tuples(job.state("recent").read(), "label_id")
+    held = spark.read.format("statestore").option("joinSide", "right").load(f"{tmp_path}/checkpoint")
+    assert tuples(held.select("value.label_id").dropna()) == [(2,)]
 
 
 def test_a_running_service_answers_late_requests_but_not_repeats(spark, tmp_path):
