@@ -15,9 +15,10 @@ from types import UnionType
 from typing import get_args, get_origin
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from sensorlens.models.registry import UnknownModel
+from sensorlens.operators.labels import UnusableSplit
 from sensorlens.plans import (
     evaluation,
     features,
@@ -35,6 +36,8 @@ from sensorlens.session import build_session, materialize
 from sensorlens.sources.landed import TABLES, Landed, MissingColumns
 from sensorlens.specs import SpecViolation
 from sensorlens.stores.datasets import UnknownDataset
+from sensorlens.streaming.feeds import FeedError
+from sensorlens.workspace import Workspace
 
 log = logging.getLogger("sensorlens")
 
@@ -65,9 +68,21 @@ REJECTIONS = {
     "table_contract_report": "NOT passed",
     "promotion_gate": "outcome != 'passed'",
     "retrain_and_promote": "outcome != 'passed'",
+    "full_model_release": "step = 'gate' AND outcome != 'passed'",
+    "train_and_register": "train_rows = 0",
+    "train_from_published_version": "train_rows = 0",
 }
 
-_BAD_INPUT = (AnalysisException, FileNotFoundError, MissingColumns, SpecViolation, UnknownDataset, UnknownModel)
+_BAD_INPUT = (
+    AnalysisException,
+    FeedError,
+    FileNotFoundError,
+    MissingColumns,
+    SpecViolation,
+    UnknownDataset,
+    UnknownModel,
+    UnusableSplit,
+)
 _PARSERS = {int: int, float: float, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
@@ -77,12 +92,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark, name = build_session(f"sensorlens {args['job']}"), args["job"]
 
-    in_folder = Landed(spark, args["data"] or {})
-    data = {table: args[table] or in_folder.location(table) for table in TABLES if args[table] or in_folder.has(table)}
     options = {option.name: _value_of(option, args) for option in _options(JOBS[name])}
-    workspace = {"out_dir": args["out"]} if "out" in args else {}
+    if "data" in args:
+        given = Landed(spark, args["data"] or {})
+        options["data"] = {own: args[own] or given.location(own) for own in TABLES if args[own] or given.has(own)}
+    work = Workspace(spark, options.get("data", {}), args.get("out"))
+    if "out" in args:
+        options["out_dir"] = work.out_dir
     try:
-        result = JOBS[name](spark, data, **workspace, **options)
+        result = JOBS[name](spark, **options)
     except _BAD_INPUT as problem:
         log.error("%s", problem)
         return 2
@@ -93,12 +111,18 @@ def main(argv: Sequence[str] | None = None) -> int:
     elif name in REJECTIONS:
         result = materialize(result)
     result.show(args["show"], truncate=False)
-    if name in REJECTIONS and (rejected := result.where(REJECTIONS[name]).first()):
+    if rejected := _first_rejection(name, result, work):
         log.error("rejected: %s", rejected.asDict())
         return 1
     return 0
 
 
+def _first_rejection(name: str, result: DataFrame, work: Workspace) -> Row | None:
+    if name == "publish_datasets":
+        return work.datasets.rejections().join(work.deliveries, "delivery_id", "left_semi").first()
+    return result.where(REJECTIONS[name]).first() if name in REJECTIONS else None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="sensorlens", description="Anomaly analytics for fleets of vibration sensors."
@@ -107,10 +131,11 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
-        inputs = command.add_argument_group("inputs")
-        inputs.add_argument("--data", metavar="DIR", help="the folder that holds each table as NAME.parquet")
-        for table in TABLES:
-            inputs.add_argument(_flag(table), metavar="PATH", help="this table, wherever it lies")
+        if "data" in inspect.signature(job).parameters:
+            inputs = command.add_argument_group("inputs")
+            inputs.add_argument("--data", metavar="DIR", help="the folder that holds each table as NAME.parquet")
+            for table in TABLES:
+                inputs.add_argument(_flag(table), metavar="PATH", help="this table, wherever it lies")
         outputs = command.add_argument_group("outputs")
         if "out_dir" in inspect.signature(job).parameters:
             outputs.add_argument("--out", metavar="DIR", help="the workspace of datasets, features, models and results")
@@ -134,9 +159,13 @@ def _flag(name: str) -> str:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: object, default: object) -> None:
-    """An option that is not a number, a text or a time names a Python object as ``module:name``."""
-    several = get_origin(kind) is tuple
-    if several or isinstance(kind, UnionType):
+    """An option that is not a switch, a number, a text or a time names a Python object as ``module:name``."""
+    if kind is bool:
+        command.add_argument(_flag(name), action=argparse.BooleanOptionalAction, default=default)
+        return
+    if isinstance(kind, UnionType):
+        kind = get_args(kind)[0]
+    if several := get_origin(kind) is tuple:
         kind = get_args(kind)[0]
     required = default is inspect.Parameter.empty
     command.add_argument(

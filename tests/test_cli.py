@@ -1,14 +1,19 @@
 import random
+from datetime import timedelta
 
+import numpy as np
 import pytest
 
 from sensorlens.cli import JOBS, main
+from sensorlens.operators.series import Windowed
 from sensorlens.workspace import Workspace
 from tests.odd_fleet import csv_pair
 from tests.rows import tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+SQUARE_ROOT = Windowed(np.sqrt, timedelta(0))
+
 
 @pytest.fixture
 def files(tmp_path) -> list[str]:
@@ -32,6 +37,34 @@ def test_gates_exit_with_one_on_a_breach(files, odd_data, caplog):
     assert main(["contract_gate", "--data", odd_data]) == 1
 
 
+def test_publishing_training_and_releasing_can_fail_a_build(odd_data, empty_data):
+    assert [main(["publish_datasets", "--data", data]) for data in (empty_data, odd_data)] == [0, 1]
+    assert [main([job, "--data", empty_data]) for job in ("train_and_register", "full_model_release")] == [1, 1]
+
+
+def test_training_from_two_files_and_two_lists(spark, tmp_path):
+    """The times fall in the hour that the session's zone skips."""
+    rows = [(f"09.03.2025 02:{minute:02d}", device, int(minute >= 57)) for device in "ABC" for minute in range(60)]
+    readings = ["timestamp,device_id,value,sensor_type", *(f"{time},{device},{high},v" for time, device, high in rows)]
+    labels = ["timestamp,device_id,is_anomaly", *(f"2025-03-09{time[10:]}:00,{own},{high}" for time, own, high in rows)]
+    train, work = ["train_from_files", "--out", str(tmp_path), "--rounds", "2"], Workspace(spark, {}, str(tmp_path))
+    for name, lines in (("readings", readings), ("anomaly-labels", labels)):
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+        train += [f"--{name}", str(tmp_path / f"{name}.csv")]
+    train += ["--min-leaf-rows", "1", "--train-devices", "A", "absent", "--test-devices", "B"]
+    formats = ["--time-formats", "yyyy/MM/dd", "dd.MM.yyyy HH:mm", "MM.dd.yyyy HH:mm"]
+    assert main(train) == main([*train, "A", *formats]) == 2 and work.registry.catalog() == {}
+    assert main([*train, *formats, "--save", str(tmp_path / "devices")]) == 0
+    devices = spark.read.parquet(str(tmp_path / "devices")).selectExpr("*", "string(last_time) AS last")
+    assert tuples(devices, "device_id", "split", "row_count", "anomalies", "last", "caught") == [
+        ("A", "train", 60, 3, "2025-03-09 02:59:00", None),
+        ("B", "test", 60, 3, "2025-03-09 02:59:00", 3),
+        ("absent", "train", 0, 0, None, None),
+    ]
+    assert work.registry.catalog() == {"bearing_risk": [1]} and work.output("run_devices").read().count() == 3
+    assert work.run_log.table.read().first().parameters["readings"].endswith("readings.csv")
+
+
 def test_the_promotion_gate_judges_one_model(medium_data):
     codes = {"bearing_risk_rebuilt": 0, "bearing_risk_level": 1, "absent": 2}
     assert {name: main(["promotion_gate", "--data", medium_data, "--model", name]) for name in codes} == codes
@@ -41,7 +74,7 @@ def test_only_passing_files_are_published(spark, files, tmp_path):
     out = str(tmp_path / "out")
     publish = ["publish_files", *files, "--out", out, "--dataset", "bench 1", "--delivery-id"]
     assert main([*publish, "1"]) == 1
-    assert not (tmp_path / "out").exists()
+    assert [path.name for path in tmp_path.glob("out/*/*")] == ["rejections"]
     assert main([*publish, "2", "--row-band", "1", "99"]) == 0
     assert Workspace(spark, {}, out).datasets.read("bench 1", 1, "readings").count() == 60
 
@@ -70,7 +103,7 @@ def test_dates_and_functions_as_options(spark, odd_data, tmp_path):
     dates = ["--start", "2025-03-16", "--end", "2025-03-17"]
     assert main(["backfill_feature_range", "--data", odd_data, *dates, "--save", str(tmp_path / "day")]) == 0
     assert tuples(spark.read.parquet(str(tmp_path / "day")).selectExpr("day(timestamp) AS day").distinct()) == [(16,)]
-    assert main(["per_device_series_function", "--data", odd_data, "--function", "numpy:cumsum"]) == 0
+    assert main(["per_device_series_function", "--data", odd_data, "--function", f"{__name__}:SQUARE_ROOT"]) == 0
 
 
 @pytest.mark.parametrize("job", ["ingest_readings_files", "ingest_labels_files"])
