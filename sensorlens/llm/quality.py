@@ -105,15 +105,17 @@ class TextClassifier:
 
 
 def fit_text_classifier(signals: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> TextClassifier:
-    """Fit on the ``sample_docs`` labelled documents with the smallest hash of their id.
+    """Fit on at most ``sample_docs`` labelled documents: those with the smallest hash of their id.
 
     ``labels`` has ``doc_id`` and ``quality``, 0 or 1. Other values and nulls are ignored, and several labels of
     one document are averaged. Without any, the classifier says one half for every text.
     """
     judged = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     labelled = signals.where("signals IS NOT NULL").join(judged, "doc_id")
-    labelled = labelled.select(F.xxhash64("doc_id").alias("draw"), "signals", "quality")
-    sample = labelled.orderBy("draw", "signals").limit(sample_docs).toArrow()
+    # Thinning first keeps every task from sending its own best rows to the one that makes the bound certain.
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(2**53)
+    drawn = labelled.where(draw * labelled.count() < sample_docs).orderBy(draw, "signals")
+    sample = drawn.select("signals", "quality").limit(sample_docs).toArrow()
     if not len(sample):
         return TextClassifier(0.5, 0.0, ())
     values = sample["signals"].combine_chunks().flatten().to_numpy().reshape(-1, len(SIGNALS))
