@@ -52,9 +52,3 @@ def seconds_between(start: Column, end: Column) -> Column:
 def as_instant(time: Column) -> Column:
     """The same clock reading as a UTC instant, the only type that watermarks accept."""
     return F.timestamp_micros(micros(time))
-
-
-def nearest_date(count: int) -> date:
-    """The date of a time in microseconds, or the first or last date if it lies outside the calendar."""
-    ordinal = date(1970, 1, 1).toordinal() + count // length_in_micros(timedelta(days=1))
-    return date.fromordinal(min(max(ordinal, 1), date.max.toordinal()))

@@ -2,7 +2,8 @@
 
 Every job is a function ``job(spark, data, ...)`` that returns a DataFrame. ``data`` is a folder of
 landed tables, or the location of each by name. Jobs that keep results or use models also take
-``out_dir``, the workspace folder; without it they work in a new folder under ``spark.checkpoint.dir``.
+``out_dir``, the workspace folder; without it they work in a new folder under ``spark.checkpoint.dir``,
+which lasts as long as the application.
 
 Beside each module of jobs, a module ending in ``_sql`` states their results as plain DuckDB SQL. The
 tests compare the two.

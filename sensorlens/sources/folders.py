@@ -18,6 +18,10 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(self._path, name)
 
+    def create(self) -> "Folder":
+        self._fs.mkdirs(self._path)
+        return self
+
     def names(self) -> list[str]:
         """The names in the folder, without hidden ones; none if it does not exist."""
         if not self._fs.exists(self._path):

@@ -37,7 +37,12 @@ class Workspace(Landed):
 
     @cached_property
     def out_dir(self) -> str:
-        return str(self._out_dir or scratch_folder(self.spark, "workspace")).rstrip("/")
+        """The given folder, or else a new one that is removed when the application ends."""
+        if self._out_dir:
+            return str(self._out_dir).rstrip("/")
+        scratch = scratch_folder(self.spark, "workspace")
+        Folder(self.spark, scratch).create().remove_on_exit()
+        return scratch
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
