@@ -85,7 +85,8 @@ class _Buffer:
     def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each batch a tick with its last arrival, a parcel for each step and the totals of each device."""
         for batch in batches:
-            messages = [{"clock": pc.max(batch["received_at"]).value}]
+            last_arrival = pc.max(batch["received_at"])
+            messages = [{"clock": last_arrival.value}] if last_arrival.is_valid else []
             rows = batch.filter(batch["closes"].is_valid()).sort_by("closes")
             closes, values = rows["closes"].to_numpy(), rows["value"].to_numpy()
             for start, end in pairwise(_runs(closes)):
