@@ -36,9 +36,7 @@ def test_a_doubtful_text_follows_its_site_and_a_sparse_site_the_prior(spark, tin
         host_rate = chance.beta(3, 3)
         for path, rate in enumerate(chance.beta(8 * host_rate, 8 * (1 - host_rate), 5)):
             rows += [(f"h{host}", f"/{path}/", 20 if chance.random() < rate else -20) for _ in range(20)]
-    rows += [("good", f"/{path}/", 20) for path in range(5)] * 40 + [
-        ("bad", f"/{path}/", -20) for path in range(5)
-    ] * 40
+    rows += [(host, f"/{path}/", logit) for host, logit in (("good", 20), ("bad", -20)) for path in range(5)] * 40
     rows += [("good", "/spam/", -20)] * 40 + [("tiny", "/", -20)]
     doubtful = [("good", "/0/"), ("good", "/new/"), ("unknown", "/"), ("tiny", "/"), ("good", "/spam/"), ("bad", "/0/")]
     *others, clear = scored(spark, [*rows, *((*site, 0) for site in doubtful), ("bad", "/0/", 20)])
