@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # A slice holds this much text, and at most one text more.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -61,6 +61,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.Rec
         sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy()
         for start, end in pairwise(run_bounds((np.cumsum(sizes) - sizes) // SLICE_BYTES)):
             yield batch.slice(start, end - start)
+            # Workers outlive their tasks, and Arrow would keep each job's peak of memory on top of the next one's.
+            pa.default_memory_pool().release_unused()
 
 
 def run_bounds(values: np.ndarray) -> np.ndarray:

@@ -30,7 +30,7 @@ PLANNED_SIZES = 512
 # The pieces of one size are ranked in lanes, each of about this many at most.
 _LANE_ROWS = 1_000_000
 _MIN_LANES = 64
-_REMEMBERED_BYTES = 40 << 20
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_AT_ONCE = 2_000
 _ID = np.dtype("<u4")
 
@@ -49,7 +49,7 @@ class IdEncoder:
         self._tokenizer.no_padding()
         marks_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._by_word = bool(marks_ends) and self._encode(["a \t\n\v\f\rb"]) == [b"".join(self._encode(["a", "b"]))]
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._known = pa.table({"word": pa.array([], pa.large_string()), "ids": pa.array([], pa.large_binary())})
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
@@ -60,18 +60,18 @@ class IdEncoder:
         return pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, ids), nothing).to_pylist()
 
     def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
-        # Common words are met early, so it is the later ones that make room.
-        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            kept = len(self._words) * 3 // 4
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
-        wanted, places = pc.index_in(self._words, vocabulary), np.full(len(vocabulary), -1)
-        places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
-        new = vocabulary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        places = pc.index_in(self._known["word"], vocabulary)
+        known_at, known_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        new_at = np.delete(np.arange(len(vocabulary)), known_at)
+        new = vocabulary.take(new_at)
         parts = (new[start : start + _WORDS_AT_ONCE].to_pylist() for start in range(0, len(new), _WORDS_AT_ONCE))
-        ids = pa.concat_arrays([self._ids, *(pa.array(self._encode(part), pa.large_binary()) for part in parts)])
-        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(places)
+        new_ids = pa.array([ids for part in parts for ids in self._encode(part)], pa.large_binary())
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            # Common words are met early, so it is the later ones that make room.
+            self._known = self._known.slice(0, len(self._known) * 3 // 4)
+        if len(new):
+            self._known = pa.concat_tables([self._known, pa.table({"word": new, "ids": new_ids})])
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(np.argsort(np.concatenate([known_at, new_at])))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         # Spark already runs a task on every core; the library's own threads would only compete with them.
