@@ -77,11 +77,11 @@ def test_the_fit_does_not_depend_on_partitioning(spark, small_data):
 
 def test_a_narrow_anomalous_band_is_learned_beside_a_wide_one(spark):
     rows = graded(spark, 3000).withColumn(
-        "is_anomaly", F.expr("int(rms_value >= 2000 OR rms_value BETWEEN 300 AND 339)")
+        "is_anomaly", F.expr("int(rms_value >= 2000 OR rms_value BETWEEN 900 AND 939)")
     )
     caught = {}
     for bins in (24, BoostingParams.bins):
-        flagged = rows.where(fit_boosted_trees(BinnedRows.of(rows, bins), QUICK).risk() > 0.5).where("rms_value < 1000")
+        flagged = rows.where(fit_boosted_trees(BinnedRows.of(rows, bins), QUICK).risk() > 0.5).where("rms_value < 1500")
         caught[bins] = tuple(flagged.agg(F.count_if(F.col("is_anomaly") == 1), F.count("*")).first())
     assert caught[255][0] == 40 and caught[255][1] < 70 < caught[24][1]
 
