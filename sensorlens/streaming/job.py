@@ -126,11 +126,15 @@ def latest_arrival(batch: DataFrame) -> int:
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies its session's settings when it starts, so they need to hold only for that moment."""
+    """A query copies its session's settings when it starts, so they need to hold only for that moment.
+
+    Adaptive execution cannot merge partitions of state, so by default there is one for each core.
+    """
+    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
     with _starting:
-        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         try:
             yield
         finally:
