@@ -7,14 +7,15 @@
 4. The families' prefixes are indexed, and each index list is probed block by block, skipping by position.
 5. For each pair of families found, the members' answers are derived from their anchor's.
 
-A pair of families is one unit of work, so a huge group of near copies is spread over many tasks. These
-report counts and a spanning forest, never pairs of documents. How families are formed affects only the
-cost: no link is lost. Shingles are compared by 64-bit hashes.
+In a huge group of near copies, those that lie close to its consensus are sure to link, and are counted as a
+clique at linear cost. The others are compared a pair of families at a time, in many tasks. These report
+counts and a spanning forest, never pairs of documents. How families are formed affects only the cost: no
+link is lost. Shingles and anchors are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, islice
+from itertools import compress, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlens.llm.batches import arrow_schema, map_texts
+from sensorlens.llm.cliques import in_clique, settle_cliques, unit_of_family
 from sensorlens.llm.components import LINKED, label_classes, linked_batch, local_roots
 from sensorlens.llm.frames import broadcast_if_few
-from sensorlens.llm.set_relations import Entry, Family, Member, Threshold, index_entries, probe
+from sensorlens.llm.set_relations import Entry, Family, Member, Threshold, consensus, index_entries, probe
 from sensorlens.llm.shingle_order import ordered_sets
-from sensorlens.llm.shingles import shingle_sets
+from sensorlens.llm.shingles import find_sorted, shingle_sets
 from sensorlens.operators.shards import salted_join
 from sensorlens.session import materialize
 
@@ -36,11 +38,14 @@ SIMILARITY = 0.75
 # A family ends at this many members or shingles, and the next one begins.
 FAMILY_MEMBERS = 512
 FAMILY_SHINGLES = 500_000
+# Fewer similar sets than this are simply compared, without looking for a clique among them.
+CLIQUE_MEMBERS = 16
 # A longer index list is cut into segments of about this length, and each pair of segments is probed apart.
 LIST_SEGMENT = 1024
 
 _PAIRS_AT_ONCE = 500_000
-_FAMILIES = "family long, " + ", ".join(f"{name} array<long>" for name in (*Family._fields, "shingle", "size", "tail"))
+_FAMILY_ARRAYS = (*Family._fields, "shingle", "size", "tail")
+_FAMILIES = ", ".join(["family long", "slack long", *(f"{name} array<long>" for name in _FAMILY_ARRAYS)])
 
 
 def jaccard_join(
@@ -87,8 +92,9 @@ def _labelled(docs: DataFrame, threshold: Threshold, width: int, family_members:
             F.min("node").alias("node"), F.min_by("text_hash", "node").alias("text_hash"), F.count("*").alias("copies")
         )
     )
-    families = materialize(_families(ordered_sets(texts, classes, width, threshold), family_members))
-    linked = _links(families, _candidates(families, threshold, list_segment), threshold)
+    families = materialize(_families(ordered_sets(texts, classes, width, threshold), threshold, family_members))
+    settled, unsettled = settle_cliques(families, _candidates(families, threshold, list_segment), threshold)
+    linked = _links(families, unsettled, threshold).unionByName(settled)
     labels = label_classes(classes, linked).where("n_links > 0").select("digest", "component_id", "n_links")
     return salted_join(profiles, labels, ["digest"], "node", "left").select(
         F.col("node").alias("doc_id"),
@@ -113,41 +119,78 @@ def _profiles(texts: DataFrame, width: int) -> DataFrame:
     return rows.groupBy("node").agg(chosen, F.count("*").alias("n_rows")).select("node", "n_rows", "chosen.*")
 
 
-def _families(members: DataFrame, family_members: int) -> DataFrame:
+def _families(members: DataFrame, threshold: Threshold, family_members: int) -> DataFrame:
     """Gather sets that agree in two min-hashes. Sorting by id as well divides a heavy group among tasks."""
     schema = arrow_schema(_FAMILIES)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, load = [], 0
-        for similar in _runs_of_similar(batches, family_members):
-            rows.append(dict(zip(schema.names, (similar[0].node, *Family.of(similar), *index_entries(similar)))))
-            load += sum(member.size for member in similar)
-            if load >= FAMILY_SHINGLES:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows, load = [], 0
+        for _, group in groupby(_keyed_members(batches), key=lambda keyed: keyed[0]):
+            for similar, anchor, slack in _divided((member for _, member in group), threshold, family_members):
+                values = similar[0].node, slack, *Family.of(similar, anchor), *index_entries(similar)
+                rows.append(dict(zip(schema.names, values)))
+                load += sum(member.size for member in similar)
+                if load >= FAMILY_SHINGLES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, load = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     order = ("low", "high", "node")
-    return members.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(gather, _FAMILIES)
+    gathered = members.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(gather, _FAMILIES)
+    return gathered.withColumn("unit", unit_of_family())
 
 
-def _runs_of_similar(batches: Iterator[pa.RecordBatch], family_members: int) -> Iterator[list[Member]]:
-    run, load, last_key = [], 0, None
+def _keyed_members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Member]]:
     for batch in batches:
         numbers = (batch[name].to_pylist() for name in ("low", "high", "node", "copies", "size"))
         for low, high, node, copies, size, *arrays in zip(*numbers, batch["shingles"], batch["frequencies"]):
-            if run and ((low, high) != last_key or len(run) == family_members or load >= FAMILY_SHINGLES):
-                yield run
-                run, load = [], 0
-            run.append(Member(node, copies, size, *(array.values.to_numpy() for array in arrays)))
-            load, last_key = load + size, (low, high)
+            yield (low, high), Member(node, copies, size, *(array.values.to_numpy().copy() for array in arrays))
+
+
+def _divided(
+    similar: Iterable[Member], threshold: Threshold, family_members: int
+) -> Iterator[tuple[list[Member], np.ndarray | None, int | None]]:
+    """The members of each family of one group, with its anchor and its slack if it is part of a clique.
+
+    Sets that are too far from the consensus wait for each other, so that they too make full families.
+    """
+    waiting = []
+    for run in _bounded_runs(similar, family_members):
+        if len(run) >= min(CLIQUE_MEMBERS, family_members):
+            anchor = consensus(run)
+            slacks = np.array([threshold.slack(find_sorted(anchor, own.shingles)[0].sum(), own.size) for own in run])
+            close = threshold.surely_link(slacks, slacks, len(anchor))
+            if 2 * close.sum() > len(run):
+                yield list(compress(run, close)), anchor, slacks[close].min()
+                run = list(compress(run, ~close))
+        if run:
+            *full, waiting = _bounded_runs(waiting + run, family_members)
+            yield from ((members, None, None) for members in full)
+    if waiting:
+        yield waiting, None, None
+
+
+def _bounded_runs(members: Iterable[Member], family_members: int) -> Iterator[list[Member]]:
+    run, load = [], 0
+    for member in members:
+        run.append(member)
+        load += member.size
+        if len(run) == family_members or load >= FAMILY_SHINGLES:
+            yield run
+            run, load = [], 0
     if run:
         yield run
 
 
 def _candidates(families: DataFrame, threshold: Threshold, list_segment: int) -> DataFrame:
-    """The distinct pairs of families that meet in an index list and pass its position filter."""
-    entries = families.select("family", F.inline(F.arrays_zip("shingle", "size", "tail")))
+    """The distinct pairs of units that meet in an index list and pass its position filter.
+
+    A clique is listed as if it were one family.
+    """
+    entry = F.col("unit").alias("family"), F.inline(F.arrays_zip("shingle", "size", "tail"))
+    loosest = F.min("size").alias("size"), F.max("tail").alias("tail")
+    merged = families.where(in_clique()).select(*entry).groupBy("family", "shingle").agg(*loosest)
+    entries = families.where(~in_clique()).select(*entry).unionByName(merged)
     lengths = entries.groupBy("shingle").agg(F.ceil(F.count("*") / list_segment).alias("segments"))
     long_lists = broadcast_if_few(materialize(lengths.where("segments > 1")))
     segments = F.coalesce("segments", F.lit(1))
@@ -178,13 +221,13 @@ def _candidates(families: DataFrame, threshold: Threshold, list_segment: int) ->
 
 
 def _links(families: DataFrame, candidates: DataFrame, threshold: Threshold) -> DataFrame:
-    """Compare every family with itself and with its candidates."""
+    """Compare the given pairs of families, and with itself each family that is not part of a clique."""
     sets = F.struct(*Family._fields)
     indexed = families.where(F.size("shingle") > 0)
     for side in ("left", "right"):
         named = indexed.select(F.col("family").alias(f"{side}_id"), sets.alias(side))
         candidates = candidates.join(named, f"{side}_id")
-    alone = families.where(F.size("nodes") > 1).select(sets.alias("left"))
+    alone = families.where(~in_clique() & (F.size("nodes") > 1)).select(sets.alias("left"))
     work = candidates.select("left", "right").unionByName(alone, allowMissingColumns=True)
     return work.mapInArrow(partial(_compare, threshold), LINKED)
 

@@ -36,6 +36,17 @@ class Threshold(NamedTuple):
         """How many shingles two sets of these sizes share if they link. Takes numbers or arrays."""
         return -(-self.shared * (size + other_size) // (self.shared + self.among))
 
+    def slack(self, overlap, size):
+        """By how much a set's overlap with an anchor exceeds its part of any needed overlap, scaled to an integer."""
+        return (self.shared + self.among) * overlap - self.shared * size
+
+    def surely_link(self, slack, other_slack, union):
+        """Whether two sets must link, given the size of the union of their anchors. Also takes arrays or columns.
+
+        Their overlaps with the anchors both lie within that union, so they share what does not fit side by side.
+        """
+        return slack + other_slack >= (self.shared + self.among) * union
+
 
 class Member(NamedTuple):
     """A set without the shingles that no other set has.
@@ -51,8 +62,15 @@ class Member(NamedTuple):
     frequencies: np.ndarray
 
 
+def consensus(members: Sequence[Member]) -> np.ndarray:
+    """The sorted shingles that most members have. Any large part of a group of near copies gives the same ones."""
+    pooled = np.sort(np.concatenate([member.shingles for member in members]))
+    bounds = run_bounds(pooled)
+    return pooled[bounds[:-1][2 * np.diff(bounds) > len(members)]]
+
+
 class Family(NamedTuple):
-    """Highly similar sets, stored as one of them, the anchor, and how each differs from it.
+    """Highly similar sets, stored as an anchor, by default the largest of them, and how each differs from it.
 
     Member ``owners[i]`` has the shingle ``changes[i]`` beyond the anchor's if ``signs[i]`` is 1, and lacks
     it if that is -1.
@@ -67,9 +85,9 @@ class Family(NamedTuple):
     signs: np.ndarray
 
     @classmethod
-    def of(cls, members: Sequence[Member]) -> "Family":
+    def of(cls, members: Sequence[Member], anchor: np.ndarray | None = None) -> "Family":
         sets = [np.sort(member.shingles) for member in members]
-        anchor = max(sets, key=len)
+        anchor = max(sets, key=len) if anchor is None else anchor
         differences = [np.setxor1d(anchor, own, assume_unique=True) for own in sets]
         changes = np.concatenate(differences)
         owners = np.repeat(np.arange(len(sets)), [len(own) for own in differences])

@@ -38,7 +38,8 @@ def ordered_sets(texts: DataFrame, classes: DataFrame, width: int, threshold: Th
     """The sets that share enough shingles with the rest of the corpus to have a link, as ``Member`` rows.
 
     ``classes`` has one row per distinct set, which names one of ``texts`` by ``node`` and ``text_hash``.
-    ``low`` and ``high`` in the result are two min-hashes of the shared shingles.
+    ``low`` and ``high`` in the result are two min-hashes of the shared shingles. They leave out those that are far
+    rarer than the bulk of the set, so that an edit which a few copies share does not part them from their group.
     """
     load = F.col("n_shingles") + _ROW_LOAD
     count, total = classes.agg(F.count("*"), F.coalesce(F.sum(load), F.lit(0))).first()
@@ -120,7 +121,8 @@ class _Counter:
             if prefix > 0:
                 shared, frequencies = own[found], counts[places]
                 rarest = np.argsort(frequencies, kind="stable")
-                values = node, copies[node], len(own), shared[rarest], frequencies[rarest[:prefix]], *shared[[0, -1]]
+                bulk = shared[2 * frequencies >= frequencies[rarest[prefix - 1]]]
+                values = node, copies[node], len(own), shared[rarest], frequencies[rarest[:prefix]], *bulk[[0, -1]]
                 rows.append(dict(zip(self.members.names, values)))
         return pa.Table.from_pylist(rows, self.members)
 

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from fractions import Fraction
@@ -8,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from sensorlens.llm.cliques import settle_cliques
 from sensorlens.llm.components import connected_components
 from sensorlens.llm.jaccard_join import drop_near_copies, jaccard_join
 from sensorlens.llm.set_relations import Entry, Family, Member, Threshold, probe
@@ -52,6 +54,34 @@ def test_links_and_components_equal_brute_force(spark, similarity, width, sizes)
     assert tuples(found) == brute_force(texts, similarity, width)
 
 
+def edited_copies(count: int, edits: list[int]) -> list[str]:
+    """Copies of one text with some words replaced. There are so few new words that many copies share an edit."""
+    chance, original, texts = random.Random(count), prose(7, 200), []
+    for _ in range(count):
+        places = chance.sample(range(len(original)), chance.choice(edits))
+        texts.append(" ".join(chance.choice("xyz") if i in places else word for i, word in enumerate(original)))
+    return texts
+
+
+def test_a_clique_and_the_copies_around_it_equal_brute_force(spark):
+    texts = edited_copies(500, [0, *[1, 2] * 6, 3, 3, 4, 5, 7])
+    assert tuples(jaccard_join(docs_of(spark, texts), family_members=8)) == brute_force(texts)
+
+
+def test_close_copies_are_counted_without_comparing_most_of_their_families(spark, monkeypatch):
+    counts = {}
+
+    def watched(families, unit_pairs, threshold):
+        settled, unsettled = settle_cliques(families, unit_pairs, threshold)
+        counts.update(families=families.count(), compared=unsettled.count())
+        return settled, unsettled
+
+    monkeypatch.setattr("sensorlens.llm.jaccard_join.settle_cliques", watched)
+    found = jaccard_join(docs_of(spark, edited_copies(8000, [2])), family_members=32)
+    assert set(tuples(found, "component_id", "n_links")) == {(0, 7999)}
+    assert counts["families"] < 300 and counts["compared"] < math.comb(8000 // 32, 2) / 4
+
+
 def test_odd_texts_and_a_tie_with_the_threshold(spark, tiny_shards):
     long = prose(1, 150_000)
     texts = [None, "", " \n\t", None, "One", "oNE\x0b", "É", "é", "a\xa0b", "a b", "b a", "x " * 4, "x " * 5, "x " * 99]
@@ -79,6 +109,15 @@ def test_derived_overlaps_are_exact_however_unlike_the_members_are(groups):
     assert left.overlaps(right).tolist() == [[len(ours & theirs) for theirs in groups[1]] for ours in groups[0]]
 
 
+@given(st.lists(st.sets(st.integers(0, 44), max_size=4), min_size=4, max_size=4))
+def test_sets_that_surely_link_do_link(differences):
+    threshold = Threshold.of(0.75)
+    ours, our_anchor, theirs, their_anchor = (set(range(40)) ^ own for own in differences)
+    slacks = (threshold.slack(len(own & near), len(own)) for own, near in ((ours, our_anchor), (theirs, their_anchor)))
+    if threshold.surely_link(*slacks, len(our_anchor | their_anchor)):
+        assert 4 * len(ours & theirs) >= 3 * len(ours | theirs)
+
+
 @given(st.lists(st.tuples(st.integers(8, 14), st.integers(0, 4)), max_size=20))
 def test_skipping_passes_over_no_entry_that_the_position_filter_lets_through(shapes):
     entries = [Entry(size, size - position, family) for family, (size, position) in enumerate(shapes)]
