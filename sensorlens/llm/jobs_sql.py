@@ -5,7 +5,7 @@ WITH rules(verdict, host, path) AS (
     VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
            ('block', 'net', '/es/'), ('block', 'net', '/fr/')
 ), parsed AS (
-    SELECT page_id,
+    SELECT row_number() OVER () AS row_no, page_id,
            translate(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''),
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
            coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
@@ -14,7 +14,7 @@ WITH rules(verdict, host, path) AS (
 SELECT p.page_id, p.host, p.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
 FROM parsed p
 LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
-QUALIFY row_number() OVER (PARTITION BY p.page_id, p.host, p.path ORDER BY length(r.host || r.path) DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY p.row_no ORDER BY length(r.host || r.path) DESC) = 1
 """
 
 # Given `nodes(id)` and `links(a, b)` in both directions, each node's component and number of links.

@@ -20,6 +20,7 @@ BROADCAST_BYTES = 32 << 20
 
 # An expression such as `com/` comes from a large part of all URLs. A shuffled join divides it this many ways.
 _SALTS = 64
+_COPIES_AT_ONCE = 10_000
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -44,7 +45,7 @@ def filter_urls(
 
     A rule without a host, with another verdict, or whose path is neither empty nor starts with a slash
     raises ``ValueError``; a null path is empty. URLs may be of any length, and a null ``page_id`` is an id
-    like any other. Rows that agree in id, host and path are judged once. Other columns are ignored, and
+    like any other. Repeated rows are judged once, and each gets its row. Other columns are ignored, and
     either table may be empty.
     """
     if default not in VERDICTS:
@@ -54,6 +55,8 @@ def filter_urls(
     host, path = host_and_path(F.col("url"))
     expanded = (
         pages.select("page_id", host.alias("host"), path.alias("path"))
+        .groupBy("page_id", "host", "path")
+        .agg(F.count("*").alias("copies"))
         .withColumn("expression", F.explode_outer(_expressions(shape.labels, shape.folder_ends, shape.other_ends)))
         .withColumn("digest", F.unhex(F.sha2("expression", 256)))
         .withColumn("prefix", _prefix("digest", prefix_bytes))
@@ -70,9 +73,17 @@ def filter_urls(
         repeated = index.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         met = salted.join(repeated, ["prefix", "salt"], "left")
     best = F.max(F.when(F.col("digest") == F.col("rule_digest"), F.col("precedence")))
-    return met.groupBy("page_id", "host", "path").agg(
+    judged = met.groupBy("page_id", "host", "path", "copies").agg(
         best["rule"].alias("rule"), F.coalesce(best["verdict"], F.lit(default)).alias("verdict")
     )
+    return _repeated(judged)
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say, in two steps so that no array grows with their number."""
+    to_go = F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_AT_ONCE)))
+    each = F.explode(F.sequence(F.lit(1), F.least("to_go", F.lit(_COPIES_AT_ONCE))))
+    return rows.withColumn("to_go", to_go).withColumn("copy", each).drop("copies", "to_go", "copy")
 
 
 def _shape(rules: DataFrame) -> Row:

@@ -45,11 +45,16 @@ def test_odd_urls(spark):
     assert tuples(judged(spark, [*rows, (None, f"http://{deep_host}{deep_path}")])) == [
         (None, deep_host, deep_path, "net/fr/", "block"),
         *((number, "", "", None, "allow") for number in (1, 2, 3)),
-        (4, "É.net", "/es/", "net/es/", "block"),
+        *[(4, "É.net", "/es/", "net/es/", "block")] * 2,
         (5, "b", "", None, "allow"),
     ]
 
 
+def test_every_copy_of_a_repeated_row_gets_its_verdict(spark):
+    found = judged(spark, [(1, "h://a.net/es/")] * 20_001 + [(None, None)] * 10_000)
+    assert tuples(found.groupBy("page_id", "verdict").count()) == [(None, "allow", 10_000), (1, "block", 20_001)]
+
+
 def test_of_equally_long_rules_a_block_wins(spark):
     rules = [("allow", "A.com", "/"), ("block", "com", "/b/"), ("allow", "org", None), ("block", "org", "")]
     found = judged(spark, enumerate(["h://a.com/b/", "h://a.com/c/", "h://org"]), rules)
