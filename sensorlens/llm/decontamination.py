@@ -4,6 +4,9 @@ Texts become templates: words in lower case, with a typed placeholder for every
 Every window of a document's template is hash-joined with the windows of the items' templates. Windows at
 the same shift between document and item form an alignment, which counts only if its slots are filled
 consistently: where the item repeats a value the document does too, and different names stay different.
+
+Windows that no item has are dropped where the documents are read: by the items' keys if these are few enough
+to broadcast, and otherwise, nearly all of them, by a Bloom filter of fixed size.
 """
 
 from dataclasses import dataclass
@@ -11,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlens.llm.frames import BROADCAST_ROWS, broadcast_if_few
+from sensorlens.llm.frames import BROADCAST_ROWS, broadcast_if_few, join_in_lanes
+from sensorlens.operators.membership import KeyFilter
 from sensorlens.session import materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -46,6 +50,9 @@ class MatchRules:
     Windows have ``window`` tokens; a shorter item is a single window. A window with fewer than
     ``min_words`` words besides its slots says too little as a template, and must match value for value.
     Items with fewer tokens than that match nothing.
+
+    The other settings change only the cost: the most item windows whose keys are broadcast, how many items
+    must share a window to make it a stock phrase, and how many rows of one key meet in a task.
     """
 
     window: int = 8
@@ -53,6 +60,11 @@ class MatchRules:
     min_tokens: int = 13
     min_share: float = 0.6
     broadcast_windows: int = BROADCAST_ROWS
+    stock_items: int = 16
+    lane_rows: int = 200_000
+
+    def suffice(self, matched_tokens: Column, item_tokens: Column) -> Column:
+        return (matched_tokens >= self.min_tokens) | (matched_tokens / item_tokens >= self.min_share)
 
 
 def tokens(text: Column) -> Column:
@@ -82,12 +94,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
     another value). Items with the same tokens count once, under the smallest id.
     """
     windows = materialize(_item_windows(benchmark, rules))
-    count, widths = windows.agg(F.count("*"), F.collect_set(F.size("item_words"))).first()
-    keys = broadcast_if_few(windows.select("key").distinct(), count, rules.broadcast_windows)
-    hits = _document_windows(docs, sorted(widths) or [rules.window]).join(keys, "key", "left_semi")
     aligned = F.arrays_zip("slots", "item_words", "words")
     pairs = (
-        hits.join(windows, "key")
+        _window_pairs(materialize(_hits(docs, windows, rules)), windows, rules)
+        .select("*", "doc.*")
         .withColumn("words", F.slice("words", 1, F.size("slots")))
         .where(template(F.col("words")) == F.col("slots"))
         .withColumn("words", F.transform("words", lambda word: F.lower(word)))
@@ -108,7 +118,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
         places.groupBy(*match)
         .agg(F.count("*").alias("matched_tokens"), F.bool_or("changed").alias("reparameterized"))
         .withColumn("coverage", F.col("matched_tokens") / F.col("item_tokens"))
-        .where((F.col("matched_tokens") >= rules.min_tokens) | (F.col("coverage") >= rules.min_share))
+        .where(rules.suffice(F.col("matched_tokens"), F.col("item_tokens")))
         .select("doc_id", "text_hash", "item_id", "matched_tokens", "coverage", "reparameterized")
     )
 
@@ -167,6 +177,41 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     )
 
 
+def _hits(docs: DataFrame, windows: DataFrame, rules: MatchRules) -> DataFrame:
+    """The documents' windows that may be an item's. ``doc``, of id and text hash, joins even if the id is null."""
+    count, widths = windows.agg(F.count("*"), F.collect_set(F.size("item_words"))).first()
+    everywhere = _document_windows(docs, sorted(widths) or [rules.window])
+    if count <= rules.broadcast_windows:
+        hits = everywhere.join(F.broadcast(windows.select("key").distinct()), "key", "left_semi")
+    else:
+        hits = KeyFilter(windows, ["key"])(everywhere)
+    return hits.select(F.struct("doc_id", "text_hash").alias("doc"), "start", "key", "words")
+
+
+def _window_pairs(hits: DataFrame, windows: DataFrame, rules: MatchRules) -> DataFrame:
+    """Join hits with the items' windows, leaving out only pairs of document and item that cannot match.
+
+    A stock phrase would pair all documents that use it with all items that do. So where an item's stock
+    phrases are too little for a match, they are sought only in the documents that hit its other windows.
+    """
+    users = windows.groupBy("key").agg(F.count_distinct("item_hash").alias("items"))
+    stock = windows.join(users.where(F.col("items") >= rules.stock_items), "key", "left_semi")
+    place = F.explode(F.sequence("item_start", F.col("item_start") + F.size("slots") - 1))
+    too_little = (
+        stock.select("item_hash", "item_tokens", place.alias("place"))
+        .groupBy("item_hash", "item_tokens")
+        .agg(F.count_distinct("place").alias("stock_tokens"))
+        .where(~rules.suffice(F.col("stock_tokens"), F.col("item_tokens")))
+    )
+    deferred = materialize(stock.join(too_little, "item_hash", "left_semi"))
+    if deferred.isEmpty():
+        return join_in_lanes(hits, windows, "key", rules.lane_rows)
+    direct = join_in_lanes(hits, windows.join(deferred, ["item_hash", "key"], "left_anti"), "key", rules.lane_rows)
+    suspects = materialize(direct.select("doc", "item_hash").distinct())
+    sought = join_in_lanes(suspects, deferred, "item_hash", rules.lane_rows)
+    return direct.unionByName(hits.join(sought, ["doc", "key"]))
+
+
 def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
     """A row for every position of every text and every width, with the window's ``key`` and its ``words``."""
     keys = [F.lit(0).cast("long")]

@@ -5,6 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlens.session import materialize
+
 # The most rows of a few numbers each that are broadcast: some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
@@ -21,3 +23,15 @@ def broadcast_if_few(rows: DataFrame, count: int | None = None, limit: int = BRO
     The rows must be of bounded width. They are counted unless ``count`` is given.
     """
     return F.broadcast(rows) if (rows.count() if count is None else count) <= limit else rows
+
+
+def join_in_lanes(rows: DataFrame, other: DataFrame, key: str, lane_rows: int) -> DataFrame:
+    """An inner join that divides the ``rows`` of a heavy key into lanes of about ``lane_rows``, by their hash.
+
+    Each lane meets its own copy of that key's ``other`` rows. ``rows`` is read twice, so it should be stored.
+    """
+    heavy = rows.groupBy(key).agg(F.ceil(F.count("*") / lane_rows).alias("lanes")).where("lanes > 1")
+    heavy, lanes = broadcast_if_few(materialize(heavy)), F.coalesce("lanes", F.lit(1))
+    ours = rows.join(heavy, key, "left").withColumn("lane", F.pmod(F.xxhash64(*rows.columns), lanes))
+    theirs = other.join(heavy, key, "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return ours.drop("lanes").join(theirs.drop("lanes"), [key, "lane"]).drop("lane")

@@ -1,5 +1,6 @@
 import pytest
 
+from sensorlens.llm import decontamination
 from sensorlens.llm.decontamination import MatchRules, benchmark_matches, contamination, drop_contaminated
 from sensorlens.session import small_frame
 from tests.llm.corpus import docs_of, prose, runs_python, with_clashing_columns
@@ -21,7 +22,7 @@ def within(text: str) -> str:
     return " ".join([*prose(1, 30), text, *prose(2, 30)])
 
 
-@pytest.mark.parametrize("rules", [MatchRules(), MatchRules(broadcast_windows=0)])
+@pytest.mark.parametrize("rules", [MatchRules(), MatchRules(broadcast_windows=0, lane_rows=2)])
 def test_copies_and_consistent_rewrites_are_caught_and_others_are_not(spark, rules):
     rewritten = QUESTION.format("Ana", "Ben", "seven", "1,200.5", "miles", "Ana", "Ben", "miles")
     cases = {
@@ -48,6 +49,19 @@ def test_an_item_of_nothing_but_slots_must_match_value_for_value(spark):
     assert tuples(found, "doc_id", "coverage") == [(0, 1)] and not runs_python(found)
 
 
+def test_a_stock_phrase_counts_towards_a_match_but_pairs_nothing_by_itself(spark, monkeypatch):
+    phrase = "which of these statements about the passage is true"
+    items = [(number, " ".join([phrase, *prose(100 + number, 11, "bcdfg")])) for number in range(20)]
+    texts = [(number, within(phrase)) for number in range(30)] + [(None, within(items[3][1]))]
+    texts += [(40, " ".join(items[4][1].split()[:13])), (41, " ".join(items[5][1].split()[:11]))]
+    joined, join = [], decontamination._window_pairs
+    monkeypatch.setattr(decontamination, "_window_pairs", lambda *args: joined.append(join(*args)) or joined[-1])
+    found = benchmark_matches(docs_of(spark, texts), items_of(spark, *items, (99, phrase)), MatchRules(lane_rows=10))
+    assert tuples(found.where("item_id != 99"), "doc_id", "item_id", "matched_tokens") == [(None, 3, 20), (40, 4, 13)]
+    assert found.where("item_id = 99").count() == len(texts)
+    assert set(tuples(joined[0], "item_id")) == {(3,), (4,), (5,), (99,)}
+
+
 def test_odd_rows_on_both_sides(spark):
     long = " ".join([*prose(3, 200_000), ORIGINAL])
     rows = [
