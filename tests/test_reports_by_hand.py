@@ -6,13 +6,14 @@ from datetime import date
 import pytest
 
 from sensorlens.models.baselines import calibration_table
+from sensorlens.models.diagnostics import blanking_effects
 from sensorlens.models.explanation import shapley_effects
 from sensorlens.models.trees import Node, TreeModel
-from sensorlens.operators import metrics, quality, requests
+from sensorlens.operators import alerts, metrics, quality, requests
 from sensorlens.operators.labels import device_splits, split_balance
 from sensorlens.schema import DEVICES, FEATURES, ddl
 from sensorlens.session import small_frame
-from tests.rows import at, labels_of, readings_of, tuples
+from tests.rows import at, labels_of, readings_of, stump, tuples
 
 
 @pytest.fixture
@@ -86,6 +87,29 @@ def test_verdicts_are_held_against_the_last_clear_label(spark, fleet):
     assert tuples(requests.verdict_outcomes(answered, fleet[1])) == [(date(2024, 1, 1), 4, 3, 1, 0, 2, 0, 1, 0, 0)]
 
 
+def test_a_rigs_day_weighs_readings_alike_and_names_the_first_of_its_riskiest_bearings(spark):
+    risks = [("B", 0, 0.75), ("A", 1, 0.75), ("A", 2, 0.25), ("A", 3, 0.25), ("B", 1440, 0.125)]
+    scored = readings_of(spark, *risks, ("no rig", 0, 1), ("unregistered", 0, 1)).selectExpr(
+        "*", "value AS risk", "if(value >= 0.5, 'anomaly', 'normal') AS verdict"
+    )
+    devices = small_frame(spark, [("A", 7, 1), ("B", 7, 2), ("no rig", None, 1)], ddl(DEVICES))
+    assert tuples(alerts.rig_days(scored, devices)) == [
+        (7, date(2024, 1, 1), 2, 4, 2, 0.5, 0.75, "A"),
+        (7, date(2024, 1, 2), 1, 1, 0, 0.125, 0.125, "B"),
+    ]
+
+
+def test_blanking_the_one_feature_that_a_model_uses_loses_its_anomaly(spark):
+    rows = [("train", 0, 0.25), *(("test", minute, 0.25) for minute in range(9)), ("test", 9, 8)]
+    labelled = readings_of(spark, *rows).selectExpr(
+        "*", "device_id AS split", "int(value > 1) AS is_anomaly", "row_id AS label_id"
+    )
+    featured = labelled.selectExpr("*", *(f"value AS {name}" for name in FEATURES))
+    found = tuples(blanking_effects(featured, stump(0.5)), "blanked", "recall", "flagged_rows", "changed_verdicts")
+    expected = dict.fromkeys(("none", *FEATURES), (1, 1, 0)) | {"rms_value": (0, 0, 1)}
+    assert {row[0]: row[1:] for row in found} == expected
+
+
 def test_two_features_that_matter_only_together_share_the_effect(spark):
     splits = [Node(0, 0, FEATURES[0], 0.5, 2, 1, None), Node(0, 1, FEATURES[1], 0.5, 3, 4, None)]
     leaves = [Node(0, number, None, None, None, None, value) for number, value in ((2, -1.0), (3, -1.0), (4, 5.0))]
