@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from sensorlens.functions.parsing import csv_fields, csv_unquote, parse_number, parse_time
 from sensorlens.schema import READING_COLUMNS
-from sensorlens.session import small_frame
+from sensorlens.session import materialize, small_frame
 from sensorlens.sources.csv_files import CsvFiles
 from sensorlens.sources.landed import Landed, MissingColumns
 from tests.comparison import assert_same_rows
 from tests.rows import tuples
 from tests.settings import sql_settings
+from tests.test_plan_shapes import plan_of
 
 
 def parsed(spark, parse, texts) -> dict:
@@ -75,3 +76,19 @@ def test_raw_files_stand_in_for_landed_tables(spark, tmp_path):
     assert tuples(landed.requests, "request_id", "body") == [(1, "{}"), (2, "not json")]
     with pytest.raises(MissingColumns, match="is_anomaly"):
         landed.table("anomaly_labels")
+
+
+def test_lines_are_numbered_across_blocks_and_files_without_ranking_them(spark, any_shards, tmp_path, monkeypatch):
+    plans, folder = [], tmp_path / "readings.csv"
+    for module in ("text_files", "landed"):
+        monkeypatch.setattr(
+            f"sensorlens.sources.{module}.materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows)
+        )
+    folder.mkdir()
+    for name, values in {"a": range(1, 201), "b": (), "c": range(201, 301)}.items():
+        lines = "".join(f"2024-01-01,A,v,{value}\r\n" + "\n" * (value % 3) for value in values)
+        (folder / f"{name}.csv").write_bytes(f"timestamp,device_id,sensor_type,value\n{lines}".encode())
+    with sql_settings(spark, {"files.maxPartitionBytes": 500, "files.maxPartitionNum": 3}):
+        readings = Landed(spark, {"readings": str(folder)}).readings
+    assert tuples(readings, "row_id", "value") == [(number, number) for number in range(1, 301)]
+    assert plans and not any("row_number" in plan for plan in plans)
