@@ -85,6 +85,8 @@ def replay(job: StreamJob, tables: Sequence[DataFrame], batches: int = REPLAY_BA
     lacking = {feed: feed.lacking(table, job.needs_arrival_order) for feed, table in zip(feeds, tables)}
     lacking = {feed: rows for feed, rows in lacking.items() if rows is not None}
     periods = arrival_periods(next(iter(lacking.values())), batches) if lacking else []
+    if periods:
+        job.expect(sum(rows.count() for rows in lacking.values()) // len(periods))
     for number, period in enumerate(periods):
         if number:
             job.catch_up(*(feed.stream() for feed in feeds))
