@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens.functions.predicates import is_usable
-from sensorlens.functions.times import as_instant, micros
+from sensorlens.functions.times import END_OF_TIME, SECOND, as_instant, length_in_micros, micros
 from sensorlens.operators.labels import as_target
 from sensorlens.schema import READING_KEY
 from sensorlens.streaming.job import StatefulQueryJob
 
+# Spark's join reads and writes its state store several times for every row, which only small batches can afford.
+MAX_STATE_STORE_BATCH = 500_000
+
 
 class LabelJoin(StatefulQueryJob):
     """Joins usable readings to the labels that arrive within ``patience`` of them, before or after.
@@ -20,6 +23,9 @@ class LabelJoin(StatefulQueryJob):
     reading is written as unlabelled, and so normal, once both streams have moved on by more than the patience.
     After a restart, each has to bring a row or a heartbeat for that to show.
 
+    A job that expects larger batches than ``MAX_STATE_STORE_BATCH`` follows the same rules, but keeps its
+    waiting rows in a table and joins each batch with them as a whole.
+
     The key holds the time as well as the device, so a busy device is spread over all tasks. Where even one
     device and time repeat too often for a task, ``lanes`` divides the readings and copies each label as often.
     """
@@ -29,10 +35,21 @@ class LabelJoin(StatefulQueryJob):
     def __init__(self, spark: SparkSession, location: str, patience: timedelta = timedelta(hours=48), lanes: int = 1):
         super().__init__(spark, location)
         self.patience, self.lanes = patience, lanes
+        self._waiting = self.state("waiting")
+
+    @property
+    def _in_bulk(self) -> bool:
+        return self.batch_rows > MAX_STATE_STORE_BATCH
 
     def prepare(self, readings: DataFrame, labels: DataFrame) -> DataFrame:
         readings = readings.withColumns({"lane": F.pmod("row_id", F.lit(self.lanes)), "usable": is_usable()})
         labels = labels.withColumn("lane", F.explode(F.lit(list(range(self.lanes)))))
+        if self._in_bulk:
+            shared = (*READING_KEY, "lane", micros(F.col("received_at")).alias("received"))
+            measured = readings.select(*shared, "row_id", "value", "usable", F.lit(False).alias("is_label"))
+            judged = labels.select(*shared, "label_id", "is_anomaly", F.lit(True).alias("is_label"))
+            has_key = F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()
+            return measured.unionByName(judged.withColumn("usable", has_key), allowMissingColumns=True)
         measured = _clocked(readings, "reading", F.col("usable"), "row_id", *READING_KEY, "value", "usable")
         judged = _clocked(labels, "label", F.lit(True), "label_id", "is_anomaly")
         # Spark learns from the inequalities of a join when to forget a row. They are therefore kept simple, in
@@ -44,8 +61,35 @@ class LabelJoin(StatefulQueryJob):
         return measured.join(judged, (F.col("reading_key") == F.col("label_key")) & in_reach & in_time, "left")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        target = as_target(F.col("is_anomaly")).alias("is_anomaly")
-        super().process(batch.where("usable").select("row_id", "label_id", *READING_KEY, "value", target), batch_no)
+        if not self._in_bulk:
+            super().process(_labelled(batch.where("usable")), batch_no)
+        elif not self._waiting.has(batch_no):
+            self._join_with_waiting(batch, batch_no)
+
+    def _join_with_waiting(self, batch: DataFrame, batch_no: int) -> None:
+        """Labels wait twice as long as readings, so a reading whose time is up still finds any that it has met."""
+        received, is_label, patience = F.col("received"), F.col("is_label"), length_in_micros(self.patience)
+        before = self._waiting.properties().get("watermarks", [-END_OF_TIME] * 2)
+        reached = (F.max(F.when(side, received)) - length_in_micros(SECOND) for side in (~is_label, is_label))
+        watermarks = list(batch.agg(*(F.greatest(new, F.lit(old)) for new, old in zip(reached, before))).first())
+        is_over = received + F.when(is_label, 2 * patience).otherwise(patience) < min(watermarks)
+
+        arrived = batch.where(F.col("usable") & (received > min(before))).drop("usable")
+        waiting = self._waiting.read(like=arrived).withColumn("is_new", F.lit(False))
+        rows = waiting.unionByName(arrived.withColumn("is_new", F.lit(True)))
+        keys = (*READING_KEY, "lane")
+        readings = rows.where(~is_label).drop("label_id", "is_anomaly").withColumn("is_over", is_over)
+        theirs = (F.col(name).alias(f"label_{name}") for name in (*keys, "received", "is_new"))
+        labels = rows.where(is_label).select(*theirs, "label_id", "is_anomaly")
+        in_time = F.abs(F.col("label_received") - received) <= patience
+        pairs = readings.join(labels, [*(F.col(key) == F.col(f"label_{key}") for key in keys), in_time], "left")
+        due = pairs.where("if(label_received IS NULL, is_over, is_new OR label_is_new)")
+        self.output.append(_labelled(due), batch_no)
+        self._waiting.replace(rows.where(~is_over).drop("is_new"), batch_no, properties={"watermarks": watermarks})
+
+
+def _labelled(pairs: DataFrame) -> DataFrame:
+    return pairs.select("row_id", "label_id", *READING_KEY, "value", as_target(F.col("is_anomaly")).alias("is_anomaly"))
 
 
 def _clocked(rows: DataFrame, side: str, joinable: Column, row_id: str, *others: str) -> DataFrame:
