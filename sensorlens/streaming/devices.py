@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlens.functions.times import END_OF_TIME, HOUR, as_instant, floor_time, from_micros, seconds_between
+from sensorlens.functions.times import END_OF_TIME, HOUR, as_instant, floor_time, from_micros
 from sensorlens.operators.features import usable
 from sensorlens.operators.membership import KeyFilter
 from sensorlens.operators.rolling import WEIGHT, condense, weighted
@@ -75,9 +75,9 @@ def _folded(readings: DataFrame) -> DataFrame:
 class HourlyVibration(StatefulQueryJob):
     """Each device's vibration per clock hour, written once no accepted reading can still fall in it.
 
-    A watermark on the readings' own time would let one fast clock close the hours of all devices. So
-    the watermark follows arrivals, and each reading opens a session that lasts until its hour is
-    closed. The sessions of one device and hour all end together, and Spark merges them into one.
+    Spark writes a group when the watermark reaches the time at which its hour closes. A watermark on that
+    time alone would let one fast clock close the hours of all devices. So a second one follows arrivals, and
+    the lesser of the two counts.
     """
 
     holds_rows_back = True
@@ -87,28 +87,25 @@ class HourlyVibration(StatefulQueryJob):
         self.lateness = lateness
 
     def prepare(self, readings: DataFrame) -> DataFrame:
-        hours = {
-            "hour_start": floor_time(F.col("timestamp"), HOUR),
-            # Whole hours make the sessions of many readings equal, so that they combine before the shuffle.
-            "arrival_hour": floor_time(F.col("received_at"), HOUR),
-        }
-        wait = seconds_between(F.col("arrival_hour"), F.col("hour_start") + (HOUR + self.lateness))
-        # Rows without a positive gap join no session, but they still move the watermark.
-        gap = F.make_interval(
-            secs=F.when(refusal_reason(self.lateness).isNull(), wait).otherwise(0).cast("decimal(18,6)")
+        hours = readings.withColumn("hour_start", floor_time(F.col("timestamp"), HOUR))
+        received, accepted = F.col("received_at"), refusal_reason(self.lateness).isNull()
+        closes = F.when(accepted, F.col("hour_start") + (HOUR + self.lateness)).otherwise(received)
+        by_hour, by_arrival = (
+            hours.withColumn("clock", as_instant(time)).withWatermark("clock", "0 seconds")
+            for time in (closes, received)
         )
         return (
-            readings.withColumns(hours)
-            .withColumn("clock", as_instant(F.col("arrival_hour")))
-            .withWatermark("clock", "0 seconds")
-            .groupBy("device_id", "hour_start", F.session_window("clock", gap))
+            by_hour.union(by_arrival)
+            # Only accepted readings pass. As this reads the clock, the other rows move the watermarks first.
+            .where(F.col("clock") > as_instant(received))
+            .groupBy("device_id", "hour_start", "clock")
             .agg(
                 F.count("*").alias("reading_rows"),
                 F.avg("value").alias("mean_value"),
                 F.coalesce(F.stddev_samp("value"), F.lit(0.0)).alias("std_value"),
                 F.max("value").alias("max_value"),
             )
-            .drop("session_window")
+            .drop("clock")
         )
 
 

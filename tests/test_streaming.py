@@ -244,6 +244,18 @@ def test_an_hour_is_written_once_closed_and_a_fast_clock_closes_nothing(spark, f
     assert tuples(job.result(), "device_id", "hour_start", "reading_rows") == [("A", at(0), 2)]
 
 
+def test_an_open_hour_is_one_row_of_plain_state_and_may_lie_ahead(spark, feed, tmp_path):
+    job = HourlyVibration(spark, str(tmp_path))
+    feed.land("first", readings_of(spark, ("fast", DAY, 1, 0), ("fast", DAY + 1, 3, 200), ("late", 0, 1, 200)))
+    query = job.start(feed.stream(), availableNow=True)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.operatorName, state.numRowsTotal) == ("stateStoreSave", 1) and job.result().isEmpty()
+    feed.heartbeat(at(DAY + 120))
+    job.catch_up(feed.stream())
+    assert tuples(job.result(), "hour_start", "reading_rows", "mean_value") == [(at(DAY), 2, 2)]
+
+
 def test_a_silence_shows_while_it_lasts(spark, feed, tmp_path):
     job = SilentDevices(spark, str(tmp_path))
     feed.land("first", readings_of(spark, ("A", 0, 1), ("B", 1, 1), ("B", 61, 1)))
