@@ -51,7 +51,7 @@ class OrderedReadingsJob(StreamJob):
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         refused = readings.withColumn("role", refusal_reason(self.lateness)).dropna(subset=["row_id", "role"])
-        settled = settled_readings(readings, self.lateness, self.step, self.look_back)
+        settled = settled_readings(readings, self.lateness, self.step, self.look_back, self.batch_rows)
         return settled.unionByName(refused, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:

@@ -5,13 +5,15 @@ the watermark, which follows arrivals, has passed its end by that much. State ha
 
 * A *parcel* holds readings of one step that arrived together, at most one Arrow batch of them. Later arrivals
   never touch it, and a busy device is spread over as many parcels as it needs.
-* A *device* holds one line of totals for each step that is still of interest, and one for all earlier ones.
-  Readings are summed before they are sent there.
+* A *shelf* holds, for each of its devices, one line of totals for each step that is still of interest, and one
+  for all earlier ones. Readings are summed before they are sent there. Spark spends a Python call and a pandas
+  frame on every key, so devices have a shelf each only if batches are small, and otherwise share them by hash.
 
 When a step closes, timeouts release its parcels together with what they need of the past, so the rest of a
 job is a plain batch computation. A batch that closes no step touches only the keys of its own rows.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
@@ -36,18 +38,22 @@ from sensorlens.streaming.job import refusal_reason
 # row that stands for all of a device's readings before those, and readings of a step that had closed.
 NEW, CONTEXT, PAST, OUT_OF_ORDER = "new", "context", "past", "out_of_order"
 
-_MESSAGES = "key string, payload binary, clock timestamp_ntz"
+_MESSAGES = "key string, device_id string, payload binary, clock timestamp_ntz"
 _STATE = "due long, held array<binary>"
 _RELEASED = f"{ddl(READINGS)}, role string, {WEIGHT} bigint, variance double, low double, high double"
-# The columns of a matrix of totals.
-_CLOSES, _COUNT, _MEAN, _VARIANCE, _LOW, _HIGH = _TOTALS = range(6)
+# The columns of a matrix of totals. A device is given by its place in a list of names.
+_DEVICE, _CLOSES, _COUNT, _MEAN, _VARIANCE, _LOW, _HIGH = _TOTALS = range(7)
+_BATCH_ROWS_PER_SHELF = 20_000
+_MIN_SHELVES = 64
 
 
-def settled_readings(readings: DataFrame, lateness: timedelta, step: timedelta, look_back: timedelta) -> DataFrame:
+def settled_readings(
+    readings: DataFrame, lateness: timedelta, step: timedelta, look_back: timedelta, batch_rows: int = 0
+) -> DataFrame:
     """The accepted readings of a stream as they become final, each row with its ``role``.
 
     A ``PAST`` row has the mean as its value, the number of readings as its ``WEIGHT``, and their ``variance``,
-    ``low`` and ``high``.
+    ``low`` and ``high``. ``batch_rows``, the expected size of a batch, must stay the same across restarts.
     """
     if step <= timedelta(0) or step % SECOND or lateness % SECOND:
         raise ValueError("the step must be positive, and both it and the lateness whole seconds")
@@ -56,6 +62,8 @@ def settled_readings(readings: DataFrame, lateness: timedelta, step: timedelta,
     buffer = _Buffer(*lengths, *schemas)
     start = F.call_function("div", floor_micros(micros(F.col("timestamp")), step), F.lit(1000))
     closes = F.when(refusal_reason(lateness).isNull(), start + buffer.step + buffer.lateness)
+    shelves = max(_MIN_SHELVES, batch_rows // _BATCH_ROWS_PER_SHELF)
+    shelf = F.pmod(F.xxhash64("device_id"), F.lit(shelves)) if batch_rows > _BATCH_ROWS_PER_SHELF else "device_id"
     return (
         readings.select(*READINGS, closes.alias("closes"))
         .mapInArrow(buffer.pack, _MESSAGES)
@@ -63,9 +71,10 @@ def settled_readings(readings: DataFrame, lateness: timedelta, step: timedelta,
         .withWatermark("clock", "0 seconds")
         # Only ticks carry a clock. Spark therefore drops no reading as late, and the buffer can set it aside.
         .where("clock IS NULL")
+        .withColumn("key", F.coalesce("key", F.concat(F.lit("shelf "), shelf)))
         .groupBy("key")
         .applyInPandasWithState(
-            buffer.hold, "role string, key string, payload binary", _STATE, "append", GroupStateTimeout.EventTimeTimeout
+            buffer.hold, "role string, payload binary", _STATE, "append", GroupStateTimeout.EventTimeTimeout
         )
         .mapInArrow(buffer.unpack, _RELEASED)
     )
@@ -93,21 +102,25 @@ class _Buffer:
                 parcel = rows.slice(start, end - start).drop_columns("closes").cast(self.readings)
                 key = f"parcel {closes[start]} {parcel['row_id'][0]}"
                 messages.append({"key": key, "payload": parcel.serialize().to_pybytes()})
-            devices = rows["device_id"].dictionary_encode()
-            order = np.argsort(devices.indices.to_numpy(), kind="stable")
-            singles = np.column_stack([closes, np.ones(len(rows)), values, np.zeros(len(rows)), values, values])[order]
-            for device, (start, end) in zip(devices.dictionary, pairwise(_runs(devices.indices.to_numpy()[order]))):
-                messages.append({"key": f"device {device}", "payload": _pooled(singles[start:end]).tobytes()})
             yield pa.RecordBatch.from_pylist(messages, self.messages)
+            devices, ones = rows["device_id"].dictionary_encode(), np.ones(len(rows))
+            totals = _pooled(np.column_stack([devices.indices, closes, ones, values, 0 * ones, values, values]))
+            line = pa.binary(totals.itemsize * len(_TOTALS))
+            lines = pa.Array.from_buffers(line, len(totals), [None, pa.py_buffer(totals.tobytes())])
+            names, absent = devices.dictionary.take(totals[:, _DEVICE].astype(int)), pa.nulls(len(totals))
+            yield pa.record_batch([absent, names, lines, absent], self.messages.names).cast(self.messages)
 
     def hold(self, keys: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (key,), arrived = keys, [payload for frame in frames for payload in frame["payload"]]
+        (key,), devices, arrived = keys, [], []
+        for frame in frames:
+            devices += frame["device_id"].tolist()
+            arrived += frame["payload"].tolist()
         if key.startswith("parcel"):
             released = self._hold_parcel(int(key.split()[1]), arrived, state)
         else:
-            released = self._hold_totals(_totals(arrived), state)
+            released = self._hold_totals(devices, _totals(arrived), state)
         if released:
-            yield pd.DataFrame([(role, key, payload) for role, payload in released], columns=["role", "key", "payload"])
+            yield pd.DataFrame(released, columns=["role", "payload"])
 
     def _hold_parcel(self, closes: int, arrived: list[bytes], state: GroupState) -> list[tuple[str, bytes]]:
         now, (due, held) = state.getCurrentWatermarkMs(), state.getOption or (closes, [])
@@ -121,17 +134,19 @@ class _Buffer:
         _keep(state, due, held)
         return released
 
-    def _hold_totals(self, arrived: np.ndarray, state: GroupState) -> list[tuple[str, bytes]]:
+    def _hold_totals(self, devices: list[str], arrived: np.ndarray, state: GroupState) -> list[tuple[str, bytes]]:
         """A step joins the past in the very batch in which its parcels are released for the last time."""
-        now, (due, held) = state.getCurrentWatermarkMs(), state.getOption or (0, [])
-        past, steps = _totals(held[:1]), _pooled(np.vstack([_totals(held[1:]), arrived[arrived[:, _CLOSES] > now]]))
+        now, (due, (known, past, steps)) = state.getCurrentWatermarkMs(), state.getOption or (0, [b"[]", b"", b""])
+        places = {name: place for place, name in enumerate(json.loads(known))}
+        arrived[:, _DEVICE] = [places.setdefault(name, len(places)) for name in devices]
+        past, steps = _totals([past]), _pooled(np.vstack([_totals([steps]), arrived[arrived[:, _CLOSES] > now]]))
         closing = (due <= steps[:, _CLOSES]) & (steps[:, _CLOSES] <= now)
-        released = [(PAST, past.tobytes())] if len(past) and closing.any() else []
+        needed = past[np.isin(past[:, _DEVICE], steps[closing, _DEVICE])]
+        released = [(PAST, self._past(list(places), needed))] if len(needed) else []
         if (expired := steps[:, _CLOSES] + self.look_back <= now).any():
-            past, steps = np.vstack([past, steps[expired]]), steps[~expired]
-            past[:, _CLOSES] = past[-1, _CLOSES]
-        due = max(int(steps[0, _CLOSES]), self._next_close(now)) if len(steps) else 0
-        _keep(state, due, [_pooled(past).tobytes(), steps.tobytes()])
+            past, steps = _pooled(np.vstack([past, steps[expired]]), by_step=False), steps[~expired]
+        due = max(int(steps[:, _CLOSES].min()), self._next_close(now)) if len(steps) else 0
+        _keep(state, due, [json.dumps(list(places)).encode(), past.tobytes(), steps.tobytes()])
         return released
 
     def _next_close(self, now: int) -> int:
@@ -139,22 +154,26 @@ class _Buffer:
 
     def unpack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            messages = list(zip(*(column.to_pylist() for column in batch.columns)))
-            yield from (self._opened(role, payload) for role, _, payload in messages if role != PAST)
-            pasts = [self._past(key.partition(" ")[2], payload) for role, key, payload in messages if role == PAST]
-            yield pa.RecordBatch.from_pylist(pasts, self.released)
+            for role, payload in zip(*(column.to_pylist() for column in batch.columns)):
+                yield pa.ipc.read_record_batch(payload, self.released) if role == PAST else self._opened(role, payload)
 
     def _opened(self, role: str, parcel: bytes) -> pa.RecordBatch:
         rows = pa.ipc.read_record_batch(parcel, self.readings)
         added = [pa.repeat(role, len(rows)), pa.repeat(1, len(rows)), *[pa.nulls(len(rows), pa.float64())] * 3]
         return pa.record_batch([*rows.columns, *added], self.released)
 
-    def _past(self, device: str, totals: bytes) -> dict:
-        """The row is dated to the start of its last step, which lies beyond the look-back of any new reading."""
-        closes, count, *spread = _totals([totals])[0]
-        time = (int(closes) - self.lateness - self.step) * 1000
-        row = {"row_id": 0, "device_id": device, "timestamp": time, "role": PAST, WEIGHT: int(count)}
-        return row | dict(zip(("value", "variance", "low", "high"), spread))
+    def _past(self, names: list[str], totals: np.ndarray) -> bytes:
+        """A row is dated to the start of its last step, which lies beyond the look-back of any new reading."""
+        device, closes, count = totals[:, :_MEAN].astype(np.int64).T
+        columns = dict.fromkeys(self.released.names, pa.nulls(len(totals))) | {
+            "row_id": np.zeros_like(count),
+            "device_id": pa.array(names).take(device),
+            "timestamp": (closes - self.lateness - self.step) * 1000,
+            "role": pa.repeat(PAST, len(totals)),
+            WEIGHT: count,
+            **dict(zip(("value", "variance", "low", "high"), totals[:, _MEAN:].T)),
+        }
+        return pa.record_batch(columns).cast(self.released).serialize().to_pybytes()
 
 
 def _keep(state: GroupState, due: int, held: list[bytes]) -> None:
@@ -167,21 +186,26 @@ def _keep(state: GroupState, due: int, held: list[bytes]) -> None:
         state.setTimeoutTimestamp(due - 1)
 
 
-def _runs(ordered: np.ndarray) -> list[int]:
-    """Where each run of equal values starts, and where the last ends."""
-    return [*np.flatnonzero(np.diff(ordered, prepend=np.nan)).tolist(), len(ordered)]
+def _runs(*ordered: np.ndarray) -> list[int]:
+    """Where each run of rows that are equal in all these columns starts, and where the last ends."""
+    starts = np.any([np.diff(column, prepend=np.nan) != 0 for column in ordered], axis=0)
+    return [*np.flatnonzero(starts).tolist(), len(starts)]
 
 
 def _totals(payloads: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(payloads)).reshape(-1, len(_TOTALS))
+    return np.frombuffer(bytearray().join(payloads)).reshape(-1, len(_TOTALS))
 
 
-def _pooled(totals: np.ndarray) -> np.ndarray:
-    """One line for each closing time, in order. Means are measured from the first, so equal values stay equal."""
-    totals = totals[np.argsort(totals[:, _CLOSES], kind="stable")]
-    bounds = np.array(_runs(totals[:, _CLOSES]))
+def _pooled(totals: np.ndarray, by_step: bool = True) -> np.ndarray:
+    """One line for each device and closing time, in order, or for each device with its last closing time.
+
+    Means are measured from the first, so equal values stay equal.
+    """
+    totals = totals[np.lexsort((totals[:, _CLOSES], totals[:, _DEVICE]))]
+    bounds = np.array(_runs(totals[:, _DEVICE], totals[:, _CLOSES]) if by_step else _runs(totals[:, _DEVICE]))
     starts, lengths = bounds[:-1], np.diff(bounds)
     pooled = totals[starts]
+    pooled[:, _CLOSES] = totals[bounds[1:] - 1, _CLOSES]
     pooled[:, _COUNT] = np.add.reduceat(totals[:, _COUNT], starts)
     share = totals[:, _COUNT] / np.repeat(pooled[:, _COUNT], lengths)
     with np.errstate(over="ignore"):
