@@ -8,11 +8,14 @@ from urllib.parse import urlparse
 import pytest
 
 from sensorlens import session
-from sensorlens.operators.features import model_features
+from sensorlens.operators.features import model_features, store_features
 from sensorlens.operators.labels import attach_labels, device_splits
+from sensorlens.operators.shards import MIN_SHARD_ROWS_SETTING
 from sensorlens.plans import features, monitoring, serving
 from sensorlens.sources.landed import Landed
 from sensorlens.workspace import Workspace
+from tests.comparison import assert_same_rows
+from tests.rows import readings_of
 from tests.settings import sql_settings
 
 
@@ -20,6 +23,24 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def widest_shuffle(plan: str) -> int:
+    return max(map(int, re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\), [A-Z]", plan)))
+
+
+def test_windows_get_more_tasks_as_the_history_grows(spark):
+    small_tasks = spark.newSession()
+    small_tasks.conf.set(session.ROWS_PER_TASK_SETTING, "10")
+    small_tasks.conf.set(MIN_SHARD_ROWS_SETTING, "16")
+    for count in (100, 200):
+        rows = [("ABC"[i % 3], 7 * i, i % 5) for i in range(count)]
+        computed = store_features(readings_of(small_tasks, *rows))
+        assert widest_shuffle(plan_of(computed)) >= 3 * count / 10
+    assert_same_rows(computed, store_features(readings_of(spark, *rows)))
+    only_a = small_tasks.sql("SELECT 'A' AS device_id")
+    expected = model_features(readings_of(spark, *rows)).where("device_id = 'A'")
+    assert_same_rows(model_features(readings_of(small_tasks, *rows), groups=only_a), expected)
+
+
 def test_features_take_one_shuffle_two_sorts_and_no_python(spark, small_data):
     with sql_settings(spark, {"maxMetadataStringLength": 1000}):
         plan = plan_of(features.model_features(spark, small_data))
