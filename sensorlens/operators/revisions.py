@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sensorlens.operators import running
 from sensorlens.operators.shards import Shards
 from sensorlens.schema import ARRIVAL_ORDER, READING_KEY
+from sensorlens.session import tasks_for
 
 REVISION_COLUMNS = (*READING_KEY, "revision", "label_id", "is_anomaly", "valid_from", "valid_to")
 
@@ -52,7 +53,7 @@ def version_differences(readings: DataFrame, versions: DataFrame) -> DataFrame:
     comparison = ["dataset_name", "dataset_version"]
     # Each line takes part in two comparisons: as the new side of its own version and the old side of the next.
     sides = (
-        readings.dropna(subset=list(READING_KEY))
+        _lines_by_key(readings)
         .withColumn("is_old", F.explode(F.lit([False, True])))
         .withColumn("dataset_version", F.col("dataset_version") + F.col("is_old").cast("int"))
     )
@@ -77,3 +78,17 @@ def version_differences(readings: DataFrame, versions: DataFrame) -> DataFrame:
         )
     )
     return versions.where("dataset_version > 1").select(*comparison).join(counts, comparison, "left").fillna(0)
+
+
+def _lines_by_key(readings: DataFrame) -> DataFrame:
+    """The lines that have a key, with all versions of a key in one task and as many tasks as they need.
+
+    A key that repeats too often for one task is first reduced to the last lines of its shards.
+    """
+    keys, order = ["dataset_name", *READING_KEY], ["dataset_version", "line_no"]
+    shards = Shards.of(readings.dropna(subset=list(READING_KEY)).select(*keys, *order, "value"), keys, order)
+    lines, tasks = shards.rows, tasks_for(readings.sparkSession, 2 * shards.size)
+    if shards.is_split:
+        last = F.max("line_no").alias("line_no"), F.max_by("value", "line_no").alias("value")
+        lines = shards.shuffled().frame.groupBy(*shards.shard_keys, "dataset_version").agg(*last)
+    return lines.repartition(tasks, *keys)
