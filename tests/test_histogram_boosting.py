@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from sensorlens.models import boosting, histograms
@@ -45,3 +46,14 @@ def test_leaves_are_summed_over_bare_trees_and_a_missing_value_goes_right():
     nodes = [Node(0, 0, None, None, None, None, 0.5), Node(1, 0, "x", 1.0, 1, 2, None)]
     nodes += [Node(1, 1, None, None, None, None, -2.0), Node(1, 2, None, None, None, None, 2.0)]
     assert sum_leaves(children_first(nodes), {"x": np.array([1.0, 1.5, np.nan])}, 3).tolist() == [-1.5, 2.5, 2.5]
+
+
+def test_a_tree_that_splits_as_the_last_one_takes_a_single_pass(spark, monkeypatch):
+    without_mllib(monkeypatch)
+    rows = spark.range(1600).selectExpr(*(f"double(getbit(id, {bit})) AS {name}" for bit, name in enumerate(FEATURES)))
+    cells = BinnedRows.of(rows.withColumn("is_anomaly", F.expr(f"int({' * '.join(FEATURES)})")))
+    passes, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda sums: passes.append(sums.id()) or collect(sums))
+    model = fit_boosted_trees(cells, BoostingParams(rounds=4, max_depth=4))
+    assert sum(node.feature is not None for node in model.nodes) == 4 * 4
+    assert len(passes) == 4 + 3
