@@ -27,3 +27,18 @@ def test_a_large_version_is_divided_among_tasks(spark, tmp_path):
     assert tuples(store.register().where("asset = 'readings'"), "dataset_version", "row_count") == [(1, 4000), (2, 100)]
     files = store.read("long", 1, "readings").select(F.input_file_name().alias("file")).groupBy("file").count()
     assert max(lines for _, lines in files.collect()) <= 1200
+
+
+def test_no_task_sorts_more_than_its_share_of_the_lines(spark, tmp_path):
+    lines = store_of(spark, tmp_path, ("long", 2000)).read("long", 1, "readings")
+    files = lines.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert tuples(files, "count") == [(100,)] * 20
+
+
+def test_deliveries_are_parsed_in_more_tasks_as_their_text_grows(spark):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "1")
+    for count in (100, 200):
+        rows = [(number, "fleet", at(number), 1, 1, "x" * 64, None) for number in range(count)]
+        deliveries = Deliveries.from_table(small_frame(session, rows, ddl(DELIVERIES)))
+        assert deliveries.readings.lines.rdd.getNumPartitions() == 2 * count
