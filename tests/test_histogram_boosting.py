@@ -57,3 +57,18 @@ def test_a_tree_that_splits_as_the_last_one_takes_a_single_pass(spark, monkeypat
     model = fit_boosted_trees(cells, BoostingParams(rounds=4, max_depth=4))
     assert sum(node.feature is not None for node in model.nodes) == 4 * 4
     assert len(passes) == 4 + 3
+
+
+def test_a_long_fit_packs_its_cells_once_and_without_a_margin_for_each(spark, monkeypatch):
+    without_mllib(monkeypatch)
+    cells, pack = BinnedRows.of(noisy_rows(spark)), histograms.HistogramBooster._pack
+    packed_bytes = spark.sparkContext.accumulator(0)
+
+    def counting_pack(booster, batches):
+        for batch in pack(booster, batches):
+            packed_bytes.add(batch.nbytes)
+            yield batch
+
+    monkeypatch.setattr(histograms.HistogramBooster, "_pack", counting_pack)
+    fit_boosted_trees(cells, BoostingParams(rounds=7, max_depth=1))
+    assert 0 < packed_bytes.value < 8 * cells.cell_count
