@@ -1,5 +1,7 @@
 """Windows of large tables, whose ordinary groups are computed in buckets. The readings are made up for the tests."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,3 +55,14 @@ def test_a_large_fleet_is_not_repeated_and_a_wild_value_leaves_no_trace(small_ta
     assert "Generate" not in features._jdf.queryExecution().executedPlan().toString()
     assert tuples(features.where("seen_rows > 6"), "rolling_mean_1h", "rolling_std_1h") == [(0.1, 0.0)] * 300
     assert features.where("seen_rows = 12 AND abs(deviation_from_baseline) < 1e-15").count() == 25
+
+
+def test_a_heavy_device_adds_no_scan_of_the_whole_table_to_the_windows(small_tasks):
+    plan = windows(small_tasks, "in_sequence")._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and plan.count("Range (0, 900") == 1
+
+
+def test_a_reading_is_shuffled_without_copies_of_its_own_columns(small_tasks):
+    rows = [(f"D{device}", 10 * i, i) for device in range(50) for i in range(12)]
+    plan = model_features(readings_of(small_tasks, *rows))._jdf.queryExecution().executedPlan().toString()
+    assert "GroupsInArrow" in plan and not re.search(r"\b_(at|id|value)#", plan)
