@@ -6,8 +6,9 @@ the watermark, which follows arrivals, has passed its end by that much. State ha
 * A *parcel* holds readings of one step that arrived together, at most one Arrow batch of them. Later arrivals
   never touch it, and a busy device is spread over as many parcels as it needs.
 * A *shelf* holds, for each of its devices, one line of totals for each step that is still of interest, and one
-  for all earlier ones. Readings are summed before they are sent there. Spark spends a Python call and a pandas
-  frame on every key, so devices have a shelf each only if batches are small, and otherwise share them by hash.
+  for all earlier ones. Readings are summed before they are sent there, in one message for many devices. Spark
+  spends a Python call and a pandas frame on every key, so devices have a shelf each only if batches are small,
+  and otherwise share them by hash.
 
 When a step closes, timeouts release its parcels together with what they need of the past, so the rest of a
 job is a plain batch computation. A batch that closes no step touches only the keys of its own rows.
@@ -17,7 +18,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -38,13 +39,16 @@ from sensorlens.streaming.job import refusal_reason
 # row that stands for all of a device's readings before those, and readings of a step that had closed.
 NEW, CONTEXT, PAST, OUT_OF_ORDER = "new", "context", "past", "out_of_order"
 
-_MESSAGES = "key string, device_id string, payload binary, clock timestamp_ntz"
+# A message without a key goes to the shelf of its `device_id`. `devices` names the device of each line, in JSON.
+_MESSAGES = "key string, device_id string, devices string, payload binary, clock timestamp_ntz"
 _STATE = "due long, held array<binary>"
 _RELEASED = f"{ddl(READINGS)}, role string, {WEIGHT} bigint, variance double, low double, high double"
 # The columns of a matrix of totals. A device is given by its place in a list of names.
 _DEVICE, _CLOSES, _COUNT, _MEAN, _VARIANCE, _LOW, _HIGH = _TOTALS = range(7)
 _BATCH_ROWS_PER_SHELF = 20_000
 _MIN_SHELVES = 64
+# In a large fleet a device seldom comes twice in one Arrow batch, so a task sums this many readings at a time.
+_ROWS_PER_POOL = 250_000
 
 
 def settled_readings(
@@ -65,7 +69,7 @@ def settled_readings(
     shelves = max(_MIN_SHELVES, batch_rows // _BATCH_ROWS_PER_SHELF)
     shelf = F.pmod(F.xxhash64("device_id"), F.lit(shelves)) if batch_rows > _BATCH_ROWS_PER_SHELF else "device_id"
     return (
-        readings.select(*READINGS, closes.alias("closes"))
+        readings.select(*READINGS, closes.alias("closes"), F.xxhash64(shelf).alias("shelf"))
         .mapInArrow(buffer.pack, _MESSAGES)
         .withColumn("clock", as_instant(F.col("clock")))
         .withWatermark("clock", "0 seconds")
@@ -92,33 +96,50 @@ class _Buffer:
     released: pa.Schema
 
     def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each batch a tick with its last arrival, a parcel for each step and the totals of each device."""
+        """For each batch a tick with its last arrival and a parcel for each step, and for many batches the totals."""
+        pool, pooled_rows = [], 0
         for batch in batches:
             last_arrival = pc.max(batch["received_at"])
             messages = [{"clock": last_arrival.value}] if last_arrival.is_valid else []
             rows = batch.filter(batch["closes"].is_valid()).sort_by("closes")
-            closes, values = rows["closes"].to_numpy(), rows["value"].to_numpy()
+            closes = rows["closes"].to_numpy()
             for start, end in pairwise(_runs(closes)):
-                parcel = rows.slice(start, end - start).drop_columns("closes").cast(self.readings)
+                parcel = rows.slice(start, end - start).select(self.readings.names).cast(self.readings)
                 key = f"parcel {closes[start]} {parcel['row_id'][0]}"
                 messages.append({"key": key, "payload": parcel.serialize().to_pybytes()})
             yield pa.RecordBatch.from_pylist(messages, self.messages)
-            devices, ones = rows["device_id"].dictionary_encode(), np.ones(len(rows))
-            totals = _pooled(np.column_stack([devices.indices, closes, ones, values, 0 * ones, values, values]))
-            line = pa.binary(totals.itemsize * len(_TOTALS))
-            lines = pa.Array.from_buffers(line, len(totals), [None, pa.py_buffer(totals.tobytes())])
-            names, absent = devices.dictionary.take(totals[:, _DEVICE].astype(int)), pa.nulls(len(totals))
-            yield pa.record_batch([absent, names, lines, absent], self.messages.names).cast(self.messages)
+            pool.append(rows.select(["shelf", "device_id", "closes", "value"]))
+            if (pooled_rows := pooled_rows + len(rows)) >= _ROWS_PER_POOL:
+                yield self._for_shelves(pa.Table.from_batches(pool))
+                pool, pooled_rows = [], 0
+        if pooled_rows:
+            yield self._for_shelves(pa.Table.from_batches(pool))
+
+    def _for_shelves(self, rows: pa.Table) -> pa.RecordBatch:
+        """One message for each shelf, with a line of totals for each of its devices and steps."""
+        shelves, closes, values = (rows[name].to_numpy() for name in ("shelf", "closes", "value"))
+        devices, ones = rows["device_id"].combine_chunks().dictionary_encode(), np.ones(len(rows))
+        shelf_of = np.zeros(len(devices.dictionary), int)
+        shelf_of[devices.indices.to_numpy()] = pd.factorize(shelves)[0]
+        totals = _pooled(np.column_stack([devices.indices, closes, ones, values, 0 * ones, values, values]))
+        totals = totals[np.argsort(shelf_of[totals[:, _DEVICE].astype(int)], kind="stable")]
+        places = totals[:, _DEVICE].astype(int)
+        names = devices.dictionary.to_numpy(zero_copy_only=False)[places].tolist()
+        messages = [
+            {"device_id": names[start], "devices": json.dumps(names[start:end]), "payload": totals[start:end].tobytes()}
+            for start, end in pairwise(_runs(shelf_of[places]))
+        ]
+        return pa.RecordBatch.from_pylist(messages, self.messages)
 
     def hold(self, keys: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (key,), devices, arrived = keys, [], []
         for frame in frames:
-            devices += frame["device_id"].tolist()
+            devices += frame["devices"].tolist()
             arrived += frame["payload"].tolist()
         if key.startswith("parcel"):
             released = self._hold_parcel(int(key.split()[1]), arrived, state)
         else:
-            released = self._hold_totals(devices, _totals(arrived), state)
+            released = self._hold_totals(list(chain.from_iterable(map(json.loads, devices))), _totals(arrived), state)
         if released:
             yield pd.DataFrame(released, columns=["role", "payload"])
 

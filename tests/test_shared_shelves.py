@@ -1,8 +1,15 @@
 """The ordered streams with devices that share their keys of state, as they do in large batches."""
 
+import json
+from collections import Counter
+
+import pytest
+
 from sensorlens.plans import streams_sql
 from sensorlens.schema import READING_ID
+from sensorlens.session import small_frame
 from sensorlens.sources.landed import Landed
+from sensorlens.streaming import reorder
 from sensorlens.streaming.feeds import replay
 from sensorlens.streaming.ordered import ControlChartStream, FeatureStream
 from tests.comparison import assert_same_rows, run_sql
@@ -23,3 +30,20 @@ def test_features_do_not_depend_on_who_shares_a_shelf(spark, odd_data, tmp_path,
     job = FeatureStream(spark, str(tmp_path))
     job.expect(30_000)
     assert_same_rows(replay(job, [Landed(spark, odd_data).readings]), run_sql(streams_sql.STREAM_FEATURES, odd_data))
+
+
+@pytest.mark.parametrize("rows_per_pool, pools", [(1200, 1), (500, 3)])
+def test_a_task_sends_messages_by_shelf_and_not_by_device(spark, monkeypatch, rows_per_pool, pools):
+    monkeypatch.setattr(reorder, "_ROWS_PER_POOL", rows_per_pool)
+    fleet = readings_of(spark, *((f"d{n}", minute, n) for minute in range(4) for n in range(300)))
+    rows = fleet.selectExpr("*", "0L AS closes", "pmod(xxhash64(device_id), 3) AS shelf").toArrow().combine_chunks()
+    schemas = (frame.toArrow().schema for frame in (fleet, small_frame(spark, [], reorder._MESSAGES)))
+    buffer = reorder._Buffer(1, 1, 1, *schemas, released=None)
+    sent = [message for batch in buffer.pack(rows.to_batches(100)) for message in batch.to_pylist()]
+    totals, counted = [message for message in sent if message["device_id"]], Counter()
+    shelf_of = dict(zip(rows["device_id"].to_pylist(), rows["shelf"].to_pylist()))
+    for message in totals:
+        for device, line in zip(json.loads(message["devices"]), reorder._totals([message["payload"]]), strict=True):
+            assert shelf_of[device] == shelf_of[message["device_id"]] and line[reorder._MEAN] == int(device[1:])
+            counted[device] += line[reorder._COUNT]
+    assert len(totals) == 3 * pools and counted == dict.fromkeys(shelf_of, 4)
